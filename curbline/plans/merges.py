@@ -1,0 +1,142 @@
+"""Keeping stored tables current by merging new runs into them instead of rebuilding them."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
+
+from curbline.datasets import CITATIONS, RUN_ID, text_schema
+from curbline.functions import clock
+from curbline.functions.measures import total_fines
+from curbline.models import dimensions, star_keys
+from curbline.operators.frames import small_frame, union_all, union_tagged
+from curbline.operators.ranking import least_per_key
+from curbline.storage import files
+from curbline.storage.catalog import Catalog
+from curbline.storage.lake import Lake
+from curbline.storage.versions import VersionedTable
+from curbline.storage.workspace import materialize
+
+MONTHLY_FACT = "fact_citation_by_month"
+ISSUE_MONTH = "issue_month"
+
+
+def current_citations(lake: Lake) -> VersionedTable:
+    """The table of each ticket's latest raw row, with its first and last run and its revisions."""
+    schema = text_schema(*CITATIONS.columns, "first_run_id", "last_run_id")
+    path = lake.warehouse("current_citations")
+    return VersionedTable(lake.spark, path, schema.add("revisions", LongType()))
+
+
+def upsert_runs(lake: Lake, raw: DataFrame) -> DataFrame:
+    """Merge raw citation runs into :func:`current_citations`, oldest first, and return the table.
+
+    Runs up to the last one merged are skipped, so a replay changes nothing. A ticket that a run
+    lacks stays, because runs can be incomplete. Rows without a ticket number are quarantined.
+    """
+    table = current_citations(lake)
+    stored = table.latest()
+    merged_up_to = stored.agg(F.max("last_run_id")).first()[0]
+    if merged_up_to is not None:
+        raw = raw.where(F.col(RUN_ID) > merged_up_to)
+        if raw.isEmpty():
+            return stored
+
+    has_number = F.col("ticket_number").isNotNull()
+    files.partition_writer(raw.where(~has_number), RUN_ID).save(lake.quarantine("no_ticket_number"))
+    incoming = least_per_key(raw.where(has_number), "ticket_number", RUN_ID)
+    history = {"first_run_id": F.col(RUN_ID), "last_run_id": F.col(RUN_ID), "revisions": F.lit(0)}
+    versions = union_all([stored, incoming.withColumns(history).drop(RUN_ID)])
+    return table.commit_next(_last_versions(versions))
+
+
+def _last_versions(versions: DataFrame) -> DataFrame:
+    """Fold each ticket's versions, of which there is one for each run, into the last."""
+    by_run = Window.partitionBy("ticket_number").orderBy("last_run_id")
+    so_far = by_run.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    values = F.struct(*CITATIONS.attributes)
+    compared = versions.withColumns(
+        {
+            "is_revision": F.lag(values).over(by_run) != values,
+            "is_last": F.lead("last_run_id").over(by_run).isNull(),
+        }
+    )
+    folded = compared.withColumns(
+        {
+            "first_run_id": F.first("first_run_id").over(so_far),
+            "revisions": F.sum("revisions").over(so_far) + F.count_if("is_revision").over(so_far),
+        }
+    )
+    return folded.where("is_last").select(*versions.columns)
+
+
+def merge_locations(lake: Lake, citations: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Merge newly staged rows into the stored location dimension, which may not exist yet.
+
+    Returns the whole dimension with each row's ``source_origin`` and the ``change`` made to it.
+    The stored rows keep their exact coordinates and unlabelled address, so that they can compete
+    with later candidates.
+    """
+    candidates = dimensions.location_candidates(citations, inventory)
+    table = VersionedTable(lake.spark, lake.warehouse("merged_locations"), candidates.schema)
+    before = table.latest()
+    after = table.commit_next(dimensions.best_addresses(union_all([before, candidates])))
+
+    shown = F.struct("source_origin", star_keys.address_label("address").alias("address"))
+    previous = before.select("latitude", "longitude", shown.alias("previous"))
+    change = (
+        F.when(F.col("previous").isNull(), "inserted")
+        .when(F.col("previous") != shown, "updated")
+        .otherwise("unchanged")
+    )
+    compared = after.join(previous, ["latitude", "longitude"], "left").withColumn("change", change)
+    return dimensions.as_locations(compared, "source_origin", "change")
+
+
+def refresh_months(lake: Lake, fact: DataFrame) -> DataFrame:
+    """Bring the month-partitioned citation fact to the distinct rows of ``fact``.
+
+    Only months whose rows differ are written, and months without rows leave the table. Returns
+    the ``action`` taken for each month, its rows before and after, and its fines afterwards.
+    """
+    catalog = Catalog(lake)
+    wanted = materialize(fact.distinct().withColumn(ISSUE_MONTH, clock.month_label("date_key")))
+    path = lake.warehouse(MONTHLY_FACT)
+    if not catalog.has(MONTHLY_FACT):
+        catalog.create(MONTHLY_FACT, wanted.schema, path, ISSUE_MONTH)
+        if files.exists(lake.spark, path):
+            catalog.recover_partitions(MONTHLY_FACT)
+
+    comparison = _compare_months(catalog.read(MONTHLY_FACT), wanted)
+    months = comparison.collect()
+    written = [month[ISSUE_MONTH] for month in months if month.action in ("added", "rewritten")]
+    dropped = [month[ISSUE_MONTH] for month in months if month.action == "dropped"]
+    if written:
+        rows = wanted.where(F.col(ISSUE_MONTH).isin(written)).hint("rebalance", ISSUE_MONTH)
+        files.partition_writer(rows, ISSUE_MONTH).save(path)
+        catalog.add_partitions(MONTHLY_FACT, ISSUE_MONTH, written)
+    catalog.drop_partitions(MONTHLY_FACT, ISSUE_MONTH, dropped)
+    for month in dropped:
+        lake.release(f"{path}/{ISSUE_MONTH}={month}")
+    return small_frame(lake.spark, months, comparison.schema)
+
+
+def _compare_months(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Compare two sets of distinct rows, giving a row for each calendar month."""
+    sides = union_tagged({"stored": stored, "wanted": wanted}, "side")
+    rows = sides.groupBy(*wanted.columns).agg(
+        F.bool_or(F.col("side") == "stored").alias("is_stored"),
+        F.bool_or(F.col("side") == "wanted").alias("is_wanted"),
+    )
+    before, after = F.count_if("is_stored"), F.count_if("is_wanted")
+    action = (
+        F.when(before == 0, "added")
+        .when(after == 0, "dropped")
+        .when(F.bool_and(F.col("is_stored") & F.col("is_wanted")), "untouched")
+        .otherwise("rewritten")
+    )
+    return rows.groupBy(ISSUE_MONTH).agg(
+        action.alias("action"),
+        before.alias("rows_before"),
+        after.alias("rows_after"),
+        total_fines(F.when(F.col("is_wanted"), F.col("fine_amount"))).alias("fines_after"),
+    )
