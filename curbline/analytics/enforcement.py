@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from curbline.datasets import RUN_ID
 from curbline.functions import clock
 from curbline.functions.columns import ColumnOrName
-from curbline.functions.measures import citation_count, ticket_count
+from curbline.functions.measures import ticket_count
 from curbline.models.events import OCCUPIED, VACANT
 from curbline.models.policies import current_policies
 from curbline.models.star_keys import violation_labels
@@ -31,7 +31,9 @@ def most_enforced_spaces(fact: DataFrame, meters: DataFrame, k: int = 100) -> Da
     dated = select_once(fact, "meter_key", "date_key").where(F.col("date_key").isNotNull())
     observed_days = dated.agg(F.count_distinct("date_key")).scalar()
     per_space = dated.groupBy("meter_key").agg(F.count_distinct("date_key").alias("cited_days"))
-    best = top_k(per_space.join(meters, "meter_key", "semi"), "cited_days", k, "meter_key")
+    # Spark would move a semi join below the aggregation, where one space can hold most rows.
+    known = per_space.join(meters.select("meter_key").distinct(), "meter_key")
+    best = top_k(known, "cited_days", k, tiebreak="meter_key")
     # This window sees only the k rows that are left.
     position = F.row_number().over(Window.orderBy(F.desc("cited_days"), *least_first("meter_key")))
     ranked = best.select(position.alias("position"), "*", observed_days.alias("observed_days"))
@@ -43,13 +45,17 @@ def top_violations(citations: DataFrame, k: int = 3) -> DataFrame:
     group = ["agency_key", "year"]
     code = violation_labels()["code"].alias("code")
     tickets = dated_tickets(citations, F.col("agency").alias("agency_key"), code)
-    cases = tickets.withColumn("year", F.year("citation_date")).drop("citation_date").distinct()
-    # A corrected ticket has several codes, so the total is not the sum over the codes.
-    totals = cases.groupBy(*group).agg(ticket_count().alias("all_tickets"))
-    per_code = cases.groupBy(*group, "code").agg(citation_count().alias("tickets"))
-    best = top_per_key(per_code, group, [F.desc("tickets"), F.asc("code")], k).join(totals, group)
-    share = (F.col("tickets") / F.col("all_tickets")).alias("share")
-    return best.select(*group, "position", "code", "tickets", share)
+    # A corrected ticket has several codes, so the total, whose code is null, is counted apart.
+    counts = (
+        tickets.withColumn("year", F.year("citation_date"))
+        .groupingSets([group, [*group, "code"]], *group, "code")
+        .agg(ticket_count().alias("tickets"))
+    )
+    total_then_best = top_per_key(counts, group, [F.desc("tickets"), F.asc("code")], k + 1)
+    share = F.col("tickets") / F.max("tickets").over(Window.partitionBy(*group))
+    ranked = total_then_best.withColumns({"position": F.col("position") - 1, "share": share})
+    best = ranked.where(F.col("position") > 0)
+    return best.select(*group, "position", "code", "tickets", "share")
 
 
 def volume_trend(citations: DataFrame, period: tuple[date, date] = REPORTING_PERIOD) -> DataFrame:

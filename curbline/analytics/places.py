@@ -90,7 +90,7 @@ def match_blocks(rows: DataFrame, inventory: DataFrame) -> DataFrame:
 
 
 def unplaced_ticket_blocks(citations: DataFrame, inventory: DataFrame) -> DataFrame:
-    """:func:`match_blocks` for each ticket and address with neither a known meter nor a position."""
+    """:func:`match_blocks` for each ticket and address with no known meter and no position."""
     written = citations.where(F.col("ticket_number").isNotNull() & ~is_blank("location"))
     rows = positioned(written, "ticket_number", "location", "meter_id")
     unplaced = without_known_meter(rows.where(~geo.is_point(*POINT)), inventory)
@@ -98,8 +98,8 @@ def unplaced_ticket_blocks(citations: DataFrame, inventory: DataFrame) -> DataFr
 
 
 def _with_address(citations: DataFrame, *columns: str) -> DataFrame:
-    written = citations.where(~is_blank("location"))
-    return positioned(written, *columns, squeezed_upper("location").alias("address"))
+    written = positioned(citations.where(~is_blank("location")), *columns, "location")
+    return written.withColumn("address", squeezed_upper("location")).drop("location")
 
 
 def _parsed(rows: DataFrame, column: str) -> DataFrame:

@@ -77,6 +77,17 @@ def hour_by_weekday(fact: DataFrame) -> DataFrame:
     return table.toDF("hour", *WEEKDAYS).fillna(0)
 
 
+# Each report, and the gold tables that it takes.
+DASHBOARD = {
+    "top-makes": (top_makes, ("fact_citation", "dim_vehicle")),
+    "daily-volume": (daily_volume, ("fact_citation",)),
+    "fine-totals": (fine_totals, ("fact_citation", "dim_violation")),
+    "agencies-and-violations": (agency_and_violation_totals, ("fact_citation", "dim_violation")),
+    "calendar-totals": (calendar_totals, ("fact_citation",)),
+    "hour-by-weekday": (hour_by_weekday, ("fact_citation",)),
+}
+
+
 def _subtotals(fact: DataFrame, *keys: ColumnOrName) -> DataFrame:
     return fact.groupBy(*keys).agg(
         citation_count().alias("citations"),

@@ -5,7 +5,8 @@ WITH per_event AS (
         eventtime,
         bool_or(coalesce(occupancystate NOT IN ('VACANT', 'OCCUPIED'), true)) AS is_unknown,
         count(DISTINCT [occupancystate]) > 1 AS is_conflicting,
-        min(run_id) > min(min(run_id)) OVER (PARTITION BY spaceid ORDER BY eventtime DESC) AS is_late
+        min(run_id) > min(min(run_id)) OVER (PARTITION BY spaceid ORDER BY eventtime DESC)
+            AS is_late
     FROM sensor_events
     GROUP BY spaceid, eventtime
 )

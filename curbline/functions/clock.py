@@ -1,7 +1,7 @@
 """Dates and clock times.
 
-Timestamps are zoneless throughout. ``date_format`` and ``date_trunc`` pass such values through
-the session's zone, so they are rendered by casting and measured from a zoneless epoch instead.
+Timestamps are zoneless throughout. ``date_format``, ``date_trunc`` and ``timestamp_diff`` pass such
+values through the session's zone, so they are rendered by casting and measured by subtraction.
 A time of day is sortable ``HH:mm:ss`` text.
 """
 
@@ -122,7 +122,8 @@ def micros(duration: timedelta) -> int:
 
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Microseconds on the clock from ``start`` to ``end``."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+    seconds = (as_column(end) - as_column(start)).cast("decimal(18,6)")
+    return (seconds * 1_000_000).cast("long")
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:

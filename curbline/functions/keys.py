@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from curbline.functions.columns import ColumnOrName, as_column
 
+FINGERPRINT = ("fingerprint_high", "fingerprint_low")
+
 _SEPARATOR = "\x1f"
 _NULL_MARK = "\x1e"
 
@@ -23,3 +25,10 @@ def key_text(*values: ColumnOrName) -> Column:
 def surrogate_key(*values: ColumnOrName) -> Column:
     """The hexadecimal MD5 of :func:`key_text`."""
     return F.md5(key_text(*values))
+
+
+def fingerprint(*columns: str) -> dict[str, Column]:
+    """Two columns that together are a 128-bit digest of a row, to be shuffled in its place."""
+    # The hash passes over nulls, so it is also told which columns they are in.
+    nulls = [F.col(name).isNull() for name in columns]
+    return {name: F.xxhash64(F.lit(name), *columns, *nulls) for name in FINGERPRINT}

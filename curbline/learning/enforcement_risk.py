@@ -49,7 +49,7 @@ def ticket_risk(citations: DataFrame, inventory: DataFrame, cutoff: date) -> Dat
 
 
 def _histories(citations: DataFrame, inventory: DataFrame, dates: list[date]) -> DataFrame:
-    """For each space, a snapshot at each date: its tickets so far, and whether it was cited next."""
+    """A snapshot of each space at each date: its tickets so far, and whether it was cited next."""
     day, first_day = F.col("citation_date"), F.col("first_day")
     outcomes = {
         f"cited_{i}": (day >= as_of) & (day < as_of + HORIZON) for i, as_of in enumerate(dates)
@@ -78,7 +78,8 @@ def _histories(citations: DataFrame, inventory: DataFrame, dates: list[date]) ->
                 F.col(f"cited_{i}").alias("cited"),
             )
         )
-    spaces = known_spaces(inventory).join(tickets.groupBy("spaceid").agg(*totals), "spaceid", "left")
+    cited = tickets.groupBy("spaceid").agg(*totals)
+    spaces = known_spaces(inventory).join(cited, "spaceid", "left")
     return spaces.select("spaceid", "first_cited", F.array(*snapshots).alias("snapshots"))
 
 

@@ -12,6 +12,7 @@ from curbline.functions.geo import has_coordinates
 from curbline.functions.text import is_blank
 from curbline.models import star_keys
 from curbline.models.staging import meter_position
+from curbline.models.star_keys import rounded_position
 from curbline.operators.frames import select_once, union_distinct, union_tagged
 from curbline.operators.ranking import first_per_key, least_first
 
@@ -55,14 +56,15 @@ def dim_time_of_day(citations: DataFrame, occupancy: DataFrame) -> DataFrame:
 
 def location_candidates(citations: DataFrame, inventory: DataFrame) -> DataFrame:
     """Every mention of a known position: ``source_origin``, the coordinates and an ``address``."""
-    cited = citations.withColumns(star_keys.rounded_position("loc_lat", "loc_long"))
-    metered = inventory.withColumns(star_keys.rounded_position(**meter_position()))
+
+    def mentions(rows: DataFrame, position: dict[str, Column], address: str) -> DataFrame:
+        # A double holds a rounded coordinate exactly enough, and sorts much faster than a decimal.
+        coordinates = [value.cast("double").alias(name) for name, value in position.items()]
+        return select_once(rows, *coordinates, F.col(address).alias("address"))
+
     sources = {
-        origin: select_once(rows, "latitude", "longitude", F.col(address).alias("address"))
-        for origin, rows, address in (
-            ("citation", cited, "location"),
-            ("policy", metered, "blockface"),
-        )
+        "citation": mentions(citations, rounded_position("loc_lat", "loc_long"), "location"),
+        "policy": mentions(inventory, rounded_position(**meter_position()), "blockface"),
     }
     return union_tagged(sources, "source_origin").where(has_coordinates("latitude", "longitude"))
 
@@ -83,7 +85,7 @@ def best_addresses(candidates: DataFrame) -> DataFrame:
 
 def as_locations(winners: DataFrame, *extra: str) -> DataFrame:
     """The rows of :func:`best_addresses` in the columns of the location dimension."""
-    return winners.select(
+    return winners.withColumns(rounded_position("latitude", "longitude")).select(
         star_keys.location_key().alias("location_key"),
         star_keys.address_label("address").alias("address_number_street"),
         F.col("latitude").cast("double"),
@@ -101,7 +103,7 @@ def dim_meter(inventory: DataFrame) -> DataFrame:
     """Every policy and position that a space has had. An unknown position still has a key."""
     return (
         inventory.where(F.col("spaceid").isNotNull())
-        .withColumns(star_keys.rounded_position(**meter_position()))
+        .withColumns(rounded_position(**meter_position()))
         .select(*METER_COLUMNS, "latitude", "longitude")
         .distinct()
         .select(*METER_COLUMNS, star_keys.location_key().alias("location_key"))

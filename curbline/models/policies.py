@@ -40,7 +40,9 @@ def current_tariffs(inventory: DataFrame) -> DataFrame:
     )
 
 
-def policy_history(inventory: DataFrame, tracked: Sequence[str] = INVENTORY.attributes) -> DataFrame:
+def policy_history(
+    inventory: DataFrame, tracked: Sequence[str] = INVENTORY.attributes
+) -> DataFrame:
     """The periods in which a space's ``tracked`` columns stayed the same, bounded by run ids.
 
     Runs can be incomplete, so a space's absence from one ends nothing. The windows hold one row

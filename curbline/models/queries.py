@@ -124,7 +124,8 @@ def meter_rate_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """A view that shows only the rates of the stored meter dimension."""
     catalog = Catalog(Lake.scratch(spark))
     catalog.replace("dim_meter", star.read_star(spark, data_dir, "dim_meter")["dim_meter"])
-    return catalog.publish_view("meter_rates", "dim_meter", ["meter_key", "rate_type", "rate_range"])
+    columns = ["meter_key", "rate_type", "rate_range"]
+    return catalog.publish_view("meter_rates", "dim_meter", columns)
 
 
 def _staging_view(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:

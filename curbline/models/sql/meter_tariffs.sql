@@ -6,7 +6,8 @@ WITH amounts AS (
         try_cast(trim(mention, '$/DAY') AS DECIMAL(10, 2)) AS amount
     FROM current_policies,
         unnest(regexp_extract_all(upper(raterange), '\$\d+(\.\d+)?(/DAY)?')) AS found (mention)
-    UNION ALL SELECT spaceid, false, 0 FROM current_policies WHERE upper(trim(raterange, ' ')) = 'FREE'
+    UNION ALL
+    SELECT spaceid, false, 0 FROM current_policies WHERE upper(trim(raterange, ' ')) = 'FREE'
 )
 SELECT
     spaceid,

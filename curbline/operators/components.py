@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes: list[DataFrame] = []
     edges = edges.select("source", "target").distinct()
     while not passes or not edges.isEmpty():
-        pieces = materialize(_contract(edges, seed=len(passes)))
+        pieces = materialize(_local_pieces(edges, seed=len(passes)))
         is_link = F.col("piece") != F.col("component")
         passes.append(pieces.where(~is_link).select("node", "component"))
         links = pieces.where(is_link).select("component", "piece")
@@ -43,7 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _contract(edges: DataFrame, seed: int) -> DataFrame:
+def _local_pieces(edges: DataFrame, seed: int) -> DataFrame:
     """Each ``node`` with every ``piece`` that it lies in, and the least of them as ``component``.
 
     A node has at most one row for each chunk, which bounds the window.
@@ -54,13 +54,13 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
         edges.repartitionByRange("source", "target")
         .sortWithinPartitions("source")
         .select("*", *draws)
-        .mapInArrow(partial(_pieces, CHUNK_BYTES), f"node {node_type}, piece {node_type}")
+        .mapInArrow(partial(_label_chunks, CHUNK_BYTES), f"node {node_type}, piece {node_type}")
     )
     least_piece = F.min("piece").over(Window.partitionBy("node"))
     return pieces.withColumn("component", least_piece).distinct()
 
 
-def _pieces(chunk_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _label_chunks(chunk_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     chunk, size = [], 0
     for batch in batches:
         chunk.append(batch)

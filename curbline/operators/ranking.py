@@ -1,6 +1,7 @@
 """The first rows of a table or of each group."""
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,12 @@ def least_first(*columns: str) -> list[Column]:
     return [F.asc_nulls_last(name) for name in columns]
 
 
+def sortable_row(*columns: str) -> Column:
+    """A struct of the columns that compares like :func:`least_first`, for use with ``min``."""
+    pairs = ((F.col(name).isNull().alias(f"{name}_is_null"), name) for name in columns)
+    return F.struct(*chain.from_iterable(pairs))
+
+
 def top_k(rows: DataFrame, measure: str, k: int, tiebreak: str) -> DataFrame:
     """The ``k`` rows with the greatest ``measure``, in order. Each task keeps only its best."""
     return rows.orderBy(F.desc_nulls_last(measure), *least_first(tiebreak)).limit(k)

@@ -1,2 +1,3 @@
 -- uses: address_candidates
-SELECT source_origin, lat8 AS latitude, lon8 AS longitude, address FROM address_candidates
+SELECT source_origin, lat8::DOUBLE AS latitude, lon8::DOUBLE AS longitude, address
+FROM address_candidates

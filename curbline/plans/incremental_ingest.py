@@ -8,9 +8,10 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from curbline.datasets import CITATIONS, RUN_ID
+from curbline.datasets import CITATIONS
 from curbline.functions import clock
 from curbline.plans.ingest import DEFAULT_OPTIONS, ExtractOptions, fetch_records, land_records
+from curbline.sources.bronze import run_folders
 from curbline.sources.portal import PagedSource
 from curbline.storage import files
 from curbline.storage.lake import Lake
@@ -45,12 +46,12 @@ def _load(
 
 def _offset_before(lake: Lake, run_id: str) -> int:
     """How far earlier loads read. One that died after landing its run counts as well."""
-    runs = files.list_names(lake.spark, lake.bronze(CITATIONS))
+    runs = run_folders(lake, CITATIONS)
     markers = (name.split(".") for name in files.list_names(lake.spark, lake.state(_OFFSETS)))
     offsets = [
         int(offset)
         for run, offset, status in markers
-        if run < run_id and (status == "landed" or f"{RUN_ID}={run}" in runs)
+        if run < run_id and (status == "landed" or run in runs)
     ]
     if not offsets:
         raise ValueError(f"no citations were loaded before {run_id}; run the backfill first")

@@ -1,21 +1,25 @@
 """Keeping stored tables current by merging new runs into them instead of rebuilding them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from curbline.datasets import CITATIONS, RUN_ID, text_schema
 from curbline.functions import clock
+from curbline.functions.keys import fingerprint
 from curbline.functions.measures import total_fines
 from curbline.models import dimensions, star_keys
 from curbline.operators.frames import small_frame, union_all, union_tagged
-from curbline.operators.ranking import least_per_key
+from curbline.operators.ranking import sortable_row
+from curbline.sources.bronze import run_ids
 from curbline.storage import files
 from curbline.storage.catalog import Catalog
 from curbline.storage.lake import Lake
 from curbline.storage.versions import VersionedTable
 from curbline.storage.workspace import materialize
 
+RUNS_PER_MERGE = 4
+UNNUMBERED = "unnumbered_citations"
 MONTHLY_FACT = "fact_citation_by_month"
 ISSUE_MONTH = "issue_month"
 
@@ -36,45 +40,51 @@ def upsert_runs(lake: Lake, raw: DataFrame) -> DataFrame:
     table = current_citations(lake)
     stored = table.latest()
     merged_up_to = stored.agg(F.max("last_run_id")).first()[0]
-    if merged_up_to is not None:
-        raw = raw.where(F.col(RUN_ID) > merged_up_to)
-        if raw.isEmpty():
-            return stored
-
+    pending = [run for run in run_ids(raw) if merged_up_to is None or run > merged_up_to]
     has_number = F.col("ticket_number").isNotNull()
-    files.partition_writer(raw.where(~has_number), RUN_ID).save(lake.quarantine("no_ticket_number"))
-    incoming = least_per_key(raw.where(has_number), "ticket_number", RUN_ID)
-    history = {"first_run_id": F.col(RUN_ID), "last_run_id": F.col(RUN_ID), "revisions": F.lit(0)}
-    versions = union_all([stored, incoming.withColumns(history).drop(RUN_ID)])
-    return table.commit_next(_last_versions(versions))
-
-
-def _last_versions(versions: DataFrame) -> DataFrame:
-    """Fold each ticket's versions, of which there is one for each run, into the last."""
-    by_run = Window.partitionBy("ticket_number").orderBy("last_run_id")
-    so_far = by_run.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    values = F.struct(*CITATIONS.attributes)
-    compared = versions.withColumns(
-        {
-            "is_revision": F.lag(values).over(by_run) != values,
-            "is_last": F.lead("last_run_id").over(by_run).isNull(),
-        }
+    for start in range(0, len(pending), RUNS_PER_MERGE):
+        runs = pending[start : start + RUNS_PER_MERGE]
+        rows = raw.where(F.col(RUN_ID).isin(runs))
+        files.partition_writer(rows.where(~has_number), RUN_ID).save(lake.quarantine(UNNUMBERED))
+        stored = table.commit_next(_merged(stored, rows.where(has_number), runs))
+    return stored
+
+
+def _merged(stored: DataFrame, incoming: DataFrame, runs: list[str]) -> DataFrame:
+    """Fold a few runs into the stored tickets in one aggregation, with a slot for each run.
+
+    A ticket's version in a run is its least row there; the stored version has no ``run_id``.
+    """
+    run = F.col(RUN_ID)
+    history = {"first_run_id": run, "last_run_id": run, "revisions": F.lit(0)}
+    rows = union_all([stored, incoming.withColumns(history)])
+    slots = [F.min(F.when(run.eqNullSafe(each), F.col("row"))) for each in [None, *runs]]
+    tickets = (
+        rows.withColumn("row", sortable_row(*CITATIONS.attributes))
+        .groupBy("ticket_number")
+        .agg(
+            F.array_compact(F.array(*slots)).alias("versions"),
+            F.min("first_run_id").alias("first_run_id"),
+            F.max("last_run_id").alias("last_run_id"),
+            F.sum("revisions").alias("revisions"),
+        )
     )
-    folded = compared.withColumns(
-        {
-            "first_run_id": F.first("first_run_id").over(so_far),
-            "revisions": F.sum("revisions").over(so_far) + F.count_if("is_revision").over(so_far),
-        }
+    changes = F.filter("versions", lambda row, i: row != F.get("versions", i - 1))
+    return tickets.withColumn("row", F.element_at("versions", -1)).select(
+        "ticket_number",
+        *(f"row.{name}" for name in CITATIONS.attributes),
+        "first_run_id",
+        "last_run_id",
+        (F.col("revisions") + F.size(changes)).alias("revisions"),
     )
-    return folded.where("is_last").select(*versions.columns)
 
 
 def merge_locations(lake: Lake, citations: DataFrame, inventory: DataFrame) -> DataFrame:
     """Merge newly staged rows into the stored location dimension, which may not exist yet.
 
     Returns the whole dimension with each row's ``source_origin`` and the ``change`` made to it.
-    The stored rows keep their exact coordinates and unlabelled address, so that they can compete
-    with later candidates.
+    The stored rows keep their source and unlabelled address, so that they can compete with later
+    candidates.
     """
     candidates = dimensions.location_candidates(citations, inventory)
     table = VersionedTable(lake.spark, lake.warehouse("merged_locations"), candidates.schema)
@@ -121,22 +131,23 @@ def refresh_months(lake: Lake, fact: DataFrame) -> DataFrame:
 
 
 def _compare_months(stored: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Compare two sets of distinct rows, giving a row for each calendar month."""
-    sides = union_tagged({"stored": stored, "wanted": wanted}, "side")
-    rows = sides.groupBy(*wanted.columns).agg(
-        F.bool_or(F.col("side") == "stored").alias("is_stored"),
-        F.bool_or(F.col("side") == "wanted").alias("is_wanted"),
-    )
-    before, after = F.count_if("is_stored"), F.count_if("is_wanted")
+    """Compare two sets of distinct rows month by month, without shuffling them.
+
+    A row that is in both cancels out of the exclusive or of all fingerprints.
+    """
+    rows = union_tagged({"stored": stored, "wanted": wanted}, "side")
+    is_wanted = F.col("side") == "wanted"
+    before, after = F.count_if(~is_wanted), F.count_if(is_wanted)
+    high, low = map(F.bit_xor, fingerprint(*wanted.columns).values())
     action = (
         F.when(before == 0, "added")
         .when(after == 0, "dropped")
-        .when(F.bool_and(F.col("is_stored") & F.col("is_wanted")), "untouched")
+        .when((before == after) & (high == 0) & (low == 0), "untouched")
         .otherwise("rewritten")
     )
     return rows.groupBy(ISSUE_MONTH).agg(
         action.alias("action"),
         before.alias("rows_before"),
         after.alias("rows_after"),
-        total_fines(F.when(F.col("is_wanted"), F.col("fine_amount"))).alias("fines_after"),
+        total_fines(F.when(is_wanted, F.col("fine_amount"))).alias("fines_after"),
     )

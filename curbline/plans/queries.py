@@ -198,7 +198,9 @@ def upsert_citations(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean(CITATIONS, replayed).select(*shown, "first_run_id", "last_run_id", "revisions")
 
 
-def merge_dim_location(spark: SparkSession, data_dir: str, since: datetime = MERGE_FROM) -> DataFrame:
+def merge_dim_location(
+    spark: SparkSession, data_dir: str, since: datetime = MERGE_FROM
+) -> DataFrame:
     """Store the locations of the earlier runs, merge in those ``since``, and show what changed."""
     lake = Lake.scratch(spark)
     citations, inventory = (read_staged(spark, data_dir, each) for each in (CITATIONS, INVENTORY))

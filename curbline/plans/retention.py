@@ -1,38 +1,32 @@
 """Expiring old bronze runs."""
 
 from datetime import datetime, timedelta
-from urllib.parse import unquote
 
 from curbline.datasets import DATASETS, RUN_ID
 from curbline.functions import clock
-from curbline.storage import files
+from curbline.sources.bronze import advance_retention_horizon, retention_horizon, run_folders
 from curbline.storage.catalog import Catalog
 from curbline.storage.lake import Lake
 
 KEEP_DAYS = 30
 
-_PARTITION = f"{RUN_ID}="
-
 
 def expire_runs(lake: Lake, as_of: datetime, keep_days: int = KEEP_DAYS) -> dict[str, list[str]]:
     """Expire the runs that started over ``keep_days`` before ``as_of``; return them by dataset.
 
-    Expired runs leave the catalog's bronze tables and their folders are released (see
-    :meth:`Lake.release`). Only folder names are read, and no file of another run is touched.
+    Batch jobs stop reading them, they leave the catalog's tables, and their folders are released
+    (see :meth:`Lake.release`). Only folder names are read, and no other run is touched.
     """
-    oldest_kept = clock.run_stamp(as_of - timedelta(days=keep_days))
+    previous = retention_horizon(lake)
+    horizon = clock.run_stamp(as_of - timedelta(days=keep_days))
     catalog = Catalog(lake)
     expired = {}
     for dataset in DATASETS:
-        path = lake.bronze(dataset)
-        folders = {
-            unquote(name.removeprefix(_PARTITION)): f"{path}/{name}"
-            for name in files.list_names(lake.spark, path)
-            if name.startswith(_PARTITION)
-        }
-        runs = expired[dataset.name] = [run for run in folders if run < oldest_kept]
+        folders = run_folders(lake, dataset)
+        runs = expired[dataset.name] = [run for run in folders if previous <= run < horizon]
         if catalog.has(dataset.name):
             catalog.drop_partitions(dataset.name, RUN_ID, runs)
         for run in runs:
             lake.release(folders[run])
+    advance_retention_horizon(lake, horizon)
     return expired

@@ -12,7 +12,8 @@ FROM (
         lat8,
         lon8,
         first(shown ORDER BY source_origin DESC, address) AS later,
-        first(shown ORDER BY source_origin DESC, address) FILTER (run_id < '20230301_000000') AS early
+        first(shown ORDER BY source_origin DESC, address) FILTER (run_id < '20230301_000000')
+            AS early
     FROM (
         SELECT *, [source_origin, coalesce(address, 'UNKNOWN ADDRESS')] AS shown
         FROM address_candidates

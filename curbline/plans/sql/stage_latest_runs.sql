@@ -1,2 +1,4 @@
 -- uses: staged_runs
-SELECT * EXCLUDE (run_id) FROM staged_runs QUALIFY run_id = max(run_id) OVER (PARTITION BY table_name)
+SELECT * EXCLUDE (run_id)
+FROM staged_runs
+QUALIFY run_id = max(run_id) OVER (PARTITION BY table_name)

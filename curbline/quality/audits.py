@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.datasets import RUN_ID, Dataset
+from curbline.functions.keys import FINGERPRINT, fingerprint
 from curbline.functions.text import is_blank
 from curbline.models.silver import CONVERSIONS
 from curbline.operators.frames import union_all, union_tagged
@@ -61,16 +62,18 @@ def cleaning_summary(dataset: Dataset, raw: DataFrame, silver: DataFrame) -> Dat
 def run_completeness(raw: Mapping[Dataset, DataFrame]) -> DataFrame:
     """For each run, its repeated rows, its keys, and whether it has far fewer than an earlier one.
 
-    The windows hold one row for each run.
+    Rows are compared by their fingerprints, and the windows hold one row for each run.
     """
-    copies = {
-        dataset.name: rows.groupBy(rows.columns)
-        .count()
-        .select(F.col(dataset.key).alias("key"), RUN_ID, "count")
+    digests = {
+        dataset.name: rows.withColumns(fingerprint(*dataset.attributes)).select(
+            F.col(dataset.key).alias("key"), RUN_ID, *FINGERPRINT
+        )
         for dataset, rows in raw.items()
     }
     per_key = (
-        union_tagged(copies, "dataset")
+        union_tagged(digests, "dataset")
+        .groupBy("dataset", "key", RUN_ID, *FINGERPRINT)
+        .count()
         .groupBy("dataset", "key", RUN_ID)
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
         .withColumn("first_run", F.min(RUN_ID).over(Window.partitionBy("dataset", "key")))
@@ -113,7 +116,7 @@ def key_integrity(star: Mapping[str, DataFrame]) -> DataFrame:
         for name, keys in FOREIGN_KEYS.items()
     }
     parents = {
-        key: star[f"dim_{key.removesuffix('_key')}"].select(F.col(key).cast("string").alias("value"))
+        key: star["dim_" + key.removesuffix("_key")].select(F.col(key).cast("string")).toDF("value")
         for keys in FOREIGN_KEYS.values()
         for key in keys
     }

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.datasets import Dataset
+from curbline.functions.keys import FINGERPRINT, fingerprint
 from curbline.operators.frames import union_all, union_tagged
 from curbline.operators.lookup import LookupTable, lookup
 from curbline.storage.workspace import materialize
@@ -13,16 +14,19 @@ def changed_records(dataset: Dataset, old: DataFrame, new: DataFrame) -> DataFra
     """Each key that was ``inserted``, ``deleted`` or ``updated``, with its ``changed_columns``.
 
     A key can have several rows in an extract, so a column has changed if its set of values has.
-    Whole rows are compared first, and only the few keys that differ are taken apart into columns.
+    Fingerprints are compared first, and only the few keys that differ are taken apart into columns.
     """
     key = dataset.key
     rows = union_tagged({"old": old, "new": new}, "side").where(F.col(key).isNotNull())
     in_old, in_new = F.col("in_old"), F.col("in_new")
     change = (
-        F.when(~F.bool_or(in_old), "inserted").when(~F.bool_or(in_new), "deleted").otherwise("updated")
+        F.when(~F.bool_or(in_old), "inserted")
+        .when(~F.bool_or(in_new), "deleted")
+        .otherwise("updated")
     )
     suspects = materialize(
-        rows.groupBy(*dataset.columns)
+        rows.withColumns(fingerprint(*dataset.attributes))
+        .groupBy(key, *FINGERPRINT)
         .agg(*_presence())
         .groupBy(key)
         .agg(change.alias("change"), F.bool_and(in_old & in_new).alias("is_same"))

@@ -7,7 +7,8 @@ SELECT
     min(run_id) AS first_run_id
 FROM (
     SELECT 'eventtime', raw_eventtime, run_id FROM typed_occupancy WHERE eventtime IS NULL
-    UNION ALL SELECT 'issue_date', raw.issue_date, run_id FROM typed_citations WHERE issue_date IS NULL
+    UNION ALL
+    SELECT 'issue_date', raw.issue_date, run_id FROM typed_citations WHERE issue_date IS NULL
     UNION ALL SELECT 'agency', raw.agency, run_id FROM typed_citations WHERE agency IS NULL
     UNION ALL
     SELECT 'fine_amount', raw.fine_amount, run_id FROM typed_citations WHERE fine_amount IS NULL

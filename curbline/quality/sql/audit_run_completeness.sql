@@ -1,7 +1,8 @@
 WITH landed (dataset, run_id, key, content) AS (
     SELECT 'parking_citations', run_id, ticket_number, to_json(t) FROM parking_citations t
     UNION ALL
-    SELECT 'parking_inventory_policies', run_id, spaceid, to_json(t) FROM parking_inventory_policies t
+    SELECT 'parking_inventory_policies', run_id, spaceid, to_json(t)
+    FROM parking_inventory_policies t
     UNION ALL SELECT 'meter_occupancy', run_id, spaceid, to_json(t) FROM meter_occupancy t
 )
 SELECT

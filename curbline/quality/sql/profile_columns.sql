@@ -21,5 +21,7 @@ SELECT
     max(length(value))::INTEGER AS max_length,
     first(value ORDER BY frequency DESC, value) AS top_value,
     max(frequency) AS top_count
-FROM (SELECT *, count(value) OVER (PARTITION BY dataset, column_name, value) AS frequency FROM cells)
+FROM (
+    SELECT *, count(value) OVER (PARTITION BY dataset, column_name, value) AS frequency FROM cells
+)
 GROUP BY ALL

@@ -21,7 +21,7 @@ def _typed(name: str) -> Column:
 def _rules() -> dict[str, Column]:
     """What a row has to meet, under the reason that is reported when it does not."""
     issued, time = _typed("issue_date"), _typed("issue_time")
-    issue_day, run_day = (F.substring(stamp, 1, 8) for stamp in (clock.as_run_stamp(issued), RUN_ID))
+    issue_day, run_day = F.substring(clock.as_run_stamp(issued), 1, 8), F.substring(RUN_ID, 1, 8)
     is_all_digits = F.col("issue_time").rlike(r"\A\d{1,4}\z")
     return {
         "no_ticket": ~is_blank("ticket_number"),

@@ -12,6 +12,13 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+# Keeps the state of streams on disk rather than on the executors' heap.
+_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
@@ -20,10 +27,15 @@ def build_session(
 
     The library works on any session: no result depends on its time zone or ANSI mode.
     """
-    builder = SparkSession.builder.appName("curbline").config(map=settings or {})
+    builder = SparkSession.builder.appName("curbline").config(map=_SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def run_together(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -1,5 +1,8 @@
 """The bronze layer: raw text in Parquet, a partition for each extract."""
 
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,8 @@ from curbline.storage.lake import Lake, table_path
 
 ROWS_PER_FILE = 20_000
 
+_HORIZONS = "retention_horizons"
+
 
 def read_raw(spark: SparkSession, folder: str, dataset: Dataset, *extra: str) -> DataFrame:
     """All runs of a dataset in a folder of raw tables: its declared columns and ``run_id``.
@@ -23,8 +28,27 @@ def read_raw(spark: SparkSession, folder: str, dataset: Dataset, *extra: str) ->
 
 
 def read_bronze(lake: Lake, dataset: Dataset, *extra: str) -> DataFrame:
-    """:func:`read_raw` of a lake's bronze layer."""
-    return read_raw(lake.spark, lake.bronze_folder, dataset, *extra)
+    """:func:`read_raw` of a lake's bronze layer, less the runs that have expired."""
+    rows = read_raw(lake.spark, lake.bronze_folder, dataset, *extra)
+    horizon = retention_horizon(lake)
+    return rows.where(F.col(RUN_ID) >= horizon) if horizon else rows
+
+
+def retention_horizon(lake: Lake) -> str:
+    """The stamp below which runs have expired, whether or not their files remain; empty if none."""
+    return max(files.list_names(lake.spark, lake.state(_HORIZONS)), default="")
+
+
+def advance_retention_horizon(lake: Lake, stamp: str) -> None:
+    """Record that the runs below ``stamp`` have expired."""
+    files.touch(lake.spark, f"{lake.state(_HORIZONS)}/{stamp}")
+
+
+def run_folders(lake: Lake, dataset: Dataset) -> dict[str, str]:
+    """The folder of each landed run, expired or not, found without reading any file."""
+    path, prefix = lake.bronze(dataset), f"{RUN_ID}="
+    names = (name for name in files.list_names(lake.spark, path) if name.startswith(prefix))
+    return {unquote(name.removeprefix(prefix)): f"{path}/{name}" for name in names}
 
 
 def land_runs(
@@ -43,10 +67,15 @@ def import_raw_tables(lake: Lake, folder: str) -> None:
     run_together(spark, lambda each: land_runs(lake, each, read_raw(spark, folder, each)), DATASETS)
 
 
+def run_ids(rows: DataFrame) -> list[str]:
+    """The runs that have rows, oldest first. As literals in a filter they prune the scan."""
+    return sorted(run for (run,) in rows.select(RUN_ID).distinct().collect())
+
+
 def run_range(rows: DataFrame) -> tuple[str | None, str | None]:
-    """The least and the greatest ``run_id``. As literals in a filter they prune the scan."""
-    first, last = rows.agg(F.min(RUN_ID), F.max(RUN_ID)).first()
-    return first, last
+    """The least and the greatest ``run_id``, if there are any rows."""
+    runs = run_ids(rows) or [None]
+    return runs[0], runs[-1]
 
 
 def latest_run(rows: DataFrame) -> DataFrame:
@@ -61,19 +90,19 @@ def run_sizes(lake: Lake) -> DataFrame:
     return runs.groupBy("dataset", RUN_ID).agg(F.count("*").alias("row_count"))
 
 
-def file_sizes(lake: Lake) -> DataFrame:
+def file_sizes(lake: Lake, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
     """``row_count`` of every bronze ``file``, by ``dataset`` and ``run_id``."""
     file = F.col("_metadata.file_path").alias("file")
-    tables = {each.name: read_bronze(lake, each).select(RUN_ID, file) for each in DATASETS}
+    tables = {each.name: read_bronze(lake, each).select(RUN_ID, file) for each in datasets}
     rows = union_tagged(tables, "dataset")
     return rows.groupBy("dataset", RUN_ID, "file").agg(F.count("*").alias("row_count"))
 
 
-def load_report(lake: Lake) -> DataFrame:
+def load_report(lake: Lake, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
     """Rows and files of each dataset and run, and each dataset's total with a null ``run_id``."""
     levels = [["dataset", RUN_ID], ["dataset"]]
     return (
-        file_sizes(lake)
+        file_sizes(lake, datasets)
         .groupingSets(levels, "dataset", RUN_ID)
         .agg(
             F.sum("row_count").alias("row_count"),

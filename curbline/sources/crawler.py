@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from curbline.datasets import DATASETS, RUN_ID, Dataset, text_schema
 from curbline.operators.frames import filled_counts, small_frame, union_tagged
 from curbline.session import run_together
-from curbline.storage import files
+from curbline.sources.bronze import retention_horizon, run_folders
 from curbline.storage.catalog import Catalog
 
 logger = logging.getLogger(__name__)
@@ -49,15 +49,16 @@ def crawl_report(catalog: Catalog) -> DataFrame:
 
 
 def _crawl_one(catalog: Catalog, dataset: Dataset) -> list[ColumnChange]:
-    spark, path = catalog.spark, catalog.lake.bronze(dataset)
+    lake = catalog.lake
     declare(catalog, dataset)
+    runs = run_folders(lake, dataset)
+    schema = lake.spark.read.parquet(lake.bronze(dataset), mergeSchema=True).schema if runs else []
+    found = {field.name: field for field in schema}
     listed = {field.name: field for field in catalog.read(dataset.name).schema}
-    found = {}
-    if any(name.startswith(f"{RUN_ID}=") for name in files.list_names(spark, path)):
-        found = {field.name: field for field in spark.read.parquet(path, mergeSchema=True).schema}
 
     catalog.add_columns(dataset.name, [found[name] for name in found if name not in listed])
-    catalog.recover_partitions(dataset.name)
+    horizon = retention_horizon(lake)
+    catalog.add_partitions(dataset.name, RUN_ID, [run for run in runs if run >= horizon])
 
     changes = []
     for name, field in (listed | found).items():

@@ -3,7 +3,6 @@
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from curbline.datasets import CITATIONS, INVENTORY, OCCUPANCY, RUN_ID
 from curbline.plans import relational
@@ -48,7 +47,7 @@ def load_export_to_database(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
     """Load the occupancy export into a database twice, and read back the one copy that remains."""
-    database = database or _embedded("exports", data_dir)
+    database = database or _embedded(spark, "exports", data_dir)
     lines = read_captured_exports(spark, data_dir)
     relational.load_export(database, lines)
     relational.load_export(database, lines)
@@ -59,7 +58,7 @@ def load_records_to_database(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
     """Load all citation records into a database, and read back number, fine and geocode."""
-    database = database or _embedded("records", data_dir)
+    database = database or _embedded(spark, "records", data_dir)
     relational.load_records(database, CITATIONS, read_feed(spark, data_dir, CITATIONS))
     table = database.read_table(spark, CITATIONS.name)
     return table.select(INDEX, "ticket_number", "fine_amount", "geocodelocation")
@@ -69,7 +68,7 @@ def rates_from_database(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
     """Load the inventory records into a database, and fetch only each space's rate from it."""
-    database = database or _embedded("records", data_dir)
+    database = database or _embedded(spark, "records", data_dir)
     relational.load_records(database, INVENTORY, read_feed(spark, data_dir, INVENTORY))
     return database.read_table(spark, INVENTORY.name).select(INDEX, "spaceid", "raterange")
 
@@ -78,12 +77,12 @@ def replace_export_by_records(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
     """Load the occupancy export, replace that table by the feed's records, and read it back."""
-    database = database or _embedded("records", data_dir)
+    database = database or _embedded(spark, "records", data_dir)
     relational.load_export(database, read_captured_exports(spark, data_dir))
     relational.load_records(database, OCCUPANCY, read_feed(spark, data_dir, OCCUPANCY))
     return database.read_table(spark, OCCUPANCY.name)
 
 
-def _embedded(purpose: str, data_dir: str) -> Database:
+def _embedded(spark: SparkSession, purpose: str, data_dir: str) -> Database:
     """One database for each input folder, so that running a query again takes no more memory."""
-    return Database.embedded(f"{purpose}_{sha256(data_dir.encode()).hexdigest()[:16]}")
+    return Database.embedded(spark, f"{purpose}_{sha256(data_dir.encode()).hexdigest()[:16]}")

@@ -1,11 +1,11 @@
 """The layout of a lake."""
 
 import logging
-from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 from curbline.datasets import Dataset
+from curbline.storage import files
 from curbline.storage.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -16,7 +16,6 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-@dataclass(frozen=True)
 class Lake:
     """A folder that holds every layer, and the catalog namespace of its tables.
 
@@ -24,11 +23,19 @@ class Lake:
     scratch lake, which the running job made and may delete from.
     """
 
-    spark: SparkSession
-    root: str
-    namespace: str = "parking"
-    bronze_source: str | None = None
-    workspace: Workspace | None = None
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        namespace: str = "parking",
+        bronze_source: str | None = None,
+        workspace: Workspace | None = None,
+    ):
+        self.spark = spark
+        self.root = files.qualified(spark, root)
+        self.namespace = namespace
+        self.bronze_source = bronze_source
+        self.workspace = workspace
 
     @classmethod
     def scratch(cls, spark: SparkSession, bronze_source: str | None = None) -> "Lake":

@@ -23,9 +23,13 @@ class VersionedTable:
     path: str
     schema: StructType | str
 
+    def has(self, version: int) -> bool:
+        """Whether this version is complete."""
+        return files.is_complete(self.spark, self._folder(version))
+
     def commit(self, version: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as this version, unless it is complete already, and read it back."""
-        if not self._is_complete(version):
+        if not self.has(version):
             files.table_writer(rows).save(self._folder(version))
         return self._read([version])
 
@@ -46,13 +50,10 @@ class VersionedTable:
         found = (int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
         versions = sorted(version for version in found if before is None or version < before)
         # Versions are written in order, so only the last can have been interrupted.
-        if versions and not self._is_complete(versions[-1]):
+        if versions and not self.has(versions[-1]):
             versions.pop()
         return versions
 
-    def _is_complete(self, version: int) -> bool:
-        return files.is_complete(self.spark, self._folder(version))
-
     def _folder(self, version: int) -> str:
         return f"{self.path}/{_PREFIX}{version}"
 

@@ -5,6 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbline.session import is_local
 from curbline.storage import files
 
 
@@ -14,7 +15,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="curbline-"))
     return context.getCheckpointDir()
@@ -30,10 +31,10 @@ class Workspace:
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self.name = f"curbline_{uuid4().hex}"
-        file_system, location = files.locate(spark, f"{shared_folder(spark)}/{self.name}")
+        self.root = files.qualified(spark, f"{shared_folder(spark)}/{self.name}")
+        file_system, location = files.locate(spark, self.root)
         file_system.mkdirs(location)
         file_system.deleteOnExit(location)
-        self.root: str = file_system.makeQualified(location).toString()
 
     def path(self, name: str) -> str:
         """The path of ``name`` inside the workspace."""

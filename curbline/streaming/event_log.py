@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions import clock
+from curbline.operators.frames import union_tagged
 from curbline.storage.lake import Lake
 from curbline.storage.versions import VersionedTable
 
@@ -40,7 +41,10 @@ class EventLog:
         """Log the events that no earlier batch had, and return them with their ``day``."""
         dated = events.withColumn(DAY, clock.date_of(self.time))
         earlier = self.table.log(before=batch).where(F.col(DAY).isin(days_in(dated)))
-        unseen = dated.distinct().subtract(earlier.select(dated.columns))
+        # Unlike an anti join, grouping merges the copies of an event before they are shuffled.
+        sightings = union_tagged({"batch": dated, "log": earlier}, "side").groupBy(dated.columns)
+        checked = sightings.agg(F.bool_and(F.col("side") == "batch").alias("is_new"))
+        unseen = checked.where("is_new").drop("is_new")
         return self.table.commit(batch, unseen.sortWithinPartitions(DAY))
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from curbline.models.policies import current_policies
 from curbline.storage import files
 from curbline.storage.lake import Lake
 from curbline.storage.versions import VersionedTable
+from curbline.storage.workspace import materialize
 from curbline.streaming.event_log import DAY, EventLog, days_in
 from curbline.streaming.runner import catch_up_by_batch, typed_stream
 
@@ -70,10 +71,14 @@ def update_block_turnover(lake: Lake, inventory: DataFrame) -> DataFrame:
     """
     path = lake.warehouse(_TURNOVER)
     increments = VersionedTable(lake.spark, lake.state(_TURNOVER), _TURNOVER_SCHEMA)
-    blocks = current_policies(inventory, "blockface")
+    blocks = materialize(current_policies(inventory, "blockface"))
 
     def add_batch(events: DataFrame, batch: int) -> None:
-        per_space = events.groupBy("spaceid", clock.hour_start("eventtime").alias("hour_start")).agg(
+        if increments.has(batch):
+            # The counts are stored, but Spark saves its state only if the batch is run again.
+            events.write.format("noop").mode("append").save()
+        hour = clock.hour_start("eventtime").alias("hour_start")
+        per_space = events.groupBy("spaceid", hour).agg(
             F.count_if(F.col("occupancystate") == OCCUPIED).alias("arrivals"),
             F.count_if(F.col("occupancystate") == VACANT).alias("departures"),
         )
@@ -87,7 +92,7 @@ def update_block_turnover(lake: Lake, inventory: DataFrame) -> DataFrame:
 
 
 def _timely_changes(occupancy: DataFrame) -> DataFrame:
-    """Each arrival and departure once. Spark forgets an event when no run may repeat it any more."""
+    """Each arrival and departure once. Spark forgets an event once no run may repeat it."""
     changes = occupancy.where(F.col("occupancystate").isin(OCCUPIED, VACANT))
     lateness = clock.micros_between("eventtime", clock.run_time(RUN_ID))
     in_time = lateness.between(-clock.micros(MAX_CLOCK_LEAD), clock.micros(MAX_LATENESS))

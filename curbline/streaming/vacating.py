@@ -48,7 +48,10 @@ def update_ticket_vacancies(lake: Lake, files_per_batch: int | None = None) -> D
     tickets = meter_tickets(typed_stream(lake, CITATIONS, files_per_batch))
     occupancy = typed_stream(lake, OCCUPANCY, files_per_batch)
     departures = sensor_events(occupancy.where(F.col("occupancystate") == VACANT))
-    sides = [tickets.withColumnRenamed("issued_utc", "moment"), departures.toDF("meter_id", "moment")]
+    sides = [
+        tickets.toDF("ticket_number", "meter_id", "moment"),
+        departures.toDF("meter_id", "moment"),
+    ]
     catch_up_by_batch(lake, _MATCHES, union_all(sides), match_batch)
     return files.read_if_present(lake.spark, path, _MATCH_SCHEMA).drop(DAY)
 
