@@ -28,6 +28,14 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def exact(data_dir: str | Path, sql: str, **views: str) -> list[tuple]:
+    """The rows of a statement over the folder's tables and the given views of them."""
+    with connect(data_dir) as connection:
+        for name, statement in views.items():
+            connection.execute(f"CREATE VIEW {name} AS {statement}")
+        return connection.sql(sql).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
     """Check names, types and rows, and the rows' order too if the statement ends in one."""
     with connect(data_dir) as connection:
