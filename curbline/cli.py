@@ -10,18 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.analytics import reports
-from curbline.datasets import CITATIONS, DATASETS, INVENTORY, RUN_ID, Dataset
+from curbline.datasets import CITATIONS, DATASETS, INVENTORY, OCCUPANCY, RUN_ID, Dataset
 from curbline.models.facts import fact_citation
 from curbline.models.silver import clean
 from curbline.models.staging import stage
 from curbline.models.star import GOLD_TABLES, wide_citations
 from curbline.plans import incremental_ingest, ingest, layers, merges, relational, retention
-from curbline.plans.refresh import read_gold, refresh
+from curbline.plans.refresh import read_gold, refresh, refresh_selected
 from curbline.quality.validation import validate_bronze
 from curbline.queries import all_queries
 from curbline.session import build_session
 from curbline.sources import bronze, crawler
-from curbline.sources.csv_exports import read_export_lines
+from curbline.sources.csv_exports import read_export_file, read_export_lines
 from curbline.sources.database import Database
 from curbline.sources.feeds import captured_sources
 from curbline.sources.portal import PAGE_SIZE, HttpSource, PagedSource, read_pages
@@ -79,15 +79,19 @@ def _import_tables(lake: Lake, args: argparse.Namespace) -> DataFrame:
     return bronze.load_report(lake)
 
 
-def _load_database(lake: Lake, args: argparse.Namespace) -> DataFrame:
+def _load_records(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Replace a dataset's table in a relational database by the portal's records."""
     dataset = _DATASETS[args.dataset]
     source = _sources(lake, args, [dataset], recent_only=False)[dataset]
-    login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    database = Database(args.jdbc_url, {name: value for name, value in login.items() if value})
     pages = read_pages(lake.spark, source, args.page_size, args.readers)
-    relational.load_records(database, dataset, pages)
-    return database.read_table(lake.spark, dataset.name)
+    relational.load_records(_database(args), dataset, pages)
+    return _database(args).read_table(lake.spark, dataset.name)
+
+
+def _load_export(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    """Replace the occupancy table in a relational database by a CSV export."""
+    relational.load_export(_database(args), read_export_file(lake.spark, args.file))
+    return _database(args).read_table(lake.spark, OCCUPANCY.name)
 
 
 def _crawl(lake: Lake, args: argparse.Namespace) -> DataFrame:
@@ -118,8 +122,11 @@ def _stage(lake: Lake, args: argparse.Namespace) -> DataFrame:
 
 
 def _refresh(lake: Lake, args: argparse.Namespace) -> None:
-    """Rebuild silver, staging and gold from bronze."""
-    refresh(lake, args.select, args.latest_only, args.build_id)
+    """Rebuild silver, staging and gold from bronze, or only selected gold tables."""
+    if args.select:
+        refresh_selected(lake, args.select, args.latest_only)
+    else:
+        refresh(lake, args.latest_only, args.build_id)
 
 
 def _widen(lake: Lake, args: argparse.Namespace) -> None:
@@ -143,8 +150,8 @@ def _merge_locations(lake: Lake, args: argparse.Namespace) -> DataFrame:
 
 def _refresh_months(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Bring the month-partitioned fact to the latest run, rewriting only months that differ."""
-    latest = bronze.latest_run(bronze.read_bronze(lake, CITATIONS))
-    return merges.refresh_months(lake, fact_citation(clean(CITATIONS, latest)))
+    latest = layers.cleaned_runs(lake, CITATIONS, latest_only=True)
+    return merges.refresh_months(lake, fact_citation(latest))
 
 
 _STREAMS: dict[str, Callable[[Lake], DataFrame]] = {
@@ -193,7 +200,12 @@ def _sources(
 
 
 def _options(args: argparse.Namespace) -> ingest.ExtractOptions:
-    return ingest.ExtractOptions(args.page_size, args.readers)
+    return ingest.ExtractOptions(args.page_size, args.readers, args.rows_per_file)
+
+
+def _database(args: argparse.Namespace) -> Database:
+    login = {"user": args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
+    return Database(args.jdbc_url, {name: value for name, value in login.items() if value})
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -219,19 +231,21 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--captured", metavar="FOLDER", help="replay the feeds captured here")
     portal.add_argument("--page-size", type=int, default=PAGE_SIZE)
     portal.add_argument("--readers", type=int, default=4, help="how many pages to fetch at once")
-    stamped = argparse.ArgumentParser(add_help=False)
-    stamped.add_argument("--run-time", **time)
+    landing = argparse.ArgumentParser(add_help=False)
+    landing.add_argument("--run-time", **time)
+    landing.add_argument("--rows-per-file", type=int, default=bronze.ROWS_PER_FILE)
+    database = argparse.ArgumentParser(add_help=False)
+    database.add_argument("--jdbc-url", required=True)
+    database.add_argument("--user", help=f"the password is read from {PASSWORD_VARIABLE}")
     runs = argparse.ArgumentParser(add_help=False)
     runs.add_argument("--latest-only", action="store_true", help="read only the latest run")
 
-    add(_ingest, portal, stamped).add_argument("--retries", type=int, default=1)
-    add(_ingest_new, portal, stamped).add_argument("--backfill", action="store_true")
+    add(_ingest, portal, landing).add_argument("--retries", type=int, default=1)
+    add(_ingest_new, portal, landing).add_argument("--backfill", action="store_true")
     add(_ingest_exports).add_argument("folder")
     add(_import_tables).add_argument("folder")
-    load_database = add(_load_database, portal)
-    load_database.add_argument("dataset", choices=_DATASETS)
-    load_database.add_argument("--jdbc-url", required=True)
-    load_database.add_argument("--user", help=f"the password is read from {PASSWORD_VARIABLE}")
+    add(_load_records, portal, database).add_argument("dataset", choices=_DATASETS)
+    add(_load_export, database).add_argument("file")
     add(_crawl)
     expire = add(_expire)
     expire.add_argument("--as-of", **time)
@@ -239,8 +253,8 @@ def _parser() -> argparse.ArgumentParser:
     add(_validate)
     add(_clean, runs)
     add(_stage)
-    rebuild = add(_refresh, runs)
-    rebuild.add_argument("--select", nargs="+", choices=GOLD_TABLES, default=GOLD_TABLES)
+    rebuild = add(_refresh, runs).add_mutually_exclusive_group()
+    rebuild.add_argument("--select", nargs="+", choices=GOLD_TABLES)
     rebuild.add_argument("--build-id", help="run again with the same id to resume after a failure")
     add(_widen)
     add(_upsert)

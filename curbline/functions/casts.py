@@ -13,6 +13,7 @@ MONEY = "decimal(10,2)"
 _TIMESTAMP = r"(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?)?"
 _WHOLE_NUMBER = r"[+-]?\d+"
 _NUMBER = r"[+-]?\d{1,308}(?:\.\d+)?"
+_SCIENTIFIC = r"[+-]?\d{1,200}(?:\.\d+)?(?:[eE][+-]?\d\d?)?"
 
 
 def _read(value: ColumnOrName, notation: str, data_type: str) -> Column:
@@ -35,6 +36,6 @@ def to_money(value: ColumnOrName) -> Column:
     return _read(value, _NUMBER, MONEY)
 
 
-def to_double(value: ColumnOrName) -> Column:
-    """A plain decimal number as a finite double."""
-    return _read(value, _NUMBER, "double")
+def to_double(value: ColumnOrName, allow_exponent: bool = False) -> Column:
+    """A decimal number as a finite double."""
+    return _read(value, _SCIENTIFIC if allow_exponent else _NUMBER, "double")

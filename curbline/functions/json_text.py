@@ -6,6 +6,7 @@ as part of a larger document.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from curbline.functions.casts import to_double
 from curbline.functions.columns import ColumnOrName, as_column
@@ -14,9 +15,9 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 _BARE_FRACTION = r'("\s*:\s*)(-?\d+[.eE][-+\deE]+)(?=\s*[,}])'
 
 
-def _object_fields(text: Column) -> Column:
+def _one_object(text: Column, data_type: str = "map<string,string>") -> Column:
     document = F.concat(F.lit("["), text, F.lit(",null]"))
-    parsed = F.array(F.from_json(document, "array<map<string,string>>", _STANDARD_JSON))
+    parsed = F.array(F.from_json(document, f"array<{data_type}>", _STANDARD_JSON))
     return F.get(F.get(F.filter(parsed, lambda values: F.size(values) == 2), 0), 0)
 
 
@@ -26,10 +27,10 @@ def record_fields(payload: ColumnOrName) -> Column:
     Nested objects and lists become JSON text, and numbers keep their spelling.
     """
     text = as_column(payload)
-    fields = _object_fields(text)
+    fields = _one_object(text)
     # The parser would turn 68.50 into 68.5 and 0.00001 into 1.0E-5, so the rare record with a
     # bare fraction is read a second time with those in quotes.
-    spelled = _object_fields(F.regexp_replace(text, _BARE_FRACTION, '$1"$2"'))
+    spelled = _one_object(F.regexp_replace(text, _BARE_FRACTION, '$1"$2"'))
     respelled = F.transform_values(
         fields,
         lambda key, value: F.coalesce(F.when(value.rlike(r"\A-?\d+\."), spelled[key]), value),
@@ -37,6 +38,13 @@ def record_fields(payload: ColumnOrName) -> Column:
     return F.when(text.rlike(_BARE_FRACTION), respelled).otherwise(fields)
 
 
+def record_struct(payload: ColumnOrName, schema: StructType) -> Column:
+    """Like :func:`record_fields`, but only the text fields of ``schema``, which is faster."""
+    text = as_column(payload)
+    all_quoted = F.when(text.rlike(_BARE_FRACTION), F.to_json(record_fields(text))).otherwise(text)
+    return _one_object(all_quoted, schema.simpleString())
+
+
 def to_variant(text: ColumnOrName) -> Column:
     """JSON text as a semi-structured value."""
     document = F.concat(F.lit('[{"v":'), text, F.lit("}]"))
@@ -50,7 +58,7 @@ def text_at(value: ColumnOrName, path: str) -> Column:
 
 def number_at(value: ColumnOrName, path: str) -> Column:
     """The number, bare or quoted, at ``path`` in a semi-structured value."""
-    return to_double(text_at(value, path))
+    return to_double(text_at(value, path), allow_exponent=True)
 
 
 def is_object(value: ColumnOrName) -> Column:

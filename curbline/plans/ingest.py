@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from curbline.datasets import CITATIONS, DATASETS, OCCUPANCY, RUN_ID, Dataset, text_schema
 from curbline.functions import casts, clock
 from curbline.sources import crawler, records
-from curbline.sources.bronze import land_runs
+from curbline.sources.bronze import ROWS_PER_FILE, land_runs
 from curbline.sources.csv_exports import parse_occupancy_lines
 from curbline.sources.portal import PAGE_SIZE, PagedSource, read_pages
 from curbline.storage import files
@@ -37,7 +37,7 @@ _EXPORT_QUARANTINE = "occupancy_export"
 
 @dataclass(frozen=True)
 class ExtractOptions:
-    """How to read a paged source, and which of its records to keep.
+    """How to read a paged source, which of its records to keep, and how to land them.
 
     Citations are kept from ``citations_since`` on, or all if that is ``None``. ``fold_case`` lets
     a key such as ``Make`` fill the column ``make``.
@@ -45,6 +45,7 @@ class ExtractOptions:
 
     page_size: int = PAGE_SIZE
     readers: int | None = None
+    rows_per_file: int = ROWS_PER_FILE
     citations_since: date | None = CITATIONS_SINCE
     fold_case: bool = False
 
@@ -74,7 +75,8 @@ def land_records(
         issued = clock.date_of(casts.to_timestamp(F.col("fields")["issue_date"]))
         wanted = wanted.where(issued >= options.citations_since)
     columns = records.found_fields(wanted, dataset, options.fold_case, reserved=extra)
-    land_runs(lake, dataset, wanted.select(*columns, *extra, F.lit(run_id).alias(RUN_ID)))
+    run = wanted.select(*columns, *extra, F.lit(run_id).alias(RUN_ID))
+    land_runs(lake, dataset, run, options.rows_per_file)
 
 
 def extract(

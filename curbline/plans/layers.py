@@ -16,8 +16,6 @@ from curbline.storage import files
 from curbline.storage.catalog import Catalog
 from curbline.storage.lake import Lake
 
-DATA_FILES = "*part-*.parquet"
-
 
 def staging_table(dataset: Dataset) -> str:
     """The name of a dataset's staging table."""
@@ -29,11 +27,15 @@ def staging_view(dataset: Dataset) -> str:
     return f"raw_{dataset.name}"
 
 
-def write_silver(lake: Lake, dataset: Dataset, latest_only: bool = False) -> DataFrame:
-    """Replace a silver table by all bronze runs, or only the latest, and read it back."""
+def cleaned_runs(lake: Lake, dataset: Dataset, latest_only: bool = False) -> DataFrame:
+    """The typed, declared columns of all bronze runs of a dataset, or of only the latest."""
     raw = read_bronze(lake, dataset)
-    silver = clean(dataset, latest_run(raw) if latest_only else raw).select(*dataset.columns)
-    return files.store(silver, lake.silver(dataset.name))
+    return clean(dataset, latest_run(raw) if latest_only else raw).select(*dataset.columns)
+
+
+def write_silver(lake: Lake, dataset: Dataset, latest_only: bool = False) -> DataFrame:
+    """Replace a silver table by :func:`cleaned_runs`, and read it back."""
+    return files.store(cleaned_runs(lake, dataset, latest_only), lake.silver(dataset.name))
 
 
 def clean_all(
@@ -45,11 +47,8 @@ def clean_all(
 
 
 def read_silver(lake: Lake, dataset: Dataset) -> DataFrame:
-    """The data files of a complete silver table. Anything else in its folder is ignored."""
-    path = lake.silver(dataset.name)
-    if not files.is_complete(lake.spark, path):
-        raise FileNotFoundError(f"{path} is not a complete silver table")
-    return lake.spark.read.parquet(path, pathGlobFilter=DATA_FILES).select(*dataset.columns)
+    """A stored silver table, its fields picked by name."""
+    return files.read_complete(lake.spark, lake.silver(dataset.name)).select(*dataset.columns)
 
 
 def load_staging(catalog: Catalog, dataset: Dataset) -> DataFrame:

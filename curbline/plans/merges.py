@@ -15,7 +15,7 @@ from curbline.sources.bronze import run_ids
 from curbline.storage import files
 from curbline.storage.catalog import Catalog
 from curbline.storage.lake import Lake
-from curbline.storage.versions import VersionedTable
+from curbline.storage.versions import SnapshotTable
 from curbline.storage.workspace import materialize
 
 RUNS_PER_MERGE = 4
@@ -24,11 +24,11 @@ MONTHLY_FACT = "fact_citation_by_month"
 ISSUE_MONTH = "issue_month"
 
 
-def current_citations(lake: Lake) -> VersionedTable:
+def current_citations(lake: Lake) -> SnapshotTable:
     """The table of each ticket's latest raw row, with its first and last run and its revisions."""
     schema = text_schema(*CITATIONS.columns, "first_run_id", "last_run_id")
     path = lake.warehouse("current_citations")
-    return VersionedTable(lake.spark, path, schema.add("revisions", LongType()))
+    return SnapshotTable(lake.spark, path, schema.add("revisions", LongType()))
 
 
 def upsert_runs(lake: Lake, raw: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ def upsert_runs(lake: Lake, raw: DataFrame) -> DataFrame:
     lacks stays, because runs can be incomplete. Rows without a ticket number are quarantined.
     """
     table = current_citations(lake)
-    stored = table.latest()
+    stored = table.read()
     merged_up_to = stored.agg(F.max("last_run_id")).first()[0]
     pending = [run for run in run_ids(raw) if merged_up_to is None or run > merged_up_to]
     has_number = F.col("ticket_number").isNotNull()
@@ -87,8 +87,8 @@ def merge_locations(lake: Lake, citations: DataFrame, inventory: DataFrame) -> D
     candidates.
     """
     candidates = dimensions.location_candidates(citations, inventory)
-    table = VersionedTable(lake.spark, lake.warehouse("merged_locations"), candidates.schema)
-    before = table.latest()
+    table = SnapshotTable(lake.spark, lake.warehouse("merged_locations"), candidates.schema)
+    before = table.read()
     after = table.commit_next(dimensions.best_addresses(union_all([before, candidates])))
 
     shown = F.struct("source_origin", star_keys.address_label("address").alias("address"))

@@ -22,7 +22,7 @@ from curbline.operators.frames import (
     union_tagged,
 )
 from curbline.plans import ingest, layers, merges
-from curbline.plans.refresh import refresh, store_gold
+from curbline.plans.refresh import refresh, refresh_selected, store_gold
 from curbline.plans.retention import expire_runs
 from curbline.quality.audits import cleaning_summary
 from curbline.session import run_together
@@ -177,7 +177,7 @@ def refresh_selected_models(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = row_counts(_gold(catalog)).collect()
     before = small_frame(spark, counts, "table_name string, rows_before bigint")
 
-    refresh(catalog.lake, selected, latest_only=True)
+    refresh_selected(catalog.lake, selected, latest_only=True)
     return before.join(row_counts(_gold(catalog)), "table_name").select(
         "table_name",
         F.col("table_name").isin(*selected).alias("rebuilt"),

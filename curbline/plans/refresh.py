@@ -5,37 +5,39 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from curbline.datasets import DATASETS, Dataset
+from curbline.models.staging import stage
 from curbline.models.star import GOLD_TABLES, gold_tables, inputs_of
-from curbline.plans.layers import load_staging, write_silver
+from curbline.plans.layers import cleaned_runs, load_staging, staging_table, write_silver
 from curbline.session import run_together
 from curbline.storage import files
 from curbline.storage.catalog import Catalog
 from curbline.storage.lake import Lake
 
 
-def refresh(
-    lake: Lake,
-    select: Sequence[str] = GOLD_TABLES,
-    latest_only: bool = False,
-    build_id: str | None = None,
-) -> None:
-    """Rebuild the selected gold tables, and the silver and staging tables that they read.
+def refresh(lake: Lake, latest_only: bool = False, build_id: str | None = None) -> None:
+    """Rebuild silver, staging and gold, each from the stored layer before it.
 
     Every run extracts a whole dataset again, so facts repeat once for each run unless
-    ``latest_only`` is set. With a ``build_id``, running the same build again after a failure
-    does only the tables that are still missing.
+    ``latest_only`` is set. With a ``build_id``, a build that failed among the gold tables goes on
+    with the missing ones, from the same staged rows as before.
     """
-    done = completed_tables(lake, build_id) if build_id else {}
-    names = [name for name in select if name not in done]
-    needed = [dataset for dataset in DATASETS if dataset in inputs_of(names)]
     catalog = Catalog(lake)
+    is_resumed = build_id is not None and _attempts(lake, build_id) > 0
 
-    def restage(dataset: Dataset) -> DataFrame:
+    def staged(dataset: Dataset) -> DataFrame:
+        if is_resumed:
+            return _read_stored(lake, staging_table(dataset))
         write_silver(lake, dataset, latest_only)
         return load_staging(catalog, dataset)
 
-    staged = dict(zip(needed, run_together(lake.spark, restage, needed), strict=True))
-    store_gold(lake, gold_tables(staged, names), build_id)
+    inputs = dict(zip(DATASETS, run_together(lake.spark, staged, DATASETS), strict=True))
+    store_gold(lake, gold_tables(inputs), build_id)
+
+
+def refresh_selected(lake: Lake, names: Sequence[str], latest_only: bool = False) -> None:
+    """Rebuild the named gold tables straight from bronze, and touch no other table of any layer."""
+    inputs = {each: stage(each, cleaned_runs(lake, each, latest_only)) for each in inputs_of(names)}
+    store_gold(lake, gold_tables(inputs, names))
 
 
 def store_gold(lake: Lake, tables: Mapping[str, DataFrame], build_id: str | None = None) -> None:
@@ -68,20 +70,24 @@ def completed_tables(lake: Lake, build_id: str) -> dict[str, int]:
 
 def read_gold(lake: Lake, *names: str) -> dict[str, DataFrame]:
     """The named stored gold tables, or all. This works in a session with an empty catalog too."""
-    paths = {name: lake.warehouse(name) for name in names or GOLD_TABLES}
-    for path in paths.values():
-        if not files.is_complete(lake.spark, path):
-            raise FileNotFoundError(f"{path} is not a complete gold table")
-    tables = run_together(lake.spark, lambda path: lake.spark.read.parquet(path), paths.values())
-    return dict(zip(paths, tables, strict=True))
+    names = names or GOLD_TABLES
+    tables = run_together(lake.spark, lambda name: _read_stored(lake, name), names)
+    return dict(zip(names, tables, strict=True))
+
+
+def _read_stored(lake: Lake, name: str) -> DataFrame:
+    return files.read_complete(lake.spark, lake.warehouse(name))
 
 
 def _progress(lake: Lake, build_id: str) -> str:
     return lake.state(f"builds/{build_id}")
 
 
+def _attempts(lake: Lake, build_id: str) -> int:
+    return len(files.list_names(lake.spark, f"{_progress(lake, build_id)}/attempts"))
+
+
 def _begin_attempt(lake: Lake, build_id: str) -> int:
-    folder = f"{_progress(lake, build_id)}/attempts"
-    attempt = len(files.list_names(lake.spark, folder)) + 1
-    files.touch(lake.spark, f"{folder}/{attempt}")
+    attempt = _attempts(lake, build_id) + 1
+    files.touch(lake.spark, f"{_progress(lake, build_id)}/attempts/{attempt}")
     return attempt

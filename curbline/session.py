@@ -12,8 +12,10 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
-# Keeps the state of streams on disk rather than on the executors' heap.
 _SETTINGS = {
+    # Bronze files are small, so a task should take many of them.
+    "spark.sql.files.openCostInBytes": "512k",
+    # The state of streams belongs on disk rather than on the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

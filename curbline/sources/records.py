@@ -9,9 +9,8 @@ from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from curbline.datasets import RUN_ID, Dataset
 from curbline.functions.columns import quoted
-from curbline.functions.json_text import record_fields
+from curbline.functions.json_text import record_fields, record_struct
 from curbline.operators.frames import select_once
-from curbline.storage import files
 
 MAX_KEYS = 1000
 
@@ -22,15 +21,10 @@ def parse_records(feed: DataFrame) -> DataFrame:
     return select_once(feed, *others, record_fields("payload").alias("fields"))
 
 
-def declared_fields(dataset: Dataset) -> list[Column]:
-    """The declared columns, each from the key of exactly its name in ``fields``."""
-    return [F.col("fields")[name].alias(name) for name in dataset.columns]
-
-
 def declared_records(feed: DataFrame, dataset: Dataset, *kept: str) -> DataFrame:
     """The ``kept`` columns of a feed's well-formed records, and their declared fields."""
-    valid = parse_records(feed).where(F.col("fields").isNotNull())
-    return valid.select(*kept, *declared_fields(dataset))
+    parsed = select_once(feed, *kept, record_struct("payload", dataset.schema).alias("record"))
+    return parsed.where(F.col("record").isNotNull()).select(*kept, "record.*")
 
 
 def found_fields(
@@ -78,14 +72,12 @@ def flatten_nested(rows: DataFrame) -> DataFrame:
 def read_json_lines(spark: SparkSession, path: str, dataset: Dataset, quarantine: str) -> DataFrame:
     """Read JSON-lines files with the declared schema, and copy malformed lines to ``quarantine``.
 
-    Every line that is not blank gives a row. A malformed one has only ``raw_text``, which is null
-    for the others. Spark's JSON reader is not used because it salvages fields from a cut-off
-    record, unpacks a list into rows and overlooks text after an object.
+    ``quarantine`` is a new folder. Every line that is not blank gives a row; a malformed one has
+    only ``raw_text``, which is null for the others. Spark's JSON reader is not used because it
+    salvages fields from a cut-off record, unpacks a list into rows and overlooks trailing text.
     """
     lines = spark.read.text(path, lineSep="\n").where(F.col("value").rlike(r"\S"))
-    parsed = select_once(lines, "value", record_fields("value").alias("fields"))
-    is_malformed = F.col("fields").isNull()
-    malformed = parsed.where(is_malformed).select(F.col("value").alias("raw_text"))
-    files.table_writer(malformed).save(quarantine)
-    raw_text = F.when(is_malformed, F.col("value")).alias("raw_text")
-    return parsed.select(*declared_fields(dataset), raw_text)
+    parsed = select_once(lines, "value", record_struct("value", dataset.schema).alias("record"))
+    is_malformed = F.col("record").isNull()
+    parsed.where(is_malformed).select(F.col("value").alias("raw_text")).write.parquet(quarantine)
+    return parsed.select("record.*", F.when(is_malformed, F.col("value")).alias("raw_text"))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 COMPLETE_MARKER = "_SUCCESS"
+DATA_FILES = "*part-*.parquet"
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -68,6 +69,13 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def read_complete(spark: SparkSession, path: str) -> DataFrame:
+    """The data files of a completely written table. Anything else in its folder is ignored."""
+    if not is_complete(spark, path):
+        raise FileNotFoundError(f"{path} is not a complete table")
+    return spark.read.parquet(path, pathGlobFilter=DATA_FILES)
+
+
 def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """The Parquet table at ``path``, which has no rows until something has been written there."""
     return spark.read.schema(schema).parquet(*([path] if exists(spark, path) else []))

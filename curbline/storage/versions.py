@@ -1,4 +1,4 @@
-"""Tables that are updated by writing a new folder next to the old ones."""
+"""Tables that are updated in numbered steps, so that repeating a step changes nothing."""
 
 from dataclasses import dataclass
 
@@ -7,55 +7,84 @@ from pyspark.sql.types import StructType
 
 from curbline.storage import files
 
-_PREFIX = "version="
+_SLOTS = 3
+_VERSION_MARKER = "_VERSION_"
+_BATCH_FOLDER = "batch="
+
+
+def _numbers(names: list[str], prefix: str) -> list[int]:
+    return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
 
 
 @dataclass(frozen=True)
-class VersionedTable:
-    """Numbered Parquet folders, of which only the completed ones count.
+class SnapshotTable:
+    """A table whose next version is computed from its last.
 
-    A Parquet table cannot be replaced safely by a job that reads it. Writing the next version
-    beside it leaves readers a whole table at all times and makes a repeated write harmless. A
-    version is either the whole table (read :meth:`latest`) or an increment (read :meth:`log`).
+    A job cannot overwrite the Parquet folder that it reads. So versions take turns in three
+    folders: one is being written, one is current, and one lets slow readers finish. A version
+    counts once its marker file is there.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | str
 
-    def has(self, version: int) -> bool:
-        """Whether this version is complete."""
-        return files.is_complete(self.spark, self._folder(version))
-
     def commit(self, version: int, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` as this version, unless it is complete already, and read it back."""
-        if not self.has(version):
+        """Store ``rows`` as this version, unless it is there already, and read it back."""
+        versions = self._versions()
+        if version not in versions:
+            if version < max(versions, default=version):
+                raise ValueError(f"{self.path} is past version {version}; was a checkpoint lost?")
             files.table_writer(rows).save(self._folder(version))
-        return self._read([version])
+            files.touch(self.spark, f"{self._folder(version)}/{_VERSION_MARKER}{version}")
+        return self.read(before=version + 1)
 
     def commit_next(self, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` as the version after the latest, and read it back."""
-        return self.commit(max(self._completed(), default=-1) + 1, rows)
-
-    def latest(self, before: int | None = None) -> DataFrame:
-        """The rows of the last completed version; none if there is no such version."""
-        return self._read(self._completed(before)[-1:])
-
-    def log(self, before: int | None = None) -> DataFrame:
-        """The rows of all completed versions."""
-        return self._read(self._completed(before))
-
-    def _completed(self, before: int | None = None) -> list[int]:
-        names = files.list_names(self.spark, self.path)
-        found = (int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
-        versions = sorted(version for version in found if before is None or version < before)
-        # Versions are written in order, so only the last can have been interrupted.
-        if versions and not self.has(versions[-1]):
-            versions.pop()
-        return versions
+        """Store ``rows`` as the version after the current one, and read it back."""
+        return self.commit(max(self._versions(), default=-1) + 1, rows)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of the current version, or of the last one ``before`` another; at first none."""
+        versions = [each for each in self._versions() if before is None or each < before]
+        return self.spark.read.schema(self.schema).parquet(*map(self._folder, versions[-1:]))
+
+    def _versions(self) -> list[int]:
+        slots = (files.list_names(self.spark, self._folder(slot)) for slot in range(_SLOTS))
+        return _numbers([name for names in slots for name in names], _VERSION_MARKER)
 
     def _folder(self, version: int) -> str:
-        return f"{self.path}/{_PREFIX}{version}"
+        return f"{self.path}/slot={version % _SLOTS}"
+
+
+@dataclass(frozen=True)
+class BatchLog:
+    """An append-only table with a folder for each batch of a stream."""
+
+    spark: SparkSession
+    path: str
+    schema: StructType | str
 
-    def _read(self, versions: list[int]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, versions))
+    def has(self, batch: int) -> bool:
+        """Whether this batch has been stored completely."""
+        return files.is_complete(self.spark, self._folder(batch))
+
+    def append(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` as this batch, unless it is there already, and read it back."""
+        if not self.has(batch):
+            files.table_writer(rows).save(self._folder(batch))
+        return self._read([batch])
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all stored batches, or of those ``before`` one."""
+        found = _numbers(files.list_names(self.spark, self.path), _BATCH_FOLDER)
+        batches = [batch for batch in found if before is None or batch < before]
+        # Batches are written in order, so only the last can have been interrupted.
+        if batches and not self.has(batches[-1]):
+            batches.pop()
+        return self._read(batches)
+
+    def _folder(self, batch: int) -> str:
+        return f"{self.path}/{_BATCH_FOLDER}{batch}"
+
+    def _read(self, batches: list[int]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*map(self._folder, batches))

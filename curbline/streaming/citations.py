@@ -9,7 +9,7 @@ from curbline.datasets import CITATIONS, Dataset
 from curbline.functions import clock
 from curbline.functions.measures import total_fines
 from curbline.storage.lake import Lake
-from curbline.storage.versions import VersionedTable
+from curbline.storage.versions import SnapshotTable
 from curbline.streaming.runner import catch_up, catch_up_by_batch, typed_stream
 
 _DAILY_VOLUME = "daily_volume"
@@ -26,20 +26,20 @@ def append_silver(lake: Lake, dataset: Dataset, files_per_batch: int | None = No
     return lake.spark.read.schema(rows.schema).parquet(lake.silver(name))
 
 
-def daily_volume_table(lake: Lake) -> VersionedTable:
+def daily_volume_table(lake: Lake) -> SnapshotTable:
     """Citations and fines of each day, a version for each batch."""
     schema = "citation_date date, daily_ticket_volume bigint, total_fines decimal(20,2)"
-    return VersionedTable(lake.spark, lake.warehouse(_DAILY_VOLUME), schema)
+    return SnapshotTable(lake.spark, lake.warehouse(_DAILY_VOLUME), schema)
 
 
-def add_to_daily_volume(table: VersionedTable, citations: DataFrame, batch: int) -> None:
+def add_to_daily_volume(table: SnapshotTable, citations: DataFrame, batch: int) -> None:
     """Store the totals before this batch plus its rows. No date is too old to be updated."""
     rows = citations.select(
         clock.date_of("issue_date").alias("citation_date"),
         F.col("ticket_number").isNotNull().cast("long").alias("daily_ticket_volume"),
         F.col("fine_amount").alias("total_fines"),
     )
-    days = table.latest(before=batch).unionByName(rows).groupBy("citation_date")
+    days = table.read(before=batch).unionByName(rows).groupBy("citation_date")
     volume = F.sum("daily_ticket_volume").alias("daily_ticket_volume")
     table.commit(batch, days.agg(volume, total_fines("total_fines").alias("total_fines")))
 
@@ -50,4 +50,4 @@ def update_daily_volume(lake: Lake, files_per_batch: int | None = None) -> DataF
     rows = typed_stream(lake, CITATIONS, files_per_batch)
     needed = rows.select("ticket_number", "issue_date", "fine_amount")
     catch_up_by_batch(lake, _DAILY_VOLUME, needed, partial(add_to_daily_volume, table))
-    return table.latest()
+    return table.read()

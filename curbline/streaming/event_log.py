@@ -2,22 +2,27 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions import clock
 from curbline.operators.frames import union_tagged
 from curbline.storage.lake import Lake
-from curbline.storage.versions import VersionedTable
+from curbline.storage.versions import BatchLog
 
 DAY = "day"
 
 
-def days_in(rows: DataFrame) -> set[date]:
-    """The values of the ``day`` column, of which the calendar allows only so many."""
-    return {day for (day,) in rows.select(DAY).distinct().collect()}
+def days_in(rows: DataFrame) -> set[int]:
+    """The values of the ``day`` column, counted from 1970. The calendar bounds their number."""
+    return {day for (day,) in rows.select(F.unix_date(DAY)).distinct().collect()}
+
+
+def on_days(days: Collection[int]) -> Column:
+    """A filter for these values of the ``day`` column, which reaches the scan."""
+    dates = ", ".join(f"date_from_unix_date({day})" for day in sorted(days))
+    return F.expr(f"{DAY} IN ({dates})") if days else F.lit(False)
 
 
 @dataclass(frozen=True)
@@ -29,25 +34,24 @@ class EventLog:
     day, so that Parquet's statistics skip the others.
     """
 
-    table: VersionedTable
+    batches: BatchLog
     time: str
 
     @classmethod
     def named(cls, lake: Lake, name: str, schema: str, time: str) -> "EventLog":
         """The warehouse log ``name``, whose rows have ``schema`` and happened at ``time``."""
-        return cls(VersionedTable(lake.spark, lake.warehouse(name), f"{schema}, {DAY} date"), time)
+        return cls(BatchLog(lake.spark, lake.warehouse(name), f"{schema}, {DAY} date"), time)
 
     def append(self, events: DataFrame, batch: int) -> DataFrame:
         """Log the events that no earlier batch had, and return them with their ``day``."""
         dated = events.withColumn(DAY, clock.date_of(self.time))
-        earlier = self.table.log(before=batch).where(F.col(DAY).isin(days_in(dated)))
+        earlier = self.batches.read(before=batch).where(on_days(days_in(dated) if batch else ()))
         # Unlike an anti join, grouping merges the copies of an event before they are shuffled.
         sightings = union_tagged({"batch": dated, "log": earlier}, "side").groupBy(dated.columns)
         checked = sightings.agg(F.bool_and(F.col("side") == "batch").alias("is_new"))
         unseen = checked.where("is_new").drop("is_new")
-        return self.table.commit(batch, unseen.sortWithinPartitions(DAY))
+        return self.batches.append(batch, unseen.sortWithinPartitions(DAY))
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The events of the given days, or all."""
-        rows = self.table.log()
-        return (rows if days is None else rows.where(F.col(DAY).isin(list(days)))).drop(DAY)
+    def read(self) -> DataFrame:
+        """All logged events, with their ``day``."""
+        return self.batches.read()

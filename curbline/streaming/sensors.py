@@ -12,9 +12,9 @@ from curbline.models.events import OCCUPIED, VACANT, latest_readings, sensor_eve
 from curbline.models.policies import current_policies
 from curbline.storage import files
 from curbline.storage.lake import Lake
-from curbline.storage.versions import VersionedTable
+from curbline.storage.versions import BatchLog, SnapshotTable
 from curbline.storage.workspace import materialize
-from curbline.streaming.event_log import DAY, EventLog, days_in
+from curbline.streaming.event_log import DAY, EventLog, days_in, on_days
 from curbline.streaming.runner import catch_up_by_batch, typed_stream
 
 # An event counts towards turnover if its run saw it within these limits of its own time.
@@ -35,18 +35,18 @@ def update_event_log(lake: Lake, files_per_batch: int | None = None) -> DataFram
     log = EventLog.named(lake, _EVENTS, _EVENT_SCHEMA, "eventtime")
     events = sensor_events(typed_stream(lake, OCCUPANCY, files_per_batch), "occupancystate")
     catch_up_by_batch(lake, _EVENTS, events, log.append)
-    return log.read()
+    return log.read().drop(DAY)
 
 
-def status_table(lake: Lake) -> VersionedTable:
+def status_table(lake: Lake) -> SnapshotTable:
     """Every space's latest state, a version for each batch."""
     schema = f"{_EVENT_SCHEMA}, is_open boolean, last_run_id string"
-    return VersionedTable(lake.spark, lake.warehouse(_STATUS), schema)
+    return SnapshotTable(lake.spark, lake.warehouse(_STATUS), schema)
 
 
-def upsert_status(table: VersionedTable, occupancy: DataFrame, batch: int) -> None:
+def upsert_status(table: SnapshotTable, occupancy: DataFrame, batch: int) -> None:
     """Let a batch compete with the stored states, so that an older event never replaces a newer."""
-    stored = table.latest(before=batch).drop("is_open").withColumnRenamed("last_run_id", RUN_ID)
+    stored = table.read(before=batch).drop("is_open").withColumnRenamed("last_run_id", RUN_ID)
     status = latest_readings(stored.unionByName(occupancy)).select(
         *OCCUPANCY.columns,
         F.col("occupancystate").eqNullSafe(VACANT).alias("is_open"),
@@ -60,7 +60,7 @@ def update_space_status(lake: Lake, files_per_batch: int | None = None) -> DataF
     table = status_table(lake)
     rows = typed_stream(lake, OCCUPANCY, files_per_batch)
     catch_up_by_batch(lake, _STATUS, rows, partial(upsert_status, table))
-    return table.latest()
+    return table.read()
 
 
 def update_block_turnover(lake: Lake, inventory: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def update_block_turnover(lake: Lake, inventory: DataFrame) -> DataFrame:
     that it touches are summed again from those, so a repeated batch counts nothing twice.
     """
     path = lake.warehouse(_TURNOVER)
-    increments = VersionedTable(lake.spark, lake.state(_TURNOVER), _TURNOVER_SCHEMA)
+    increments = BatchLog(lake.spark, lake.state(_TURNOVER), _TURNOVER_SCHEMA)
     blocks = materialize(current_policies(inventory, "blockface"))
 
     def add_batch(events: DataFrame, batch: int) -> None:
@@ -82,9 +82,9 @@ def update_block_turnover(lake: Lake, inventory: DataFrame) -> DataFrame:
             F.count_if(F.col("occupancystate") == OCCUPIED).alias("arrivals"),
             F.count_if(F.col("occupancystate") == VACANT).alias("departures"),
         )
-        added = increments.commit(batch, _block_totals(per_space.join(blocks, "spaceid", "left")))
+        added = increments.append(batch, _block_totals(per_space.join(blocks, "spaceid", "left")))
         if days := days_in(added):
-            totals = _block_totals(increments.log().where(F.col(DAY).isin(days)))
+            totals = _block_totals(increments.read().where(on_days(days)))
             files.partition_writer(totals.hint("rebalance", DAY), DAY).save(path)
 
     catch_up_by_batch(lake, _TURNOVER, _timely_changes(typed_stream(lake, OCCUPANCY)), add_batch)

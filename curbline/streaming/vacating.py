@@ -17,14 +17,13 @@ from curbline.operators.frames import union_all
 from curbline.operators.timeline import as_of_join
 from curbline.storage import files
 from curbline.storage.lake import Lake
-from curbline.streaming.event_log import DAY, EventLog, days_in
+from curbline.streaming.event_log import DAY, EventLog, days_in, on_days
 from curbline.streaming.runner import catch_up_by_batch, typed_stream
 
 # Less than a day, so that a match can only reach into the next one.
 MAX_WAIT = timedelta(hours=4)
 
 _MATCHES = "ticket_vacancies"
-_ONE_DAY = timedelta(days=1)
 # A logged row without a ticket number is a departure.
 _LOG_SCHEMA = "ticket_number string, meter_id string, moment timestamp_ntz"
 _MATCH_SCHEMA = (
@@ -39,10 +38,7 @@ def update_ticket_vacancies(lake: Lake, files_per_batch: int | None = None) -> D
     log = EventLog.named(lake, "tickets_and_departures", _LOG_SCHEMA, "moment")
 
     def match_batch(events: DataFrame, batch: int) -> None:
-        touched = days_in(log.append(events, batch))
-        ticket_days = touched | {day - _ONE_DAY for day in touched if day > day.min}
-        departure_days = ticket_days | {day + _ONE_DAY for day in touched if day < day.max}
-        matches = _first_departures(log.read(ticket_days), log.read(departure_days))
+        matches = _first_departures(log, days_in(log.append(events, batch)))
         files.partition_writer(matches.hint("rebalance", DAY), DAY).save(path)
 
     tickets = meter_tickets(typed_stream(lake, CITATIONS, files_per_batch))
@@ -56,18 +52,21 @@ def update_ticket_vacancies(lake: Lake, files_per_batch: int | None = None) -> D
     return files.read_if_present(lake.spark, path, _MATCH_SCHEMA).drop(DAY)
 
 
-def _first_departures(ticket_log: DataFrame, departure_log: DataFrame) -> DataFrame:
-    is_ticket = F.col("ticket_number").isNotNull()
-    tickets = ticket_log.where(is_ticket).withColumnRenamed("moment", "issued_utc")
-    departures = departure_log.where(~is_ticket).select(
-        "meter_id", F.col("moment").alias("vacated_utc")
-    )
+def _first_departures(log: EventLog, new_days: set[int]) -> DataFrame:
+    """All matches of each day on which the events of ``new_days`` could have changed one."""
+    events, is_ticket = log.read(), F.col("ticket_number").isNotNull()
+    days = _with_neighbours(new_days, -1)
+    departed = events.where(~is_ticket & on_days(_with_neighbours(days, 1)))
+    days &= _with_neighbours(days_in(departed), -1)
+
+    tickets = events.where(is_ticket & on_days(days)).withColumnRenamed("moment", "issued_utc")
+    departures = departed.select("meter_id", F.col("moment").alias("vacated_utc"))
     matched = as_of_join(
         tickets, departures, "meter_id", "issued_utc", "vacated_utc", MAX_WAIT, "forward"
     )
-    return matched.where(F.col("vacated_utc").isNotNull()).withColumns(
-        {
-            "seconds_to_vacate": clock.seconds_between("issued_utc", "vacated_utc"),
-            DAY: clock.date_of("issued_utc"),
-        }
-    )
+    waited = clock.seconds_between("issued_utc", "vacated_utc")
+    return matched.where(F.col("vacated_utc").isNotNull()).withColumn("seconds_to_vacate", waited)
+
+
+def _with_neighbours(days: set[int], step: int) -> set[int]:
+    return days | {day + step for day in days}

@@ -5,6 +5,7 @@ from uuid import uuid4
 import pytest
 
 from curbline import cli
+from curbline.sources.csv_exports import OCCUPANCY_HEADER
 from curbline.sources.database import Database
 from curbline.specs import sql_spec
 from tests.builders import rows
@@ -44,10 +45,17 @@ def test_every_job_runs_on_a_lake_that_an_extract_filled(run, tiny_dir):
 
 def test_records_reach_a_database(spark, run, tiny_dir):
     url = Database.embedded(spark, "command_line").url
-    table = run("load-database", "meter_occupancy", "--captured", tiny_dir, "--jdbc-url", url)
+    table = run("load-records", "meter_occupancy", "--captured", tiny_dir, "--jdbc-url", url)
     assert_matches_sql(table, sql_spec("replace_export_by_records"), tiny_dir)
 
 
+def test_an_export_reaches_a_database_in_line_order(spark, run, tmp_path):
+    (tmp_path / "export.csv").write_text(f"{OCCUPANCY_HEADER}\nB,,VACANT\n\nA,noon\n")
+    url = Database.embedded(spark, "command_line").url
+    table = run("load-export", str(tmp_path / "export.csv"), "--jdbc-url", url)
+    assert rows(table) == [(0, "B", None, "VACANT"), (1, "A", "noon", None)]
+
+
 def test_an_unknown_dataset_is_refused(run):
     with pytest.raises(SystemExit, match="meter_occupancy"):
         run("ingest", "--endpoint", "weather", "https://portal.example/weather.json")

@@ -170,7 +170,7 @@ def test_bare_numbers_keep_their_spelling(check):
 
 def test_numbers_in_semi_structured_values(check):
     unreadable = ['{"x": "N/A"}', '{"X": 1}', '{"x": true}', '{"x": 1', '{"x": 1} more', ""]
-    readable = {'{"x": "40.31"}': 40.31, '{"x": 0.00000001}': 1e-8, '{"y": 1, "x": 0}': 0.0}
+    readable = {'{"x": "40.31"}': 40.31, '{"x": 0.00000001}': 1e-8, '{"y": 1, "x": 5E-4}': 0.0005}
 
     def number(value):
         return json_text.number_at(json_text.to_variant(value), "$.x")

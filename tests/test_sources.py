@@ -169,3 +169,11 @@ def test_database_table_is_replaced_indexed_and_flat(spark):
     database.replace_table(INVENTORY.name, table, "id", batch_size=2)
     stored = database.read_table(spark, INVENTORY.name)
     assert rows(stored) == [(0, None, None), (1, "é" * 40_000, '{"x":1,"y":null}')]
+
+
+def test_a_load_that_left_repeated_rows_is_done_again(spark, monkeypatch):
+    database, counts = Database.embedded(spark, "repeated"), iter([4, 3, 4, 4, 4])
+    monkeypatch.setattr(Database, "row_count", lambda *_: next(counts))
+    database.replace_table("numbers", spark.range(3), "id", batch_size=2)
+    with pytest.raises(RuntimeError, match="does not hold the 3 rows"):
+        database.replace_table("numbers", spark.range(3), "id", batch_size=2)

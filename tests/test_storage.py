@@ -7,7 +7,7 @@ import pytest
 from curbline.storage import files
 from curbline.storage.catalog import Catalog
 from curbline.storage.lake import Lake
-from curbline.storage.versions import VersionedTable
+from curbline.storage.versions import BatchLog, SnapshotTable
 from curbline.storage.workspace import Workspace, materialize, shared_folder
 from tests.builders import local_path, values
 
@@ -43,31 +43,43 @@ def test_a_lasting_lake_keeps_released_files(spark, lake):
 
 
 @pytest.fixture
-def table(spark, lake):
-    return VersionedTable(spark, lake.warehouse("numbers"), "id bigint")
-
-
-def test_versions_are_read_singly_or_as_a_log(spark, table):
-    assert values(table.latest(), "id") == []
-    for version in (2, 9, 10):
-        table.commit(version, spark.range(version, version + 1))
-    assert values(table.latest(), "id") == [10]
-    assert values(table.latest(before=10), "id") == [9]
-    assert values(table.log(), "id") == [2, 9, 10]
-
-
-def test_a_complete_version_is_not_written_again(spark, table):
-    table.commit(0, spark.range(1))
-    assert values(table.commit(0, spark.range(5)), "id") == [0]
-
-
-def test_an_interrupted_version_is_ignored_and_then_replaced(spark, table):
-    table.commit_next(spark.range(1))
-    table.commit_next(spark.range(2))
-    local_path(f"{table.path}/version=1/{files.COMPLETE_MARKER}").unlink()
-    assert values(table.latest(), "id") == [0]
-    table.commit_next(spark.range(3))
-    assert values(table.log(), "id") == [0, 0, 1, 2]
+def snapshots(spark, lake):
+    return SnapshotTable(spark, lake.warehouse("numbers"), "id bigint")
+
+
+def test_a_snapshot_can_be_computed_from_the_last_in_bounded_space(spark, snapshots):
+    for number in range(5):
+        snapshots.commit_next(snapshots.read().union(spark.range(number, number + 1)))
+    assert values(snapshots.read(), "id") == [0, 1, 2, 3, 4]
+    assert values(snapshots.read(before=4), "id") == [0, 1, 2, 3]
+    assert len(files.list_names(spark, snapshots.path)) == 3
+
+
+def test_a_snapshot_is_neither_written_twice_nor_replaced_by_an_older_one(spark, snapshots):
+    snapshots.commit(7, spark.range(1))
+    assert values(snapshots.commit(7, spark.range(5)), "id") == [0]
+    with pytest.raises(ValueError, match="past version 1"):
+        snapshots.commit(1, spark.range(5))
+
+
+def test_a_failed_snapshot_leaves_the_last_one_current(spark, snapshots):
+    snapshots.commit_next(spark.range(1))
+    with pytest.raises(Exception, match="disk full"):
+        snapshots.commit_next(spark.range(2).selectExpr("bigint(raise_error('disk full')) AS id"))
+    assert values(snapshots.read(), "id") == [0]
+    assert values(snapshots.commit_next(spark.range(3)), "id") == [0, 1, 2]
+
+
+def test_an_interrupted_batch_is_ignored_and_then_replaced(spark, lake):
+    log = BatchLog(spark, lake.warehouse("numbers"), "id bigint")
+    log.append(9, spark.range(1))
+    log.append(10, spark.range(2))
+    local_path(f"{log.path}/batch=10/{files.COMPLETE_MARKER}").unlink()
+    assert values(log.read(), "id") == [0]
+    for count in (3, 5):
+        log.append(10, spark.range(count))
+    assert values(log.read(), "id") == [0, 0, 1, 2]
+    assert values(log.read(before=10), "id") == [0]
 
 
 def test_tables_and_views_can_be_queried_by_name_in_any_folder(spark, tmp_path):

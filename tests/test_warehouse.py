@@ -10,10 +10,10 @@ from pyspark.sql.types import VariantType
 from curbline.datasets import CITATIONS, INVENTORY, OCCUPANCY, RUN_ID
 from curbline.models import dimensions
 from curbline.models.facts import fact_citation
-from curbline.models.star import GOLD_TABLES, read_star, wide_citations
+from curbline.models.star import GOLD_TABLES, MODELS, Model, read_star, wide_citations
 from curbline.operators import lookup
 from curbline.plans import layers, merges
-from curbline.plans.refresh import completed_tables, read_gold, refresh, store_gold
+from curbline.plans.refresh import completed_tables, read_gold, refresh, refresh_selected
 from curbline.quality.validation import validate_bronze
 from curbline.sources.bronze import land_runs, read_bronze
 from curbline.specs import sql_spec
@@ -64,31 +64,33 @@ def test_staging_refuses_an_incomplete_silver_table(landed):
 
 def test_a_selective_refresh_leaves_other_tables_alone(spark, landed):
     refresh(landed)
-    before = {name: data_files(landed.warehouse(name)) for name in GOLD_TABLES}
-    refresh(landed, ["fact_citation"], latest_only=True)
-    changed = [name for name in GOLD_TABLES if data_files(landed.warehouse(name)) != before[name]]
-    assert changed == ["fact_citation"]
+    before = data_files(landed.root)
+    refresh_selected(landed, ["fact_citation"], latest_only=True)
+    changed = data_files(landed.root).items() ^ before.items()
+    assert {file.parent.name for file, _ in changed} == {"fact_citation"}
     assert spark.table(f"{landed.namespace}.fact_citation").count() == 1
     assert spark.table(f"{landed.namespace}.fact_occupancy").count() == 2
 
 
 def test_unknown_tables_are_refused_before_anything_is_written(landed):
     with pytest.raises(ValueError, match="dim_weather"):
-        refresh(landed, ["dim_date", "dim_weather"])
-    assert not data_files(landed.silver(CITATIONS.name))
+        refresh_selected(landed, ["dim_date", "dim_weather"])
+    assert not data_files(landed.warehouse("dim_date"))
 
 
-def test_a_stopped_build_resumes_without_redoing_finished_tables(spark, landed):
-    tables = read_star(spark, landed.bronze_folder)
-    failure = F.raise_error(F.lit("disk full")).cast("string")
-    tables["fact_citation"] = tables["fact_citation"].withColumn("ticket_number", failure)
-    with pytest.raises(Exception, match="disk full"):
-        store_gold(landed, tables, "tonight")
+def test_a_stopped_build_resumes_without_redoing_finished_tables(spark, landed, monkeypatch):
+    def failing_fact(citations):
+        return citations.select(F.raise_error(F.lit("disk full")).cast("string").alias("value"))
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="disk full"):
+        patch.setitem(MODELS, "fact_citation", Model(failing_fact, (CITATIONS,)))
+        refresh(landed, build_id="tonight")
     assert not Catalog(landed).has("fact_citation")
     with pytest.raises(FileNotFoundError):
         read_gold(landed, "fact_citation")
     finished = data_files(landed.warehouse("dim_date"))
 
+    land_runs(landed, CITATIONS, raw(spark, CITATIONS, {}, run=THIRD_RUN))
     refresh(landed, build_id="tonight")
     expected = {name: 1 if name.startswith("dim_") else 2 for name in GOLD_TABLES}
     assert completed_tables(landed, "tonight") == expected
