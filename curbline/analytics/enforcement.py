@@ -26,18 +26,52 @@ def dated_tickets(citations: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return select_once(citations, "ticket_number", day, *columns).dropna()
 
 
-def most_enforced_spaces(fact: DataFrame, meters: DataFrame, k: int = 100) -> DataFrame:
-    """The ``k`` known spaces that were cited on the greatest share of all observed days."""
+def enforcement_shares(fact: DataFrame) -> DataFrame:
+    """For each cited ``meter_key``, the share of all observed days on which it was cited."""
     dated = select_once(fact, "meter_key", "date_key").where(F.col("date_key").isNotNull())
     observed_days = dated.agg(F.count_distinct("date_key")).scalar()
-    per_space = dated.groupBy("meter_key").agg(F.count_distinct("date_key").alias("cited_days"))
+    return (
+        dated.groupBy("meter_key")
+        .agg(F.count_distinct("date_key").alias("cited_days"))
+        .withColumn("observed_days", observed_days)
+        .withColumn("enforcement_share", F.col("cited_days") / F.col("observed_days"))
+    )
+
+
+def most_enforced_spaces(fact: DataFrame, meters: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` known spaces with the greatest :func:`enforcement_shares`, numbered from 1."""
     # Spark would move a semi join below the aggregation, where one space can hold most rows.
-    known = per_space.join(meters.select("meter_key").distinct(), "meter_key")
+    known = enforcement_shares(fact).join(meters.select("meter_key").distinct(), "meter_key")
     best = top_k(known, "cited_days", k, tiebreak="meter_key")
     # This window sees only the k rows that are left.
     position = F.row_number().over(Window.orderBy(F.desc("cited_days"), *least_first("meter_key")))
-    ranked = best.select(position.alias("position"), "*", observed_days.alias("observed_days"))
-    return ranked.withColumn("enforcement_share", F.col("cited_days") / F.col("observed_days"))
+    return best.select(position.alias("position"), "*")
+
+
+def with_enforcement_share(spaces: DataFrame, fact: DataFrame) -> DataFrame:
+    """Add its ``enforcement_share`` to a table with a row for each space; 0 if never cited."""
+    shares = enforcement_shares(fact).withColumnRenamed("meter_key", "spaceid")
+    rated = spaces.join(shares.select("spaceid", "enforcement_share"), "spaceid", "left")
+    return rated.fillna(0.0, "enforcement_share")
+
+
+def patrol_hours(fact: DataFrame, inventory: DataFrame) -> DataFrame:
+    """For each block face, weekday and hour, the share of such days that saw a ticket there."""
+    hour = clock.time_parts("time_of_day_key")["hour"].alias("hour")
+    metered = fact.where(F.col("meter_key").isNotNull())
+    visits = select_once(metered, F.col("meter_key").alias("spaceid"), "date_key", hour).dropna()
+    blocks = LookupTable.measured(current_policies(inventory, "blockface").dropna(), "spaceid")
+
+    weekday, days = F.dayname("date_key").alias("day_of_week"), F.count_distinct("date_key")
+    observed = fact.groupBy(weekday).agg(days.alias("observed_days"))
+    cited = (
+        lookup(visits, blocks, how="inner")
+        .groupBy("blockface", weekday, "hour")
+        .agg(days.alias("cited_days"))
+    )
+    share = (F.col("cited_days") / F.col("observed_days")).alias("enforcement_share")
+    compared = lookup(cited, LookupTable.bounded(observed, "day_of_week"))
+    return compared.select(*cited.columns, "observed_days", share)
 
 
 def top_violations(citations: DataFrame, k: int = 3) -> DataFrame:

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from curbline.functions import clock
 from curbline.functions.keys import key_text
-from curbline.functions.text import squeezed_upper
+from curbline.functions.text import is_blank, squeezed_upper
 from curbline.models.events import stays
 from curbline.models.policies import current_policies
 from curbline.models.star_keys import VEHICLE_PROFILE
-from curbline.operators.frames import union_all
 from curbline.operators.lookup import LookupTable, lookup
 
 ALL_MONTHS = "ALL"
@@ -72,17 +71,17 @@ def frequent_addresses(citations: DataFrame, min_share: float = 0.00075) -> Data
     found and none with less than 0.05%. The tasks' sketches are merged in two steps, as one task
     could not take those of a whole cluster.
     """
-    # Sketches cannot be merged if there are none, so one row without an address is always there.
-    blank_row = citations.sparkSession.range(1, numPartitions=1).drop("id")
-    rows = union_all([citations.select(squeezed_upper("location").alias("address")), blank_row])
+    written = citations.where(~is_blank("location"))
+    rows = written.select(squeezed_upper("location").alias("address"))
     partial = rows.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
         F.expr(f"approx_top_k_accumulate(address, {_TRACKED_ADDRESSES})").alias("sketch"),
-        F.count("address").alias("row_count"),
+        F.count("*").alias("row_count"),
     )
     merged = f"approx_top_k_combine(sketch, {_TRACKED_ADDRESSES})"
-    whole = partial.agg(
+    # Without a grouping key, Spark 4.1 fails to merge sketches whenever a task has none.
+    whole = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_estimate({merged}, {_TRACKED_ADDRESSES})").alias("found"),
         F.sum("row_count").alias("total_rows"),
     )
     found = whole.select(F.inline("found").alias("address", "approx_rows"), "total_rows")
-    return found.dropna().where(F.col("approx_rows") >= min_share * F.col("total_rows"))
+    return found.where(F.col("approx_rows") >= min_share * F.col("total_rows"))

@@ -51,6 +51,18 @@ def report_open_spaces(spark: SparkSession, data_dir: str) -> DataFrame:
     return occupancy.open_spaces(*_typed(spark, data_dir, OCCUPANCY, INVENTORY))
 
 
+def report_open_space_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spaces that are vacant now, each with the share of days on which it is cited."""
+    (fact,) = _gold(spark, data_dir, "fact_citation")
+    return enforcement.with_enforcement_share(report_open_spaces(spark, data_dir), fact)
+
+
+def block_patrol_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each block face is to be ticketed in each hour of the week."""
+    (fact,) = _gold(spark, data_dir, "fact_citation")
+    return enforcement.patrol_hours(fact, read_typed(spark, data_dir, INVENTORY))
+
+
 def top_violations_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most cited violations of each agency in each year."""
     return enforcement.top_violations(read_typed(spark, data_dir, CITATIONS))

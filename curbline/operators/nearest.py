@@ -18,7 +18,7 @@ from curbline.operators.lookup import LookupTable, lookup
 from curbline.operators.ranking import least_first, top_per_key
 from curbline.storage.workspace import materialize
 
-SITES_PER_CUBE = 256
+SITES_PER_CUBE = 128
 
 _AXES = ("x", "y", "z")
 _SPLIT = 4

@@ -1,7 +1,8 @@
 """Operators on the time-ordered rows of each key.
 
 A window over a whole key would sort all rows of a busy key in one task. These operators work on
-one key and day at a time, and join the days up through a row or two of each.
+one key and day at a time, and join the days up through a row or two of each. Times are distinct
+within a key, so the clock's resolution bounds the size of a day.
 """
 
 from datetime import timedelta
@@ -12,6 +13,10 @@ from pyspark.sql import functions as F
 
 from curbline.functions import clock
 from curbline.operators.frames import union_all
+from curbline.operators.lookup import LookupTable, lookup
+from curbline.storage.workspace import materialize
+
+Direction = Literal["backward", "forward"]
 
 
 def with_next_time(rows: DataFrame, key: str, time: str, name: str) -> DataFrame:
@@ -84,38 +89,59 @@ def as_of_join(
     probe_time: str,
     event_time: str,
     within: timedelta,
-    direction: Literal["backward", "forward"] = "backward",
+    direction: Direction = "backward",
 ) -> DataFrame:
     """Give each probe the columns of the closest event of its key, or nulls.
 
     ``backward`` finds the last event at or before the probe and ``forward`` the first strictly
-    after it, no further away than ``within``. Both sides are sorted together in slots of that
-    length and an event is also copied to the neighbouring slot, so no pairs are ever formed.
+    after it, no further away than ``within``. Event times are unique within a key. Each distinct
+    moment is matched only once, however many probes share it.
+    """
+    stored = materialize(probes)
+    moments = stored.select(key, probe_time).distinct()
+    matches = _closest_events(moments, events, key, probe_time, event_time, within, direction)
+    moment = F.struct(key, probe_time)
+    table = matches.withColumn("_moment", moment).drop(key, probe_time)
+    joined = lookup(stored.withColumn("_moment", moment), LookupTable.measured(table, "_moment"))
+    return joined.drop("_moment")
+
+
+def _closest_events(
+    moments: DataFrame,
+    events: DataFrame,
+    key: str,
+    moment_time: str,
+    event_time: str,
+    within: timedelta,
+    direction: Direction,
+) -> DataFrame:
+    """The moments that have an event in reach, with its columns.
+
+    Both sides are sorted together in slots as long as the reach, and an event is also copied to
+    the next slot, so no pairs are ever formed. Looking forward is looking back with time negated.
     """
     sign = 1 if direction == "backward" else -1
     reach = clock.micros(within)
     carried = [name for name in events.columns if name != key]
     slot = clock.floor_micros(F.col("_at"), within)
 
-    asking = probes.withColumn("_at", clock.epoch_micros(probe_time) * sign)
+    asking = moments.withColumn("_at", clock.epoch_micros(moment_time) * sign)
     offered = events.withColumn("_at", clock.epoch_micros(event_time) * sign).select(
         key,
         "_at",
         F.explode(F.array(slot, slot + reach)).alias("_slot"),
         F.struct("_at", *carried).alias("_event"),
     )
-    is_probe = F.col("_event").isNull()
-    at_same_time = is_probe.asc() if direction == "backward" else is_probe.desc()
+    is_moment = F.col("_event").isNull()
+    at_same_time = is_moment.asc() if direction == "backward" else is_moment.desc()
     so_far = (
         Window.partitionBy(key, "_slot")
         .orderBy("_at", at_same_time)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    matched = (
+    return (
         union_all([asking.withColumn("_slot", slot), offered])
         .withColumn("_match", F.last("_event", ignorenulls=True).over(so_far))
-        .where(is_probe)
+        .where(is_moment & (F.col("_at") - F.col("_match._at") <= reach))
+        .select(key, moment_time, *(f"_match.{name}" for name in carried))
     )
-    in_reach = F.col("_at") - F.col("_match._at") <= reach
-    found = [F.when(in_reach, F.col("_match")[name]).alias(name) for name in carried]
-    return matched.select(*probes.columns, *found)

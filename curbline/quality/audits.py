@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.datasets import RUN_ID, Dataset
+from curbline.functions import clock
 from curbline.functions.keys import FINGERPRINT, fingerprint
 from curbline.functions.text import is_blank
 from curbline.models.silver import CONVERSIONS
-from curbline.operators.frames import union_all, union_tagged
+from curbline.operators.frames import select_once, union_all, union_tagged
 
 # The columns of each gold table that point to a dimension: ``x_key`` points to ``dim_x``.
 FOREIGN_KEYS = {
@@ -62,34 +63,63 @@ def cleaning_summary(dataset: Dataset, raw: DataFrame, silver: DataFrame) -> Dat
 def run_completeness(raw: Mapping[Dataset, DataFrame]) -> DataFrame:
     """For each run, its repeated rows, its keys, and whether it has far fewer than an earlier one.
 
-    Rows are compared by their fingerprints, and the windows hold one row for each run.
+    Rows are compared by their fingerprints. A key's list of runs and the window both hold one
+    entry for each run.
     """
-    digests = {
-        dataset.name: rows.withColumns(fingerprint(*dataset.attributes)).select(
-            F.col(dataset.key).alias("key"), RUN_ID, *FINGERPRINT
-        )
-        for dataset, rows in raw.items()
-    }
-    per_key = (
-        union_tagged(digests, "dataset")
-        .groupBy("dataset", "key", RUN_ID, *FINGERPRINT)
-        .count()
-        .groupBy("dataset", "key", RUN_ID)
-        .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
-        .withColumn("first_run", F.min(RUN_ID).over(Window.partitionBy("dataset", "key")))
+    rows = union_tagged(
+        {
+            dataset.name: table.withColumns(fingerprint(*dataset.columns)).select(
+                F.col(dataset.key).alias("key"), RUN_ID, *FINGERPRINT
+            )
+            for dataset, table in raw.items()
+        },
+        "dataset",
     )
-    runs = per_key.groupBy("dataset", RUN_ID).agg(
-        F.sum("row_count").alias("row_count"),
-        F.sum(F.col("row_count") - F.col("distinct_rows")).alias("repeated_rows"),
-        F.count("key").alias("distinct_keys"),
-        F.count(F.when(F.col("first_run") == F.col(RUN_ID), F.col("key"))).alias("new_keys"),
+    sizes = rows.groupBy("dataset", RUN_ID).agg(
+        F.count("*").alias("row_count"),
+        (F.count("*") - F.count_distinct(*FINGERPRINT)).alias("repeated_rows"),
+    )
+    keys = (
+        rows.where(F.col("key").isNotNull())
+        .groupBy("dataset", "key")
+        .agg(F.sort_array(F.collect_set(RUN_ID)).alias("runs"))
+        .select("dataset", F.posexplode("runs").alias("earlier_runs", RUN_ID))
+        .groupBy("dataset", RUN_ID)
+        .agg(
+            F.count("*").alias("distinct_keys"),
+            F.count_if(F.col("earlier_runs") == 0).alias("new_keys"),
+        )
     )
+    runs = sizes.join(keys, ["dataset", RUN_ID], "left").fillna(0)
     by_run = Window.partitionBy("dataset").orderBy(RUN_ID)
     most_before = F.max("distinct_keys").over(by_run.rowsBetween(Window.unboundedPreceding, -1))
     is_partial = F.col("distinct_keys") * 100 < most_before * MIN_COMPLETE_PERCENT
     return runs.withColumn("is_partial", F.coalesce(is_partial, F.lit(False)))
 
 
+def reporting_lag(citations: DataFrame, late_days: int = 30) -> DataFrame:
+    """For each run, how old the tickets were that no earlier run had, and how many were late.
+
+    This shows how long the latest days of a dashboard stay too low. The first run is the backlog.
+    """
+    numbered = citations.where(F.col("ticket_number").isNotNull())
+    tickets = numbered.groupBy("ticket_number").agg(
+        F.min(RUN_ID).alias(RUN_ID), F.min(clock.date_of("issue_date")).alias("issued")
+    )
+    lag = F.datediff(clock.date_of(clock.run_time(RUN_ID)), "issued")
+    return (
+        select_once(tickets, RUN_ID, lag.alias("lag"))
+        .where(F.col("lag") >= 0)
+        .groupBy(RUN_ID)
+        .agg(
+            F.count("*").alias("new_tickets"),
+            F.count_if(F.col("lag") > late_days).alias("late_tickets"),
+            F.avg("lag").alias("mean_lag_days"),
+            F.max("lag").alias("max_lag_days"),
+        )
+    )
+
+
 def column_profile(table: DataFrame) -> DataFrame:
     """Nulls, blanks, distinct values, longest and most frequent value of each text column."""
     value, rows = F.col("value"), F.col("row_count")
@@ -138,11 +168,16 @@ def key_integrity(star: Mapping[str, DataFrame]) -> DataFrame:
 
 def _value_counts(table: DataFrame, label: str) -> DataFrame:
     """The ``row_count`` of each ``value`` of each column, in one scan. Null is always listed."""
-    as_text = table.select(*(F.col(name).cast("string") for name in table.columns))
-    cells = as_text.unpivot([], table.columns, label, "value").withColumn("weight", F.lit(1))
-    one_row = table.sparkSession.range(1, numPartitions=1)
-    nulls = one_row.select(F.explode(F.lit(table.columns)).alias(label), F.lit(0).alias("weight"))
-    return union_all([cells, nulls]).groupBy(label, "value").agg(F.sum("weight").alias("row_count"))
+    names = table.columns
+    all_null = table.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("_weight"))
+    rows = union_all([table.withColumn("_weight", F.lit(1)), all_null])
+    cells = F.posexplode(F.array(*(F.col(name).cast("string") for name in names)))
+    return (
+        rows.select(cells.alias("place", "value"), "_weight")
+        .groupBy("place", "value")
+        .agg(F.sum("_weight").alias("row_count"))
+        .select(F.lit(names)[F.col("place")].alias(label), "value", "row_count")
+    )
 
 
 def _rows_where(condition: Column) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbline.datasets import CITATIONS, DATASETS, OCCUPANCY, RUN_ID
+from curbline.models.silver import read_typed
 from curbline.models.star import read_star
 from curbline.operators.frames import union_tagged
 from curbline.quality import audits
@@ -38,6 +39,11 @@ def audit_run_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.run_completeness({each: read_raw(spark, data_dir, each) for each in DATASETS})
 
 
+def audit_reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after they were written the tickets first appeared in an extract."""
+    return audits.reporting_lag(read_typed(spark, data_dir, CITATIONS))
+
+
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every raw column."""
     profiles = {

@@ -34,6 +34,7 @@ def other_settings(spark: SparkSession) -> Iterator[None]:
         "spark.sql.session.timeZone": "America/Denver",
         "spark.sql.ansi.enabled": "false",
         "spark.sql.shuffle.partitions": "3",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }

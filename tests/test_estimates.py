@@ -23,6 +23,8 @@ from tests.comparison import assert_same_rows, exact
 
 @pytest.fixture(params=["data_dir", "awkward_dir"])
 def any_dir(request):
+    if request.param == "awkward_dir":
+        request.getfixturevalue("other_settings")
     return request.getfixturevalue(request.param)
 
 
