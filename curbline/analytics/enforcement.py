@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.datasets import RUN_ID
@@ -14,7 +14,7 @@ from curbline.models.policies import current_policies
 from curbline.models.star_keys import violation_labels
 from curbline.operators.frames import calendar_days, select_once, union_all
 from curbline.operators.lookup import LookupTable, lookup
-from curbline.operators.ranking import least_first, top_k, top_per_key
+from curbline.operators.ranking import numbered_top_k, top_per_key
 
 REPORTING_PERIOD = (date(2021, 1, 1), date(2023, 3, 14))
 MIN_SPIKE_TICKETS = 10
@@ -42,10 +42,7 @@ def most_enforced_spaces(fact: DataFrame, meters: DataFrame, k: int = 100) -> Da
     """The ``k`` known spaces with the greatest :func:`enforcement_shares`, numbered from 1."""
     # Spark would move a semi join below the aggregation, where one space can hold most rows.
     known = enforcement_shares(fact).join(meters.select("meter_key").distinct(), "meter_key")
-    best = top_k(known, "cited_days", k, tiebreak="meter_key")
-    # This window sees only the k rows that are left.
-    position = F.row_number().over(Window.orderBy(F.desc("cited_days"), *least_first("meter_key")))
-    return best.select(position.alias("position"), "*")
+    return numbered_top_k(known, "cited_days", k, tiebreak="meter_key")
 
 
 def with_enforcement_share(spaces: DataFrame, fact: DataFrame) -> DataFrame:
@@ -95,25 +92,37 @@ def top_violations(citations: DataFrame, k: int = 3) -> DataFrame:
 def volume_trend(citations: DataFrame, period: tuple[date, date] = REPORTING_PERIOD) -> DataFrame:
     """Tickets on every day of the period, set against the last week, the last year and the usual.
 
-    The usual volume is the median of the same weekday over the eight weeks before. The window
-    holds one row for each day of the period.
+    The usual volume is the median of the same weekday over the eight weeks before. Each day's
+    count is sent ahead to the few days that look back on it.
     """
     first, last = period
-    in_period = dated_tickets(citations).where(F.col("citation_date").between(first, last))
-    counted = in_period.groupBy("citation_date").agg(ticket_count().alias("tickets"))
+    last_week, same_weekdays, last_year = range(7), range(7, 8 * 7 + 1, 7), 52 * 7
+    day = F.col("citation_date")
+    sent_ahead = (
+        dated_tickets(citations)
+        .where(day.between(first, last))
+        .groupBy(day)
+        .agg(ticket_count().alias("tickets"))
+        .withColumn("days_ago", F.explode(F.lit([*last_week, *same_weekdays, last_year])))
+        .withColumn("citation_date", F.date_add(day, "days_ago"))
+        .where(day <= last)
+    )
+
+    def ago(days: int) -> Column:
+        tickets = F.sum(F.when(F.col("days_ago") == days, F.col("tickets")).otherwise(0))
+        return F.when(F.datediff(day, F.lit(first)) >= days, tickets)
+
+    ranked = F.sort_array(F.array(*map(ago, same_weekdays)))
     calendar = calendar_days(citations.sparkSession, first, last, "citation_date")
-    days = calendar.join(counted, "citation_date", "left").fillna(0, "tickets")
-
-    by_day = Window.orderBy("citation_date")
-    days_known = F.datediff("citation_date", F.lit(first))
-    weekdays = [F.lag("tickets", 7 * weeks).over(by_day) for weeks in range(1, 9)]
-    ranked = F.sort_array(F.array(*weekdays))
-    trend = days.withColumns(
-        {
-            "mean_7d": F.when(days_known >= 6, F.avg("tickets").over(by_day.rowsBetween(-6, 0))),
-            "tickets_year_ago": F.lag("tickets", 52 * 7).over(by_day),
-            "usual": F.when(days_known >= 8 * 7, (ranked[3] + ranked[4]) / 2),
-        }
+    trend = (
+        union_all([calendar, sent_ahead])
+        .groupBy(day)
+        .agg(
+            ago(0).alias("tickets"),
+            (sum(map(ago, last_week)) / 7).alias("mean_7d"),
+            ago(last_year).alias("tickets_year_ago"),
+            F.when(ranked[0].isNotNull(), (ranked[3] + ranked[4]) / 2).alias("usual"),
+        )
     )
     is_spike = (F.col("tickets") >= MIN_SPIKE_TICKETS) & (F.col("tickets") > 2 * F.col("usual"))
     return trend.withColumn("is_spike", F.coalesce(is_spike, F.lit(False)))

@@ -139,8 +139,7 @@ def state_when_ticketed(citations: DataFrame, occupancy: DataFrame) -> DataFrame
         "meter_id", "reading_time", "occupancystate"
     )
     sensed = LookupTable.measured(readings.select("meter_id").distinct(), "meter_id")
-    tickets = events.meter_tickets(citations)
-    tickets = lookup(tickets, sensed, how="semi").distinct()
+    tickets = lookup(events.meter_tickets(citations), sensed, how="semi").distinct()
     matched = as_of_join(
         tickets, readings, "meter_id", "issued_utc", "reading_time", within=READING_LIFETIME
     )

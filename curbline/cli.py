@@ -42,7 +42,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     args = _parser().parse_args(argv)
     lake = Lake(build_session(args.master), args.lake, args.namespace, args.bronze)
-    result = args.command(lake, args)
+    try:
+        result = args.command(lake, args)
+    except (FileNotFoundError, ValueError) as error:
+        raise SystemExit(f"curbline: {error}") from error
     if result is not None and args.output:
         result.write.parquet(args.output)
     elif result is not None:
@@ -55,7 +58,7 @@ def _ingest(lake: Lake, args: argparse.Namespace) -> DataFrame:
     ingest.with_retries(
         lambda: ingest.ingest_all(lake, sources, args.run_time, _options(args)), args.retries
     )
-    return bronze.load_report(lake, list(sources))
+    return bronze.load_report(lake, list(sources)).orderBy(F.desc(RUN_ID), "dataset")
 
 
 def _ingest_new(lake: Lake, args: argparse.Namespace) -> None:
@@ -76,7 +79,7 @@ def _ingest_exports(lake: Lake, args: argparse.Namespace) -> DataFrame:
 def _import_tables(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Land the runs of raw tables that were extracted elsewhere."""
     bronze.import_raw_tables(lake, args.folder)
-    return bronze.load_report(lake)
+    return bronze.load_report(lake).orderBy(RUN_ID, "dataset")
 
 
 def _load_records(lake: Lake, args: argparse.Namespace) -> DataFrame:
@@ -102,7 +105,7 @@ def _crawl(lake: Lake, args: argparse.Namespace) -> DataFrame:
 def _expire(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Expire old bronze runs, and show those that are left."""
     retention.expire_runs(lake, args.as_of, args.keep_days)
-    return bronze.run_sizes(lake)
+    return bronze.run_sizes(lake).orderBy(RUN_ID, "dataset")
 
 
 def _validate(lake: Lake, args: argparse.Namespace) -> DataFrame:
@@ -151,7 +154,7 @@ def _merge_locations(lake: Lake, args: argparse.Namespace) -> DataFrame:
 def _refresh_months(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Bring the month-partitioned fact to the latest run, rewriting only months that differ."""
     latest = layers.cleaned_runs(lake, CITATIONS, latest_only=True)
-    return merges.refresh_months(lake, fact_citation(latest))
+    return merges.refresh_months(lake, fact_citation(latest)).orderBy(merges.ISSUE_MONTH)
 
 
 _STREAMS: dict[str, Callable[[Lake], DataFrame]] = {
@@ -190,7 +193,7 @@ def _sources(
     urls = dict(args.endpoint)
     wanted = [dataset for dataset in datasets if dataset.name in urls]
     if len(wanted) < len(urls):
-        raise SystemExit(f"--endpoint takes {' or '.join(each.name for each in datasets)} here")
+        raise ValueError(f"--endpoint takes {' or '.join(each.name for each in datasets)} here")
     recent = f"issue_date >= '{ingest.CITATIONS_SINCE}T00:00:00'" if recent_only else None
     token = os.environ.get(TOKEN_VARIABLE)
     return {

@@ -5,7 +5,7 @@ values through the session's zone, so they are rendered by casting and measured
 A time of day is sortable ``HH:mm:ss`` text.
 """
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -148,8 +148,9 @@ def hour_start(timestamp: ColumnOrName) -> Column:
 
 
 def run_stamp(started_at: datetime) -> str:
-    """The id of a run that starts at this time. Ids sort in time order."""
-    return started_at.strftime("%Y%m%d_%H%M%S")
+    """The id of a run that starts at this time, UTC unless it says otherwise. Ids sort in order."""
+    in_utc = started_at.astimezone(UTC) if started_at.tzinfo else started_at
+    return in_utc.strftime("%Y%m%d_%H%M%S")
 
 
 def as_run_stamp(timestamp: ColumnOrName) -> Column:

@@ -62,16 +62,16 @@ def wide_citations(star: Mapping[str, DataFrame]) -> DataFrame:
     """
     fact = star["fact_citation"]
     agencies = least_per_key(star["dim_agency"], "agency_key")
+    meters = least_per_key(star["dim_meter"].drop("location_key"), "meter_key")
     offence_names = {"code": "violation_code", "description": "violation_description"}
     growing = {
         "agency_key": agencies.withColumnRenamed("description", "agency_description"),
         "violation_key": star["dim_violation"].withColumnsRenamed(offence_names),
         "location_key": star["dim_location"],
-        "meter_key": least_per_key(star["dim_meter"].drop("location_key"), "meter_key").drop(
-            "rate_type"
-        ),
+        "meter_key": meters.drop("rate_type"),
         "vehicle_key": star["dim_vehicle"].drop("plate_expiry_date"),
     }
+    # The calendar and the clock bound two of the dimensions; the others have to be measured.
     tables = [
         LookupTable.bounded(star["dim_date"].select("date_key", "day_of_week"), "date_key"),
         LookupTable.bounded(star["dim_time_of_day"].drop("minute"), "time_of_day_key"),

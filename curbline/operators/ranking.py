@@ -23,6 +23,16 @@ def top_k(rows: DataFrame, measure: str, k: int, tiebreak: str) -> DataFrame:
     return rows.orderBy(F.desc_nulls_last(measure), *least_first(tiebreak)).limit(k)
 
 
+def numbered_top_k(rows: DataFrame, measure: str, k: int, tiebreak: str) -> DataFrame:
+    """:func:`top_k` with each row's ``position``, from 1, in a first column."""
+    value = F.col(measure)
+    entry = F.struct(value.isNull(), -value, sortable_row(tiebreak), F.struct("*").alias("row"))
+    entries = top_k(rows, measure, k, tiebreak).select(entry.alias("entry"))
+    listed = entries.agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+    numbered = listed.select(F.posexplode("entries").alias("index", "entry"))
+    return numbered.select((F.col("index") + 1).alias("position"), "entry.row.*")
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, rank: str = "position"
 ) -> DataFrame:

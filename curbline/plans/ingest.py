@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,7 +112,7 @@ def with_retries(
     for _ in range(retries):
         try:
             return job()
-        except PySparkException as error:
+        except (PySparkException, Py4JJavaError) as error:
             logger.warning("the extract failed and is retried in %s: %s", wait, error)
             time.sleep(wait.total_seconds())
     return job()
@@ -138,4 +139,4 @@ def ingest_exports(lake: Lake, lines: DataFrame) -> None:
 def rejected_lines(lake: Lake) -> DataFrame:
     """``csv_line`` and ``run_id`` of the export lines that had too many fields."""
     schema = text_schema("csv_line", RUN_ID)
-    return files.read_if_present(lake.spark, lake.quarantine(_EXPORT_QUARANTINE), schema)
+    return files.read_existing(lake.spark, schema, lake.quarantine(_EXPORT_QUARANTINE))

@@ -111,15 +111,13 @@ def refresh_months(lake: Lake, fact: DataFrame) -> DataFrame:
     catalog = Catalog(lake)
     wanted = materialize(fact.distinct().withColumn(ISSUE_MONTH, clock.month_label("date_key")))
     path = lake.warehouse(MONTHLY_FACT)
-    if not catalog.has(MONTHLY_FACT):
-        catalog.create(MONTHLY_FACT, wanted.schema, path, ISSUE_MONTH)
-        if files.exists(lake.spark, path):
-            catalog.recover_partitions(MONTHLY_FACT)
+    catalog.create(MONTHLY_FACT, wanted.schema, path, ISSUE_MONTH)
+    catalog.add_partitions(MONTHLY_FACT, ISSUE_MONTH, list(lake.partitions(path, ISSUE_MONTH)))
 
     comparison = _compare_months(catalog.read(MONTHLY_FACT), wanted)
     months = comparison.collect()
-    written = [month[ISSUE_MONTH] for month in months if month.action in ("added", "rewritten")]
-    dropped = [month[ISSUE_MONTH] for month in months if month.action == "dropped"]
+    written = [month for month, action, _ in months if action in ("added", "rewritten")]
+    dropped = [month for month, action, _ in months if action == "dropped"]
     if written:
         rows = wanted.where(F.col(ISSUE_MONTH).isin(written)).hint("rebalance", ISSUE_MONTH)
         files.partition_writer(rows, ISSUE_MONTH).save(path)
@@ -127,7 +125,11 @@ def refresh_months(lake: Lake, fact: DataFrame) -> DataFrame:
     catalog.drop_partitions(MONTHLY_FACT, ISSUE_MONTH, dropped)
     for month in dropped:
         lake.release(f"{path}/{ISSUE_MONTH}={month}")
-    return small_frame(lake.spark, months, comparison.schema)
+
+    totals = [F.count("*").alias("rows_after"), total_fines().alias("fines_after")]
+    stored = catalog.read(MONTHLY_FACT).groupBy(ISSUE_MONTH).agg(*totals)
+    actions = small_frame(lake.spark, months, comparison.schema)
+    return actions.join(stored, ISSUE_MONTH, "left").fillna(0, "rows_after")
 
 
 def _compare_months(stored: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -145,9 +147,4 @@ def _compare_months(stored: DataFrame, wanted: DataFrame) -> DataFrame:
         .when((before == after) & (high == 0) & (low == 0), "untouched")
         .otherwise("rewritten")
     )
-    return rows.groupBy(ISSUE_MONTH).agg(
-        action.alias("action"),
-        before.alias("rows_before"),
-        after.alias("rows_after"),
-        total_fines(F.when(is_wanted, F.col("fine_amount"))).alias("fines_after"),
-    )
+    return rows.groupBy(ISSUE_MONTH).agg(action.alias("action"), before.alias("rows_before"))

@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 from curbline.datasets import DATASETS, RUN_ID
 from curbline.functions import clock
-from curbline.sources.bronze import advance_retention_horizon, retention_horizon, run_folders
+from curbline.sources.bronze import advance_retention_horizon, run_folders
 from curbline.storage.catalog import Catalog
 from curbline.storage.lake import Lake
 
@@ -14,19 +14,20 @@ KEEP_DAYS = 30
 def expire_runs(lake: Lake, as_of: datetime, keep_days: int = KEEP_DAYS) -> dict[str, list[str]]:
     """Expire the runs that started over ``keep_days`` before ``as_of``; return them by dataset.
 
-    Batch jobs stop reading them, they leave the catalog's tables, and their folders are released
+    Jobs stop reading them at once, they leave the catalog's tables, and their folders are released
     (see :meth:`Lake.release`). Only folder names are read, and no other run is touched.
     """
-    previous = retention_horizon(lake)
+    if keep_days < 0:
+        raise ValueError("the number of days to keep cannot be negative")
     horizon = clock.run_stamp(as_of - timedelta(days=keep_days))
+    advance_retention_horizon(lake, horizon)
     catalog = Catalog(lake)
     expired = {}
     for dataset in DATASETS:
         folders = run_folders(lake, dataset)
-        runs = expired[dataset.name] = [run for run in folders if previous <= run < horizon]
+        runs = expired[dataset.name] = [run for run in folders if run < horizon]
         if catalog.has(dataset.name):
             catalog.drop_partitions(dataset.name, RUN_ID, runs)
         for run in runs:
             lake.release(folders[run])
-    advance_retention_horizon(lake, horizon)
     return expired

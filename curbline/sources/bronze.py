@@ -1,7 +1,6 @@
 """The bronze layer: raw text in Parquet, a partition for each extract."""
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,49 +13,46 @@ from curbline.storage.lake import Lake, table_path
 
 ROWS_PER_FILE = 20_000
 
-_HORIZONS = "retention_horizons"
+_HORIZONS = "_expired_before"
 
 
 def read_raw(spark: SparkSession, folder: str, dataset: Dataset, *extra: str) -> DataFrame:
-    """All runs of a dataset in a folder of raw tables: its declared columns and ``run_id``.
+    """The unexpired runs of a dataset in a folder of raw tables: declared columns and ``run_id``.
 
     Files may differ. Columns are matched by name, one that a file lacks is null, and undeclared
     ones are read only if named in ``extra``.
     """
     schema = text_schema(*dataset.columns, *extra, RUN_ID)
-    return spark.read.schema(schema).parquet(table_path(folder, dataset.name))
+    return unexpired(spark.read.schema(schema).parquet(table_path(folder, dataset.name)), folder)
 
 
 def read_bronze(lake: Lake, dataset: Dataset, *extra: str) -> DataFrame:
-    """:func:`read_raw` of a lake's bronze layer, less the runs that have expired."""
-    rows = read_raw(lake.spark, lake.bronze_folder, dataset, *extra)
-    horizon = retention_horizon(lake)
-    return rows.where(F.col(RUN_ID) >= horizon) if horizon else rows
+    """:func:`read_raw` of a lake's bronze layer."""
+    return read_raw(lake.spark, lake.bronze_folder, dataset, *extra)
 
 
-def retention_horizon(lake: Lake) -> str:
-    """The stamp below which runs have expired, whether or not their files remain; empty if none."""
-    return max(files.list_names(lake.spark, lake.state(_HORIZONS)), default="")
+def unexpired(rows: DataFrame, folder: str) -> DataFrame:
+    """Leave out the runs that have expired in ``folder``, whether or not their files remain."""
+    horizons = files.list_names(rows.sparkSession, f"{folder}/{_HORIZONS}")
+    return rows.where(F.col(RUN_ID) >= horizons[-1]) if horizons else rows
 
 
 def advance_retention_horizon(lake: Lake, stamp: str) -> None:
-    """Record that the runs below ``stamp`` have expired."""
-    files.touch(lake.spark, f"{lake.state(_HORIZONS)}/{stamp}")
+    """Record in a marker file that the runs below ``stamp`` have expired."""
+    _check_own_bronze(lake)
+    files.touch(lake.spark, f"{lake.bronze_folder}/{_HORIZONS}/{stamp}")
 
 
 def run_folders(lake: Lake, dataset: Dataset) -> dict[str, str]:
-    """The folder of each landed run, expired or not, found without reading any file."""
-    path, prefix = lake.bronze(dataset), f"{RUN_ID}="
-    names = (name for name in files.list_names(lake.spark, path) if name.startswith(prefix))
-    return {unquote(name.removeprefix(prefix)): f"{path}/{name}" for name in names}
+    """The folder of each landed run that has not been released."""
+    return lake.partitions(lake.bronze(dataset), RUN_ID)
 
 
 def land_runs(
     lake: Lake, dataset: Dataset, rows: DataFrame, rows_per_file: int = ROWS_PER_FILE
 ) -> None:
     """Add the runs in ``rows`` to the lake. A run that is there already is replaced, no other."""
-    if lake.bronze_source:
-        raise ValueError(f"the raw tables in {lake.bronze_source} are not this lake's to change")
+    _check_own_bronze(lake)
     writer = files.partition_writer(rows, RUN_ID).option("maxRecordsPerFile", rows_per_file)
     writer.save(lake.bronze(dataset))
 
@@ -110,3 +106,8 @@ def load_report(lake: Lake, datasets: Sequence[Dataset] = DATASETS) -> DataFrame
             F.max("row_count").alias("largest_file_rows"),
         )
     )
+
+
+def _check_own_bronze(lake: Lake) -> None:
+    if lake.bronze_source:
+        raise ValueError(f"the raw tables in {lake.bronze_source} are not this lake's to change")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from curbline.datasets import DATASETS, RUN_ID, Dataset, text_schema
 from curbline.operators.frames import filled_counts, small_frame, union_tagged
 from curbline.session import run_together
-from curbline.sources.bronze import retention_horizon, run_folders
+from curbline.sources.bronze import run_folders
 from curbline.storage.catalog import Catalog
 
 logger = logging.getLogger(__name__)
@@ -57,8 +57,7 @@ def _crawl_one(catalog: Catalog, dataset: Dataset) -> list[ColumnChange]:
     listed = {field.name: field for field in catalog.read(dataset.name).schema}
 
     catalog.add_columns(dataset.name, [found[name] for name in found if name not in listed])
-    horizon = retention_horizon(lake)
-    catalog.add_partitions(dataset.name, RUN_ID, [run for run in runs if run >= horizon])
+    catalog.add_partitions(dataset.name, RUN_ID, list(runs))
 
     changes = []
     for name, field in (listed | found).items():

@@ -64,6 +64,8 @@ def read_pages(
     therefore also limits the load on the source; by default every core reads.
     """
     readers = readers or spark.sparkContext.defaultParallelism
+    if page_size < 1 or readers < 1:
+        raise ValueError("the page size and the number of readers must be positive")
 
     def pages_of(reader: int) -> Iterator[pa.RecordBatch]:
         for offset in itertools.count(start + reader * page_size, readers * page_size):

@@ -51,6 +51,7 @@ class Catalog:
         self, name: str, schema: StructType, path: str, partition_by: str | None = None
     ) -> None:
         """Register the Parquet table at ``path``, unless the name is registered already."""
+        files.make_folder(self.spark, path)
         partitioning = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({_column_list(schema)}) "
@@ -80,10 +81,6 @@ class Catalog:
             columns = _column_list(fields)
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD COLUMNS ({columns})")
 
-    def recover_partitions(self, name: str) -> None:
-        """Register the partitions found in the table's folder."""
-        self.spark.catalog.recoverPartitions(self.qualified(name))
-
     def add_partitions(self, name: str, column: str, values: Sequence[str]) -> None:
         """Make newly written partitions part of a table."""
         if values:

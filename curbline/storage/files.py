@@ -34,6 +34,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file. It says everything in its name, so it cannot be half written."""
     file_system, location = locate(spark, path)
@@ -76,6 +82,8 @@ def read_complete(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path, pathGlobFilter=DATA_FILES)
 
 
-def read_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The Parquet table at ``path``, which has no rows until something has been written there."""
-    return spark.read.schema(schema).parquet(*([path] if exists(spark, path) else []))
+def read_existing(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
+    """The rows of those of the Parquet folders that have been written yet, which may be none."""
+    if present := [path for path in paths if exists(spark, path)]:
+        return spark.read.schema(schema).parquet(*present)
+    return spark.createDataFrame([], schema).limit(0)

@@ -1,6 +1,7 @@
 """The layout of a lake."""
 
 import logging
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +11,8 @@ from curbline.storage.workspace import Workspace
 
 logger = logging.getLogger(__name__)
 
+RELEASED_MARKER = "_RELEASED"
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder of raw tables keeps ``name``, as one file or as a folder of files."""
@@ -68,13 +71,24 @@ class Lake:
         """What a job remembers between starts."""
         return f"{self.root}/state/{name}"
 
-    def release(self, path: str) -> None:
-        """Give up files that are no longer part of any table.
-
-        They are deleted only from a scratch lake, which the running job made itself. In a lasting
-        lake that is left to the lifecycle rule of the object store.
+    def partitions(self, table: str, column: str) -> dict[str, str]:
+        """The unreleased partition folders of a table by their value, found by listing alone."""
+        prefix = f"{column}="
+        return {
+            unquote(name.removeprefix(prefix)): f"{table}/{name}"
+            for name in files.list_names(self.spark, table)
+            if name.startswith(prefix)
+            and not files.exists(self.spark, f"{table}/{name}/{RELEASED_MARKER}")
+        }
+
+    def release(self, folder: str) -> None:
+        """Give up a partition folder that is no longer part of its table.
+
+        It is deleted only from a scratch lake, which the running job made itself. In a lasting
+        lake it is marked and logged, and deleting it is left to the lake's owner.
         """
-        if self.workspace and self.workspace.owns(path):
-            self.workspace.remove(path)
+        if self.workspace and self.workspace.owns(folder):
+            self.workspace.remove(folder)
         else:
-            logger.warning("%s is no longer needed and can be deleted", path)
+            files.touch(self.spark, f"{folder}/{RELEASED_MARKER}")
+            logger.warning("%s is no longer needed and can be deleted", folder)

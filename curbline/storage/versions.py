@@ -46,7 +46,7 @@ class SnapshotTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of the current version, or of the last one ``before`` another; at first none."""
         versions = [each for each in self._versions() if before is None or each < before]
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, versions[-1:]))
+        return files.read_existing(self.spark, self.schema, *map(self._folder, versions[-1:]))
 
     def _versions(self) -> list[int]:
         slots = (files.list_names(self.spark, self._folder(slot)) for slot in range(_SLOTS))
@@ -87,4 +87,4 @@ class BatchLog:
         return f"{self.path}/{_BATCH_FOLDER}{batch}"
 
     def _read(self, batches: list[int]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, batches))
+        return files.read_existing(self.spark, self.schema, *map(self._folder, batches))

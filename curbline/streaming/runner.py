@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from curbline.datasets import Dataset
 from curbline.models.silver import clean
+from curbline.sources.bronze import unexpired
 from curbline.storage.lake import Lake
 
 
@@ -20,7 +21,7 @@ def typed_stream(lake: Lake, dataset: Dataset, files_per_batch: int | None = Non
     reader = reader.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return clean(dataset, reader.parquet(lake.bronze(dataset)))
+    return clean(dataset, unexpired(reader.parquet(lake.bronze(dataset)), lake.bronze_folder))
 
 
 def catch_up(lake: Lake, name: str, writer: DataStreamWriter) -> None:

@@ -88,7 +88,7 @@ def update_block_turnover(lake: Lake, inventory: DataFrame) -> DataFrame:
             files.partition_writer(totals.hint("rebalance", DAY), DAY).save(path)
 
     catch_up_by_batch(lake, _TURNOVER, _timely_changes(typed_stream(lake, OCCUPANCY)), add_batch)
-    return files.read_if_present(lake.spark, path, _TURNOVER_SCHEMA).drop(DAY)
+    return files.read_existing(lake.spark, _TURNOVER_SCHEMA, path).drop(DAY)
 
 
 def _timely_changes(occupancy: DataFrame) -> DataFrame:

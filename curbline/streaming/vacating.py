@@ -49,7 +49,7 @@ def update_ticket_vacancies(lake: Lake, files_per_batch: int | None = None) -> D
         departures.toDF("meter_id", "moment"),
     ]
     catch_up_by_batch(lake, _MATCHES, union_all(sides), match_batch)
-    return files.read_if_present(lake.spark, path, _MATCH_SCHEMA).drop(DAY)
+    return files.read_existing(lake.spark, _MATCH_SCHEMA, path).drop(DAY)
 
 
 def _first_departures(log: EventLog, new_days: set[int]) -> DataFrame:

@@ -31,7 +31,7 @@ def test_raw_tables_become_a_dashboard(run, tiny_dir):
 
 
 def test_every_job_runs_on_a_lake_that_an_extract_filled(run, tiny_dir):
-    report = run("ingest", "--captured", tiny_dir, "--run-time", "2023-03-16T06:00")
+    report = run("ingest", "--captured", tiny_dir, "--run-time", "2023-03-16T08:00+02:00")
     assert report.where("run_id = '20230316_060000'").count() == 3
     jobs = "crawl validate clean stage refresh widen upsert merge-locations refresh-months"
     for command in jobs.split():
@@ -41,6 +41,8 @@ def test_every_job_runs_on_a_lake_that_an_extract_filled(run, tiny_dir):
     assert rows(streamed) == rows(run("report", "daily-volume"))
     assert run("expire", "--as-of", "2023-04-15T06:00").count() == 3
     assert run("expire", "--as-of", "2023-04-15T06:00:01").isEmpty()
+    assert run("query", "report_daily_volume").isEmpty()
+    assert run("stream", "space-status").isEmpty()
 
 
 def test_records_reach_a_database(spark, run, tiny_dir):
@@ -56,6 +58,15 @@ def test_an_export_reaches_a_database_in_line_order(spark, run, tmp_path):
     assert rows(table) == [(0, "B", None, "VACANT"), (1, "A", "noon", None)]
 
 
-def test_an_unknown_dataset_is_refused(run):
-    with pytest.raises(SystemExit, match="meter_occupancy"):
-        run("ingest", "--endpoint", "weather", "https://portal.example/weather.json")
+@pytest.mark.parametrize(
+    ("arguments", "message"),
+    [
+        ("ingest --endpoint weather https://portal.example/a.json", "meter_occupancy"),
+        ("ingest --endpoint meter_occupancy https://portal.example --page-size -1", "positive"),
+        ("expire --keep-days -5", "negative"),
+        ("report top-makes", "not a complete table"),
+    ],
+)
+def test_mistakes_end_with_a_message(run, arguments, message):
+    with pytest.raises(SystemExit, match=message):
+        run(*arguments.split())

@@ -36,10 +36,13 @@ def test_a_workspace_removes_only_what_is_inside_it(spark, tmp_path):
             workspace.remove(outside)
 
 
-def test_a_lasting_lake_keeps_released_files(spark, lake):
-    files.touch(spark, lake.state("old"))
-    lake.release(lake.state("old"))
-    assert files.exists(spark, lake.state("old"))
+def test_a_lasting_lake_keeps_the_files_of_a_released_partition(spark, lake):
+    table = lake.warehouse("numbers")
+    for value in ("old", "a%2Fb"):
+        files.touch(spark, f"{table}/part={value}/data")
+    lake.release(f"{table}/part=old")
+    assert files.exists(spark, f"{table}/part=old/data")
+    assert lake.partitions(table, "part") == {"a/b": f"{table}/part=a%2Fb"}
 
 
 @pytest.fixture

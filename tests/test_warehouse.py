@@ -180,3 +180,9 @@ def test_only_changed_months_are_rewritten(spark, lake, is_scratch):
     assert before and data_files(january) == before
     stored = Catalog(lake).read(merges.MONTHLY_FACT)
     assert values(stored, "fine_amount") == [Decimal("1.00"), Decimal("5.00"), None]
+
+    spark.sql(f"DROP TABLE {lake.namespace}.{merges.MONTHLY_FACT}")
+    in_a_new_catalog = refresh_to(("01", "1"), ("02", "5"), ("03", "4"), ("13", None))
+    assert rows(in_a_new_catalog.where("action <> 'untouched'")) == [
+        ("2023-03", "added", 0, 1, Decimal("4.00"))
+    ]
