@@ -15,8 +15,11 @@ from curbline.models.facts import fact_citation
 from curbline.models.silver import clean
 from curbline.models.staging import stage
 from curbline.models.star import GOLD_TABLES, wide_citations
-from curbline.plans import incremental_ingest, ingest, layers, merges, relational, retention
-from curbline.plans.refresh import read_gold, refresh, refresh_selected
+from curbline.plans import incremental_ingest, ingest, layers, relational, retention, upsert
+from curbline.plans.location_merge import merge_locations
+from curbline.plans.monthly_fact import ISSUE_MONTH, refresh_months
+from curbline.plans.refresh import build_report, read_gold, refresh, refresh_selected
+from curbline.quality.file_check import check_citation_files
 from curbline.quality.validation import validate_bronze
 from curbline.queries import all_queries
 from curbline.session import build_session
@@ -61,13 +64,14 @@ def _ingest(lake: Lake, args: argparse.Namespace) -> DataFrame:
     return bronze.load_report(lake, list(sources)).orderBy(F.desc(RUN_ID), "dataset")
 
 
-def _ingest_new(lake: Lake, args: argparse.Namespace) -> None:
+def _ingest_new(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Extract only the citations added since the last such load, or all with --backfill."""
     source = _sources(lake, args, [CITATIONS])[CITATIONS]
     if args.backfill:
         incremental_ingest.backfill_citations(lake, source, args.run_time, _options(args))
     else:
         incremental_ingest.load_new_citations(lake, source, args.run_time, _options(args))
+    return incremental_ingest.loaded_citations(lake).groupBy("load_kind").count()
 
 
 def _ingest_exports(lake: Lake, args: argparse.Namespace) -> DataFrame:
@@ -114,6 +118,11 @@ def _validate(lake: Lake, args: argparse.Namespace) -> DataFrame:
     return quarantine.groupBy("reasons").count()
 
 
+def _check_files(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    """Read JSON-lines files of citations, and set the malformed lines aside in a new folder."""
+    return check_citation_files(lake.spark, args.folder, args.quarantine)
+
+
 def _clean(lake: Lake, args: argparse.Namespace) -> None:
     """Replace the silver tables."""
     layers.clean_all(lake, latest_only=args.latest_only)
@@ -124,12 +133,13 @@ def _stage(lake: Lake, args: argparse.Namespace) -> DataFrame:
     return layers.staging_summary(layers.stage_all(lake))
 
 
-def _refresh(lake: Lake, args: argparse.Namespace) -> None:
+def _refresh(lake: Lake, args: argparse.Namespace) -> DataFrame | None:
     """Rebuild silver, staging and gold from bronze, or only selected gold tables."""
     if args.select:
         refresh_selected(lake, args.select, args.latest_only)
     else:
         refresh(lake, args.latest_only, args.build_id)
+    return build_report(lake, args.build_id) if args.build_id else None
 
 
 def _widen(lake: Lake, args: argparse.Namespace) -> None:
@@ -139,7 +149,7 @@ def _widen(lake: Lake, args: argparse.Namespace) -> None:
 
 def _upsert(lake: Lake, args: argparse.Namespace) -> None:
     """Merge the new citation runs into the table of current tickets."""
-    merges.upsert_runs(lake, bronze.read_bronze(lake, CITATIONS))
+    upsert.upsert_runs(lake, bronze.read_bronze(lake, CITATIONS))
 
 
 def _merge_locations(lake: Lake, args: argparse.Namespace) -> DataFrame:
@@ -148,13 +158,13 @@ def _merge_locations(lake: Lake, args: argparse.Namespace) -> DataFrame:
         stage(each, clean(each, bronze.read_bronze(lake, each).where(F.col(RUN_ID) >= args.since)))
         for each in (CITATIONS, INVENTORY)
     )
-    return merges.merge_locations(lake, *new_rows).groupBy("change").count()
+    return merge_locations(lake, *new_rows).groupBy("change").count()
 
 
 def _refresh_months(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Bring the month-partitioned fact to the latest run, rewriting only months that differ."""
     latest = layers.cleaned_runs(lake, CITATIONS, latest_only=True)
-    return merges.refresh_months(lake, fact_citation(latest)).orderBy(merges.ISSUE_MONTH)
+    return refresh_months(lake, fact_citation(latest)).orderBy(ISSUE_MONTH)
 
 
 _STREAMS: dict[str, Callable[[Lake], DataFrame]] = {
@@ -254,6 +264,9 @@ def _parser() -> argparse.ArgumentParser:
     expire.add_argument("--as-of", **time)
     expire.add_argument("--keep-days", type=int, default=retention.KEEP_DAYS)
     add(_validate)
+    check_files = add(_check_files)
+    check_files.add_argument("folder")
+    check_files.add_argument("quarantine")
     add(_clean, runs)
     add(_stage)
     rebuild = add(_refresh, runs).add_mutually_exclusive_group()

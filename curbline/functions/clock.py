@@ -10,13 +10,12 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from curbline.functions.casts import to_timestamp
 from curbline.functions.columns import ColumnOrName, as_column
 
 _MONTHS = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
 _TWELVE_HOUR_TIME = r"(?i)\A(?!0000)\d{4} [a-z]{3} \d\d (0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AP]M\z"
 _YEAR_AND_MONTH = r"\A(?!0000)\d{4}(0[1-9]|1[0-2])\z"
-_RUN_STAMP = r"\A(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)\z"
+_RUN_STAMP = r"\A(?!0000)\d{8}_\d{4}[0-5]\d\z"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 UNKNOWN_MONTH = "unknown"
@@ -160,5 +159,6 @@ def as_run_stamp(timestamp: ColumnOrName) -> Column:
 
 def run_time(run_id: ColumnOrName) -> Column:
     """The time at which a run started, or null if its id is not a stamp."""
-    iso = F.regexp_replace(run_id, _RUN_STAMP, "$1-$2-$3 $4:$5:$6")
-    return F.when(as_column(run_id).rlike(_RUN_STAMP), to_timestamp(iso))
+    rest = (_number_at(run_id, position) for position in (5, 7, 10, 12, 14))
+    started = F.try_make_timestamp_ntz(_number_at(run_id, 1, 4), *rest)
+    return F.when(as_column(run_id).rlike(_RUN_STAMP), started)

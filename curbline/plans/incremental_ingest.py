@@ -6,12 +6,14 @@ has been read is all that a load has to remember.
 
 from datetime import datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from curbline.datasets import CITATIONS
+from curbline.datasets import CITATIONS, RUN_ID, text_schema
 from curbline.functions import clock
 from curbline.plans.ingest import DEFAULT_OPTIONS, ExtractOptions, fetch_records, land_records
-from curbline.sources.bronze import run_folders
+from curbline.sources.bronze import run_folders, unexpired
 from curbline.sources.portal import PagedSource
 from curbline.storage import files
 from curbline.storage.lake import Lake
@@ -34,6 +36,14 @@ def load_new_citations(
     _load(lake, source, run_id, options, "daily", start=_offset_before(lake, run_id))
 
 
+def loaded_citations(lake: Lake) -> DataFrame:
+    """The portal's ``row_id``, the ``load_kind`` and the main fields of each loaded record."""
+    fields = text_schema("load_kind", "ticket_number", "issue_date", "fine_amount", RUN_ID)
+    schema = StructType([StructField("row_id", LongType()), *fields])
+    rows = lake.spark.read.schema(schema).parquet(lake.bronze(CITATIONS))
+    return unexpired(rows, lake.bronze_folder).dropna(subset="load_kind").drop(RUN_ID)
+
+
 def _load(
     lake: Lake, source: PagedSource, run_id: str, options: ExtractOptions, kind: str, start: int
 ) -> None:

@@ -1,5 +1,7 @@
-"""Trial runs of the batch jobs: each fills a scratch lake from a folder of raw tables and captured
-feeds, and reports what the lake then holds."""
+"""Trial runs of the batch jobs on a folder of raw tables and captured feeds.
+
+Each fills a scratch lake and reports what the lake then holds.
+"""
 
 from collections.abc import Mapping
 from datetime import datetime
@@ -21,7 +23,8 @@ from curbline.operators.frames import (
     union_all,
     union_tagged,
 )
-from curbline.plans import ingest, layers, merges
+from curbline.plans import ingest, layers, monthly_fact, upsert
+from curbline.plans.location_merge import merge_locations
 from curbline.plans.refresh import refresh, refresh_selected, store_gold
 from curbline.plans.retention import expire_runs
 from curbline.quality.audits import cleaning_summary
@@ -191,9 +194,9 @@ def upsert_citations(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     raw = read_raw(spark, data_dir, CITATIONS)
     _, last = bronze.run_range(raw)
-    merges.upsert_runs(lake, raw.where(F.col(RUN_ID) < last))
-    merges.upsert_runs(lake, raw.where(F.col(RUN_ID) == last))
-    replayed = merges.upsert_runs(lake, raw.where(F.col(RUN_ID) == last))
+    upsert.upsert_runs(lake, raw.where(F.col(RUN_ID) < last))
+    upsert.upsert_runs(lake, raw.where(F.col(RUN_ID) == last))
+    replayed = upsert.upsert_runs(lake, raw.where(F.col(RUN_ID) == last))
     shown = ["ticket_number", "issue_date", "meter_id", "make", "location", "fine_amount"]
     return clean(CITATIONS, replayed).select(*shown, "first_run_id", "last_run_id", "revisions")
 
@@ -205,8 +208,8 @@ def merge_dim_location(
     lake = Lake.scratch(spark)
     citations, inventory = (read_staged(spark, data_dir, each) for each in (CITATIONS, INVENTORY))
     is_early = F.col(RUN_ID) < clock.run_stamp(since)
-    merges.merge_locations(lake, citations.where(is_early), inventory.where(is_early))
-    return merges.merge_locations(lake, citations.where(~is_early), inventory.where(~is_early))
+    merge_locations(lake, citations.where(is_early), inventory.where(is_early))
+    return merge_locations(lake, citations.where(~is_early), inventory.where(~is_early))
 
 
 def fact_citation_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,8 +217,8 @@ def fact_citation_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     lake = Lake.scratch(spark)
     citations = read_typed(spark, data_dir, CITATIONS)
     first, last = (citations.where(F.col(RUN_ID) == run) for run in bronze.run_range(citations))
-    merges.refresh_months(lake, fact_citation(first))
-    return merges.refresh_months(lake, fact_citation(last))
+    monthly_fact.refresh_months(lake, fact_citation(first))
+    return monthly_fact.refresh_months(lake, fact_citation(last))
 
 
 def _imported(spark: SparkSession, data_dir: str) -> Lake:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from curbline.datasets import DATASETS, Dataset
 from curbline.models.staging import stage
 from curbline.models.star import GOLD_TABLES, gold_tables, inputs_of
+from curbline.operators.frames import row_counts, small_frame
 from curbline.plans.layers import cleaned_runs, load_staging, staging_table, write_silver
 from curbline.session import run_together
 from curbline.storage import files
@@ -68,6 +69,13 @@ def completed_tables(lake: Lake, build_id: str) -> dict[str, int]:
     return {name: int(attempt) for name, attempt in (marker.split(".") for marker in markers)}
 
 
+def build_report(lake: Lake, build_id: str) -> DataFrame:
+    """Each table of a finished build, the ``attempt`` that completed it, and its stored rows."""
+    completed = completed_tables(lake, build_id)
+    attempts = small_frame(lake.spark, completed.items(), "table_name string, attempt int")
+    return attempts.join(row_counts(read_gold(lake, *completed)), "table_name")
+
+
 def read_gold(lake: Lake, *names: str) -> dict[str, DataFrame]:
     """The named stored gold tables, or all. This works in a session with an empty catalog too."""
     names = names or GOLD_TABLES

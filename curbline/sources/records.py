@@ -1,7 +1,7 @@
 """Turning sparse JSON records into all-text tables."""
 
 import itertools
-from collections.abc import Iterable, Sequence
+from collections.abc import Container, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,18 +41,26 @@ def found_fields(
     if len(keys) > MAX_KEYS:
         raise ValueError(f"{dataset.name} has over {MAX_KEYS} keys, too many for a table")
 
-    sources = {name: [name] for name in dataset.columns if name in keys}
-    taken = {RUN_ID, *reserved} if fold_case else {RUN_ID, *reserved, *dataset.columns}
-    for key in (key for key in keys if key not in dataset.columns):
-        name = _free_name(key.lower() or "unnamed", taken if fold_case else taken | set(sources))
-        sources.setdefault(name, []).append(key)
+    # A Parquet file needs a column even if no record has a key.
+    columns = _keys_by_column(keys or [dataset.key], dataset.columns, fold_case, reserved)
     return [
         F.coalesce(*(F.col("fields")[key] for key in spellings)).alias(name)
-        for name, spellings in (sources or {dataset.key: [dataset.key]}).items()
+        for name, spellings in columns.items()
     ]
 
 
-def _free_name(wanted: str, taken: Iterable[str]) -> str:
+def _keys_by_column(
+    keys: Sequence[str], declared: Sequence[str], fold_case: bool, reserved: Sequence[str]
+) -> dict[str, list[str]]:
+    columns = {name: [name] for name in declared if name in keys}
+    for key in keys:
+        if key not in declared:
+            taken = {RUN_ID, *reserved} if fold_case else {RUN_ID, *reserved, *declared, *columns}
+            columns.setdefault(_free_name(key.lower() or "unnamed", taken), []).append(key)
+    return columns
+
+
+def _free_name(wanted: str, taken: Container[str]) -> str:
     numbered = (f"{wanted}_{number}" for number in itertools.count(2))
     return next(name for name in itertools.chain([wanted], numbered) if name not in taken)
 

@@ -10,6 +10,7 @@ from curbline.datasets import OCCUPANCY, RUN_ID
 from curbline.functions import clock
 from curbline.models.events import OCCUPIED, VACANT, latest_readings, sensor_events
 from curbline.models.policies import current_policies
+from curbline.operators.frames import select_once
 from curbline.storage import files
 from curbline.storage.lake import Lake
 from curbline.storage.versions import BatchLog, SnapshotTable
@@ -94,13 +95,14 @@ def update_block_turnover(lake: Lake, inventory: DataFrame) -> DataFrame:
 def _timely_changes(occupancy: DataFrame) -> DataFrame:
     """Each arrival and departure once. Spark forgets an event once no run may repeat it."""
     changes = occupancy.where(F.col("occupancystate").isin(OCCUPIED, VACANT))
-    lateness = clock.micros_between("eventtime", clock.run_time(RUN_ID))
-    in_time = lateness.between(-clock.micros(MAX_CLOCK_LEAD), clock.micros(MAX_LATENESS))
+    lateness = clock.micros_between("eventtime", clock.run_time(RUN_ID)).alias("lateness")
+    events = select_once(sensor_events(changes, "occupancystate", RUN_ID), "*", lateness)
     # The extra second keeps an event exactly at the limit ahead of the watermark.
     memory = MAX_LATENESS + MAX_CLOCK_LEAD + timedelta(seconds=1)
+    in_time = F.col("lateness").between(-clock.micros(MAX_CLOCK_LEAD), clock.micros(MAX_LATENESS))
     return (
-        sensor_events(changes, "occupancystate", RUN_ID)
-        .where(in_time)
+        events.where(in_time)
+        .drop(RUN_ID, "lateness")
         .withColumn("instant", F.timestamp_micros(clock.epoch_micros("eventtime")))
         .withWatermark("instant", f"{memory.total_seconds():.0f} seconds")
         .dropDuplicates(["spaceid", "instant", "occupancystate"])

@@ -26,7 +26,8 @@ def run(spark, lake, tmp_path):
 
 
 def test_raw_tables_become_a_dashboard(run, tiny_dir):
-    run("--bronze", tiny_dir, "refresh")
+    built = run("--bronze", tiny_dir, "refresh", "--build-id", "tonight")
+    assert_matches_sql(built.drop("attempt"), sql_spec("gold_row_counts"), tiny_dir)
     assert_matches_sql(run("report", "top-makes"), sql_spec("report_top_makes"), tiny_dir)
 
 
@@ -45,6 +46,21 @@ def test_every_job_runs_on_a_lake_that_an_extract_filled(run, tiny_dir):
     assert run("stream", "space-status").isEmpty()
 
 
+def test_a_daily_load_after_the_backfill_finds_nothing_new(run, tiny_dir):
+    load = ("ingest-new", "--captured", tiny_dir, "--run-time")
+    backfilled = rows(run(*load, "2023-03-15", "--backfill"))
+    assert [kind for kind, _ in backfilled] == ["backfill"]
+    assert rows(run(*load, "2023-03-16")) == backfilled
+
+
+def test_citation_files_are_checked_line_by_line(run, tmp_path):
+    # The second record is cut off on purpose.
+    (tmp_path / "in.jsonl").write_text('{"geocodelocation": {"coordinates": [1, 2]}}\n{"make\n')
+    checked = run("check-files", str(tmp_path / "in.jsonl"), str(tmp_path / "malformed"))
+    expected = [("malformed", None, '{"make'), ("ok", 2.0, None)]
+    assert rows(checked, "status", "geo_latitude", "raw_text") == expected
+
+
 def test_records_reach_a_database(spark, run, tiny_dir):
     url = Database.embedded(spark, "command_line").url
     table = run("load-records", "meter_occupancy", "--captured", tiny_dir, "--jdbc-url", url)

@@ -12,7 +12,7 @@ from curbline.models import dimensions
 from curbline.models.facts import fact_citation
 from curbline.models.star import GOLD_TABLES, MODELS, Model, read_star, wide_citations
 from curbline.operators import lookup
-from curbline.plans import layers, merges
+from curbline.plans import layers, location_merge, monthly_fact, upsert
 from curbline.plans.refresh import completed_tables, read_gold, refresh, refresh_selected
 from curbline.quality.validation import validate_bronze
 from curbline.sources.bronze import land_runs, read_bronze
@@ -126,13 +126,13 @@ def test_upserting_run_by_run_equals_upserting_at_once(spark, lake):
         *({"ticket_number": "1", "make": make, RUN_ID: THIRD_RUN} for make in (None, "B", "A")),
     )
     for run in (FIRST_RUN, SECOND_RUN, THIRD_RUN, THIRD_RUN, FIRST_RUN):
-        stepwise = merges.upsert_runs(lake, history.where(F.col(RUN_ID) == run))
-    assert rows(stepwise) == rows(merges.upsert_runs(Lake.scratch(spark), history))
+        stepwise = upsert.upsert_runs(lake, history.where(F.col(RUN_ID) == run))
+    assert rows(stepwise) == rows(upsert.upsert_runs(Lake.scratch(spark), history))
     assert rows(stepwise, "ticket_number", "make", "first_run_id", "last_run_id", "revisions") == [
         ("1", "A", FIRST_RUN, THIRD_RUN, 2),
         ("2", "A", FIRST_RUN, FIRST_RUN, 0),
     ]
-    assert spark.read.parquet(lake.quarantine(merges.UNNUMBERED)).count() == 1
+    assert spark.read.parquet(lake.quarantine(upsert.UNNUMBERED)).count() == 1
 
 
 def test_a_later_inventory_address_displaces_a_cited_one_even_if_null(spark, lake):
@@ -140,7 +140,7 @@ def test_a_later_inventory_address_displaces_a_cited_one_even_if_null(spark, lak
         position = '{"latitude": 1, "longitude": 2}'
         citations = ({"loc_lat": "1.0", "loc_long": "2", "location": name} for name in cited)
         spaces = ({"latlng": position, "blockface": name} for name in metered)
-        merged = merges.merge_locations(
+        merged = location_merge.merge_locations(
             lake, staged(spark, CITATIONS, *citations), staged(spark, INVENTORY, *spaces)
         )
         return rows(merged, "address_number_street", "source_origin", "change")
@@ -166,10 +166,10 @@ def test_only_changed_months_are_rewritten(spark, lake, is_scratch):
 
     def refresh_to(*fines):
         records = ({"issue_date": f"2023-{month}-01", "fine_amount": fine} for month, fine in fines)
-        return merges.refresh_months(lake, fact_citation(typed(spark, CITATIONS, *records)))
+        return monthly_fact.refresh_months(lake, fact_citation(typed(spark, CITATIONS, *records)))
 
     refresh_to(("01", "1"), ("02", "2"), ("03", "3"))
-    january = f"{lake.warehouse(merges.MONTHLY_FACT)}/issue_month=2023-01"
+    january = f"{lake.warehouse(monthly_fact.MONTHLY_FACT)}/issue_month=2023-01"
     before = data_files(january)
     assert rows(refresh_to(("01", "1"), ("01", "1"), ("02", "5"), ("13", None))) == [
         ("2023-01", "untouched", 1, 1, Decimal("1.00")),
@@ -178,10 +178,10 @@ def test_only_changed_months_are_rewritten(spark, lake, is_scratch):
         ("unknown", "added", 0, 1, None),
     ]
     assert before and data_files(january) == before
-    stored = Catalog(lake).read(merges.MONTHLY_FACT)
+    stored = Catalog(lake).read(monthly_fact.MONTHLY_FACT)
     assert values(stored, "fine_amount") == [Decimal("1.00"), Decimal("5.00"), None]
 
-    spark.sql(f"DROP TABLE {lake.namespace}.{merges.MONTHLY_FACT}")
+    spark.sql(f"DROP TABLE {lake.namespace}.{monthly_fact.MONTHLY_FACT}")
     in_a_new_catalog = refresh_to(("01", "1"), ("02", "5"), ("03", "4"), ("13", None))
     assert rows(in_a_new_catalog.where("action <> 'untouched'")) == [
         ("2023-03", "added", 0, 1, Decimal("4.00"))
