@@ -278,5 +278,8 @@ def _parser() -> argparse.ArgumentParser:
     add(_refresh_months)
     add(_stream).add_argument("name", choices=_STREAMS)
     add(_report).add_argument("name", choices=reports.DASHBOARD)
-    add(_query).add_argument("name", choices=all_queries(), metavar="NAME", help="%(choices)s")
+    query = add(_query)
+    query.add_argument("name", choices=all_queries(), metavar="NAME")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}: {each.__doc__}" for name, each in all_queries().items())
     return parser

@@ -55,7 +55,7 @@ def table_writer(rows: DataFrame) -> DataFrameWriter:
     """A Parquet writer that replaces a whole table and marks it complete."""
     options = {
         "compression": "snappy",
-        "partitionOverwriteMode": "static",
+        "partitionOverwriteMode": "STATIC",
         "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     }
     return rows.write.format("parquet").mode("overwrite").options(**options)
@@ -66,7 +66,7 @@ def partition_writer(rows: DataFrame, column: str) -> DataFrameWriter:
 
     Files are moved into place after every task has succeeded, so a failed job changes nothing.
     """
-    return table_writer(rows).option("partitionOverwriteMode", "dynamic").partitionBy(column)
+    return table_writer(rows).option("partitionOverwriteMode", "DYNAMIC").partitionBy(column)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

@@ -75,3 +75,11 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return awkward_tables.write(tmp_path_factory.mktemp("empty"), size=0)
+
+
+@pytest.fixture(params=["data_dir", "awkward_dir"])
+def any_dir(request: pytest.FixtureRequest) -> str:
+    """The sample tables, and then the awkward ones under other settings."""
+    if request.param == "awkward_dir":
+        request.getfixturevalue("other_settings")
+    return request.getfixturevalue(request.param)

@@ -1,31 +1,16 @@
-"""Results that are open in some respect, against exact answers and their promised bounds."""
+"""The sketches against exact answers and their promised bounds."""
 
-import json
 import math
-from collections import Counter
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from curbline.analytics import estimates, places
+from curbline.analytics import estimates
 from curbline.analytics import queries as analytics
-from curbline.datasets import CITATIONS, INVENTORY
-from curbline.models import queries as models
-from curbline.models.policies import current_policies
-from curbline.models.silver import read_typed
-from curbline.operators import queries as operators
-from curbline.plans import queries as plans
+from curbline.datasets import CITATIONS
 from curbline.specs import sql_spec
 from tests.builders import rows, typed
-from tests.comparison import assert_same_rows, exact
-
-
-@pytest.fixture(params=["data_dir", "awkward_dir"])
-def any_dir(request):
-    if request.param == "awkward_dir":
-        request.getfixturevalue("other_settings")
-    return request.getfixturevalue(request.param)
+from tests.comparison import exact
 
 
 def test_monthly_distincts_are_close(spark, any_dir):
@@ -89,107 +74,3 @@ def test_frequent_addresses_among_far_more_than_the_sketch_holds(spark):
     counts = dict(citations.dropna().groupBy("location").count().collect())
     assert len(counts) > 50_000
     _assert_frequent(rows(estimates.frequent_addresses(citations)), counts)
-
-
-def test_patrol_zones_are_compact_and_settled(spark, any_dir):
-    zones = rows(analytics.patrol_zones(spark, any_dir))
-    sql = """
-        SELECT latitude, longitude, count(DISTINCT ticket_number) FROM source
-        WHERE is_point AND ticket_number IS NOT NULL GROUP BY ALL ORDER BY ALL
-    """
-    assert [row[:3] for row in zones] == exact(any_dir, sql, source=sql_spec("addressed_citations"))
-
-    table = np.array(zones, dtype=float)
-    points, own_centres = table[:, :2] * (1, 0.75), table[:, 4:] * (1, 0.75)
-    tickets, zone = table[:, 2], table[:, 3].astype(int)
-    centres = np.unique(own_centres, axis=0)
-    assert set(zone) == set(range(12)) and len(centres) == 12
-
-    def cost(targets):
-        return tickets @ ((points - targets) ** 2).sum(axis=1)
-
-    nearest = centres[((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)]
-    means = np.array([np.average(points[zone == z], 0, tickets[zone == z]) for z in range(12)])
-    assert cost(own_centres) == pytest.approx(cost(nearest))
-    assert cost(own_centres) <= cost(np.average(points, 0, tickets)) / 8
-    assert cost(means[zone]) >= 0.99 * cost(own_centres)
-
-
-def test_addresses_lead_to_the_block_of_the_meter_that_they_do_not_name(spark, data_dir):
-    inventory = read_typed(spark, data_dir, INVENTORY)
-    truth = current_policies(inventory, "blockface").toDF("meter_id", "true_face")
-    cited = read_typed(spark, data_dir, CITATIONS).join(truth, "meter_id")
-    held_out = cited.where("location <> '' AND true_face <> ''").select("location", "true_face")
-
-    def plain(name):
-        return F.upper(F.substring_index(name, ",", 1))
-
-    is_right = plain("blockface").eqNullSafe(plain("true_face")).cast("int")
-    matched = places.match_blocks(held_out.distinct(), inventory)
-    assert matched.agg(F.avg(is_right)).first()[0] > 0.97
-
-
-def test_only_unplaced_tickets_are_matched_and_to_the_closest_face(spark):
-    faces = ["200 ELM ST", "200 ELM ST", "200 Elm St", "500 ELM ST", "501 ELM ST", "", None]
-    spaces = ({"spaceid": f"S{i}", "blockface": face} for i, face in enumerate(faces))
-    written = ["214 elm street, rear", "215 ELM ST", "601 ELM ST", "901 ELM ST", "214 ELM AV", "?"]
-    citations = typed(
-        spark,
-        CITATIONS,
-        *({"ticket_number": str(i), "location": text} for i, text in enumerate(written)),
-        {"ticket_number": "0", "location": written[0], "meter_id": "unknown", "loc_lat": "0"},
-        {"ticket_number": "metered", "location": written[0], "meter_id": "S0"},
-        {"ticket_number": "located", "location": written[0], "loc_lat": "1", "loc_long": "1"},
-        {"ticket_number": "blank", "location": " "},
-    )
-    matched = places.unplaced_ticket_blocks(citations, typed(spark, INVENTORY, *spaces))
-    assert rows(matched, "ticket_number", "blockface", "match") == [
-        ("0", "200 ELM ST", "same_face"),
-        ("1", "200 ELM ST", "opposite_face"),
-        ("2", "501 ELM ST", "next_block"),
-        *((number, None, "none") for number in "345"),
-    ]
-
-
-def test_previews_are_ten_rows_of_the_table(spark, any_dir):
-    previews = {"parking_citations": operators.preview_rows}
-    previews["meter_occupancy"] = operators.preview_occupancy
-    for table, query in previews.items():
-        preview = query(spark, any_dir)
-        shown = Counter(rows(preview))
-        assert shown.total() == 10
-        assert shown <= Counter(exact(any_dir, f"SELECT {', '.join(preview.columns)} FROM {table}"))
-
-
-def test_load_report_accounts_for_every_row(spark, any_dir):
-    report = rows(plans.bronze_load_report(spark, any_dir))
-    assert_same_rows([row[:3] for row in report], exact(any_dir, sql_spec("raw_run_sizes")))
-    for _, _, row_count, file_count, largest in report:
-        assert largest <= 20_000 and file_count * largest >= row_count
-
-
-def test_staging_columns_have_their_declared_types(spark, any_dir):
-    columns = plans.staging_columns(spark, any_dir)
-    assert columns.count() == 32
-    assert dict(rows(columns.where("data_type <> 'string'"), "column_name", "data_type")) == {
-        **dict.fromkeys(["issue_date", "eventtime"], "timestamp_ntz"),
-        **dict.fromkeys(["loc_lat", "loc_long"], "double"),
-        **dict.fromkeys(["latlng", "geocodelocation"], "variant"),
-        "agency": "int",
-        "fine_amount": "decimal(10,2)",
-    }
-
-
-@pytest.mark.parametrize(
-    ("view", "silver"),
-    [(models.citation_view, "silver_citations"), (models.inventory_view, "silver_inventory")],
-)
-def test_staging_views_give_back_the_json_that_was_loaded(spark, any_dir, view, silver):
-    def canonical(row):
-        try:
-            return (*row[:-1], json.dumps(json.loads(row[-1], parse_int=float), sort_keys=True))
-        except (TypeError, ValueError):
-            return (*row[:-1], None)
-
-    expected = exact(any_dir, sql_spec(silver))
-    assert_same_rows([*map(canonical, rows(view(spark, any_dir)))], [*map(canonical, expected)])

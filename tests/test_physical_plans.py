@@ -27,9 +27,10 @@ def scanned_columns(frame):
 
 
 @pytest.mark.parametrize("name", ANALYSES)
-def test_no_analysis_pairs_all_rows_or_calls_python_for_each(spark, tiny_dir, name):
+def test_no_analysis_has_a_cross_join_a_python_udf_or_a_global_window(spark, tiny_dir, name):
     plan = physical_plan(ANALYSES[name](spark, tiny_dir))
     assert not re.search("CartesianProduct|NestedLoop|EvalPython", plan)
+    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
 
 
 @pytest.mark.parametrize(
