@@ -30,7 +30,7 @@ from curbline.sources.feeds import captured_sources
 from curbline.sources.portal import PAGE_SIZE, HttpSource, PagedSource, read_pages
 from curbline.storage.catalog import Catalog
 from curbline.storage.lake import Lake
-from curbline.streaming import citations, sensors, vacating
+from curbline.streaming import citations, sensors, turnover, vacating
 
 TOKEN_VARIABLE = "CURBLINE_APP_TOKEN"
 PASSWORD_VARIABLE = "CURBLINE_DATABASE_PASSWORD"
@@ -172,7 +172,7 @@ _STREAMS: dict[str, Callable[[Lake], DataFrame]] = {
     "daily-volume": citations.update_daily_volume,
     "sensor-events": sensors.update_event_log,
     "space-status": sensors.update_space_status,
-    "block-turnover": lambda lake: sensors.update_block_turnover(
+    "block-turnover": lambda lake: turnover.update_block_turnover(
         lake, bronze.read_bronze(lake, INVENTORY)
     ),
     "ticket-vacancies": vacating.update_ticket_vacancies,

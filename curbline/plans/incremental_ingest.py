@@ -47,11 +47,12 @@ def loaded_citations(lake: Lake) -> DataFrame:
 def _load(
     lake: Lake, source: PagedSource, run_id: str, options: ExtractOptions, kind: str, start: int
 ) -> None:
-    fetched = fetch_records(lake.spark, source, options, start).withColumn("load_kind", F.lit(kind))
-    marker = f"{lake.state(_OFFSETS)}/{run_id}.{start + fetched.count()}"
-    files.touch(lake.spark, f"{marker}.landing")
-    land_records(lake, CITATIONS, fetched, run_id, options, "row_id", "load_kind")
-    files.touch(lake.spark, f"{marker}.landed")
+    with fetch_records(lake.spark, source, options, start) as fetched:
+        marker = f"{lake.state(_OFFSETS)}/{run_id}.{start + fetched.count()}"
+        files.touch(lake.spark, f"{marker}.landing")
+        labelled = fetched.withColumn("load_kind", F.lit(kind))
+        land_records(lake, CITATIONS, labelled, run_id, options, "row_id", "load_kind")
+        files.touch(lake.spark, f"{marker}.landed")
 
 
 def _offset_before(lake: Lake, run_id: str) -> int:

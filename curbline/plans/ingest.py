@@ -3,6 +3,7 @@
 import logging
 import time
 from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from typing import TypeVar
@@ -21,7 +22,7 @@ from curbline.sources.portal import PAGE_SIZE, PagedSource, read_pages
 from curbline.storage import files
 from curbline.storage.catalog import Catalog
 from curbline.storage.lake import Lake
-from curbline.storage.workspace import materialize
+from curbline.storage.workspace import materialized
 
 logger = logging.getLogger(__name__)
 
@@ -56,10 +57,10 @@ DEFAULT_OPTIONS = ExtractOptions()
 
 def fetch_records(
     spark: SparkSession, source: PagedSource, options: ExtractOptions, start: int = 0
-) -> DataFrame:
-    """Fetch and parse the records from offset ``start`` on, asking the source only once."""
+) -> AbstractContextManager[DataFrame]:
+    """Hold the parsed records from offset ``start`` on, so that the source is asked only once."""
     pages = read_pages(spark, source, options.page_size, options.readers, start)
-    return materialize(records.parse_records(pages))
+    return materialized(records.parse_records(pages))
 
 
 def land_records(
@@ -88,8 +89,8 @@ def extract(
     options: ExtractOptions = DEFAULT_OPTIONS,
 ) -> None:
     """Land a whole dataset as the run stamped ``started_at``. If a page fails, nothing lands."""
-    fetched = fetch_records(lake.spark, source, options)
-    land_records(lake, dataset, fetched, clock.run_stamp(started_at), options)
+    with fetch_records(lake.spark, source, options) as fetched:
+        land_records(lake, dataset, fetched, clock.run_stamp(started_at), options)
 
 
 def ingest_all(

@@ -10,7 +10,7 @@ from curbline.operators.frames import small_frame, union_tagged
 from curbline.storage import files
 from curbline.storage.catalog import Catalog
 from curbline.storage.lake import Lake
-from curbline.storage.workspace import materialize
+from curbline.storage.workspace import materialized
 
 MONTHLY_FACT = "fact_citation_by_month"
 ISSUE_MONTH = "issue_month"
@@ -23,27 +23,31 @@ def refresh_months(lake: Lake, fact: DataFrame) -> DataFrame:
     the ``action`` taken for each month, its rows before and after, and its fines afterwards.
     """
     catalog = Catalog(lake)
-    wanted = materialize(fact.distinct().withColumn(ISSUE_MONTH, clock.month_label("date_key")))
+    dated = fact.distinct().withColumn(ISSUE_MONTH, clock.month_label("date_key"))
+    with materialized(dated) as wanted:
+        actions = _replace_changed_months(catalog, wanted)
+    totals = [F.count("*").alias("rows_after"), total_fines().alias("fines_after")]
+    stored = catalog.read(MONTHLY_FACT).groupBy(ISSUE_MONTH).agg(*totals)
+    return actions.join(stored, ISSUE_MONTH, "left").fillna(0, "rows_after")
+
+
+def _replace_changed_months(catalog: Catalog, wanted: DataFrame) -> DataFrame:
+    lake = catalog.lake
     path = lake.warehouse(MONTHLY_FACT)
     catalog.create(MONTHLY_FACT, wanted.schema, path, ISSUE_MONTH)
     catalog.add_partitions(MONTHLY_FACT, ISSUE_MONTH, list(lake.partitions(path, ISSUE_MONTH)))
 
     comparison = _compare_months(catalog.read(MONTHLY_FACT), wanted)
     months = comparison.collect()
-    written = [month for month, action, _ in months if action in ("added", "rewritten")]
-    dropped = [month for month, action, _ in months if action == "dropped"]
-    if written:
+    if written := [month for month, action, _ in months if action in ("added", "rewritten")]:
         rows = wanted.where(F.col(ISSUE_MONTH).isin(written)).hint("rebalance", ISSUE_MONTH)
         files.partition_writer(rows, ISSUE_MONTH).save(path)
         catalog.add_partitions(MONTHLY_FACT, ISSUE_MONTH, written)
+    dropped = [month for month, action, _ in months if action == "dropped"]
     catalog.drop_partitions(MONTHLY_FACT, ISSUE_MONTH, dropped)
     for month in dropped:
         lake.release(f"{path}/{ISSUE_MONTH}={month}")
-
-    totals = [F.count("*").alias("rows_after"), total_fines().alias("fines_after")]
-    stored = catalog.read(MONTHLY_FACT).groupBy(ISSUE_MONTH).agg(*totals)
-    actions = small_frame(lake.spark, months, comparison.schema)
-    return actions.join(stored, ISSUE_MONTH, "left").fillna(0, "rows_after")
+    return small_frame(lake.spark, months, comparison.schema)
 
 
 def _compare_months(stored: DataFrame, wanted: DataFrame) -> DataFrame:

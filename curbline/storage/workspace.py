@@ -1,6 +1,8 @@
 """Scratch space that outlives any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,7 +56,14 @@ class Workspace:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which cuts their lineage, and read them back."""
-    spark = rows.sparkSession
-    folder = Workspace(spark).root
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return files.store(rows, Workspace(rows.sparkSession).path("rows"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the space is freed as soon as the block ends."""
+    workspace = Workspace(rows.sparkSession)
+    try:
+        yield files.store(rows, workspace.path("rows"))
+    finally:
+        workspace.remove(workspace.path("rows"))

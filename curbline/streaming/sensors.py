@@ -1,34 +1,20 @@
 """Live tables from the repeated snapshots of the sensors."""
 
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbline.datasets import OCCUPANCY, RUN_ID
-from curbline.functions import clock
-from curbline.models.events import OCCUPIED, VACANT, latest_readings, sensor_events
-from curbline.models.policies import current_policies
-from curbline.operators.frames import select_once
-from curbline.storage import files
+from curbline.models.events import VACANT, latest_readings, sensor_events
 from curbline.storage.lake import Lake
-from curbline.storage.versions import BatchLog, SnapshotTable
-from curbline.storage.workspace import materialize
-from curbline.streaming.event_log import DAY, EventLog, days_in, on_days
+from curbline.storage.versions import SnapshotTable
+from curbline.streaming.event_log import DAY, EventLog
 from curbline.streaming.runner import catch_up_by_batch, typed_stream
 
-# An event counts towards turnover if its run saw it within these limits of its own time.
-MAX_LATENESS = timedelta(hours=48)
-MAX_CLOCK_LEAD = timedelta(hours=1)
-
 _EVENTS = "occupancy_events"
 _STATUS = "space_status"
-_TURNOVER = "block_turnover"
 _EVENT_SCHEMA = "spaceid string, eventtime timestamp_ntz, occupancystate string"
-_TURNOVER_SCHEMA = (
-    f"blockface string, hour_start timestamp_ntz, arrivals bigint, departures bigint, {DAY} date"
-)
 
 
 def update_event_log(lake: Lake, files_per_batch: int | None = None) -> DataFrame:
@@ -62,55 +48,3 @@ def update_space_status(lake: Lake, files_per_batch: int | None = None) -> DataF
     rows = typed_stream(lake, OCCUPANCY, files_per_batch)
     catch_up_by_batch(lake, _STATUS, rows, partial(upsert_status, table))
     return table.read()
-
-
-def update_block_turnover(lake: Lake, inventory: DataFrame) -> DataFrame:
-    """Bring the arrivals and departures of each block face and hour up to date, and read them.
-
-    Runs have to land in order. Each batch stores its own counts under its number, and the days
-    that it touches are summed again from those, so a repeated batch counts nothing twice.
-    """
-    path = lake.warehouse(_TURNOVER)
-    increments = BatchLog(lake.spark, lake.state(_TURNOVER), _TURNOVER_SCHEMA)
-    blocks = materialize(current_policies(inventory, "blockface"))
-
-    def add_batch(events: DataFrame, batch: int) -> None:
-        if increments.has(batch):
-            # The counts are stored, but Spark saves its state only if the batch is run again.
-            events.write.format("noop").mode("append").save()
-        hour = clock.hour_start("eventtime").alias("hour_start")
-        per_space = events.groupBy("spaceid", hour).agg(
-            F.count_if(F.col("occupancystate") == OCCUPIED).alias("arrivals"),
-            F.count_if(F.col("occupancystate") == VACANT).alias("departures"),
-        )
-        added = increments.append(batch, _block_totals(per_space.join(blocks, "spaceid", "left")))
-        if days := days_in(added):
-            totals = _block_totals(increments.read().where(on_days(days)))
-            files.partition_writer(totals.hint("rebalance", DAY), DAY).save(path)
-
-    catch_up_by_batch(lake, _TURNOVER, _timely_changes(typed_stream(lake, OCCUPANCY)), add_batch)
-    return files.read_existing(lake.spark, _TURNOVER_SCHEMA, path).drop(DAY)
-
-
-def _timely_changes(occupancy: DataFrame) -> DataFrame:
-    """Each arrival and departure once. Spark forgets an event once no run may repeat it."""
-    changes = occupancy.where(F.col("occupancystate").isin(OCCUPIED, VACANT))
-    lateness = clock.micros_between("eventtime", clock.run_time(RUN_ID)).alias("lateness")
-    events = select_once(sensor_events(changes, "occupancystate", RUN_ID), "*", lateness)
-    # The extra second keeps an event exactly at the limit ahead of the watermark.
-    memory = MAX_LATENESS + MAX_CLOCK_LEAD + timedelta(seconds=1)
-    in_time = F.col("lateness").between(-clock.micros(MAX_CLOCK_LEAD), clock.micros(MAX_LATENESS))
-    return (
-        events.where(in_time)
-        .drop(RUN_ID, "lateness")
-        .withColumn("instant", F.timestamp_micros(clock.epoch_micros("eventtime")))
-        .withWatermark("instant", f"{memory.total_seconds():.0f} seconds")
-        .dropDuplicates(["spaceid", "instant", "occupancystate"])
-    )
-
-
-def _block_totals(counts: DataFrame) -> DataFrame:
-    totals = counts.groupBy("blockface", "hour_start").agg(
-        F.sum("arrivals").alias("arrivals"), F.sum("departures").alias("departures")
-    )
-    return totals.withColumn(DAY, clock.date_of("hour_start"))

@@ -38,6 +38,8 @@ def test_every_job_runs_on_a_lake_that_an_extract_filled(run, tiny_dir):
     for command in jobs.split():
         run(command)
     assert rows(run("report", "daily-volume")) == rows(run("query", "report_daily_volume"))
+    for name in ("silver-citations", "sensor-events", "block-turnover", "ticket-vacancies"):
+        run("stream", name)
     streamed = run("stream", "daily-volume").drop("total_fines")
     assert rows(streamed) == rows(run("report", "daily-volume"))
     assert run("expire", "--as-of", "2023-04-15T06:00").count() == 3

@@ -8,7 +8,7 @@ from curbline.storage import files
 from curbline.storage.catalog import Catalog
 from curbline.storage.lake import Lake
 from curbline.storage.versions import BatchLog, SnapshotTable
-from curbline.storage.workspace import Workspace, materialize, shared_folder
+from curbline.storage.workspace import Workspace, materialize, materialized, shared_folder
 from tests.builders import local_path, values
 
 
@@ -19,6 +19,13 @@ def test_scratch_tables_go_to_the_checkpoint_folder_of_the_session(spark):
     assert all(local_path(file).is_relative_to(folder) for file in stored.inputFiles())
 
 
+def test_a_temporary_table_is_gone_after_its_block(spark):
+    with materialized(spark.range(3)) as stored:
+        paths = [local_path(file) for file in stored.inputFiles()]
+        assert stored.count() == 3
+    assert paths and not any(path.exists() for path in paths)
+
+
 @pytest.mark.parametrize("master", ["yarn", "k8s://host", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -7,7 +7,7 @@ import pytest
 
 from curbline.datasets import CITATIONS, INVENTORY, OCCUPANCY, RUN_ID
 from curbline.sources.bronze import land_runs
-from curbline.streaming import citations, sensors, vacating
+from curbline.streaming import citations, sensors, turnover, vacating
 from tests.builders import FIRST_RUN, SECOND_RUN, THIRD_RUN, local_path, raw, reading, rows, values
 
 
@@ -85,14 +85,14 @@ def test_turnover_counts_events_up_to_the_limits_of_lateness_once(spark, lake, l
     inventory = raw(spark, INVENTORY, {"spaceid": "A", "blockface": "0 ELM ST"})
     seen_twice = reading("A", "2023-03-02T05:10:00", "OCCUPIED")
     land(OCCUPANCY, SECOND_RUN, seen_twice, reading("Z", "2023-03-02T07:00:00", "VACANT"))
-    sensors.update_block_turnover(lake, inventory)
+    turnover.update_block_turnover(lake, inventory)
     at_the_limit = reading("A", "2023-03-01T06:00:00", "VACANT")
     too_late = reading("A", "2023-03-01T05:59:59", "VACANT")
     too_early = reading("A", "2023-03-03T07:00:01", "VACANT")
     land(OCCUPANCY, THIRD_RUN, seen_twice, at_the_limit, too_late, too_early)
-    sensors.update_block_turnover(lake, inventory)
+    turnover.update_block_turnover(lake, inventory)
     forget_last_commit(lake)
-    assert rows(sensors.update_block_turnover(lake, inventory)) == [
+    assert rows(turnover.update_block_turnover(lake, inventory)) == [
         ("0 ELM ST", datetime(2023, 3, 1, 6), 0, 1),
         ("0 ELM ST", datetime(2023, 3, 2, 5), 1, 0),
         (None, datetime(2023, 3, 2, 7), 0, 1),
