@@ -98,7 +98,7 @@ def overstays(occupancy: DataFrame, inventory: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("stays"),
             F.count_if(excess > 0).alias("overstays"),
-            F.sum(excess / 1e6).alias("excess_seconds"),
+            (F.sum(excess) / 1e6).alias("excess_seconds"),
         )
     )
 

@@ -12,11 +12,11 @@ nearest AS (
         longitude,
         spaceid,
         2 * 6371000 * asin(sqrt(
-            sin((north - radians(latitude)) / 2) ^ 2
-            + cos(north) * cos(radians(latitude)) * sin((east - radians(longitude)) / 2) ^ 2
+            sin(radians(north - latitude) / 2) ^ 2
+            + cos(radians(latitude)) * cos(radians(north)) * sin(radians(east - longitude) / 2) ^ 2
         )) AS distance_m
     FROM points
-    JOIN space_points ON north BETWEEN radians(latitude) - 1e-5 AND radians(latitude) + 1e-5
+    JOIN space_points ON north BETWEEN latitude - 5e-4 AND latitude + 5e-4
     WHERE distance_m <= 50
     QUALIFY 1 = row_number() OVER (
         PARTITION BY latitude, longitude ORDER BY round(distance_m, 2), spaceid

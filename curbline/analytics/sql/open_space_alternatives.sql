@@ -7,11 +7,11 @@ pairs AS (
         o.spaceid,
         v.spaceid AS open_spaceid,
         2 * 6371000 * asin(sqrt(
-            sin((o.north - v.north) / 2) ^ 2
-            + cos(o.north) * cos(v.north) * sin((o.east - v.east) / 2) ^ 2
+            sin(radians(v.north - o.north) / 2) ^ 2
+            + cos(radians(o.north)) * cos(radians(v.north)) * sin(radians(v.east - o.east) / 2) ^ 2
         )) AS distance_m
     FROM spaces o
-    JOIN spaces v ON v.north BETWEEN o.north - 1e-4 AND o.north + 1e-4
+    JOIN spaces v ON v.north BETWEEN o.north - 5e-3 AND o.north + 5e-3
     WHERE o.occupancystate = 'OCCUPIED' AND v.occupancystate = 'VACANT' AND distance_m <= 500
 )
 SELECT

@@ -1,4 +1,4 @@
 -- uses: current_policies
-SELECT spaceid, radians(latitude) AS north, radians(longitude) AS east
+SELECT spaceid, latitude AS north, longitude AS east
 FROM current_policies
 WHERE latitude <> 0 AND longitude <> 0 AND abs(latitude) <= 90 AND abs(longitude) <= 180

@@ -40,3 +40,14 @@ def arc_length(chord_m: Column) -> Column:
     """The great-circle distance of two points that are ``chord_m`` apart in a straight line."""
     diameter = 2 * EARTH_RADIUS_M
     return F.asin(F.least(chord_m / diameter, F.lit(1.0))) * diameter
+
+
+def distance_m(start: Column, end: Column) -> Column:
+    """The great-circle distance of two structs with a ``latitude`` and a ``longitude``."""
+
+    def haversine(name: str) -> Column:
+        return F.pow(F.sin(F.radians(end[name] - start[name]) / 2), 2)
+
+    narrowing = F.cos(F.radians(start["latitude"])) * F.cos(F.radians(end["latitude"]))
+    half_chord = F.sqrt(haversine("latitude") + narrowing * haversine("longitude"))
+    return 2 * EARTH_RADIUS_M * F.asin(F.least(half_chord, F.lit(1.0)))

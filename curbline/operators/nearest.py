@@ -39,25 +39,27 @@ def nearest_sites(
     probes = _probes_around(searching, radius_m)
     # Of the sites that share a position, only the first k can ever be chosen.
     placed = sites.select(F.col(site_id).alias("site"), _position().alias("site_at"))
-    hidden = top_per_key(placed, ["site_at"], least_first("site"), k).drop("position")
+    remaining = top_per_key(placed, ["site_at"], least_first("site"), k).drop("position")
 
-    side, best = 2.0 * radius_m, []
+    side, found_before = 2.0 * radius_m, []
     while True:
-        next_side = max(side / _SPLIT, _SMALLEST_SIDE_M)
-        hidden = materialize(hidden.withColumn("cube", _cube("site_at", side)))
-        cubes = LookupTable.measured(_shown_sites(hidden), "cube")
+        remaining = materialize(remaining.withColumn("cube", _cube("site_at", side)))
+        cubes = LookupTable.measured(_shown_sites(remaining), "cube")
         visits = lookup(probes, cubes, how="inner")
-        found = union_all([*best, _sites_in_reach(visits, radius_m)])
-        ranked = top_per_key(found, ["point"], least_first("score"), k)
+        found = union_all([*found_before, _sites_in_reach(visits, radius_m)])
+        best = top_per_key(found, ["point"], least_first("score"), k)
         if cubes.rows.where("has_more").isEmpty():
-            site = F.col("score.site").alias(site_id)
-            return ranked.select("point.*", "position", site, "distance_m")
+            break
 
-        ranked = materialize(ranked)
-        hidden = hidden.join(cubes.rows.select(F.inline("shown")), "site", "anti")
-        to_beat = ranked.where(F.col("position") == k).select("point", "score")
-        probes = materialize(_probes_within(visits, hidden, to_beat, next_side, radius_m))
-        side, best = next_side, [ranked.drop("position")]
+        best = materialize(best)
+        found_before = [best.drop("position")]
+        side = max(side / _SPLIT, _SMALLEST_SIDE_M)
+        remaining = remaining.join(cubes.rows.select(F.inline("shown")), "site", "anti")
+        to_beat = best.where(F.col("position") == k).select("point", "score")
+        probes = materialize(_probes_within(visits, remaining, to_beat, side, radius_m))
+
+    distance = geo.distance_m(F.col("point"), F.col("site_at")).alias("distance_m")
+    return best.select("point.*", "position", F.col("score.site").alias(site_id), distance)
 
 
 def _vector(parts: Sequence[Column]) -> Column:
@@ -69,7 +71,10 @@ def _length(parts: Sequence[Column]) -> Column:
 
 
 def _position() -> Column:
-    return _vector(geo.cartesian("latitude", "longitude"))
+    position = _vector(geo.cartesian("latitude", "longitude"))
+    for name in ("latitude", "longitude"):
+        position = position.withField(name, F.col(name))
+    return position
 
 
 def _cube(position: str, side: float, shift: float = 0.0) -> Column:
@@ -106,15 +111,15 @@ def _sites_in_reach(visits: DataFrame, radius_m: float) -> DataFrame:
         .where(chord <= radius_m)
         .withColumn("distance_m", geo.arc_length(chord))
         .where(F.col("distance_m") <= radius_m)
-        .select("point", "distance_m", _score(F.col("distance_m"), "site").alias("score"))
+        .select("point", "site_at", _score(F.col("distance_m"), "site").alias("score"))
     )
 
 
 def _probes_within(
-    visits: DataFrame, hidden: DataFrame, to_beat: DataFrame, side: float, radius_m: float
+    visits: DataFrame, remaining: DataFrame, to_beat: DataFrame, side: float, radius_m: float
 ) -> DataFrame:
     """Each point with the smaller cubes whose sites could score better than ``to_beat``."""
-    parts = hidden.groupBy("cube", _cube("site_at", side).alias("part")).agg(
+    parts = remaining.groupBy("cube", _cube("site_at", side).alias("part")).agg(
         _vector([F.min(F.col("site_at")[axis]) for axis in _AXES]).alias("low"),
         _vector([F.max(F.col("site_at")[axis]) for axis in _AXES]).alias("high"),
         F.min("site").alias("least_site"),
