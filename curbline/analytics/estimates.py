@@ -44,12 +44,13 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
 
     A month may have several rows, so the sketches of a new run can simply be added to the table.
     """
-    totals = sketches.rollup("issue_month").agg(
-        F.sum("row_count").alias("row_count"),
+    totals = [
+        F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
         F.hll_sketch_estimate(F.hll_union_agg("tickets")).alias("approx_tickets"),
         F.hll_sketch_estimate(F.hll_union_agg("profiles")).alias("approx_profiles"),
-    )
-    return totals.fillna(ALL_MONTHS, "issue_month")
+    ]
+    overall = sketches.agg(F.lit(ALL_MONTHS).alias("issue_month"), *totals)
+    return sketches.groupBy("issue_month").agg(*totals).unionByName(overall)
 
 
 def stay_quantiles(

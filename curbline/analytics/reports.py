@@ -3,13 +3,12 @@
 The fact is summed up by key before it meets a dimension, so a frequent key is one row in a join.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from curbline.functions import clock
-from curbline.functions.columns import ColumnOrName
 from curbline.functions.measures import citation_count, total_fines
-from curbline.operators.frames import select_once
+from curbline.operators.frames import one_row, select_once, union_all
 from curbline.operators.ranking import least_first, top_k
 
 WEEKDAYS = ("mon", "tue", "wed", "thu", "fri", "sat", "sun")
@@ -50,21 +49,15 @@ def agency_and_violation_totals(fact: DataFrame, violations: DataFrame) -> DataF
     by_key = _subtotals(fact, "agency_key", "violation_key").groupingSets(
         [["agency_key"], ["violation_key"], []], "agency_key", "violation_key"
     )
-    levels = by_key.agg(
-        _level({0b01: "agency", 0b10: "violation", 0b11: "total"}),
-        F.sum("citations").alias("citations"),
-        F.sum("fines").alias("fines"),
-    )
-    coded = levels.join(violations, "violation_key", "left")
-    return coded.groupBy("level", "agency_key", "code").agg(*_totals())
+    levels = _by_level(by_key, {0b01: "agency", 0b10: "violation", 0b11: "total"})
+    return _totals(levels.join(violations, "violation_key", "left"), "agency_key", "code")
 
 
 def calendar_totals(fact: DataFrame) -> DataFrame:
     """Citations and fines at the ``level`` of each ``day``, ``month``, ``year`` and ``total``."""
     days = _subtotals(fact, "date_key").withColumns(clock.date_parts("date_key"))
-    level = _level({0b000: "day", 0b001: "month", 0b011: "year", 0b111: "total"})
-    totals = days.rollup("year", "month", "day").agg(level, *_totals())
-    return totals.select("level", "year", "month", "day", "citations", "total_fines")
+    names = {0b000: "day", 0b001: "month", 0b011: "year", 0b111: "total"}
+    return _totals(_by_level(days.rollup("year", "month", "day"), names), "year", "month", "day")
 
 
 def hour_by_weekday(fact: DataFrame) -> DataFrame:
@@ -88,7 +81,7 @@ DASHBOARD = {
 }
 
 
-def _subtotals(fact: DataFrame, *keys: ColumnOrName) -> DataFrame:
+def _subtotals(fact: DataFrame, *keys: str) -> DataFrame:
     return fact.groupBy(*keys).agg(
         citation_count().alias("citations"),
         F.count("fine_amount").alias("fined_rows"),
@@ -96,11 +89,19 @@ def _subtotals(fact: DataFrame, *keys: ColumnOrName) -> DataFrame:
     )
 
 
-def _totals() -> list[Column]:
-    return [F.sum("citations").alias("citations"), total_fines("fines").alias("total_fines")]
+def _by_level(subtotals: GroupedData, names: dict[int, str]) -> DataFrame:
+    """Sum each grouping set under its name, which tells a subtotal from a group with a null key."""
+    by_id = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
+    return subtotals.agg(
+        by_id[F.grouping_id().cast("int")].alias("level"),
+        F.sum("citations").alias("citations"),
+        F.sum("fines").alias("fines"),
+    )
 
 
-def _level(names: dict[int, str]) -> Column:
-    """The name of a row's grouping set, which tells a subtotal from a group whose key is null."""
-    by_id = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
-    return by_id[F.grouping_id().cast("int")].alias("level")
+def _totals(levels: DataFrame, *keys: str) -> DataFrame:
+    """The final rows of a report with levels. There is a grand total even without citations."""
+    rows = union_all([levels, one_row(levels.sparkSession, level="total", citations=0)])
+    return rows.groupBy("level", *keys).agg(
+        F.sum("citations").alias("citations"), total_fines("fines").alias("total_fines")
+    )

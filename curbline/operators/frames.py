@@ -47,6 +47,11 @@ def small_frame(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def one_row(spark: SparkSession, **values: object) -> DataFrame:
+    """A single row of constants. In a union it makes a group appear even if no data is in it."""
+    return spark.range(1, numPartitions=1).select(*(F.lit(v).alias(n) for n, v in values.items()))
+
+
 def calendar_days(spark: SparkSession, first: date, last: date, name: str) -> DataFrame:
     """Every day from ``first`` to ``last``, in a column called ``name``."""
     offsets = spark.range((last - first).days + 1, numPartitions=1)

@@ -10,7 +10,7 @@ from curbline.functions import clock
 from curbline.functions.keys import FINGERPRINT, fingerprint
 from curbline.functions.text import is_blank
 from curbline.models.silver import CONVERSIONS
-from curbline.operators.frames import select_once, union_all, union_tagged
+from curbline.operators.frames import one_row, select_once, union_all, union_tagged
 
 # The columns of each gold table that point to a dimension: ``x_key`` points to ``dim_x``.
 FOREIGN_KEYS = {
@@ -169,7 +169,7 @@ def key_integrity(star: Mapping[str, DataFrame]) -> DataFrame:
 def _value_counts(table: DataFrame, label: str) -> DataFrame:
     """The ``row_count`` of each ``value`` of each column, in one scan. Null is always listed."""
     names = table.columns
-    all_null = table.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("_weight"))
+    all_null = one_row(table.sparkSession, _weight=0)
     rows = union_all([table.withColumn("_weight", F.lit(1)), all_null])
     cells = F.posexplode(F.array(*(F.col(name).cast("string") for name in names)))
     return (

@@ -23,7 +23,7 @@ RUNS = (
     "20230314_023000",
 )
 
-_SPACES = ("GL1", "GL1", "GL1", "A1", "A2", "B1", "B2", "C1", "a1", "A1 ", "", "Ñ1", None)
+_SPACES = (*["GL1"] * 25, *(f"A{n}" for n in range(40)), *("a1", "A1 ", "", "Ñ1", None) * 2)
 _LATITUDES = ("40.31", "40.3100", "40.310000005", "40.3102", "40.3125", " 40.32 ", "-89.9999")
 _LONGITUDES = ("-107.41", "-107.410000004", "-107.4102", "-107.4", "179.99999", "-179.99999")
 _NO_COORDINATE = ("0", "-0.0", "0.000000004", "88888", "123456789012", "N/A", "", "1d", None)
@@ -89,7 +89,7 @@ def write(folder: Path, size: int = 400, seed: int = 0) -> str:
     """Write all seven tables, with about ``size`` rows for each run, and return the folder."""
     chance = random.Random(seed)
     for dataset in DATASETS:
-        count = size // 10 if dataset == INVENTORY else size
+        count = size // 3 if dataset == INVENTORY else size
         columns = (*dataset.columns, RUN_ID)
         _save(folder, dataset.name, _runs(chance, dataset, count), columns)
         payloads = [[_payload(chance, dataset)] for _ in range(count)]

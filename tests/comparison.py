@@ -43,6 +43,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
         types = [_SPARK_TYPES.get(name, name) for name in (str(t).lower() for t in relation.types)]
         assert result.dtypes == list(zip(relation.columns, types, strict=True))
         expected = relation.fetchall()
+    assert expected, "a comparison without rows proves nothing"
     is_ordered = re.search(r"\nORDER BY .*\n(LIMIT .*\n)?\)?\Z", sql) is not None
     assert_same_rows([tuple(row) for row in result.collect()], expected, is_ordered)
 

@@ -26,7 +26,7 @@ def test_on_awkward_rows_under_other_settings(spark, awkward_dir, name):
     assert_matches_sql(QUERIES[name](spark, awkward_dir), sql_spec(name), awkward_dir)
 
 
-# The queries that have a row for each day, column, table or key even without any input.
+# The queries that have a row for each day, column, table, key or total even without any input.
 ROWS_WITHOUT_INPUT = {
     "daily_volume_trend": 803,
     "ingest_daily": 32,
@@ -39,6 +39,9 @@ ROWS_WITHOUT_INPUT = {
     "refresh_selected_models": 9,
     "clean_datasets": 3,
     "stage_latest_runs": 3,
+    "report_grouping_sets": 1,
+    "report_rollup": 1,
+    "approx_monthly_distincts": 1,
 }
 
 
