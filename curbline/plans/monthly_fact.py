@@ -40,8 +40,7 @@ def _replace_changed_months(catalog: Catalog, wanted: DataFrame) -> DataFrame:
     comparison = _compare_months(catalog.read(MONTHLY_FACT), wanted)
     months = comparison.collect()
     if written := [month for month, action, _ in months if action in ("added", "rewritten")]:
-        rows = wanted.where(F.col(ISSUE_MONTH).isin(written)).hint("rebalance", ISSUE_MONTH)
-        files.partition_writer(rows, ISSUE_MONTH).save(path)
+        files.replace_partitions(wanted.where(F.col(ISSUE_MONTH).isin(written)), ISSUE_MONTH, path)
         catalog.add_partitions(MONTHLY_FACT, ISSUE_MONTH, written)
     dropped = [month for month, action, _ in months if action == "dropped"]
     catalog.drop_partitions(MONTHLY_FACT, ISSUE_MONTH, dropped)

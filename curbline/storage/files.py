@@ -2,6 +2,7 @@
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 COMPLETE_MARKER = "_SUCCESS"
@@ -69,6 +70,15 @@ def partition_writer(rows: DataFrame, column: str) -> DataFrameWriter:
     return table_writer(rows).option("partitionOverwriteMode", "DYNAMIC").partitionBy(column)
 
 
+def replace_partitions(rows: DataFrame, column: str, path: str) -> None:
+    """Write distinct rows with :func:`partition_writer`, in few files and from tasks of even size.
+
+    Each task gets a range of partitions, and a large partition is shared among many tasks.
+    """
+    even = rows.repartitionByRange(column, F.xxhash64(*rows.columns))
+    partition_writer(even, column).save(path)
+
+
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` by ``rows``, and read it back."""
     table_writer(rows).save(path)

@@ -34,4 +34,4 @@ def catch_up_by_batch(
     lake: Lake, name: str, rows: DataFrame, apply: Callable[[DataFrame, int], None]
 ) -> None:
     """:func:`catch_up` with a function of a batch and its number. It may get a batch twice."""
-    catch_up(lake, name, rows.writeStream.foreachBatch(apply))
+    catch_up(lake, name, rows.writeStream.outputMode("update").foreachBatch(apply))

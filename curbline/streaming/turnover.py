@@ -52,11 +52,15 @@ def _add_turnover(lake: Lake, blocks: DataFrame, events: DataFrame, batch: int)
     added = increments.append(batch, _block_totals(per_space.join(blocks, "spaceid", "left")))
     if days := days_in(added):
         totals = _block_totals(increments.read().where(on_days(days)))
-        files.partition_writer(totals.hint("rebalance", DAY), DAY).save(lake.warehouse(_TURNOVER))
+        files.replace_partitions(totals, DAY, lake.warehouse(_TURNOVER))
 
 
 def _timely_changes(occupancy: DataFrame) -> DataFrame:
-    """Each arrival and departure once. Spark forgets an event once no run may repeat it."""
+    """Each arrival and departure once. Spark forgets an event once no run may repeat it.
+
+    ``dropDuplicates`` would send all copies of an event to one task, while an aggregation merges
+    them first. It emits the events of this batch, and those that no other batch had are new.
+    """
     changes = occupancy.where(F.col("occupancystate").isin(OCCUPIED, VACANT))
     lateness = clock.micros_between("eventtime", clock.run_time(RUN_ID)).alias("lateness")
     events = select_once(sensor_events(changes, "occupancystate", RUN_ID), "*", lateness)
@@ -65,10 +69,12 @@ def _timely_changes(occupancy: DataFrame) -> DataFrame:
     in_time = F.col("lateness").between(-clock.micros(MAX_CLOCK_LEAD), clock.micros(MAX_LATENESS))
     return (
         events.where(in_time)
-        .drop(RUN_ID, "lateness")
         .withColumn("instant", F.timestamp_micros(clock.epoch_micros("eventtime")))
+        .withColumn("batch_time", F.current_timestamp())
         .withWatermark("instant", f"{memory.total_seconds():.0f} seconds")
-        .dropDuplicates(["spaceid", "instant", "occupancystate"])
+        .groupBy("spaceid", "instant", "eventtime", "occupancystate")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
     )
 
 

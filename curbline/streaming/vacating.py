@@ -39,7 +39,7 @@ def update_ticket_vacancies(lake: Lake, files_per_batch: int | None = None) -> D
 
     def match_batch(events: DataFrame, batch: int) -> None:
         matches = _first_departures(log, days_in(log.append(events, batch)))
-        files.partition_writer(matches.hint("rebalance", DAY), DAY).save(path)
+        files.replace_partitions(matches, DAY, path)
 
     tickets = meter_tickets(typed_stream(lake, CITATIONS, files_per_batch))
     occupancy = typed_stream(lake, OCCUPANCY, files_per_batch)

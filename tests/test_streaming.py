@@ -4,9 +4,11 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from curbline.datasets import CITATIONS, INVENTORY, OCCUPANCY, RUN_ID
 from curbline.sources.bronze import land_runs
+from curbline.storage import files
 from curbline.streaming import citations, sensors, turnover, vacating
 from tests.builders import FIRST_RUN, SECOND_RUN, THIRD_RUN, local_path, raw, reading, rows, values
 
@@ -99,6 +101,22 @@ def test_turnover_counts_events_up_to_the_limits_of_lateness_once(spark, lake, l
     ]
 
 
+def test_turnover_survives_a_batch_that_dies_before_its_table_is_written(
+    spark, lake, land, monkeypatch
+):
+    def fail(*_):
+        raise OSError("disk full")
+
+    inventory, event = raw(spark, INVENTORY), reading("A", "2023-03-02T05:10:00", "OCCUPIED")
+    land(OCCUPANCY, SECOND_RUN, event, event)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="disk full"):
+        patch.setattr(files, "replace_partitions", fail)
+        turnover.update_block_turnover(lake, inventory)
+    land(OCCUPANCY, THIRD_RUN, event)
+    counted = turnover.update_block_turnover(lake, inventory)
+    assert rows(counted) == [(None, datetime(2023, 3, 2, 5), 1, 0)]
+
+
 def test_tickets_and_departures_may_arrive_in_either_order(lake, land):
     def ticket(number, space):
         written = {"issue_date": "2023-02-01", "issue_time": "1630"}
