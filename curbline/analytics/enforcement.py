@@ -67,6 +67,7 @@ def patrol_hours(fact: DataFrame, inventory: DataFrame) -> DataFrame:
         .agg(days.alias("cited_days"))
     )
     share = (F.col("cited_days") / F.col("observed_days")).alias("enforcement_share")
+    # There are only seven weekdays.
     compared = lookup(cited, LookupTable.bounded(observed, "day_of_week"))
     return compared.select(*cited.columns, "observed_days", share)
 

@@ -1,7 +1,7 @@
 """The seven dimensions, built from staged rows.
 
-Each takes one shuffle. Map tasks merge repeated values before it, and keys are hashed after it,
-once for each distinct value.
+Map tasks merge repeated values before the shuffle, and keys are hashed after it, once for each
+distinct value.
 """
 
 from pyspark.sql import Column, DataFrame

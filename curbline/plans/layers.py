@@ -11,7 +11,7 @@ from curbline.models.silver import clean
 from curbline.models.staging import JSON_COLUMNS, stage
 from curbline.operators.frames import union_all
 from curbline.session import run_together
-from curbline.sources.bronze import latest_run, read_bronze
+from curbline.sources.bronze import read_bronze, read_latest_run
 from curbline.storage import files
 from curbline.storage.catalog import Catalog
 from curbline.storage.lake import Lake
@@ -29,8 +29,8 @@ def staging_view(dataset: Dataset) -> str:
 
 def cleaned_runs(lake: Lake, dataset: Dataset, latest_only: bool = False) -> DataFrame:
     """The typed, declared columns of all bronze runs of a dataset, or of only the latest."""
-    raw = read_bronze(lake, dataset)
-    return clean(dataset, latest_run(raw) if latest_only else raw).select(*dataset.columns)
+    raw = read_latest_run(lake, dataset) if latest_only else read_bronze(lake, dataset)
+    return clean(dataset, raw).select(*dataset.columns)
 
 
 def write_silver(lake: Lake, dataset: Dataset, latest_only: bool = False) -> DataFrame:

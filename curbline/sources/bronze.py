@@ -74,10 +74,14 @@ def run_range(rows: DataFrame) -> tuple[str | None, str | None]:
     return runs[0], runs[-1]
 
 
-def latest_run(rows: DataFrame) -> DataFrame:
-    """The rows of the greatest run, complete or not."""
-    _, last = run_range(rows)
-    return rows.where(F.col(RUN_ID) == last)
+def read_latest_run(lake: Lake, dataset: Dataset) -> DataFrame:
+    """The rows of a dataset's greatest run, complete or not.
+
+    The run is found from the folder names. Only a table without run folders is scanned for it.
+    """
+    rows = read_bronze(lake, dataset)
+    latest = max(run_folders(lake, dataset) or run_ids(rows), default=None)
+    return rows.where(F.col(RUN_ID) == latest)
 
 
 def run_sizes(lake: Lake) -> DataFrame:

@@ -128,7 +128,7 @@ def test_landing_a_run_again_replaces_only_that_run(spark, lake):
         bronze.land_runs(lake, OCCUPANCY, raw(spark, OCCUPANCY, {"spaceid": space}, run=SECOND_RUN))
     landed = bronze.read_bronze(lake, OCCUPANCY)
     assert rows(landed, "spaceid", RUN_ID) == [("A", FIRST_RUN), ("C", SECOND_RUN)]
-    assert values(bronze.latest_run(landed), "spaceid") == ["C"]
+    assert values(bronze.read_latest_run(lake, OCCUPANCY), "spaceid") == ["C"]
     assert before.items() <= data_files(lake.bronze(OCCUPANCY)).items()
 
 
