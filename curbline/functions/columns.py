@@ -1,5 +1,8 @@
 """Naming columns."""
 
+import json
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,3 +17,13 @@ def as_column(value: ColumnOrName) -> Column:
 def quoted(name: str) -> str:
     """``name`` as an identifier, safe for names that come from the data."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def constant_array(values: Sequence[object], element_type: str) -> Column:
+    """A constant array that stays a single node of the plan, however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once even if ``body`` uses it in a loop."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -4,12 +4,15 @@ One car park holds a tenth of all citations and over half of them have no meter
 plain shuffle join would leave most of the work to one or two tasks.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType, StructField
+from pyspark.sql.types import AtomicType, StringType, StructField, VariantType
 
+from curbline.functions.columns import quoted
+from curbline.operators.frames import small_frame
 from curbline.storage.workspace import materialize
 
 BROADCAST_BYTES = 64 * 1024 * 1024
@@ -55,37 +58,53 @@ class LookupTable:
 def lookup(rows: DataFrame, *tables: LookupTable, how: str = "left") -> DataFrame:
     """Join ``rows`` to each table; ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
 
-    Small tables are broadcast. The others are joined by a shuffle in which the rows of each
-    frequent key, null included, are spread over many tasks.
+    Small tables are broadcast. For the others one scan of the key columns finds the frequent
+    keys, null included, and their rows are spread over many tasks. ``rows`` is never stored.
     """
     large = [table for table in tables if not table.is_small]
-    if large:
-        # Stored ids tell identical rows apart and give a retried task the same salts.
-        stored = materialize(rows.withColumn("_row_id", F.monotonically_increasing_id()))
-        rows = stored
-        for table in large:
-            rows = _salted_join(rows, table, _hot_keys(stored, table.key), how)
-        rows = rows.drop("_row_id")
+    hot = _hot_keys(rows, [table.key for table in large]) if large else {}
+    for table in large:
+        if hot[table.key]:
+            rows = _salted_join(rows, table, hot[table.key], how)
+        else:
+            rows = rows.join(table.rows, table.key, how)
     for table in tables:
         if table.is_small:
             rows = rows.join(F.broadcast(table.rows), table.key, how)
     return rows
 
 
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The keys with too many rows for one task, and into how many parts to split each."""
-    counts = rows.groupBy(F.col(key).alias("_hot_key")).count()
-    hot = counts.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))
-    return materialize(hot.select("_hot_key", salts.alias("_salts")))
+def _hot_keys(rows: DataFrame, keys: list[str]) -> dict[str, list[tuple[int, int]]]:
+    """For each key column, the hashes with too many rows for one task and the parts they need."""
+    hashes = rows.select(F.posexplode(F.array(*map(F.xxhash64, keys))).alias("column", "hash"))
+    counts = hashes.groupBy("column", "hash").count().where(F.col("count") > ROWS_PER_SALT)
+    heaviest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS * len(keys))
+    hot = {key: [] for key in keys}
+    for column, key_hash, count in heaviest.collect():
+        hot[keys[column]].append((key_hash, min(math.ceil(count / ROWS_PER_SALT), MAX_SALTS)))
+    return hot
 
 
-def _salted_join(rows: DataFrame, table: LookupTable, hot: DataFrame, how: str) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, table: LookupTable, hot: list[tuple[int, int]], how: str
+) -> DataFrame:
+    """The salt is a hash of the row, so a retried task draws the same.
+
+    Rows that are equal in every column share a salt; Spark's skew join splits those.
+    """
+    parts = F.broadcast(small_frame(rows.sparkSession, hot, "_hot_key long, _salts long"))
+    key_hash = F.xxhash64(F.col(table.key).try_cast(rows.schema[table.key].dataType))
+
     def salted(frame: DataFrame, salt: Column) -> DataFrame:
-        marked = frame.join(F.broadcast(hot), F.equal_null(table.key, "_hot_key"), "left")
+        marked = frame.join(parts, key_hash == F.col("_hot_key"), "left")
         return marked.withColumn("_salt", salt).drop("_hot_key", "_salts")
 
+    hashable = [
+        quoted(field.name)
+        for field in rows.schema
+        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
+    ]
     salts = F.coalesce("_salts", F.lit(1))
-    spread = salted(rows, F.pmod(F.xxhash64("_row_id"), salts))
+    spread = salted(rows, F.pmod(F.xxhash64(table.key, *hashable), salts))
     copies = salted(table.rows, F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
-    return spread.join(copies.hint("merge"), [table.key, "_salt"], how).drop("_salt")
+    return spread.join(copies, [table.key, "_salt"], how).drop("_salt")

@@ -6,33 +6,63 @@ position is its rank within its range plus the number of rows in all earlier ran
 
 import math
 from bisect import bisect_right
+from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from curbline.functions.columns import constant_array
+
+ROWS_PER_RANGE = 250_000
 MIN_RANGES = 64
-MAX_RANGES = 20_000
+
+
+@dataclass(frozen=True)
+class IdRanges:
+    """Ranges of an integer column. Range ``n`` has ``sizes[n]`` ids from ``starts[n]``."""
+
+    id_column: str
+    starts: list[int]
+    sizes: list[int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, id_column: str, rows_per_range: int) -> "IdRanges":
+        """Ranges of about ``rows_per_range`` rows at most, each beginning at an id that occurs."""
+        count, least = rows.agg(F.count(id_column), F.min(id_column)).first()
+        if not count:
+            return cls(id_column, [0], [0])
+        ranges = max(math.ceil(count / rows_per_range), MIN_RANGES)
+        shares = constant_array([step / ranges for step in range(1, ranges)], "double")
+        (cuts,) = rows.agg(F.percentile_approx(id_column, shares, 4 * ranges)).first()
+        # Quantiles pass through doubles, so a cut may lie beside the large id that it stands for.
+        rough = cls(id_column, sorted({least, *cuts}), [])
+        ids = rough.assign(rows.select(id_column).dropna(), "_range")
+        found = sorted(ids.groupBy("_range").agg(F.min(id_column), F.count("*")).collect())
+        return cls(id_column, [start for _, start, _ in found], [size for _, _, size in found])
+
+    def assign(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of each row's range, found by bisection. A null id is in the first."""
+        starts = constant_array(self.starts, "bigint")
+        rows = rows.withColumn(name, F.lit(0))
+        for power in reversed(range((len(self.starts) - 1).bit_length())):
+            further = F.col(name) + 2**power
+            reached = F.get(starts, further) <= F.col(self.id_column)
+            rows = rows.withColumn(name, F.when(reached, further).otherwise(F.col(name)))
+        return rows
 
 
 class Numbering:
     """The zero-based positions of ``rows`` in the order of ``id_column``.
 
-    Building it reads the ids twice and keeps one bound and one count for each range.
+    Building it reads only the ids, and keeps one bound and one count for each range.
     """
 
-    def __init__(self, rows: DataFrame, id_column: str):
+    def __init__(self, rows: DataFrame, id_column: str, rows_per_range: int = ROWS_PER_RANGE):
         self._rows = rows
         self._id = id_column
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        ranges = min(max(4 * cores, MIN_RANGES), MAX_RANGES)
-        shares = [step / ranges for step in range(ranges)]
-        cuts = rows.approxQuantile(id_column, shares, 0.25 / ranges) or [0.0]
-        self._bounds = [-math.inf, *sorted(set(cuts)), math.inf]
-        counts = dict(self._in_ranges(rows).groupBy("_range").count().collect())
-        sizes = (counts.get(number, 0) for number in range(len(self._bounds) - 1))
-        self._offsets = list(accumulate(sizes, initial=0))
+        self.ranges = IdRanges.of(rows, id_column, rows_per_range)
+        self._offsets = list(accumulate(self.ranges.sizes, initial=0))
 
     @property
     def row_count(self) -> int:
@@ -41,37 +71,27 @@ class Numbering:
 
     def numbered(self, name: str = "position") -> DataFrame:
         """All rows, with their position in a first column called ``name``."""
-        return self._number(self._in_ranges(self._rows), name)
+        return self._number(self._rows, name)
+
+    def between(self, start: int, end: int, name: str = "position") -> DataFrame:
+        """The numbered rows from ``start`` to before ``end``. Only their ranges are read."""
+        end = min(end, self.row_count)
+        if start >= end:
+            return self.numbered(name).limit(0)
+        first, last = (bisect_right(self._offsets, position) - 1 for position in (start, end - 1))
+        rows = self._rows.where(F.col(self._id) >= self.ranges.starts[first])
+        if last + 1 < len(self.ranges.starts):
+            rows = rows.where(F.col(self._id) < self.ranges.starts[last + 1])
+        return self._number(rows, name).where(F.col(name).between(start, end - 1))
 
     def page(self, number: int, size: int) -> DataFrame:
         """The rows of page ``number``, counted from 0, in order and with their ``position``.
 
-        Only the ranges that the page touches are read, so a deep page costs as little as the first.
+        A deep page costs as little as the first.
         """
-        start, end = number * size, min((number + 1) * size, self.row_count) - 1
-        if start > end:
-            return self.numbered().limit(0)
-        first, last = (bisect_right(self._offsets, position) - 1 for position in (start, end))
-        rows = self._in_ranges(self._around(self._bounds[first], self._bounds[last + 1]))
-        numbered = self._number(rows.where(F.col("_range").between(first, last)), "position")
-        page = numbered.where(F.col("position").between(start, end))
-        return page.orderBy("position").limit(size)
-
-    def _around(self, low: float, high: float) -> DataFrame:
-        """A filter that reaches the scan, widened by what a double cannot tell of a large id."""
-        rows = self._rows
-        if math.isfinite(low):
-            rows = rows.where(F.col(self._id) >= max(math.floor(low - math.ulp(low)), -(2**63)))
-        if math.isfinite(high):
-            rows = rows.where(F.col(self._id) <= min(math.ceil(high), 2**63 - 1))
-        return rows
-
-    def _in_ranges(self, rows: DataFrame) -> DataFrame:
-        ranges = Bucketizer(splits=self._bounds, inputCol=self._id, outputCol="_range")
-        return ranges.transform(rows).withColumn("_range", F.col("_range").cast("int"))
+        return self.between(number * size, (number + 1) * size).orderBy("position").limit(size)
 
-    def _number(self, ranged: DataFrame, name: str) -> DataFrame:
-        offsets = F.from_json(F.lit(str(self._offsets)), "array<bigint>")
+    def _number(self, rows: DataFrame, name: str) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy("_range").orderBy(self._id))
-        position = offsets[F.col("_range")] + rank - 1
-        return ranged.select(position.alias(name), "*").drop("_range")
+        position = constant_array(self._offsets, "bigint")[F.col("_range")] + rank - 1
+        return self.ranges.assign(rows, "_range").select(position.alias(name), "*").drop("_range")

@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 COMPLETE_MARKER = "_SUCCESS"
 DATA_FILES = "*part-*.parquet"
 
+_WRITE_BYTES = 4 * 1024 * 1024
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path in its terms."""
@@ -47,6 +49,17 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file with this content."""
+    file_system, location = locate(spark, path)
+    stream = file_system.create(location)
+    try:
+        for start in range(0, len(content), _WRITE_BYTES):
+            stream.write(content[start : start + _WRITE_BYTES])
+    finally:
+        stream.close()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the last write to ``folder`` was committed."""
     return exists(spark, f"{folder}/{COMPLETE_MARKER}")
