@@ -18,6 +18,8 @@ from curbline.operators.lookup import LookupTable, lookup
 from curbline.storage.workspace import materialize
 
 CHUNK_BYTES = 64 * 1024 * 1024
+# Once a graph has shrunk to so few edges, spreading it again would only add passes.
+FEW_EDGES = 100_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -28,8 +30,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     passes: list[DataFrame] = []
     edges = edges.select("source", "target").distinct()
-    while not passes or not edges.isEmpty():
-        pieces = materialize(_local_pieces(edges, seed=len(passes)))
+    while (count := edges.count()) or not passes:
+        is_few = count <= FEW_EDGES
+        spread = edges.repartition(1) if is_few else edges.repartitionByRange("source", "target")
+        pieces = materialize(_local_pieces(spread, seed=len(passes)))
         is_link = F.col("piece") != F.col("component")
         passes.append(pieces.where(~is_link).select("node", "component"))
         links = pieces.where(is_link).select("component", "piece")
@@ -51,8 +55,7 @@ def _local_pieces(edges: DataFrame, seed: int) -> DataFrame:
     node_type = edges.schema["source"].dataType.simpleString()
     draws = [F.xxhash64(F.lit(seed), end).alias(f"{end}_draw") for end in ("source", "target")]
     pieces = (
-        edges.repartitionByRange("source", "target")
-        .sortWithinPartitions("source")
+        edges.sortWithinPartitions("source")
         .select("*", *draws)
         .mapInArrow(partial(_label_chunks, CHUNK_BYTES), f"node {node_type}, piece {node_type}")
     )
