@@ -3,12 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbline.llm import mixing, quality, tokens, urls
+from curbline.llm import (
+    extraction,
+    layouts,
+    mixing,
+    near_duplicates,
+    packing,
+    quality,
+    repeats,
+    tokens,
+    toxicity,
+    urls,
+)
 from curbline.operators.frames import small_frame
 from curbline.storage.lake import table_path
+from curbline.storage.workspace import materialize
 
 CONTEXT_TOKENS = 2048
 SOURCE_WEIGHTS = (5, 2, 1)
+TRAINING_LAYOUTS = 1200
 
 # The crawl's URL policy: host, path and verdict.
 URL_RULES = (
@@ -55,3 +68,52 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = mixing.plan_mix(docs, mixing.cyclic_weights(SOURCE_WEIGHTS))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one that stays."""
+    return near_duplicates.group_near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats earlier ones, and a digest of the rest."""
+    cut = repeats.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum."""
+    pieces = packing.pack_documents(read_table(spark, data_dir, "documents"))
+    checksum = F.crc32("token_ids").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, by an extractor that learnt from composed layouts."""
+    model = extraction.fit_extractor(layouts.composed_pages(spark, TRAINING_LAYOUTS))
+    pages = extraction.extract_main_text(read_table(spark, data_dir, "pages"), model)
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learnt without the labels of a held-out quarter.
+
+    ``predicted`` applies the common threshold, and ``flagged`` that of the document's language.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
+    scores = materialize(scored.select("doc_id", "lang", "score"))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return toxicity.flag_by_language(scores, toxicity.language_thresholds(scores, labels)).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted, "threshold", "flagged"
+    )

@@ -7,9 +7,7 @@ others are merged. Each distinct word is looked at once and then remembered.
 """
 
 import os
-from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,18 +15,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
-from tokenizers.models import BPE
 
 from curbline.llm.arrays import bounded_batches, offsets_of, spans, sums
+from curbline.llm.byte_pairs import Merges, PreTokenizer, whole_tokens
 from curbline.llm.sharing import Shared
 from curbline.llm.words import or_empty
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-BATCH_BYTES = 8 * 1024 * 1024
-MEMO_BYTES = 32 * 1024 * 1024
-
-# Text on which a tokenizer must give the same ids word by word as in one piece.
-_SPACING_TRIAL = " It's  12 o'clock,\tnot\r\n\nÉTÉ \x0b́x\x0c... "
+BATCH_BYTES = 4 * 1024 * 1024
+MEMO_BYTES = 24 * 1024 * 1024
 
 
 def default_tokenizer() -> str:
@@ -36,40 +31,20 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
 
 
-def whole_tokens(tokenizer: Tokenizer) -> dict[str, int]:
-    """The pre-tokens that are proven to encode as a single token, with its id."""
-    word_end = tokenizer.model.end_of_word_suffix or ""
-    strings = {
-        token.removesuffix(word_end): token_id
-        for token, token_id in tokenizer.get_vocab(with_added_tokens=False).items()
-        if token.endswith(word_end)
-    }
-    tokenize = tokenizer.model.tokenize
-    return {
-        text: token_id
-        for text, token_id in strings.items()
-        if [token.id for token in tokenize(text)] == [token_id]
-    }
-
-
 class WordEncoder:
-    """Encodes like a ``tokenizers`` BPE file that drops white space, without special tokens.
+    """Encodes like a byte-level ``tokenizers`` BPE file that drops white space, adding no tokens.
 
-    It remembers up to ``MEMO_BYTES`` of words and ids. As a broadcast value it lives as long as
-    its Python worker, so later tasks profit from earlier ones.
+    It remembers about ``memo_bytes`` of words and ids at most. As a shared value it lives as long
+    as its Python worker, so later tasks profit from earlier ones.
     """
 
-    def __init__(self, path: str):
-        self._tokenizer = tokenizer = Tokenizer.from_file(path)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        by_word = chain.from_iterable(map(self._encode_plainly, _SPACING_TRIAL.split()))
-        is_bpe = isinstance(tokenizer.model, BPE)
-        if not is_bpe or list(by_word) != self._encode_plainly(_SPACING_TRIAL):
-            raise ValueError(f"{path} is not a BPE tokenizer that drops white space")
-        self.whole = whole_tokens(tokenizer)
-        self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self._words = pa.array([], pa.large_string())
+    def __init__(self, path: str, memo_bytes: int = MEMO_BYTES):
+        tokenizer = Tokenizer.from_file(path)
+        self._pre_tokenizer, self._merges = PreTokenizer(tokenizer), Merges(tokenizer)
+        whole = whole_tokens(tokenizer)
+        self._whole, self._whole_ids = pa.array([*whole], pa.binary()), np.array([*whole.values()])
+        self._memo_bytes = memo_bytes
+        self._words = pa.array([], pa.string())
         self._ids = np.zeros(0, np.uint32)
         self._offsets = np.zeros(1, np.int64)
 
@@ -92,18 +67,21 @@ class WordEncoder:
 
     def _look_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The memo's entry for each word of the texts, and each text's offsets among them."""
-        if self._words.nbytes + self._ids.nbytes + self._offsets.nbytes > MEMO_BYTES:
-            self._keep_first(len(self._words) // 2)
-        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        while self._words.nbytes + self._ids.nbytes + self._offsets.nbytes > self._memo_bytes:
+            self._keep_first(len(self._words) * 3 // 4)
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()).fill_null(""))
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.cast(pa.large_string())
 
-        found = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
-        entries = np.full(len(distinct), -1)
+        found = pc.index_in(self._words, words.dictionary).fill_null(-1).to_numpy()
+        entries = np.full(len(words.dictionary), -1)
         entries[found[found >= 0]] = np.flatnonzero(found >= 0)
-        unknown = np.flatnonzero(entries < 0)
-        entries[unknown] = len(self._words) + np.arange(len(unknown))
-        self._remember(distinct.take(unknown))
+        unknown, cutter = np.flatnonzero(entries < 0), self._pre_tokenizer
+        plain = cutter.is_plain(words.dictionary.take(unknown))
+        for new, cut in ((unknown[plain], cutter.split_plain), (unknown[~plain], cutter.split_any)):
+            if len(new):
+                entries[new] = len(self._words) + np.arange(len(new))
+                new_words = words.dictionary.take(new)
+                self._remember(new_words, *cut(new_words))
         return entries[words.indices.to_numpy()], offsets_of(split.value_lengths().to_numpy())
 
     def _keep_first(self, count: int) -> None:
@@ -111,31 +89,19 @@ class WordEncoder:
         self._words, self._offsets = self._words[:count], self._offsets[: count + 1]
         self._ids = self._ids[: self._offsets[-1]]
 
-    def _remember(self, words: pa.Array) -> None:
-        tokenizer, whole = self._tokenizer, self.whole
-        normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-        pre_tokenize, merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
-        has_added = np.zeros(len(words), bool)
-        for token in self._added:
-            has_added |= np.asarray(pc.match_substring(words, token, ignore_case=True))
-
-        ids, ends = array("I"), array("q")
-        for word, is_special in zip(words.to_pylist(), has_added.tolist(), strict=True):
-            if is_special:
-                ids.extend(self._encode_plainly(word))
-            else:
-                for piece, _ in pre_tokenize(normalize(word)):
-                    if piece in whole:
-                        ids.append(whole[piece])
-                    else:
-                        ids.extend([token.id for token in merge(piece)])
-            ends.append(len(ids))
-        self._words = pa.concat_arrays([self._words, words])
-        self._offsets = np.concatenate([self._offsets, len(self._ids) + np.asarray(ends)])
-        self._ids = np.concatenate([self._ids, np.asarray(ids)])
+    def _remember(self, words: pa.Array, pieces: pa.Array, piece_offsets: np.ndarray) -> None:
+        proven = pc.index_in(pieces, self._whole).fill_null(-1).to_numpy()
+        is_whole = proven >= 0
+        merged, merged_offsets = self._merges.encode(pieces.filter(~is_whole))
+        lengths = np.ones(len(pieces), np.int64)
+        lengths[~is_whole] = np.diff(merged_offsets)
 
-    def _encode_plainly(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        ids, is_direct = np.empty(lengths.sum(), np.uint32), np.repeat(is_whole, lengths)
+        ids[is_direct], ids[~is_direct] = self._whole_ids[proven[is_whole]], merged
+        ends = len(self._ids) + offsets_of(lengths)[piece_offsets[1:]]
+        self._words = pa.concat_arrays([self._words, words])
+        self._offsets = np.concatenate([self._offsets, ends])
+        self._ids = np.concatenate([self._ids, ids])
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
