@@ -1,32 +1,34 @@
 """A convolutional text classifier (Kim, 2014) over hashed words, trained in numpy.
 
-Filters of several widths slide over the word embeddings, each keeps its greatest response in the
-text, and a logistic unit weighs those. Max pooling teaches only one window per filter and text,
-so from a random start it would seldom find a few telling words in a long text. The first
-channel of each embedding is therefore counted rather than learnt: it holds the word's evidence,
-a smoothed log-odds ratio.
+A word is embedded by two hashes, of itself and of its stem. Filters of several widths slide over
+the embeddings and are max-pooled over each stretch of words. A logistic unit then weighs every
+filter's greatest response in the text, and its mean response per stretch.
+
+Max pooling teaches only the windows that respond most, so from a random start it would seldom
+find a few telling words. The first channel of each embedding is therefore counted rather than
+learnt: it holds the evidence of the word or stem, a smoothed log-odds ratio.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from curbline.llm.arrays import offsets_of, owners, run_offsets, spans
-from curbline.llm.word_hashes import AT_PUNCTUATION, word_hashes
+from curbline.llm.arrays import hash_spans, offsets_of, owners, run_offsets, spans
+from curbline.llm.word_hashes import AT_PUNCTUATION, word_spans
 
 SLOTS = 2**20
-CHANNELS = 8
+CHANNELS = 4
+STEM_BYTES = 6
 WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 8
+STRETCH_WORDS = 32
 
-_GAP = max(WIDTHS)
+_WIDEST = max(WIDTHS)
 _PRIOR_TEXTS = 8.0
-_WINDOWS_AT_ONCE = 2**14
+_STRETCHES_AT_ONCE = 256
 _BATCH_TEXTS = 16
-_LEARNING_RATE, _EMBEDDING_RATE, _WORD_DROPOUT = 0.01, 0.05, 0.1
+_LEARNING_RATE, _EMBEDDING_RATE, _WORD_DROPOUT = 0.01, 0.01, 0.1
 
 
 @dataclass(frozen=True)
@@ -43,43 +45,44 @@ class TextCnn:
 
     @classmethod
     def fit(cls, texts: pa.Array, labels: np.ndarray, steps: int = 600, seed: int = 0) -> "TextCnn":
-        """Train on whole texts with labels 0 and 1, by Adam on the cross-entropy."""
+        """Train on whole texts with labels 0 and 1, by gradient steps on the cross-entropy."""
         random = np.random.default_rng(seed)
-        hashes, offsets = word_hashes(texts, AT_PUNCTUATION)
-        counts = _WordCounts.of(hashes, offsets, labels)
+        hashes, offsets = _words_and_stems(texts)
+        counts = _Counts.of(hashes, offsets, labels)
         model = cls._initial(counts, random)
-        rows = model._rows(hashes)
-        trainer = _Trainer(model)
-        for batch in _batches(len(labels), steps, random):
+        rows, trainer = model._rows(hashes), _Trainer(model)
+        for _ in range(steps if len(labels) else 0):
+            batch = random.choice(len(labels), min(len(labels), _BATCH_TEXTS), replace=False)
             lengths = np.diff(offsets)[batch]
             words = spans(offsets[batch], lengths)
-            is_seen = random.random(len(words)) >= _WORD_DROPOUT
-            evidence = counts.left_out_evidence(words, np.repeat(labels[batch], lengths))
+            is_seen = random.random((len(words), 2)) >= _WORD_DROPOUT
+            evidence = counts.left_out_evidence(words, np.repeat(labels[batch], lengths)[:, None])
             trainer.step(rows[words] * is_seen, evidence * is_seen, lengths, labels[batch])
         return model
 
     def logits(self, texts: pa.Array) -> np.ndarray:
         """The log-odds of label 1 for each whole text."""
-        hashes, offsets = word_hashes(texts, AT_PUNCTUATION)
-        rows, starts = _spaced(self._rows(hashes), np.diff(offsets))
-        pooled = np.full((len(self.biases), len(texts)), -np.inf, np.float32)
-        for begin in range(0, starts[-1], _WINDOWS_AT_ONCE):
-            end = min(begin + _WINDOWS_AT_ONCE, starts[-1])
-            windows = _windows(self.embeddings.take(rows[begin : end + _GAP], axis=0))
-            inside = slice(starts.searchsorted(begin, "right") - 1, starts.searchsorted(end))
-            cuts = np.maximum(starts[inside] - begin, 0)
-            peaks = np.maximum.reduceat(self.filters @ windows.T, cuts, axis=1)
-            pooled[:, inside] = np.maximum(pooled[:, inside], peaks)
-        return np.maximum(pooled.T + self.biases, 0) @ self.weights + self.intercept
+        hashes, offsets = _words_and_stems(texts)
+        rows, stretches = _in_stretches(self._rows(hashes), np.diff(offsets))
+        peaks, size = [], _STRETCHES_AT_ONCE * STRETCH_WORDS
+        for begin in range(0, len(rows) - _WIDEST, size):
+            inputs = self.embeddings.take(rows[begin : begin + size + _WIDEST], axis=0)
+            peaks.append(self.respond(_windows(inputs)).max(axis=1))
+        pooled = _pooled(np.maximum(np.concatenate(peaks) + self.biases, 0), stretches)
+        return (pooled * self.weights).sum(axis=(1, 2)) + self.intercept
+
+    def respond(self, windows: np.ndarray) -> np.ndarray:
+        """The response of each filter, by stretch and by place in it."""
+        return (windows @ self.filters.T).reshape(-1, STRETCH_WORDS, len(self.filters))
 
     def _rows(self, hashes: np.ndarray) -> np.ndarray:
         """A slot remembers its word, so no other word inherits its meaning by a collision."""
-        rows = self.slots[hashes.view(np.int64) & (SLOTS - 1)]
-        return rows * (self.keys[rows] == hashes)
+        rows = self.slots.take(hashes.view(np.int64) & (SLOTS - 1))
+        return rows * (self.keys.take(rows) == hashes)
 
     @classmethod
-    def _initial(cls, counts: "_WordCounts", random: np.random.Generator) -> "TextCnn":
-        """Words of two or more texts get a slot, the most telling if several want the same."""
+    def _initial(cls, counts: "_Counts", random: np.random.Generator) -> "TextCnn":
+        """Hashes of two or more texts get a slot, the most telling if several want the same."""
         evidence = counts.evidence(counts.positive, counts.negative)
         known = np.flatnonzero(counts.positive + counts.negative > 1)
         wanted = counts.keys[known].view(np.int64) & (SLOTS - 1)
@@ -91,22 +94,22 @@ class TextCnn:
         embeddings = np.zeros((len(keys), CHANNELS), np.float32)
         embeddings[1:, 0] = evidence[known[winners]]
 
-        mask = _filter_mask()
+        mask, widths = _filter_mask(), np.repeat(WIDTHS, FILTERS_PER_WIDTH)
         filters = random.normal(0, 0.1, mask.shape)
-        filters[:, ::CHANNELS] += 1 / np.repeat(WIDTHS, FILTERS_PER_WIDTH)[:, None]
-        biases = -np.tile(np.linspace(0, 2.5, FILTERS_PER_WIDTH), len(WIDTHS))
-        dense = filters * mask, biases, np.full(len(biases), 0.2), np.array([-3.0])
+        filters[:, ::CHANNELS] += 0.5 / widths[:, None]
+        biases = -np.tile(np.linspace(0.5, 2.5, FILTERS_PER_WIDTH), len(WIDTHS)) / widths
+        dense = filters * mask, biases, np.full((2, len(mask)), 0.2), np.array([-3.0])
         return cls(slots, keys, embeddings, *(each.astype(np.float32) for each in dense))
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The probabilities for these log-odds."""
-    return (1 + np.tanh(logits / 2)) / 2
+    return np.exp(-np.logaddexp(0, -logits))
 
 
 @dataclass(frozen=True)
-class _WordCounts:
-    """In how many texts of each label each distinct word is, and which one each word is."""
+class _Counts:
+    """In how many texts of each label each distinct hash is, and the number of every hash."""
 
     keys: np.ndarray
     numbers: np.ndarray
@@ -115,14 +118,14 @@ class _WordCounts:
     base_rate: float
 
     @classmethod
-    def of(cls, hashes: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> "_WordCounts":
-        keys, numbers = np.unique(hashes, return_inverse=True)
-        pairs = np.sort(numbers << 32 | owners(offsets))
-        pairs = pairs[run_offsets(pairs)[:-1]]
-        total = np.bincount(pairs >> 32, minlength=len(keys))
-        positive = np.bincount(pairs >> 32, labels[pairs & (2**32 - 1)], len(keys))
-        base_rate = (positive.sum() + 1) / (total.sum() + 2)
-        return cls(keys, numbers, positive, total - positive, base_rate)
+    def of(cls, hashes: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> "_Counts":
+        encoded = pa.array(hashes.ravel()).dictionary_encode()
+        keys, numbers = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().reshape(-1, 2)
+        negative, positive = texts = np.zeros((2, len(keys)), np.float32)
+        for label, start, end in zip(labels, offsets[:-1], offsets[1:], strict=True):
+            # An index that occurs several times is still increased only once.
+            texts[label, numbers[start:end]] += 1
+        return cls(keys, numbers, positive, negative, (positive.sum() + 1) / (texts.sum() + 2))
 
     def evidence(self, positive: np.ndarray, negative: np.ndarray) -> np.ndarray:
         in_favour = np.log1p(positive / (_PRIOR_TEXTS * self.base_rate))
@@ -148,23 +151,31 @@ class _Trainer:
         self, words: np.ndarray, evidence: np.ndarray, lengths: np.ndarray, labels: np.ndarray
     ) -> None:
         model = self._model
-        rows, starts = _spaced(words, lengths)
-        inputs = model.embeddings[rows]
-        inputs[:, 0] = _spaced(evidence, lengths)[0]
+        rows, stretches = _in_stretches(words, lengths)
+        inputs = model.embeddings.take(rows, axis=0)
+        inputs[:, :, 0] = _in_stretches(evidence, lengths)[0]
         windows = _windows(inputs)
-        responses = model.filters @ windows.T
-        peaks = np.array([a + responses[:, a:b].argmax(axis=1) for a, b in pairwise(starts)])
-        pooled = np.maximum(responses[np.arange(len(responses)), peaks] + model.biases, 0)
-
-        errors = (sigmoid(pooled @ model.weights + model.intercept) - labels) / len(labels)
-        blame = np.outer(errors, model.weights) * (pooled > 0)
-        on_inputs = (blame[:, :, None] * model.filters).reshape(-1, CHANNELS)
+        responses = model.respond(windows)
+        local = np.maximum(responses.max(axis=1) + model.biases, 0)
+        pooled = _pooled(local, stretches)
+        logits = (pooled * model.weights).sum(axis=(1, 2)) + model.intercept
+        errors = (sigmoid(logits) - labels) / len(labels)
+
+        stretch, active = np.nonzero(local)
+        text, peaks = owners(stretches)[stretch], responses[stretch, :, active].argmax(axis=1)
+        is_greatest = local[stretch, active] == pooled[text, 0, active]
+        on_greatest, on_mean = model.weights[:, active]
+        blame = errors[text] * (on_greatest * is_greatest + on_mean / np.diff(stretches)[text])
+        by_filter = blame * (active == np.arange(len(model.filters))[:, None])
+        places = STRETCH_WORDS * stretch + peaks
+
+        on_inputs = (blame[:, None] * model.filters[active]).reshape(-1, CHANNELS)
         on_inputs[:, 0] = 0
-        touched = rows[peaks[:, :, None] + np.arange(_GAP)].ravel()
+        touched = rows[places[:, None] + np.arange(_WIDEST)].ravel()
         np.subtract.at(model.embeddings, touched, (_EMBEDDING_RATE * on_inputs).astype(np.float32))
         model.embeddings[0] = 0
-        on_filters = np.einsum("tf,tfc->fc", blame, windows[peaks]) * self._mask
-        self._adam(on_filters, blame.sum(axis=0), errors @ pooled, errors.sum())
+        on_filters = by_filter @ windows[places] * self._mask
+        self._adam(on_filters, by_filter.sum(axis=1), np.tensordot(errors, pooled, 1), errors.sum())
 
     def _adam(self, *gradients: np.ndarray) -> None:
         self._steps += 1
@@ -175,23 +186,32 @@ class _Trainer:
             parameter -= rate * mean / (np.sqrt(square) + 1e-8)
 
 
-def _batches(count: int, steps: int, random: np.random.Generator) -> Iterator[np.ndarray]:
-    for _ in range(steps if count else 0):
-        yield random.choice(count, min(count, _BATCH_TEXTS), replace=False)
+def _words_and_stems(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, starts, lengths, offsets = word_spans(texts, AT_PUNCTUATION)
+    stems = ~hash_spans(data, starts, np.minimum(lengths, STEM_BYTES))
+    return np.column_stack([hash_spans(data, starts, lengths), stems]), offsets
 
 
-def _spaced(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The lists with zeros after each, so that no window sees two, and where each starts."""
-    starts = offsets_of(lengths + _GAP)
-    spaced = np.zeros(starts[-1] + _GAP, values.dtype)
-    spaced[spans(starts[:-1], lengths)] = values
-    return spaced, starts
+def _in_stretches(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts padded with zeros to whole stretches, so that no window sees two of them."""
+    stretches = offsets_of((lengths + _WIDEST) // STRETCH_WORDS + 1)
+    padded = np.zeros((STRETCH_WORDS * stretches[-1] + _WIDEST, 2), values.dtype)
+    padded[spans(STRETCH_WORDS * stretches[:-1], lengths)] = values
+    return padded, stretches
 
 
 def _windows(inputs: np.ndarray) -> np.ndarray:
-    return np.hstack([inputs[shift : len(inputs) - _GAP + shift] for shift in range(_GAP)])
+    step = 2 * CHANNELS
+    views = np.lib.stride_tricks.sliding_window_view(inputs.ravel(), _WIDEST * step)
+    return np.ascontiguousarray(views[:-1:step])
+
+
+def _pooled(local: np.ndarray, stretches: np.ndarray) -> np.ndarray:
+    mean = np.add.reduceat(local, stretches[:-1]) / np.diff(stretches)[:, None]
+    return np.stack([np.maximum.reduceat(local, stretches[:-1]), mean], axis=1)
 
 
 def _filter_mask() -> np.ndarray:
     """All filters are stored at the greatest width, and are zero beyond their own."""
-    return np.arange(_GAP * CHANNELS) < CHANNELS * np.repeat(WIDTHS, FILTERS_PER_WIDTH)[:, None]
+    words = np.arange(_WIDEST).repeat(2 * CHANNELS)
+    return words < np.repeat(WIDTHS, FILTERS_PER_WIDTH)[:, None]

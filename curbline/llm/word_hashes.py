@@ -20,6 +20,12 @@ AT_PUNCTUATION = _folding(string.whitespace + string.punctuation)
 
 def word_hashes(texts: pa.Array | pa.ChunkedArray, split: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words in order, and each text's offsets among them. Null has no words."""
+    data, starts, lengths, offsets = word_spans(texts, split)
+    return hash_spans(data, starts, lengths), offsets
+
+
+def word_spans(texts: pa.Array | pa.ChunkedArray, split: bytes) -> tuple[np.ndarray, ...]:
+    """The translated bytes, the start and length of each word, and each text's word offsets."""
     raw, offsets = flat_bytes(texts)
     data = np.frombuffer(raw.tobytes().translate(split), np.uint8)
     in_word = data != ord(" ")
@@ -28,4 +34,4 @@ def word_hashes(texts: pa.Array | pa.ChunkedArray, split: bytes) -> tuple[np.nda
     joined[offsets] = False
     starts = np.flatnonzero(in_word & ~joined[:-1])
     lengths = np.flatnonzero(in_word & ~joined[1:]) + 1 - starts
-    return hash_spans(data, starts, lengths), np.searchsorted(starts, offsets)
+    return data, starts, lengths, np.searchsorted(starts, offsets)
