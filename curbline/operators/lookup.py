@@ -5,11 +5,12 @@ plain shuffle join would leave most of the work to one or two tasks.
 """
 
 import math
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType, StructField, VariantType
+from pyspark.sql.types import AtomicType, StringType, StructField
 
 from curbline.functions.columns import quoted
 from curbline.operators.frames import small_frame
@@ -63,6 +64,8 @@ def lookup(rows: DataFrame, *tables: LookupTable, how: str = "left") -> DataFram
     """
     large = [table for table in tables if not table.is_small]
     hot = _hot_keys(rows, [table.key for table in large]) if large else {}
+    if any(hot.values()):
+        rows = _with_row_ids(rows)
     for table in large:
         if hot[table.key]:
             rows = _salted_join(rows, table, hot[table.key], how)
@@ -71,7 +74,17 @@ def lookup(rows: DataFrame, *tables: LookupTable, how: str = "left") -> DataFram
     for table in tables:
         if table.is_small:
             rows = rows.join(F.broadcast(table.rows), table.key, how)
-    return rows
+    return rows.drop("_row_id") if any(hot.values()) else rows
+
+
+def _with_row_ids(rows: DataFrame) -> DataFrame:
+    """Tell even identical rows apart. Sorting each task's rows first gives a retry the same ids."""
+    values = [
+        F.to_json(quoted(name)) if re.search("map<|variant", kind) else F.col(quoted(name))
+        for name, kind in rows.dtypes
+    ]
+    in_order = rows.sortWithinPartitions(F.xxhash64(*values, *(each.isNull() for each in values)))
+    return in_order.withColumn("_row_id", F.monotonically_increasing_id())
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> dict[str, list[tuple[int, int]]]:
@@ -88,10 +101,6 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> dict[str, list[tuple[int, int
 def _salted_join(
     rows: DataFrame, table: LookupTable, hot: list[tuple[int, int]], how: str
 ) -> DataFrame:
-    """The salt is a hash of the row, so a retried task draws the same.
-
-    Rows that are equal in every column share a salt; Spark's skew join splits those.
-    """
     parts = F.broadcast(small_frame(rows.sparkSession, hot, "_hot_key long, _salts long"))
     key_hash = F.xxhash64(F.col(table.key).try_cast(rows.schema[table.key].dataType))
 
@@ -99,12 +108,7 @@ def _salted_join(
         marked = frame.join(parts, key_hash == F.col("_hot_key"), "left")
         return marked.withColumn("_salt", salt).drop("_hot_key", "_salts")
 
-    hashable = [
-        quoted(field.name)
-        for field in rows.schema
-        if isinstance(field.dataType, AtomicType) and not isinstance(field.dataType, VariantType)
-    ]
     salts = F.coalesce("_salts", F.lit(1))
-    spread = salted(rows, F.pmod(F.xxhash64(table.key, *hashable), salts))
+    spread = salted(rows, F.pmod(F.xxhash64("_row_id"), salts))
     copies = salted(table.rows, F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
     return spread.join(copies, [table.key, "_salt"], how).drop("_salt")

@@ -50,6 +50,11 @@ def test_numbering_and_pages_follow_the_ids(spark, chance, count):
     assert [tuple(row) for page in pages for row in page] == expected
 
 
+def test_the_number_of_ranges_follows_the_rows(spark):
+    ranges = Numbering(spark.range(0, 60_000, 3), "id", rows_per_range=100).ranges
+    assert len(ranges.starts) > 150 and max(ranges.sizes) <= 200 and sum(ranges.sizes) == 20_000
+
+
 @pytest.fixture
 def no_broadcast(monkeypatch):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
@@ -78,6 +83,15 @@ def test_salted_lookup_spreads_identical_rows_over_tasks(spark):
     assert max(row["count"] for row in tasks.collect()) < 1000
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_lookup_never_stores_its_large_side(spark, monkeypatch):
+    table = LookupTable.measured(spark.range(3).toDF("key"), "key")
+    monkeypatch.delattr(lookup, "materialize")
+    joined = lookup.lookup(spark.range(100).selectExpr("id % 2 AS key"), table, how="inner")
+    assert joined.count() == 100
+    assert set(joined.inputFiles()) == set(table.rows.inputFiles())
+
+
 def test_a_small_lookup_table_is_broadcast(spark):
     table = LookupTable.measured(spark.range(10), "id")
     assert "BroadcastHashJoin" in physical_plan(lookup.lookup(spark.range(100), table))
@@ -161,6 +175,7 @@ def test_components_follow_chains_of_any_length(spark, chance, monkeypatch, edge
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_chunk)
     monkeypatch.setattr(components, "CHUNK_BYTES", 1)
+    monkeypatch.setattr(components, "FEW_EDGES", edges_per_chunk)
     straight, winding = range(300), chance.sample(range(1000, 1200), 200)
     star, alone = range(2000, 2200), [-5]
     edges = [
