@@ -10,6 +10,7 @@ from curbline.functions import clock
 from curbline.functions.columns import ColumnOrName
 from curbline.functions.measures import ticket_count
 from curbline.models.events import OCCUPIED, VACANT
+from curbline.models.facts import fact_citation
 from curbline.models.policies import current_policies
 from curbline.models.star_keys import violation_labels
 from curbline.operators.frames import calendar_days, select_once, union_all
@@ -52,8 +53,15 @@ def with_enforcement_share(spaces: DataFrame, fact: DataFrame) -> DataFrame:
     return rated.fillna(0.0, "enforcement_share")
 
 
-def patrol_hours(fact: DataFrame, inventory: DataFrame) -> DataFrame:
-    """For each block face, weekday and hour, the share of such days that saw a ticket there."""
+def patrol_hours(citations: DataFrame, inventory: DataFrame) -> DataFrame:
+    """For each block face, weekday and hour, the share of such days that saw a ticket there.
+
+    Dates after the latest extract are slips of the pen, and count neither way.
+    """
+    runs = citations.select(RUN_ID).distinct()
+    (today,) = runs.agg(F.max(clock.date_of(clock.run_time(RUN_ID)))).first()
+    dated = select_once(fact_citation(citations), "meter_key", "date_key", "time_of_day_key")
+    fact = dated.where(F.col("date_key") <= today)
     hour = clock.time_parts("time_of_day_key")["hour"].alias("hour")
     metered = fact.where(F.col("meter_key").isNotNull())
     visits = select_once(metered, F.col("meter_key").alias("spaceid"), "date_key", hour).dropna()

@@ -12,6 +12,7 @@ from curbline.operators.components import connected_components
 from curbline.operators.frames import select_once
 from curbline.operators.lookup import LookupTable, lookup
 from curbline.operators.ranking import first_per_key, least_first
+from curbline.storage.workspace import materialize
 
 NUMBERS_PER_BLOCK = 100
 
@@ -69,7 +70,9 @@ def match_blocks(rows: DataFrame, inventory: DataFrame) -> DataFrame:
     without meters gets the face opposite or else the next one along its side; otherwise the match
     is ``none``. Faces offer themselves to their neighbours, so the match is a plain lookup.
     """
-    faces = current_policies(inventory, "blockface").groupBy("blockface").count()
+    spelled = current_policies(inventory, "blockface").groupBy("blockface").count()
+    parsed = _with_words(spelled, "blockface").withColumns(addresses.first_address("words"))
+    faces = materialize(parsed.drop("words"))
     offers = [
         F.struct(
             _face_key(step, across).alias("face"),
@@ -78,15 +81,16 @@ def match_blocks(rows: DataFrame, inventory: DataFrame) -> DataFrame:
         )
         for rank, (name, step, across) in enumerate(_BLOCK_MATCHES)
     ]
-    offered = _parsed(faces, "blockface").select("blockface", "count", F.inline(F.array(*offers)))
+    offered = faces.select("blockface", "count", F.inline(F.array(*offers)))
     # Of several spellings of one face, that of the most spaces is its name.
     order = [F.asc("rank"), F.desc("count"), F.asc("blockface")]
     best = first_per_key(offered.where(F.col("face").isNotNull()), ["face"], order)
     table = LookupTable.measured(best.select("face", "blockface", "match"), "face")
-    matched = lookup(_parsed(rows, "location").withColumn("face", _face_key()), table)
-    return matched.select(*rows.columns, "house_number", "street", "blockface", "match").fillna(
-        "none", "match"
-    )
+    stored = materialize(rows)
+    known = _known_addresses(stored.select("location").distinct(), faces.select("street").dropna())
+    placed = lookup(known.withColumn("face", _face_key()), table).drop("face")
+    matched = lookup(stored, LookupTable.measured(placed, "location")).fillna("none", "match")
+    return matched.select(*rows.columns, "house_number", "street", "blockface", "match")
 
 
 def unplaced_ticket_blocks(citations: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -102,13 +106,33 @@ def _with_address(citations: DataFrame, *columns: str) -> DataFrame:
     return written.withColumn("address", squeezed_upper("location")).drop("location")
 
 
-def _parsed(rows: DataFrame, column: str) -> DataFrame:
-    return select_once(
-        rows.withColumn("standard", addresses.standard_address(column)),
-        *rows.columns,
-        addresses.house_number("standard").alias("house_number"),
-        addresses.street("standard").alias("street"),
+def _with_words(rows: DataFrame, column: str) -> DataFrame:
+    return select_once(rows, "*", addresses.standard_words(column).alias("words"))
+
+
+def _known_addresses(locations: DataFrame, streets: DataFrame) -> DataFrame:
+    """The first house number in each whole ``location`` that a known ``street`` follows.
+
+    The longest run of words that names a street counts. A street also goes by its name without
+    the type, if no other has that name and the text does not give it another type.
+    """
+    spellings = F.posexplode(F.array("street", addresses.without_type("street")))
+    is_full = F.col("shortened") == 0
+    only_street = F.when(F.min("street") == F.max("street"), F.min("street"))
+    names = (
+        streets.select("street", spellings.alias("shortened", "name"))
+        .groupBy("name")
+        .agg(F.bool_or(is_full).alias("is_full"), only_street.alias("street"))
+        .withColumn("street", F.when(F.col("is_full"), F.col("name")).otherwise(F.col("street")))
     )
+    table = LookupTable.measured(names.dropna(), "name")
+    (lengths,) = table.rows.agg(F.collect_set(F.size(F.split("name", " ")))).first()
+
+    runs = F.inline(addresses.mentions("words", lengths))
+    found = lookup(_with_words(locations, "location").select("location", runs), table, how="inner")
+    whole = found.where(F.col("is_full") | ~F.col("goes_on"))
+    best = first_per_key(whole, ["location"], [F.asc("place"), F.desc("length")])
+    return best.select("location", "house_number", "street")
 
 
 def _face_key(step: int = 0, across: bool = False) -> Column:

@@ -59,8 +59,7 @@ def report_open_space_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def block_patrol_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each block face is to be ticketed in each hour of the week."""
-    (fact,) = _gold(spark, data_dir, "fact_citation")
-    return enforcement.patrol_hours(fact, read_typed(spark, data_dir, INVENTORY))
+    return enforcement.patrol_hours(*_typed(spark, data_dir, CITATIONS, INVENTORY))
 
 
 def top_violations_by_agency(spark: SparkSession, data_dir: str) -> DataFrame:

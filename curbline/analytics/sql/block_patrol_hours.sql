@@ -9,6 +9,7 @@ SELECT
 FROM (
     SELECT *, count(DISTINCT date_key) OVER (PARTITION BY isodow(date_key)) AS such_days
     FROM fact_citation
+    WHERE date_key <= (SELECT max(try_strptime(run_id, '%Y%m%d_%H%M%S')) FROM parking_citations)
 )
 JOIN current_policies ON spaceid = meter_key
 WHERE blockface IS NOT NULL AND date_key IS NOT NULL AND time_of_day_key IS NOT NULL

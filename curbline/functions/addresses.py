@@ -1,9 +1,11 @@
-"""Reading house number and street from a hand-written address."""
+"""Reading house numbers and streets from hand-written addresses."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from curbline.functions.columns import ColumnOrName
+from curbline.functions.columns import ColumnOrName, as_column, constant_array
 
 # The short form of each street type, and its other common spellings.
 _STREET_TYPES = {
@@ -27,29 +29,58 @@ _DIRECTIONS = {"N": ("NORTH",), "E": ("EAST",), "S": ("SOUTH",), "W": ("WEST",)}
 _ACCENTED = "ÀÁÂÃÄÅÇÈÉÊËÌÍÎÏÑÒÓÔÕÖÙÚÛÜÝ"
 _PLAIN = "AAAAAACEEEEIIIINOOOOOUUUUY"
 
-_HOUSE_NUMBER = r"\A(\d{1,9})[A-Z]? "
+_HOUSE_NUMBER = r"(\d{1,9})[A-Z]?"
+_TYPE = f"(?:{'|'.join(_STREET_TYPES)})"
 
 
-def standard_address(value: ColumnOrName) -> Column:
-    """The address in plain capitals and short forms, less the note after a comma or line break."""
-    text = F.regexp_replace(value, r"(?s)[,;(\r\n].*", "")
+def standard_words(value: ColumnOrName) -> Column:
+    """All words of the text in plain capitals and short forms, with ``,`` between its clauses."""
+    text = F.regexp_replace(value, r"[;()\r\n]", ",")
     text = F.translate(F.upper(text), _ACCENTED, _PLAIN)
-    words = F.regexp_extract_all(text, F.lit(r"[\p{L}\d]+"), 0)
+    words = F.regexp_extract_all(text, F.lit(r"[\p{L}\d]+|,"), 0)
     short_forms = {
         spelling: short
         for short, spellings in (_STREET_TYPES | _DIRECTIONS).items()
         for spelling in spellings
     }
     short_form = F.map_from_arrays(F.lit(list(short_forms)), F.lit(list(short_forms.values())))
-    return F.array_join(F.transform(words, lambda word: F.coalesce(short_form[word], word)), " ")
+    return F.transform(words, lambda word: F.coalesce(short_form[word], word))
+
+
+def first_address(words: ColumnOrName) -> dict[str, Column]:
+    """The first ``house_number`` in standard words, and the rest of its clause as ``street``."""
+    text, pattern = F.array_join(words, " "), rf"(?:\A| ){_HOUSE_NUMBER} ([^,]*[^, ])"
+    number, street = (F.nullif(F.regexp_extract(text, pattern, part), F.lit("")) for part in (1, 2))
+    return {"house_number": number.cast("int"), "street": street}
+
+
+def without_type(street: ColumnOrName) -> Column:
+    """A standard street without its closing type; null if it has none."""
+    return F.nullif(F.regexp_extract(street, rf"\A(.+) {_TYPE}\z", 1), F.lit(""))
+
+
+def mentions(words: ColumnOrName, name_lengths: Sequence[int]) -> Column:
+    """Every ``house_number`` in standard words, with each run of words after it as a ``name``.
 
+    Runs have one of the ``name_lengths``. ``place`` and ``length`` say where a run lies, and
+    ``goes_on`` that a street type follows in the next two words, so that it is only part of a name.
+    """
+    words, lengths = as_column(words), constant_array(name_lengths, "int")
 
-def house_number(address: ColumnOrName) -> Column:
-    """The number that opens a standard address."""
-    return F.regexp_extract(address, _HOUSE_NUMBER, 1).try_cast("int")
+    def mention(number: Column, place: Column, length: Column) -> Column:
+        following = F.array_join(F.slice(words, place + length + 2, 2), " ")
+        return F.struct(
+            number.alias("house_number"),
+            F.array_join(F.slice(words, place + 2, length), " ").alias("name"),
+            place.alias("place"),
+            length.alias("length"),
+            following.rlike(rf"\A(?:[^, ]+ )?{_TYPE}(?: |\z)").alias("goes_on"),
+        )
 
+    def from_word(word: Column, place: Column) -> Column:
+        number = F.regexp_extract(word, rf"\A{_HOUSE_NUMBER}\z", 1).try_cast("int")
+        fitting = F.filter(lengths, lambda length: place + length < F.size(words))
+        found = F.transform(fitting, lambda length: mention(number, place, length))
+        return F.when(number.isNotNull(), found)
 
-def street(address: ColumnOrName) -> Column:
-    """The street of a standard address, less any words after its type, such as ``REAR``."""
-    pattern = rf"{_HOUSE_NUMBER}(.+? (?:{'|'.join(_STREET_TYPES)})(?= |\z)|.+)"
-    return F.nullif(F.regexp_extract(address, pattern, 2), F.lit(""))
+    return F.flatten(F.array_compact(F.transform(words, from_word)))

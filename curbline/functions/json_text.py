@@ -1,7 +1,8 @@
 """Reading JSON strictly: text that is cut off or followed by more text gives null.
 
 Spark's parsers stop after the first value. To make them look at the rest, the text is parsed
-as part of a larger document.
+as the first element of a list whose second is made from the text's own hash. Text that closes
+the list early, or adds elements, cannot supply that.
 """
 
 from pyspark.sql import Column
@@ -9,16 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbline.functions.casts import to_double
-from curbline.functions.columns import ColumnOrName, as_column
+from curbline.functions.columns import ColumnOrName, as_column, let
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _BARE_FRACTION = r'("\s*:\s*)(-?\d+[.eE][-+\deE]+)(?=\s*[,}])'
 
 
-def _one_object(text: Column, data_type: str = "map<string,string>") -> Column:
-    document = F.concat(F.lit("["), text, F.lit(",null]"))
-    parsed = F.array(F.from_json(document, f"array<{data_type}>", _STANDARD_JSON))
-    return F.get(F.get(F.filter(parsed, lambda values: F.size(values) == 2), 0), 0)
+def _one_object(text: Column, data_type: str = "map<string,string>", key: str = "end") -> Column:
+    seal = F.xxhash64(text).cast("string")
+    document = F.concat(F.lit("["), text, F.lit(f',{{"{key}":"'), seal, F.lit('"}]'))
+    parsed = F.from_json(document, f"array<{data_type}>", _STANDARD_JSON)
+    return let(parsed, lambda values: F.when(F.get(values, 1)[key] == seal, F.get(values, 0)))
 
 
 def record_fields(payload: ColumnOrName) -> Column:
@@ -42,13 +44,32 @@ def record_struct(payload: ColumnOrName, schema: StructType) -> Column:
     """Like :func:`record_fields`, but only the text fields of ``schema``, which is faster."""
     text = as_column(payload)
     all_quoted = F.when(text.rlike(_BARE_FRACTION), F.to_json(record_fields(text))).otherwise(text)
-    return _one_object(all_quoted, schema.simpleString())
+    return let(all_quoted, lambda each: _one_object(each, schema.simpleString(), schema.names[0]))
 
 
-def to_variant(text: ColumnOrName) -> Column:
-    """JSON text as a semi-structured value."""
-    document = F.concat(F.lit('[{"v":'), text, F.lit("}]"))
-    return F.try_variant_get(F.try_parse_json(document), "$[0].v", "variant")
+def to_variant(value: ColumnOrName) -> Column:
+    """JSON text as a semi-structured value. Of a repeated key, the first value counts."""
+    text = as_column(value)
+    seal = F.xxhash64(text).cast("string")
+
+    def unsealed(values: Column) -> Column:
+        rebuilt = let(_one_object(text), _without_repeated_keys)
+        first = F.try_variant_get(values, "$[0]", "variant")
+        return F.when(values.isNull(), rebuilt).when(text_at(values, "$[1]") == seal, first)
+
+    document = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
+    return F.when(text.isNotNull(), let(F.try_parse_json(document), unsealed))
+
+
+def _without_repeated_keys(fields: Column) -> Column:
+    """A variant cannot hold a key twice, so such an object is rebuilt from its fields' texts."""
+    keys = F.array_distinct(F.map_keys(fields))
+
+    def value_of(key: Column) -> Column:
+        nested = F.when(fields[key].rlike(r"\A[\[{]"), F.try_parse_json(fields[key]))
+        return F.coalesce(nested, fields[key].cast("variant"))
+
+    return F.to_variant_object(F.map_from_arrays(keys, F.transform(keys, value_of)))
 
 
 def text_at(value: ColumnOrName, path: str) -> Column:

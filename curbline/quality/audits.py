@@ -97,10 +97,24 @@ def run_completeness(raw: Mapping[Dataset, DataFrame]) -> DataFrame:
     return runs.withColumn("is_partial", F.coalesce(is_partial, F.lit(False)))
 
 
+def run_contents(raw: Mapping[Dataset, DataFrame]) -> DataFrame:
+    """The rows, distinct keys and filled cells of each dataset and run; a null run is a group."""
+
+    def contents(dataset: Dataset) -> DataFrame:
+        return raw[dataset].groupBy(RUN_ID).agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct(dataset.key).alias("distinct_keys"),
+            F.sum(F.size(F.array_compact(F.array(*dataset.columns)))).alias("filled_cells"),
+        )
+
+    return union_tagged({dataset.name: contents(dataset) for dataset in raw}, "dataset")
+
+
 def reporting_lag(citations: DataFrame, late_days: int = 30) -> DataFrame:
     """For each run, how old the tickets were that no earlier run had, and how many were late.
 
     This shows how long the latest days of a dashboard stay too low. The first run is the backlog.
+    A ticket whose date is unreadable or after its run is counted as new, but has no lag.
     """
     numbered = citations.where(F.col("ticket_number").isNotNull())
     tickets = numbered.groupBy("ticket_number").agg(
@@ -109,7 +123,7 @@ def reporting_lag(citations: DataFrame, late_days: int = 30) -> DataFrame:
     lag = F.datediff(clock.date_of(clock.run_time(RUN_ID)), "issued")
     return (
         select_once(tickets, RUN_ID, lag.alias("lag"))
-        .where(F.col("lag") >= 0)
+        .withColumn("lag", F.when(F.col("lag") >= 0, F.col("lag")))
         .groupBy(RUN_ID)
         .agg(
             F.count("*").alias("new_tickets"),

@@ -3,8 +3,8 @@ SELECT
     first_run AS run_id,
     count(*) AS new_tickets,
     count(*) FILTER (lag > 30) AS late_tickets,
-    avg(lag) AS mean_lag_days,
-    max(lag)::INTEGER AS max_lag_days
+    avg(lag) FILTER (lag >= 0) AS mean_lag_days,
+    (max(lag) FILTER (lag >= 0))::INTEGER AS max_lag_days
 FROM (
     SELECT
         min(run_id) AS first_run,
@@ -13,5 +13,4 @@ FROM (
     WHERE ticket_number IS NOT NULL
     GROUP BY ticket_number
 )
-WHERE lag >= 0
 GROUP BY first_run

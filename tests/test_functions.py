@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from curbline.datasets import text_schema
 from curbline.functions import addresses, casts, clock, geo, json_text, keys, tariffs, text
 from curbline.operators.frames import small_frame
 
@@ -159,6 +160,12 @@ def test_a_record_is_exactly_one_json_object(check):
     check(json_text.record_fields, expected | dict.fromkeys(malformed))
 
 
+def test_text_cannot_pass_by_closing_the_list_around_it(check):
+    page_tails = ['{"a":"1"},' + rest for rest in ('{"b":"2"}]', "null]", '{"end":"0"}', "[1")]
+    check(json_text.record_fields, dict.fromkeys(page_tails))
+    check(lambda value: json_text.record_struct(value, text_schema("a")), dict.fromkeys(page_tails))
+
+
 def test_bare_numbers_keep_their_spelling(check):
     expected = {
         '{"a": 68.50, "b": {"x": 1.5}}': {"a": "68.50", "b": '{"x":1.5}'},
@@ -171,6 +178,8 @@ def test_bare_numbers_keep_their_spelling(check):
 def test_numbers_in_semi_structured_values(check):
     unreadable = ['{"x": "N/A"}', '{"X": 1}', '{"x": true}', '{"x": 1', '{"x": 1} more', ""]
     readable = {'{"x": "40.31"}': 40.31, '{"x": 0.00000001}': 1e-8, '{"y": 1, "x": 5E-4}': 0.0005}
+    unreadable += ['{"x":"1"},"y":3', '{"x": 1}}]', '{"x": 1}]', '{"x": 1},2', '{"x": 1, "x": 2']
+    readable |= {'{"n": 1, "x": "2", "n": {}}': 2.0, '{"n": {"a": 1, "a": 2}, "x": 3.5}': 3.5}
 
     def number(value):
         return json_text.number_at(json_text.to_variant(value), "$.x")
@@ -199,15 +208,15 @@ def test_time_limits(check):
     check(tariffs.limit_minutes, {"30MIN": 30, " 2 h r": 120} | dict.fromkeys(unreadable))
 
 
-def test_addresses_lose_notes_and_spelling(check):
+def test_a_street_is_kept_whole_in_standard_spelling(check):
     def parsed(value):
-        address = addresses.standard_address(value)
-        return F.concat_ws("|", addresses.house_number(address), addresses.street(address))
+        return F.concat_ws("|", *addresses.first_address(addresses.standard_words(value)).values())
 
     expected = {
         "1964  ñorkranav street ": "1964|NORKRANAV ST",
-        "12B North Elm Blvd. REAR": "12|N ELM BL",
+        "12B North Elm Blvd. (rear)": "12|N ELM BL",
         "10 ST MARY MARKET PLZ, by the gate\nsee photo": "10|ST MARY MARKET PLZ",
+        "lot B; 200 N AVENUE 50": "200|N AV 50",
         "7 BROADWAY": "7|BROADWAY",
         " REAR": "",
     }

@@ -71,6 +71,27 @@ def test_addresses_lead_to_the_block_of_the_meter_that_they_do_not_name(spark, d
     assert matched.agg(F.avg(is_right)).first()[0] > 0.97
 
 
+def test_the_longest_known_street_anywhere_in_the_text_decides(spark):
+    streets = ["100 N ST ANDREWS PL", "200 N AVENUE 50", "300 W COURT ST", "400 ELM ST"]
+    rivals = ["400 ELM ST EXTENSION", "500 OAK ST", "500 OAK AV"]
+    expected = {
+        "110 N ST JAMES PL": None,
+        "110 North St. Andrews Place": "100 N ST ANDREWS PL",
+        "210 N AVENUE 64": None,
+        "210 N AVE 50 REAR": "200 N AVENUE 50",
+        "310 W COURT AV": None,
+        "410 ELM": "400 ELM ST",
+        "410 ELM PARK RD": None,
+        "REAR OF 410 ELM ST": "400 ELM ST",
+        f"2 cars, {'by the gate; ' * 400}\n410 ELM ST": "400 ELM ST",
+        "410 ELM ST EXTENSION": "400 ELM ST EXTENSION",
+        "510 OAK": None,
+    }
+    spaces = typed(spark, INVENTORY, *({"spaceid": x, "blockface": x} for x in streets + rivals))
+    written = typed(spark, CITATIONS, *({"location": text} for text in expected))
+    assert dict(rows(places.match_blocks(written, spaces), "location", "blockface")) == expected
+
+
 def test_only_unplaced_tickets_are_matched_and_to_the_closest_face(spark):
     faces = ["200 ELM ST", "200 ELM ST", "200 Elm St", "500 ELM ST", "501 ELM ST", "", None]
     spaces = ({"spaceid": f"S{i}", "blockface": face} for i, face in enumerate(faces))

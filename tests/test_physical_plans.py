@@ -12,6 +12,7 @@ from curbline.models.star import read_star
 from curbline.operators.queries import page_of_citations
 from curbline.quality import queries as quality
 from curbline.queries import all_queries
+from curbline.storage import files
 from tests.builders import physical_plan
 
 ANALYSES = {
@@ -27,10 +28,15 @@ def scanned_columns(frame):
 
 
 @pytest.mark.parametrize("name", ANALYSES)
-def test_no_analysis_has_a_cross_join_a_python_udf_or_a_global_window(spark, tiny_dir, name):
-    plan = physical_plan(ANALYSES[name](spark, tiny_dir))
-    assert not re.search("CartesianProduct|NestedLoop|EvalPython", plan)
-    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
+def test_no_analysis_has_a_cross_join_a_python_udf_or_a_global_window(
+    spark, tiny_dir, monkeypatch, name
+):
+    writer, stored = files.table_writer, []
+    monkeypatch.setattr(files, "table_writer", lambda rows: stored.append(rows) or writer(rows))
+    result = ANALYSES[name](spark, tiny_dir)
+    for plan in map(physical_plan, [*stored, result]):
+        assert not re.search("CartesianProduct|NestedLoop|EvalPython", plan)
+        assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
 
 
 @pytest.mark.parametrize(
