@@ -4,7 +4,7 @@ import argparse
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,19 +15,26 @@ from curbline.models.facts import fact_citation
 from curbline.models.silver import clean
 from curbline.models.staging import stage
 from curbline.models.star import GOLD_TABLES, wide_citations
-from curbline.plans import incremental_ingest, ingest, layers, relational, retention, upsert
+from curbline.plans import ingest, layers, relational, retention, upsert
+from curbline.plans.compaction import ROWS_PER_FILE, TIME_COLUMNS, compact_silver
+from curbline.plans.daily import run_daily
+from curbline.plans.incremental_ingest import (
+    backfill_citations,
+    load_new_citations,
+    loaded_citations,
+)
 from curbline.plans.location_merge import merge_locations
 from curbline.plans.monthly_fact import ISSUE_MONTH, refresh_months
-from curbline.plans.refresh import build_report, read_gold, refresh, refresh_selected
+from curbline.plans.refresh import build_models, build_report, read_gold, refresh, refresh_selected
 from curbline.quality.file_check import check_citation_files
 from curbline.quality.validation import validate_bronze
 from curbline.queries import all_queries
 from curbline.session import build_session
 from curbline.sources import bronze, crawler
-from curbline.sources.csv_exports import read_export_file, read_export_lines
+from curbline.sources.csv_exports import read_export_file
 from curbline.sources.database import Database
 from curbline.sources.feeds import captured_sources
-from curbline.sources.portal import PAGE_SIZE, HttpSource, PagedSource, read_pages
+from curbline.sources.portal import PAGE_SIZE, HttpSource, PagedSource
 from curbline.storage.catalog import Catalog
 from curbline.storage.lake import Lake
 from curbline.streaming import citations, sensors, turnover, vacating
@@ -55,28 +62,35 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(args.rows, truncate=40)
 
 
+def _daily(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    """Extract the datasets, expire old runs, rebuild every layer and show the dashboard."""
+    sources = _sources(lake, args, DATASETS)
+    return run_daily(lake, sources, args.run_time, _options(args), args.keep_days)
+
+
 def _ingest(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Extract the datasets page by page as one bronze run, and update the catalog."""
     sources = _sources(lake, args, DATASETS)
-    ingest.with_retries(
-        lambda: ingest.ingest_all(lake, sources, args.run_time, _options(args)), args.retries
-    )
+    ingest.ingest_all(lake, sources, args.run_time, _options(args))
     return bronze.load_report(lake, list(sources)).orderBy(F.desc(RUN_ID), "dataset")
 
 
+def _ingest_history(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    """Show how often each run tried each dataset, and with what outcome."""
+    return ingest.ingest_outcomes(lake).orderBy(F.desc(RUN_ID), "dataset")
+
+
 def _ingest_new(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Extract only the citations added since the last such load, or all with --backfill."""
     source = _sources(lake, args, [CITATIONS])[CITATIONS]
-    if args.backfill:
-        incremental_ingest.backfill_citations(lake, source, args.run_time, _options(args))
-    else:
-        incremental_ingest.load_new_citations(lake, source, args.run_time, _options(args))
-    return incremental_ingest.loaded_citations(lake).groupBy("load_kind").count()
+    load, options = backfill_citations if args.backfill else load_new_citations, _options(args)
+    ingest.with_retries(lambda _: load(lake, source, args.run_time, options), options)
+    return loaded_citations(lake).groupBy("load_kind").count()
 
 
 def _ingest_exports(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Land the occupancy CSV exports in FOLDER/run_id=<stamp>/, and show the rejected lines."""
-    ingest.ingest_exports(lake, read_export_lines(lake.spark, args.folder))
+    ingest.ingest_export_files(lake, args.folder)
     return ingest.rejected_lines(lake)
 
 
@@ -86,11 +100,17 @@ def _import_tables(lake: Lake, args: argparse.Namespace) -> DataFrame:
     return bronze.load_report(lake).orderBy(RUN_ID, "dataset")
 
 
+def _import_files(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    """Land the files in FOLDER/<dataset>/ that carry their run only in their name."""
+    bronze.import_run_named(lake, args.folder, args.unstamped_run)
+    return bronze.load_report(lake).orderBy(RUN_ID, "dataset")
+
+
 def _load_records(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Replace a dataset's table in a relational database by the portal's records."""
     dataset = _DATASETS[args.dataset]
     source = _sources(lake, args, [dataset], recent_only=False)[dataset]
-    pages = read_pages(lake.spark, source, args.page_size, args.readers)
+    pages = source.pages(lake.spark, args.page_size, args.readers)
     relational.load_records(_database(args), dataset, pages)
     return _database(args).read_table(lake.spark, dataset.name)
 
@@ -128,6 +148,11 @@ def _clean(lake: Lake, args: argparse.Namespace) -> None:
     layers.clean_all(lake, latest_only=args.latest_only)
 
 
+def _compact(lake: Lake, args: argparse.Namespace) -> None:
+    """Rewrite a silver table as few files in time order."""
+    compact_silver(lake, _DATASETS[args.dataset], args.rows_per_file)
+
+
 def _stage(lake: Lake, args: argparse.Namespace) -> DataFrame:
     """Load the staging tables from silver and publish their views."""
     return layers.staging_summary(layers.stage_all(lake))
@@ -142,6 +167,16 @@ def _refresh(lake: Lake, args: argparse.Namespace) -> DataFrame | None:
     return build_report(lake, args.build_id) if args.build_id else None
 
 
+def _build(lake: Lake, args: argparse.Namespace) -> None:
+    """Build all gold tables, or only selected ones, from the stored staging tables."""
+    build_models(lake, args.select)
+
+
+def _restore(lake: Lake, args: argparse.Namespace) -> DataFrame:
+    """Go back to a table's previous version, or to a given one."""
+    return Catalog(lake).restore(args.table, args.version).groupBy().count()
+
+
 def _widen(lake: Lake, args: argparse.Namespace) -> None:
     """Replace the table citation_wide from the stored gold tables."""
     Catalog(lake).replace("citation_wide", wide_citations(read_gold(lake)))
@@ -213,7 +248,8 @@ def _sources(
 
 
 def _options(args: argparse.Namespace) -> ingest.ExtractOptions:
-    return ingest.ExtractOptions(args.page_size, args.readers, args.rows_per_file)
+    retry = {"retries": args.retries, "retry_delay": timedelta(seconds=args.retry_delay)}
+    return ingest.ExtractOptions(args.page_size, args.readers, args.rows_per_file, **retry)
 
 
 def _database(args: argparse.Namespace) -> Database:
@@ -247,28 +283,42 @@ def _parser() -> argparse.ArgumentParser:
     landing = argparse.ArgumentParser(add_help=False)
     landing.add_argument("--run-time", **time)
     landing.add_argument("--rows-per-file", type=int, default=bronze.ROWS_PER_FILE)
+    landing.add_argument("--retries", type=int, default=1, help="for each failed dataset")
+    landing.add_argument("--retry-delay", type=float, default=300, metavar="SECONDS")
+    keeping = argparse.ArgumentParser(add_help=False)
+    keeping.add_argument("--keep-days", type=int, default=retention.KEEP_DAYS)
     database = argparse.ArgumentParser(add_help=False)
     database.add_argument("--jdbc-url", required=True)
     database.add_argument("--user", help=f"the password is read from {PASSWORD_VARIABLE}")
     runs = argparse.ArgumentParser(add_help=False)
     runs.add_argument("--latest-only", action="store_true", help="read only the latest run")
 
-    add(_ingest, portal, landing).add_argument("--retries", type=int, default=1)
+    add(_daily, portal, landing, keeping)
+    add(_ingest, portal, landing)
+    add(_ingest_history)
     add(_ingest_new, portal, landing).add_argument("--backfill", action="store_true")
     add(_ingest_exports).add_argument("folder")
     add(_import_tables).add_argument("folder")
+    import_files = add(_import_files)
+    import_files.add_argument("folder")
+    import_files.add_argument("--unstamped-run", required=True, help="for files without a stamp")
     add(_load_records, portal, database).add_argument("dataset", choices=_DATASETS)
     add(_load_export, database).add_argument("file")
     add(_crawl)
-    expire = add(_expire)
-    expire.add_argument("--as-of", **time)
-    expire.add_argument("--keep-days", type=int, default=retention.KEEP_DAYS)
+    add(_expire, keeping).add_argument("--as-of", **time)
     add(_validate)
     check_files = add(_check_files)
     check_files.add_argument("folder")
     check_files.add_argument("quarantine")
     add(_clean, runs)
+    compact = add(_compact)
+    compact.add_argument("dataset", choices=[dataset.name for dataset in TIME_COLUMNS])
+    compact.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
     add(_stage)
+    add(_build).add_argument("--select", nargs="+", choices=GOLD_TABLES, default=GOLD_TABLES)
+    restore = add(_restore)
+    restore.add_argument("table", help="such as silver_citations or fact_citation")
+    restore.add_argument("--version", type=int)
     rebuild = add(_refresh, runs).add_mutually_exclusive_group()
     rebuild.add_argument("--select", nargs="+", choices=GOLD_TABLES)
     rebuild.add_argument("--build-id", help="run again with the same id to resume after a failure")

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql.types import StringType, StructField, StructType
 
 RUN_ID = "run_id"
+LOAD_KIND = "load_kind"
 
 
 def text_schema(*columns: str) -> StructType:
@@ -17,6 +18,7 @@ class Dataset:
     """A published dataset. Every value arrives as text, and ``key`` is not enforced."""
 
     name: str
+    short_name: str
     feed: str
     key: str
     columns: tuple[str, ...]
@@ -40,6 +42,7 @@ class Dataset:
 # Column names are the field names of the portal, in its order.
 OCCUPANCY = Dataset(
     name="meter_occupancy",
+    short_name="occupancy",
     feed="occupancy_feed",
     key="spaceid",
     columns=("spaceid", "eventtime", "occupancystate"),
@@ -47,6 +50,7 @@ OCCUPANCY = Dataset(
 
 INVENTORY = Dataset(
     name="parking_inventory_policies",
+    short_name="inventory",
     feed="inventory_feed",
     key="spaceid",
     columns=("spaceid", "blockface", "metertype", "ratetype", "raterange", "timelimit", "latlng"),
@@ -54,6 +58,7 @@ INVENTORY = Dataset(
 
 CITATIONS = Dataset(
     name="parking_citations",
+    short_name="citations",
     feed="citation_feed",
     key="ticket_number",
     columns=(

@@ -77,6 +77,19 @@ def lookup(rows: DataFrame, *tables: LookupTable, how: str = "left") -> DataFram
     return rows.drop("_row_id") if any(hot.values()) else rows
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop, without a shuffle, rows that match no row of the stored table ``wanted``.
+
+    This only saves work: rows are compared by a hash of ``wanted``'s columns, and all stay if
+    those hashes are too many to broadcast.
+    """
+    if wanted.count() * _BYTES_PER_FIELD > BROADCAST_BYTES:
+        return rows
+    key = F.xxhash64(*wanted.columns)
+    hashes = F.broadcast(wanted.select(key.alias("_wanted")))
+    return rows.join(hashes, key == F.col("_wanted"), "semi")
+
+
 def _with_row_ids(rows: DataFrame) -> DataFrame:
     """Tell even identical rows apart. Sorting each task's rows first gives a retry the same ids."""
     values = [

@@ -9,7 +9,7 @@ from bisect import bisect_right
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbline.functions.columns import constant_array
@@ -18,6 +18,18 @@ ROWS_PER_RANGE = 250_000
 MIN_RANGES = 64
 
 
+def with_range(rows: DataFrame, id_column: str, starts: list[int], name: str) -> DataFrame:
+    """Add the place of the last of the sorted ``starts`` that each id reaches, or else 0."""
+    bounds = constant_array(starts, "bigint")
+    steps = constant_array([2**bit for bit in reversed(range(len(starts).bit_length()))], "int")
+
+    def bisect(place: Column, step: Column) -> Column:
+        reached = F.get(bounds, place + step) <= F.col(id_column)
+        return F.when(reached, place + step).otherwise(place)
+
+    return rows.withColumn(name, F.aggregate(steps, F.lit(0), bisect))
+
+
 @dataclass(frozen=True)
 class IdRanges:
     """Ranges of an integer column. Range ``n`` has ``sizes[n]`` ids from ``starts[n]``."""
@@ -36,20 +48,14 @@ class IdRanges:
         shares = constant_array([step / ranges for step in range(1, ranges)], "double")
         (cuts,) = rows.agg(F.percentile_approx(id_column, shares, 4 * ranges)).first()
         # Quantiles pass through doubles, so a cut may lie beside the large id that it stands for.
-        rough = cls(id_column, sorted({least, *cuts}), [])
-        ids = rough.assign(rows.select(id_column).dropna(), "_range")
+        rough_starts = sorted({least, *cuts})
+        ids = with_range(rows.select(id_column).dropna(), id_column, rough_starts, "_range")
         found = sorted(ids.groupBy("_range").agg(F.min(id_column), F.count("*")).collect())
         return cls(id_column, [start for _, start, _ in found], [size for _, _, size in found])
 
     def assign(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the number of each row's range, found by bisection. A null id is in the first."""
-        starts = constant_array(self.starts, "bigint")
-        rows = rows.withColumn(name, F.lit(0))
-        for power in reversed(range((len(self.starts) - 1).bit_length())):
-            further = F.col(name) + 2**power
-            reached = F.get(starts, further) <= F.col(self.id_column)
-            rows = rows.withColumn(name, F.when(reached, further).otherwise(F.col(name)))
-        return rows
+        """Add the number of each row's range."""
+        return with_range(rows, self.id_column, self.starts, name)
 
 
 class Numbering:
@@ -84,6 +90,12 @@ class Numbering:
             rows = rows.where(F.col(self._id) < self.ranges.starts[last + 1])
         return self._number(rows, name).where(F.col(name).between(start, end - 1))
 
+    def ids_at(self, positions: range) -> list[int]:
+        """The ids at these positions, as far as there are rows. No other column is read."""
+        offset = F.col("position") - positions.start
+        rows = self.between(positions.start, positions.stop).where(offset % positions.step == 0)
+        return sorted(rows.select(self._id).toArrow()[0].to_pylist())
+
     def page(self, number: int, size: int) -> DataFrame:
         """The rows of page ``number``, counted from 0, in order and with their ``position``.
 

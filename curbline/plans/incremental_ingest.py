@@ -8,12 +8,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType
 
-from curbline.datasets import CITATIONS, RUN_ID, text_schema
+from curbline.datasets import CITATIONS, LOAD_KIND, RUN_ID, text_schema
 from curbline.functions import clock
 from curbline.plans.ingest import DEFAULT_OPTIONS, ExtractOptions, fetch_records, land_records
-from curbline.sources.bronze import run_folders, unexpired
+from curbline.sources.bronze import BACKFILL, DAILY, Landing, landings, unexpired
 from curbline.sources.portal import PagedSource
 from curbline.storage import files
 from curbline.storage.lake import Lake
@@ -25,7 +25,7 @@ def backfill_citations(
     lake: Lake, source: PagedSource, started_at: datetime, options: ExtractOptions = DEFAULT_OPTIONS
 ) -> None:
     """Land all citations that the source holds, and remember how many there were."""
-    _load(lake, source, clock.run_stamp(started_at), options, "backfill", start=0)
+    _load(lake, source, Landing(clock.run_stamp(started_at), BACKFILL), options, start=0)
 
 
 def load_new_citations(
@@ -33,37 +33,37 @@ def load_new_citations(
 ) -> None:
     """Land the citations that the source has gained since the previous load."""
     run_id = clock.run_stamp(started_at)
-    _load(lake, source, run_id, options, "daily", start=_offset_before(lake, run_id))
+    _load(lake, source, Landing(run_id, DAILY), options, start=_offset_before(lake, run_id))
 
 
 def loaded_citations(lake: Lake) -> DataFrame:
     """The portal's ``row_id``, the ``load_kind`` and the main fields of each loaded record."""
-    fields = text_schema("load_kind", "ticket_number", "issue_date", "fine_amount", RUN_ID)
-    schema = StructType([StructField("row_id", LongType()), *fields])
+    shown = ("ticket_number", "issue_date", "fine_amount")
+    schema = text_schema(*shown, RUN_ID, LOAD_KIND).add("row_id", LongType())
     rows = lake.spark.read.schema(schema).parquet(lake.bronze(CITATIONS))
-    return unexpired(rows, lake.bronze_folder).dropna(subset="load_kind").drop(RUN_ID)
+    loads = rows.where(F.col(LOAD_KIND).isin(BACKFILL, DAILY))
+    return unexpired(loads, lake.bronze_folder, CITATIONS).select("row_id", LOAD_KIND, *shown)
 
 
 def _load(
-    lake: Lake, source: PagedSource, run_id: str, options: ExtractOptions, kind: str, start: int
+    lake: Lake, source: PagedSource, landing: Landing, options: ExtractOptions, start: int
 ) -> None:
     with fetch_records(lake.spark, source, options, start) as fetched:
-        marker = f"{lake.state(_OFFSETS)}/{run_id}.{start + fetched.count()}"
+        marker = f"{lake.state(_OFFSETS)}/{'.'.join(landing)}.{start + fetched.count()}"
         files.touch(lake.spark, f"{marker}.landing")
-        labelled = fetched.withColumn("load_kind", F.lit(kind))
-        land_records(lake, CITATIONS, labelled, run_id, options, "row_id", "load_kind")
+        land_records(lake, CITATIONS, fetched, landing, options, ["row_id"], CITATIONS.columns)
         files.touch(lake.spark, f"{marker}.landed")
 
 
 def _offset_before(lake: Lake, run_id: str) -> int:
-    """How far earlier loads read. One that died after landing its run counts as well."""
-    runs = run_folders(lake, CITATIONS)
+    """How far the previous load read. One that died after landing its run counts as well."""
+    landed = landings(lake, CITATIONS)
     markers = (name.split(".") for name in files.list_names(lake.spark, lake.state(_OFFSETS)))
-    offsets = [
-        int(offset)
-        for run, offset, status in markers
-        if run < run_id and (status == "landed" or run in runs)
+    loads = [
+        (run, status == "landed", int(offset))
+        for run, kind, offset, status in markers
+        if run < run_id and (status == "landed" or (run, kind) in landed)
     ]
-    if not offsets:
+    if not loads:
         raise ValueError(f"no citations were loaded before {run_id}; run the backfill first")
-    return max(offsets)
+    return max(loads)[-1]

@@ -1,24 +1,34 @@
 """From the portal to bronze."""
 
+import itertools
 import logging
 import time
-from collections.abc import Callable, Mapping
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
-from typing import TypeVar
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbline.datasets import CITATIONS, DATASETS, OCCUPANCY, RUN_ID, Dataset, text_schema
+from curbline.datasets import (
+    CITATIONS,
+    DATASETS,
+    LOAD_KIND,
+    OCCUPANCY,
+    RUN_ID,
+    Dataset,
+    text_schema,
+)
 from curbline.functions import casts, clock
+from curbline.operators.frames import small_frame
 from curbline.sources import crawler, records
-from curbline.sources.bronze import ROWS_PER_FILE, land_runs
-from curbline.sources.csv_exports import parse_occupancy_lines
-from curbline.sources.portal import PAGE_SIZE, PagedSource, read_pages
+from curbline.sources.bronze import EXPORT, FULL, ROWS_PER_FILE, Landing, land_runs, run_ids
+from curbline.sources.csv_exports import parse_occupancy_lines, read_export_lines
+from curbline.sources.portal import PAGE_SIZE, PagedSource
 from curbline.storage import files
 from curbline.storage.catalog import Catalog
 from curbline.storage.lake import Lake
@@ -26,15 +36,11 @@ from curbline.storage.workspace import materialized
 
 logger = logging.getLogger(__name__)
 
-Result = TypeVar("Result")
-
 CITATIONS_SINCE = date(2021, 1, 1)
-
-# The bronze column that tells CSV snapshots from paged extracts, which lack it.
-DELIVERY = "delivery"
-CSV_DELIVERY = "csv"
+LANDED, FAILED, SKIPPED = "landed", "failed", "skipped"
 
 _EXPORT_QUARANTINE = "occupancy_export"
+_OUTCOMES = "ingest_outcomes"
 
 
 @dataclass(frozen=True)
@@ -42,7 +48,8 @@ class ExtractOptions:
     """How to read a paged source, which of its records to keep, and how to land them.
 
     Citations are kept from ``citations_since`` on, or all if that is ``None``. ``fold_case`` lets
-    a key such as ``Make`` fill the column ``make``.
+    a key such as ``Make`` fill the column ``make``. The daily job starts a failed extract again
+    ``retries`` times, each after ``retry_delay``.
     """
 
     page_size: int = PAGE_SIZE
@@ -50,6 +57,8 @@ class ExtractOptions:
     rows_per_file: int = ROWS_PER_FILE
     citations_since: date | None = CITATIONS_SINCE
     fold_case: bool = False
+    retries: int = 1
+    retry_delay: timedelta = timedelta(minutes=5)
 
 
 DEFAULT_OPTIONS = ExtractOptions()
@@ -58,27 +67,37 @@ DEFAULT_OPTIONS = ExtractOptions()
 def fetch_records(
     spark: SparkSession, source: PagedSource, options: ExtractOptions, start: int = 0
 ) -> AbstractContextManager[DataFrame]:
-    """Hold the parsed records from offset ``start`` on, so that the source is asked only once."""
-    pages = read_pages(spark, source, options.page_size, options.readers, start)
-    return materialized(records.parse_records(pages))
+    """The parsed records from offset ``start`` on, which landing has to read twice.
+
+    Its columns are known only when all keys have been seen. So a remote source's records are held
+    in scratch space rather than requested again; those of a stored source are not copied.
+    """
+    pages = source.pages(spark, options.page_size, options.readers, start)
+    parsed = records.parse_records(pages.select("row_id", "payload"))
+    return nullcontext(parsed) if source.is_stored else materialized(parsed)
 
 
 def land_records(
     lake: Lake,
     dataset: Dataset,
     fetched: DataFrame,
-    run_id: str,
+    landing: Landing,
     options: ExtractOptions,
-    *extra: str,
+    extra: Sequence[str] = (),
+    expected: Sequence[str] = (),
 ) -> None:
-    """Land the wanted records as one run, with a column for each of their keys and ``extra``."""
+    """Land the wanted records, with their ``extra`` columns and one for each key.
+
+    The ``expected`` keys get a column even if no record has them.
+    """
     wanted = fetched.where(F.col("fields").isNotNull())
     if dataset == CITATIONS and options.citations_since:
         issued = clock.date_of(casts.to_timestamp(F.col("fields")["issue_date"]))
         wanted = wanted.where(issued >= options.citations_since)
-    columns = records.found_fields(wanted, dataset, options.fold_case, reserved=extra)
-    run = wanted.select(*columns, *extra, F.lit(run_id).alias(RUN_ID))
-    land_runs(lake, dataset, run, options.rows_per_file)
+    columns = records.found_fields(wanted, dataset, options.fold_case, extra, expected)
+    place = (F.lit(value).alias(name) for name, value in landing._asdict().items())
+    run = wanted.select(*columns, *extra, *place)
+    land_runs(lake, dataset, run, options.rows_per_file, offered=[landing])
 
 
 def extract(
@@ -90,7 +109,7 @@ def extract(
 ) -> None:
     """Land a whole dataset as the run stamped ``started_at``. If a page fails, nothing lands."""
     with fetch_records(lake.spark, source, options) as fetched:
-        land_records(lake, dataset, fetched, clock.run_stamp(started_at), options)
+        land_records(lake, dataset, fetched, Landing(clock.run_stamp(started_at), FULL), options)
 
 
 def ingest_all(
@@ -99,42 +118,78 @@ def ingest_all(
     started_at: datetime,
     options: ExtractOptions = DEFAULT_OPTIONS,
 ) -> list[crawler.ColumnChange]:
-    """The daily job: extract each dataset in turn, to spare the portal, and update the catalog."""
+    """The daily job: extract each dataset in turn, to spare the portal, and update the catalog.
+
+    A dataset that fails is retried alone. If it keeps failing the job raises: the datasets before
+    it stay landed, those after it are skipped, and the catalog is left as it was. Every attempt is
+    recorded for :func:`ingest_outcomes`.
+    """
     datasets = [dataset for dataset in DATASETS if dataset in sources]
-    for dataset in datasets:
+    folder = f"{lake.state(_OUTCOMES)}/{clock.run_stamp(started_at)}"
+    entries = itertools.count(len(files.list_names(lake.spark, folder)))
+
+    def record(dataset: Dataset, attempts: int, status: str) -> None:
+        files.touch(lake.spark, f"{folder}/{next(entries):06}.{dataset.name}.{attempts}.{status}")
+
+    def attempt(dataset: Dataset, number: int) -> None:
+        # An attempt counts as failed until it has landed, in case the application dies in it.
+        record(dataset, number, FAILED)
         extract(lake, dataset, sources[dataset], started_at, options)
+        record(dataset, number, LANDED)
+
+    for dataset in datasets:
+        record(dataset, 0, SKIPPED)
+    for dataset in datasets:
+        with_retries(partial(attempt, dataset), options)
     return crawler.crawl(Catalog(lake), datasets)
 
 
-def with_retries(
-    job: Callable[[], Result], retries: int = 1, wait: timedelta = timedelta(minutes=5)
-) -> Result:
-    """Run an extract again after Spark has given up on it, as when the portal is briefly down."""
-    for _ in range(retries):
+def with_retries(job: Callable[[int], None], options: ExtractOptions = DEFAULT_OPTIONS) -> None:
+    """Run an extract again after Spark has given up on it, as when the portal is briefly down.
+
+    The job is given the number of its attempt, from 1.
+    """
+    for number in itertools.count(1):
         try:
-            return job()
+            return job(number)
         except (PySparkException, Py4JJavaError) as error:
-            logger.warning("the extract failed and is retried in %s: %s", wait, error)
-            time.sleep(wait.total_seconds())
-    return job()
+            if number > options.retries:
+                raise
+            logger.warning("the extract failed; retrying in %s: %s", options.retry_delay, error)
+            time.sleep(options.retry_delay.total_seconds())
+
 
+def ingest_outcomes(lake: Lake) -> DataFrame:
+    """The ``attempts`` and ``status`` of each run's datasets, as of the run's last start."""
+    latest = {}
+    for path in sorted(files.matching(lake.spark, f"{lake.state(_OUTCOMES)}/*/*")):
+        run, entry = path.split("/")[-2:]
+        _, dataset, attempts, status = entry.split(".")
+        latest[run, dataset] = run, dataset, int(attempts), status
+    schema = f"{RUN_ID} string, dataset string, attempts int, status string"
+    return small_frame(lake.spark, latest.values(), schema)
 
-def export_snapshots(lake: Lake, lines: DataFrame) -> DataFrame:
-    """Turn the ``csv_line`` and ``run_id`` of occupancy exports into bronze rows.
+
+def ingest_exports(lake: Lake, lines: DataFrame, runs: Collection[str] | None = None) -> None:
+    """Land the ``csv_line`` of each occupancy export as a snapshot under its ``run_id``.
 
     Exports write times differently from the paged feed. They are rewritten here, so that one
     schema reads both kinds of run. Lines with too many fields go to the quarantine.
+
+    Each of the ``runs``, by default those that have lines, replaces its earlier snapshot and
+    quarantine even if it now has no rows for them. A paged run of the same stamp stays.
     """
+    runs = run_ids(lines) if runs is None else runs
     parsed, too_long = parse_occupancy_lines(lines.select(RUN_ID, "csv_line"))
-    files.partition_writer(too_long, RUN_ID).save(lake.quarantine(_EXPORT_QUARANTINE))
-    return parsed.withColumns(
-        {"eventtime": clock.twelve_hour_to_iso("eventtime"), DELIVERY: F.lit(CSV_DELIVERY)}
-    )
+    lake.replace_runs(lake.quarantine(_EXPORT_QUARANTINE), too_long, runs)
+    iso_time = clock.twelve_hour_to_iso("eventtime")
+    snapshots = parsed.withColumns({"eventtime": iso_time, LOAD_KIND: F.lit(EXPORT)})
+    land_runs(lake, OCCUPANCY, snapshots, offered=[Landing(run, EXPORT) for run in runs])
 
 
-def ingest_exports(lake: Lake, lines: DataFrame) -> None:
-    """Land each occupancy export as the bronze run of its ``run_id``."""
-    land_runs(lake, OCCUPANCY, export_snapshots(lake, lines))
+def ingest_export_files(lake: Lake, folder: str) -> None:
+    """:func:`ingest_exports` for the CSV files in ``folder/run_id=<stamp>/``, empty ones too."""
+    ingest_exports(lake, read_export_lines(lake.spark, folder), lake.partitions(folder, RUN_ID))
 
 
 def rejected_lines(lake: Lake) -> DataFrame:

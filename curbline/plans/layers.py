@@ -12,9 +12,14 @@ from curbline.models.staging import JSON_COLUMNS, stage
 from curbline.operators.frames import union_all
 from curbline.session import run_together
 from curbline.sources.bronze import read_bronze, read_latest_run
-from curbline.storage import files
 from curbline.storage.catalog import Catalog
 from curbline.storage.lake import Lake
+from curbline.storage.versions import SILVER_PREFIX, VersionedTable
+
+
+def silver_table(lake: Lake, dataset: Dataset) -> VersionedTable:
+    """A dataset's silver table, with its earlier versions."""
+    return VersionedTable(lake, f"{SILVER_PREFIX}{dataset.short_name}")
 
 
 def staging_table(dataset: Dataset) -> str:
@@ -35,7 +40,7 @@ def cleaned_runs(lake: Lake, dataset: Dataset, latest_only: bool = False) -> Dat
 
 def write_silver(lake: Lake, dataset: Dataset, latest_only: bool = False) -> DataFrame:
     """Replace a silver table by :func:`cleaned_runs`, and read it back."""
-    return files.store(cleaned_runs(lake, dataset, latest_only), lake.silver(dataset.name))
+    return silver_table(lake, dataset).write(cleaned_runs(lake, dataset, latest_only))
 
 
 def clean_all(
@@ -48,18 +53,22 @@ def clean_all(
 
 def read_silver(lake: Lake, dataset: Dataset) -> DataFrame:
     """A stored silver table, its fields picked by name."""
-    return files.read_complete(lake.spark, lake.silver(dataset.name)).select(*dataset.columns)
+    return silver_table(lake, dataset).read().select(*dataset.columns)
 
 
 def load_staging(catalog: Catalog, dataset: Dataset) -> DataFrame:
     """Replace a staging table's contents by the silver rows, publish its view and read that."""
     table = staging_table(dataset)
-    rows = stage(dataset, read_silver(catalog.lake, dataset))
-    catalog.create(table, rows.schema, catalog.lake.warehouse(table))
-    rows.to(catalog.read(table).schema).write.insertInto(catalog.qualified(table), overwrite=True)
+    catalog.replace(table, stage(dataset, read_silver(catalog.lake, dataset)))
     return catalog.publish_view(staging_view(dataset), table, dataset.columns)
 
 
+def read_staging(catalog: Catalog, dataset: Dataset) -> DataFrame:
+    """The view of a stored staging table. This works in a session with an empty catalog too."""
+    catalog.attach(staging_table(dataset))
+    return catalog.publish_view(staging_view(dataset), staging_table(dataset), dataset.columns)
+
+
 def stage_all(lake: Lake, datasets: Sequence[Dataset] = DATASETS) -> dict[Dataset, DataFrame]:
     """The loading job: :func:`load_staging` for each dataset."""
     catalog = Catalog(lake)

@@ -1,5 +1,7 @@
 """A citation fact partitioned by month, of which only the months that changed are rewritten."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,20 +37,24 @@ def _replace_changed_months(catalog: Catalog, wanted: DataFrame) -> DataFrame:
     lake = catalog.lake
     path = lake.warehouse(MONTHLY_FACT)
     catalog.create(MONTHLY_FACT, wanted.schema, path, ISSUE_MONTH)
-    catalog.add_partitions(MONTHLY_FACT, ISSUE_MONTH, list(lake.partitions(path, ISSUE_MONTH)))
+    catalog.add_partitions(MONTHLY_FACT, _partitions(lake.partitions(path, ISSUE_MONTH)))
 
     comparison = _compare_months(catalog.read(MONTHLY_FACT), wanted)
     months = comparison.collect()
     if written := [month for month, action, _ in months if action in ("added", "rewritten")]:
         files.replace_partitions(wanted.where(F.col(ISSUE_MONTH).isin(written)), ISSUE_MONTH, path)
-        catalog.add_partitions(MONTHLY_FACT, ISSUE_MONTH, written)
+        catalog.add_partitions(MONTHLY_FACT, _partitions(written))
     dropped = [month for month, action, _ in months if action == "dropped"]
-    catalog.drop_partitions(MONTHLY_FACT, ISSUE_MONTH, dropped)
+    catalog.drop_partitions(MONTHLY_FACT, _partitions(dropped))
     for month in dropped:
         lake.release(f"{path}/{ISSUE_MONTH}={month}")
     return small_frame(lake.spark, months, comparison.schema)
 
 
+def _partitions(months: Iterable[str]) -> list[dict[str, str]]:
+    return [{ISSUE_MONTH: month} for month in months]
+
+
 def _compare_months(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     """Compare two sets of distinct rows month by month, without shuffling them.
 

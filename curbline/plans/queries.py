@@ -9,21 +9,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbline.datasets import CITATIONS, DATASETS, INVENTORY, OCCUPANCY, RUN_ID
+from curbline.datasets import CITATIONS, DATASETS, INVENTORY, LOAD_KIND, OCCUPANCY, RUN_ID, Dataset
 from curbline.functions import clock
 from curbline.models.events import sensor_events
 from curbline.models.facts import fact_citation
 from curbline.models.silver import clean, read_typed
 from curbline.models.staging import read_staged
 from curbline.models.star import GOLD_TABLES, read_star
-from curbline.operators.frames import (
-    filled_counts,
-    row_counts,
-    small_frame,
-    union_all,
-    union_tagged,
-)
-from curbline.plans import ingest, layers, monthly_fact, upsert
+from curbline.operators.frames import filled_counts, row_counts, small_frame, union_tagged
+from curbline.plans import compaction, daily, ingest, layers, monthly_fact, upsert
 from curbline.plans.location_merge import merge_locations
 from curbline.plans.refresh import refresh, refresh_selected, store_gold
 from curbline.plans.retention import expire_runs
@@ -32,7 +26,6 @@ from curbline.session import run_together
 from curbline.sources import bronze, crawler
 from curbline.sources.bronze import read_bronze, read_raw
 from curbline.sources.feeds import captured_sources, read_captured_exports
-from curbline.storage import files
 from curbline.storage.catalog import Catalog
 from curbline.storage.lake import Lake
 
@@ -127,13 +120,13 @@ def silver_of_latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_occupancy_mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean paged extracts and CSV snapshots as one dataset, and show which brought each event."""
     lake = Lake.scratch(spark)
-    snapshots = ingest.export_snapshots(lake, read_captured_exports(spark, data_dir))
-    bronze.land_runs(lake, OCCUPANCY, union_all([read_raw(spark, data_dir, OCCUPANCY), snapshots]))
-    typed = clean(OCCUPANCY, read_bronze(lake, OCCUPANCY, ingest.DELIVERY))
-    silver = files.store(typed, lake.silver(OCCUPANCY.name))
+    bronze.land_runs(lake, OCCUPANCY, read_raw(spark, data_dir, OCCUPANCY))
+    ingest.ingest_exports(lake, read_captured_exports(spark, data_dir))
+    typed = clean(OCCUPANCY, read_bronze(lake, OCCUPANCY, LOAD_KIND))
+    silver = layers.silver_table(lake, OCCUPANCY).write(typed)
 
-    from_csv = F.col(ingest.DELIVERY).eqNullSafe(ingest.CSV_DELIVERY)
-    events = sensor_events(silver, "occupancystate", ingest.DELIVERY, RUN_ID)
+    from_csv = F.col(LOAD_KIND) == bronze.EXPORT
+    events = sensor_events(silver, "occupancystate", LOAD_KIND, RUN_ID)
     return events.groupBy(*OCCUPANCY.columns).agg(
         F.count_if(~from_csv).alias("paged_rows"),
         F.count_if(from_csv).alias("csv_rows"),
@@ -152,10 +145,10 @@ def staging_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_tagged(columns, "table_name")
 
 
-def stage_latest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load only each dataset's latest run into staging, and summarise the tables."""
+def staging_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bulk-load the silver rows of all runs into staging, and summarise the tables."""
     lake = Lake.scratch(spark, data_dir)
-    layers.clean_all(lake, latest_only=True)
+    layers.clean_all(lake)
     return layers.staging_summary(layers.stage_all(lake))
 
 
@@ -172,6 +165,26 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_tagged({layer: row_counts(named) for layer, named in tables.items()}, "layer")
 
 
+def portal_to_dashboard(
+    spark: SparkSession, data_dir: str, started_at: datetime = RUN_TIME
+) -> DataFrame:
+    """Run the whole daily job on a lake that holds the earlier runs, and show the dashboard."""
+    lake = _imported(spark, data_dir)
+    return daily.run_daily(lake, captured_sources(spark, data_dir), started_at)
+
+
+def compact_silver_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store silver run by run, compact it in time order, and show which files hold each day."""
+    lake = Lake.scratch(spark)
+
+    def compacted(dataset: Dataset) -> tuple[str, DataFrame]:
+        layers.silver_table(lake, dataset).write(read_typed(spark, data_dir, dataset), RUN_ID)
+        compaction.compact_silver(lake, dataset)
+        return dataset.name, compaction.day_layout(lake, dataset)
+
+    return union_tagged(dict(run_together(spark, compacted, compaction.TIME_COLUMNS)), "dataset")
+
+
 def refresh_selected_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild only the facts of a full warehouse, from the latest run, and compare row counts."""
     selected = ("fact_citation", "fact_occupancy")

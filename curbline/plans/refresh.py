@@ -8,11 +8,12 @@ from curbline.datasets import DATASETS, Dataset
 from curbline.models.staging import stage
 from curbline.models.star import GOLD_TABLES, gold_tables, inputs_of
 from curbline.operators.frames import row_counts, small_frame
-from curbline.plans.layers import cleaned_runs, load_staging, staging_table, write_silver
+from curbline.plans.layers import cleaned_runs, load_staging, read_staging, write_silver
 from curbline.session import run_together
 from curbline.storage import files
 from curbline.storage.catalog import Catalog
 from curbline.storage.lake import Lake
+from curbline.storage.versions import VersionedTable
 
 
 def refresh(lake: Lake, latest_only: bool = False, build_id: str | None = None) -> None:
@@ -27,7 +28,7 @@ def refresh(lake: Lake, latest_only: bool = False, build_id: str | None = None)
 
     def staged(dataset: Dataset) -> DataFrame:
         if is_resumed:
-            return _read_stored(lake, staging_table(dataset))
+            return read_staging(catalog, dataset)
         write_silver(lake, dataset, latest_only)
         return load_staging(catalog, dataset)
 
@@ -35,6 +36,13 @@ def refresh(lake: Lake, latest_only: bool = False, build_id: str | None = None)
     store_gold(lake, gold_tables(inputs), build_id)
 
 
+def build_models(lake: Lake, names: Sequence[str] = GOLD_TABLES) -> None:
+    """Build the named gold tables from the staging views alone, and touch no other table."""
+    catalog = Catalog(lake)
+    inputs = {dataset: read_staging(catalog, dataset) for dataset in inputs_of(names)}
+    store_gold(lake, gold_tables(inputs, names))
+
+
 def refresh_selected(lake: Lake, names: Sequence[str], latest_only: bool = False) -> None:
     """Rebuild the named gold tables straight from bronze, and touch no other table of any layer."""
     inputs = {each: stage(each, cleaned_runs(lake, each, latest_only)) for each in inputs_of(names)}
@@ -79,14 +87,10 @@ def build_report(lake: Lake, build_id: str) -> DataFrame:
 def read_gold(lake: Lake, *names: str) -> dict[str, DataFrame]:
     """The named stored gold tables, or all. This works in a session with an empty catalog too."""
     names = names or GOLD_TABLES
-    tables = run_together(lake.spark, lambda name: _read_stored(lake, name), names)
+    tables = run_together(lake.spark, lambda name: VersionedTable(lake, name).read(), names)
     return dict(zip(names, tables, strict=True))
 
 
-def _read_stored(lake: Lake, name: str) -> DataFrame:
-    return files.read_complete(lake.spark, lake.warehouse(name))
-
-
 def _progress(lake: Lake, build_id: str) -> str:
     return lake.state(f"builds/{build_id}")
 

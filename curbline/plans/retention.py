@@ -2,9 +2,9 @@
 
 from datetime import datetime, timedelta
 
-from curbline.datasets import DATASETS, RUN_ID
+from curbline.datasets import DATASETS
 from curbline.functions import clock
-from curbline.sources.bronze import advance_retention_horizon, run_folders
+from curbline.sources.bronze import Landing, advance_retention_horizon, current_chain, landings
 from curbline.storage.catalog import Catalog
 from curbline.storage.lake import Lake
 
@@ -15,7 +15,8 @@ def expire_runs(lake: Lake, as_of: datetime, keep_days: int = KEEP_DAYS) -> dict
     """Expire the runs that started over ``keep_days`` before ``as_of``; return them by dataset.
 
     Jobs stop reading them at once, they leave the catalog's tables, and their folders are released
-    (see :meth:`Lake.release`). Only folder names are read, and no other run is touched.
+    (see :meth:`Lake.release`). Only folder names are read, and no other run is touched. A backfill
+    and its daily loads stay whatever their age, until a new backfill takes their place.
     """
     if keep_days < 0:
         raise ValueError("the number of days to keep cannot be negative")
@@ -24,10 +25,12 @@ def expire_runs(lake: Lake, as_of: datetime, keep_days: int = KEEP_DAYS) -> dict
     catalog = Catalog(lake)
     expired = {}
     for dataset in DATASETS:
-        folders = run_folders(lake, dataset)
-        runs = expired[dataset.name] = [run for run in folders if run < horizon]
+        folders = landings(lake, dataset)
+        needed = set(current_chain(folders))
+        old = [each for each in folders if each.run_id < horizon and each not in needed]
         if catalog.has(dataset.name):
-            catalog.drop_partitions(dataset.name, RUN_ID, runs)
-        for run in runs:
-            lake.release(folders[run])
+            catalog.drop_partitions(dataset.name, map(Landing._asdict, old))
+        for landing in old:
+            lake.release(folders[landing])
+        expired[dataset.name] = sorted({each.run_id for each in old})
     return expired

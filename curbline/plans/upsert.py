@@ -1,78 +1,166 @@
-"""One current row for each ticket, kept up to date by merging in each new run."""
+"""One current row for each ticket, kept up to date by merging in each new run.
+
+A daily extract repeats nearly every ticket unchanged, so rows are compared by digest and the
+table is stored in three parts. The wide *rows* lie in buckets, of which only those with a
+changed ticket are rewritten. The narrow *history* has each ticket's first and last run and its
+revisions. The *sightings* keep a digest for each ticket and run, from which the history is worked
+out again when a run comes late or a second time.
+"""
 
 import logging
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import IntegerType, LongType
 
-from curbline.datasets import CITATIONS, RUN_ID, text_schema
+from curbline.datasets import CITATIONS, RUN_ID
+from curbline.functions.keys import FINGERPRINT, fingerprint
 from curbline.operators.frames import union_all
-from curbline.operators.ranking import sortable_row
-from curbline.sources.bronze import run_ids
+from curbline.operators.lookup import LookupTable, lookup
+from curbline.operators.ranking import least_per_key
 from curbline.storage import files
 from curbline.storage.lake import Lake
 from curbline.storage.versions import SnapshotTable
+from curbline.storage.workspace import materialize, scratch_scope
 
 logger = logging.getLogger(__name__)
 
-RUNS_PER_MERGE = 4
 UNNUMBERED = "unnumbered_citations"
+MIN_BUCKETS = 16
+ROWS_PER_BUCKET = 1_000_000
+
+_TICKET = CITATIONS.key
+_SIGHTING = [_TICKET, RUN_ID]
+_ROWS = CITATIONS.schema.add("digest", LongType()).add("bucket", IntegerType())
+_SIGHTINGS = f"{_TICKET} string, digest bigint, {RUN_ID} string"
+_HISTORY = (
+    f"{_TICKET} string, digest bigint, first_run_id string, last_run_id string, revisions bigint"
+)
 
 
-def current_citations(lake: Lake) -> SnapshotTable:
+class CurrentCitations:
     """The table of each ticket's latest raw row, with its first and last run and its revisions."""
-    schema = text_schema(*CITATIONS.columns, "first_run_id", "last_run_id")
-    path = lake.warehouse("current_citations")
-    return SnapshotTable(lake.spark, path, schema.add("revisions", LongType()))
+
+    def __init__(self, lake: Lake):
+        self._lake, self._spark = lake, lake.spark
+        self.path = lake.warehouse("current_citations")
+        self._history = SnapshotTable(lake.spark, f"{self.path}/history", _HISTORY)
+
+    def read(self) -> DataFrame:
+        """All 22 columns of each ticket, and its history."""
+        history = self._history.read().drop("digest")
+        return self._rows().select(*CITATIONS.columns).join(history, _TICKET)
+
+    def merge(self, raw: DataFrame) -> None:
+        """Merge raw runs, in any order. Only a run that was merged with the same rows is skipped.
+
+        A ticket's version in a run is its least row there. A ticket that a run lacks stays,
+        because runs can be incomplete. Rows without a ticket number are quarantined. A run is
+        recorded last, so a merge that fails is simply done again.
+        """
+        markers = files.list_names(self._spark, f"{self.path}/merged")
+        merged = dict(marker.partition(".")[2].rsplit(".", 1) for marker in markers)
+        offered = raw.groupBy(RUN_ID).agg(F.count("*"), F.sum(_digest().cast("decimal(20,0)")))
+        summaries = {run: (count, f"{count}_{total}") for run, count, total in offered.collect()}
+        pending = sorted(run for run, (_, text) in summaries.items() if merged.get(run) != text)
+        logger.info("merging %d of %d runs", len(pending), len(summaries))
+        if not pending:
+            return
+
+        rows, has_number = raw.where(F.col(RUN_ID).isin(pending)), F.col(_TICKET).isNotNull()
+        self._lake.replace_runs(self._lake.quarantine(UNNUMBERED), rows.where(~has_number), pending)
+        with scratch_scope():
+            sightings, versions = self._compare(rows.where(has_number))
+            history = self._update_history(sightings, pending)
+            self._update_rows(versions, history, max(count for count, _ in summaries.values()))
+        for number, run in enumerate(pending, start=len(markers)):
+            files.touch(self._spark, f"{self.path}/merged/{number:09}.{run}.{summaries[run][1]}")
+
+    def _compare(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The digest of each ticket and run, and the whole version where it may be a new one."""
+        seen = rows.groupBy(_SIGHTING).agg(
+            F.min(_digest()).alias("digest"), F.max(_digest()).alias("greatest")
+        )
+        stored = self._rows().select(_TICKET, F.col("digest").alias("stored"))
+        compared = materialize(seen.join(stored, _TICKET, "left"))
+        is_known = F.equal_null("digest", "stored") & F.equal_null("greatest", "stored")
+
+        sighting = F.struct(*_SIGHTING).alias("sighting")
+        doubtful = compared.where(~is_known).select(sighting, "stored")
+        wanted = LookupTable.measured(doubtful, "sighting")
+        fetched = lookup(rows.select("*", sighting), wanted, how="inner").drop("sighting")
+        versions = materialize(least_per_key(fetched, *_SIGHTING).withColumn("digest", _digest()))
+        sides = compared.where(is_known), versions
+        return union_all(side.select(_TICKET, "digest", RUN_ID) for side in sides), versions
+
+    def _update_history(self, sightings: DataFrame, runs: list[str]) -> DataFrame:
+        path, stored = f"{self.path}/sightings", self._history.read()
+        if all(run < runs[0] for run in self._lake.partitions(path, RUN_ID)):
+            files.partition_writer(sightings, RUN_ID).save(path)
+            return self._history.commit_next(_continued(stored, sightings))
+
+        earlier = self._sightings().where(F.col(RUN_ID).isin(runs))
+        completed = materialize(union_all([sightings, earlier.join(sightings, _SIGHTING, "anti")]))
+        files.partition_writer(completed, RUN_ID).save(path)
+        untouched = stored.join(completed, _TICKET, "anti")
+        replayed = self._sightings().join(completed, _TICKET, "semi")
+        return self._history.commit_next(_continued(untouched, replayed))
+
+    def _update_rows(self, versions: DataFrame, history: DataFrame, run_size: int) -> None:
+        latest = history.select(_TICKET, F.col("last_run_id").alias(RUN_ID))
+        changed = versions.where(~F.equal_null("digest", "stored")).join(latest, _SIGHTING, "semi")
+        changed = materialize(changed.withColumn("bucket", self._bucket(run_size)).to(_ROWS))
+        if buckets := [bucket for (bucket,) in changed.select("bucket").distinct().collect()]:
+            before = self._rows().where(F.col("bucket").isin(buckets))
+            after = union_all([changed, before.join(changed, _TICKET, "anti")])
+            writer = files.partition_writer(after.hint("rebalance", "bucket"), "bucket")
+            writer.save(f"{self.path}/rows")
+
+    def _bucket(self, run_size: int) -> Column:
+        """Tickets are numbered in series, so ignoring the last digits keeps new ones together.
+
+        The first merge fixes the number of buckets, by the size of a run.
+        """
+        folder = f"{self.path}/buckets"
+        if not files.list_names(self._spark, folder):
+            count = max(MIN_BUCKETS, math.ceil(run_size / ROWS_PER_BUCKET))
+            files.touch(self._spark, f"{folder}/{count}")
+        (count,) = map(int, files.list_names(self._spark, folder))
+        series = F.left(_TICKET, F.greatest(F.length(_TICKET) - 4, F.lit(1)))
+        return F.pmod(F.xxhash64(series), F.lit(count)).cast("int")
+
+    def _sightings(self) -> DataFrame:
+        return files.read_existing(self._spark, _SIGHTINGS, f"{self.path}/sightings")
+
+    def _rows(self) -> DataFrame:
+        return files.read_existing(self._spark, _ROWS, f"{self.path}/rows")
 
 
 def upsert_runs(lake: Lake, raw: DataFrame) -> DataFrame:
-    """Merge raw citation runs into :func:`current_citations`, oldest first, and return the table.
-
-    Runs up to the last one merged are skipped, so a replay changes nothing. A ticket that a run
-    lacks stays, because runs can be incomplete. Rows without a ticket number are quarantined.
-    """
-    table = current_citations(lake)
-    stored = table.read()
-    merged_up_to = stored.agg(F.max("last_run_id")).first()[0]
-    offered = run_ids(raw)
-    pending = [run for run in offered if merged_up_to is None or run > merged_up_to]
-    logger.info("merging %d of %d runs, those after %s", len(pending), len(offered), merged_up_to)
-
-    has_number = F.col("ticket_number").isNotNull()
-    for start in range(0, len(pending), RUNS_PER_MERGE):
-        runs = pending[start : start + RUNS_PER_MERGE]
-        rows = raw.where(F.col(RUN_ID).isin(runs))
-        files.partition_writer(rows.where(~has_number), RUN_ID).save(lake.quarantine(UNNUMBERED))
-        stored = table.commit_next(_merged(stored, rows.where(has_number), runs))
-    return stored
-
-
-def _merged(stored: DataFrame, incoming: DataFrame, runs: list[str]) -> DataFrame:
-    """Fold a few runs into the stored tickets in one aggregation, with a slot for each run.
-
-    A ticket's version in a run is its least row there; the stored version has no ``run_id``.
-    """
+    """Merge raw citation runs into the lake's :class:`CurrentCitations`, and read the table."""
+    table = CurrentCitations(lake)
+    table.merge(raw)
+    return table.read()
+
+
+def _digest() -> Column:
+    return fingerprint(*CITATIONS.columns)[FINGERPRINT[0]]
+
+
+def _continued(history: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Each ticket's history after its later sightings. The window holds a row for each run."""
     run = F.col(RUN_ID)
-    history = {"first_run_id": run, "last_run_id": run, "revisions": F.lit(0)}
-    rows = union_all([stored, incoming.withColumns(history)])
-    slots = [F.min(F.when(run.eqNullSafe(each), F.col("row"))) for each in [None, *runs]]
-    tickets = (
-        rows.withColumn("row", sortable_row(*CITATIONS.attributes))
-        .groupBy("ticket_number")
+    steps = sightings.withColumns({"first_run_id": run, "last_run_id": run, "revisions": F.lit(0)})
+    previous = F.lag("digest").over(Window.partitionBy(_TICKET).orderBy("last_run_id"))
+    return (
+        union_all([history, steps])
+        .withColumn("is_revision", F.col("digest") != previous)
+        .groupBy(_TICKET)
         .agg(
-            F.array_compact(F.array(*slots)).alias("versions"),
+            F.max_by("digest", "last_run_id").alias("digest"),
             F.min("first_run_id").alias("first_run_id"),
             F.max("last_run_id").alias("last_run_id"),
-            F.sum("revisions").alias("revisions"),
+            (F.sum("revisions") + F.count_if("is_revision")).alias("revisions"),
         )
     )
-    changes = F.filter("versions", lambda row, i: row != F.get("versions", i - 1))
-    return tickets.withColumn("row", F.element_at("versions", -1)).select(
-        "ticket_number",
-        *(f"row.{name}" for name in CITATIONS.attributes),
-        "first_run_id",
-        "last_run_id",
-        (F.col("revisions") + F.size(changes)).alias("revisions"),
-    )

@@ -1,29 +1,45 @@
-"""The bronze layer: raw text in Parquet, a partition for each extract."""
+"""The bronze layer: raw text in Parquet, a partition for each run and kind of load.
 
-from collections.abc import Sequence
+A run is a ``full`` paged extract or a CSV ``export``, either of which holds the whole dataset, or
+one link of a chain: a ``backfill`` and the ``daily`` loads after it, which only together do.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbline.datasets import DATASETS, RUN_ID, Dataset, text_schema
+from curbline.datasets import DATASETS, LOAD_KIND, RUN_ID, Dataset, text_schema
 from curbline.operators.frames import union_tagged
 from curbline.session import run_together
 from curbline.storage import files
-from curbline.storage.lake import Lake, table_path
+from curbline.storage.lake import RELEASED_MARKER, Lake, table_path
 
 ROWS_PER_FILE = 20_000
+FULL, EXPORT, BACKFILL, DAILY = "full", "export", "backfill", "daily"
 
 _HORIZONS = "_expired_before"
+_STAMP_IN_NAME = r"run_(\d{8}_\d{6})"
+
+
+class Landing(NamedTuple):
+    """The part of a dataset that landing it again replaces."""
+
+    run_id: str
+    load_kind: str
 
 
 def read_raw(spark: SparkSession, folder: str, dataset: Dataset, *extra: str) -> DataFrame:
     """The unexpired runs of a dataset in a folder of raw tables: declared columns and ``run_id``.
 
     Files may differ. Columns are matched by name, one that a file lacks is null, and undeclared
-    ones are read only if named in ``extra``.
+    ones, ``load_kind`` among them, are read only if named in ``extra``.
     """
     schema = text_schema(*dataset.columns, *extra, RUN_ID)
-    return unexpired(spark.read.schema(schema).parquet(table_path(folder, dataset.name)), folder)
+    rows = spark.read.schema(schema).parquet(table_path(folder, dataset.name))
+    return unexpired(rows, folder, dataset).to(schema)
 
 
 def read_bronze(lake: Lake, dataset: Dataset, *extra: str) -> DataFrame:
@@ -31,10 +47,23 @@ def read_bronze(lake: Lake, dataset: Dataset, *extra: str) -> DataFrame:
     return read_raw(lake.spark, lake.bronze_folder, dataset, *extra)
 
 
-def unexpired(rows: DataFrame, folder: str) -> DataFrame:
+def read_run_named(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
+    """The files in ``folder/<dataset>``, each row with the ``run_id`` in its file's name.
+
+    Such a name holds ``run_yyyyMMdd_HHmmss``. The rows of any other file stay, with a null.
+    """
+    stamp = F.regexp_extract("_metadata.file_name", _STAMP_IN_NAME, 1)
+    rows = spark.read.schema(dataset.schema).parquet(f"{folder}/{dataset.name}")
+    return rows.withColumn(RUN_ID, F.nullif(stamp, F.lit("")))
+
+
+def unexpired(rows: DataFrame, folder: str, dataset: Dataset) -> DataFrame:
     """Leave out the runs that have expired in ``folder``, whether or not their files remain."""
     horizons = files.list_names(rows.sparkSession, f"{folder}/{_HORIZONS}")
-    return rows.where(F.col(RUN_ID) >= horizons[-1]) if horizons else rows
+    if not horizons:
+        return rows
+    chain = current_chain(_landings(rows.sparkSession, table_path(folder, dataset.name)))
+    return rows.where((F.col(RUN_ID) >= horizons[-1]) | _is_in_chain(chain))
 
 
 def advance_retention_horizon(lake: Lake, stamp: str) -> None:
@@ -43,24 +72,56 @@ def advance_retention_horizon(lake: Lake, stamp: str) -> None:
     files.touch(lake.spark, f"{lake.bronze_folder}/{_HORIZONS}/{stamp}")
 
 
-def run_folders(lake: Lake, dataset: Dataset) -> dict[str, str]:
-    """The folder of each landed run that has not been released."""
-    return lake.partitions(lake.bronze(dataset), RUN_ID)
+def landings(lake: Lake, dataset: Dataset) -> dict[Landing, str]:
+    """The folder of each landing that has not been released."""
+    return _landings(lake.spark, lake.bronze(dataset))
+
+
+def current_chain(landed: Collection[Landing]) -> list[Landing]:
+    """The latest backfill and the daily loads since. None expires, as no later load repeats it."""
+    start = max((run for run, kind in landed if kind == BACKFILL), default="")
+    links = (each for each in landed if each.load_kind in (BACKFILL, DAILY))
+    return sorted(each for each in links if each.run_id >= start)
 
 
 def land_runs(
-    lake: Lake, dataset: Dataset, rows: DataFrame, rows_per_file: int = ROWS_PER_FILE
+    lake: Lake,
+    dataset: Dataset,
+    rows: DataFrame,
+    rows_per_file: int = ROWS_PER_FILE,
+    offered: Collection[Landing] = (),
 ) -> None:
-    """Add the runs in ``rows`` to the lake. A run that is there already is replaced, no other."""
+    """Add the runs in ``rows`` to the lake, as full extracts unless they have a ``load_kind``.
+
+    An earlier landing of the same run and kind is replaced, and no other. That holds for the
+    ``offered`` landings even if they have no rows this time.
+    """
     _check_own_bronze(lake)
-    writer = files.partition_writer(rows, RUN_ID).option("maxRecordsPerFile", rows_per_file)
-    writer.save(lake.bronze(dataset))
+    kind = F.coalesce(LOAD_KIND, F.lit(FULL)) if LOAD_KIND in rows.columns else F.lit(FULL)
+    writer = files.partition_writer(rows.withColumn(LOAD_KIND, kind), RUN_ID, LOAD_KIND)
+    earlier = landings(lake, dataset) if offered else {}
+    replaced = [earlier[each] for each in offered if each in earlier]
+    with files.replacing(lake.spark, replaced, text_schema(dataset.key)):
+        writer.option("maxRecordsPerFile", rows_per_file).save(lake.bronze(dataset))
 
 
 def import_raw_tables(lake: Lake, folder: str) -> None:
     """Land every run of the three raw tables in ``folder``, unchanged."""
-    spark = lake.spark
-    run_together(spark, lambda each: land_runs(lake, each, read_raw(spark, folder, each)), DATASETS)
+
+    def land(dataset: Dataset) -> None:
+        land_runs(lake, dataset, read_raw(lake.spark, folder, dataset, LOAD_KIND))
+
+    run_together(lake.spark, land, DATASETS)
+
+
+def import_run_named(lake: Lake, folder: str, unstamped_run: str) -> None:
+    """Land what :func:`read_run_named` finds, the files without a stamp as ``unstamped_run``."""
+
+    def land(dataset: Dataset) -> None:
+        rows = read_run_named(lake.spark, folder, dataset)
+        land_runs(lake, dataset, rows.fillna(unstamped_run, RUN_ID))
+
+    run_together(lake.spark, land, DATASETS)
 
 
 def run_ids(rows: DataFrame) -> list[str]:
@@ -75,13 +136,18 @@ def run_range(rows: DataFrame) -> tuple[str | None, str | None]:
 
 
 def read_latest_run(lake: Lake, dataset: Dataset) -> DataFrame:
-    """The rows of a dataset's greatest run, complete or not.
+    """The rows of a dataset's greatest run, complete or not, and of its chain if it has one.
 
     The run is found from the folder names. Only a table without run folders is scanned for it.
     """
-    rows = read_bronze(lake, dataset)
-    latest = max(run_folders(lake, dataset) or run_ids(rows), default=None)
-    return rows.where(F.col(RUN_ID) == latest)
+    rows, landed = read_bronze(lake, dataset, LOAD_KIND), landings(lake, dataset)
+    if not landed:
+        is_latest = F.col(RUN_ID) == run_range(rows)[1]
+    elif (latest := max(landed)) in (chain := current_chain(landed)):
+        is_latest = _is_in_chain(chain)
+    else:
+        is_latest = (F.col(RUN_ID) == latest.run_id) & (F.col(LOAD_KIND) == latest.load_kind)
+    return rows.where(is_latest).drop(LOAD_KIND)
 
 
 def run_sizes(lake: Lake) -> DataFrame:
@@ -112,6 +178,22 @@ def load_report(lake: Lake, datasets: Sequence[Dataset] = DATASETS) -> DataFrame
     )
 
 
+def _landings(spark: SparkSession, table: str) -> dict[Landing, str]:
+    pattern = f"{table}/{RUN_ID}=*/{LOAD_KIND}=*"
+    released = set(files.matching(spark, f"{pattern}/{RELEASED_MARKER}"))
+    return {
+        Landing(*(unquote(part.partition("=")[2]) for part in folder.split("/")[-2:])): folder
+        for folder in sorted(files.matching(spark, pattern))
+        if f"{folder}/{RELEASED_MARKER}" not in released
+    }
+
+
+def _is_in_chain(chain: Sequence[Landing]) -> Column:
+    if not chain:
+        return F.lit(False)
+    return (F.col(RUN_ID) >= chain[0].run_id) & F.col(LOAD_KIND).isin(BACKFILL, DAILY)
+
+
 def _check_own_bronze(lake: Lake) -> None:
     if lake.bronze_source:
         raise ValueError(f"the raw tables in {lake.bronze_source} are not this lake's to change")

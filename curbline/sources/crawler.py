@@ -6,10 +6,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from curbline.datasets import DATASETS, RUN_ID, Dataset, text_schema
+from curbline.datasets import DATASETS, Dataset, text_schema
 from curbline.operators.frames import filled_counts, small_frame, union_tagged
 from curbline.session import run_together
-from curbline.sources.bronze import run_folders
+from curbline.sources.bronze import Landing, landings
 from curbline.storage.catalog import Catalog
 
 logger = logging.getLogger(__name__)
@@ -26,7 +26,8 @@ class ColumnChange(NamedTuple):
 
 def declare(catalog: Catalog, dataset: Dataset) -> None:
     """Register a dataset's bronze folder with its declared columns, unless it is registered."""
-    catalog.create(dataset.name, dataset.bronze_schema, catalog.lake.bronze(dataset), RUN_ID)
+    schema = text_schema(*dataset.columns, *Landing._fields)
+    catalog.create(dataset.name, schema, catalog.lake.bronze(dataset), *Landing._fields)
 
 
 def crawl(catalog: Catalog, datasets: Sequence[Dataset] = DATASETS) -> list[ColumnChange]:
@@ -51,17 +52,17 @@ def crawl_report(catalog: Catalog) -> DataFrame:
 def _crawl_one(catalog: Catalog, dataset: Dataset) -> list[ColumnChange]:
     lake = catalog.lake
     declare(catalog, dataset)
-    runs = run_folders(lake, dataset)
+    runs = landings(lake, dataset)
     schema = lake.spark.read.parquet(lake.bronze(dataset), mergeSchema=True).schema if runs else []
     found = {field.name: field for field in schema}
     listed = {field.name: field for field in catalog.read(dataset.name).schema}
 
     catalog.add_columns(dataset.name, [found[name] for name in found if name not in listed])
-    catalog.add_partitions(dataset.name, RUN_ID, list(runs))
+    catalog.add_partitions(dataset.name, map(Landing._asdict, runs))
 
     changes = []
     for name, field in (listed | found).items():
-        if name == RUN_ID:
+        if name in Landing._fields:
             continue
         change = "added" if name not in listed else "unchanged" if name in found else "missing"
         if change == "missing":

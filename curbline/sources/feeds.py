@@ -1,20 +1,16 @@
 """Captured feeds: what the portal served, kept as a table of ``row_id`` and ``payload``."""
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbline.datasets import DATASETS, RUN_ID, Dataset
-from curbline.operators.numbering import Numbering
+from curbline.operators.numbering import Numbering, with_range
 from curbline.session import run_together
-from curbline.sources.portal import FEED_SCHEMA, PAGE_SCHEMA, PAGE_SIZE
+from curbline.sources.portal import FEED_SCHEMA
 from curbline.storage.lake import table_path
-from curbline.storage.workspace import Workspace
 
 
 def read_feed(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
@@ -30,32 +26,39 @@ def read_captured_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class CapturedSource:
-    """A captured feed served by limit and offset, so that an extract can be run on it again."""
+    """The first ``size`` records of a captured feed, read where they lie.
 
-    folder: str
+    Records are served in ``row_id`` order, so a limit and an offset are a range of ids. An index
+    of the ids gives each page's range, and one parallel scan then reads the ranges of all pages
+    up to the first empty one. Payloads are shuffled only if their ``position`` is used.
+    """
+
+    feed: DataFrame
+    index: Numbering
     size: int
-    block_size: int
+
+    is_stored = True
 
     @classmethod
-    def of(cls, feed: DataFrame, block_size: int = PAGE_SIZE) -> "CapturedSource":
-        """Store the feed in ``row_id`` order in blocks, so that a page reads only its own files."""
-        numbering = Numbering(feed, "row_id")
-        folder = Workspace(feed.sparkSession).path("blocks")
-        blocks = numbering.numbered().withColumn("block", F.expr(f"position DIV {block_size}"))
-        blocks.write.partitionBy("block").parquet(folder)
-        # Arrow spells two of Hadoop's schemes differently.
-        folder = re.sub("^file:", "", re.sub("^s3a:", "s3:", folder))
-        return cls(folder, numbering.row_count, block_size)
-
-    def fetch(self, offset: int, limit: int) -> pa.Table:
-        """Read one page from the blocks that it touches."""
-        end = min(offset + limit, self.size)
-        if offset >= end:
-            return PAGE_SCHEMA.empty_table()
-        blocks = range(offset // self.block_size, (end - 1) // self.block_size + 1)
-        rows = pa.concat_tables(pq.read_table(f"{self.folder}/block={block}") for block in blocks)
-        page = rows.sort_by("position").slice(offset % self.block_size, end - offset)
-        return page.select(PAGE_SCHEMA.names)
+    def of(cls, feed: DataFrame) -> "CapturedSource":
+        """Index the feed's ids."""
+        index = Numbering(feed, "row_id")
+        return cls(feed, index, index.row_count)
+
+    def pages(
+        self, spark: SparkSession, page_size: int, readers: int | None = None, start: int = 0
+    ) -> DataFrame:
+        """The records from offset ``start`` on, each with its ``page_offset``."""
+        if page_size < 1:
+            raise ValueError("the page size must be positive")
+        first_ids = self.index.ids_at(range(start, self.size, page_size))
+        in_a_page = F.col("row_id") >= first_ids[0] if first_ids else F.lit(False)
+        if self.size < self.index.row_count:
+            in_a_page &= F.col("row_id") < self.index.ids_at(range(self.size, self.size + 1))[0]
+        paged = with_range(self.feed.where(in_a_page), "row_id", first_ids, "page")
+        offset = start + page_size * F.col("page").cast("long")
+        place = F.row_number().over(Window.partitionBy("page").orderBy("row_id")) - 1
+        return paged.withColumns({"position": offset + place, "page_offset": offset}).drop("page")
 
 
 def captured_sources(

@@ -2,9 +2,10 @@
 
 import itertools
 import json
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import ClassVar, Protocol
 from urllib import parse, request
 
 import pyarrow as pa
@@ -16,14 +17,37 @@ PAGE_SCHEMA = pa.schema([("row_id", pa.int64()), ("payload", pa.string())])
 
 
 class PagedSource(Protocol):
-    """Records in a stable order. The object is sent to the executors, which do the fetching."""
+    """Records in a stable order, served by limit and offset.
 
+    ``is_stored`` says that reading it twice costs no requests and gives the same records.
+    """
+
+    is_stored: ClassVar[bool]
+
+    def pages(
+        self, spark: SparkSession, page_size: int, readers: int | None = None, start: int = 0
+    ) -> DataFrame:
+        """``row_id``, ``payload`` and ``position`` of all pages from offset ``start`` on."""
+
+
+class RemoteSource(ABC):
+    """A source that is asked for one page at a time. Executors get a copy and do the asking."""
+
+    is_stored = False
+
+    @abstractmethod
     def fetch(self, offset: int, limit: int) -> pa.Table:
         """``limit`` records from ``offset`` on, fewer at the end, in ``PAGE_SCHEMA``."""
 
+    def pages(
+        self, spark: SparkSession, page_size: int, readers: int | None = None, start: int = 0
+    ) -> DataFrame:
+        """See :func:`read_pages`."""
+        return read_pages(spark, self, page_size, readers, start)
+
 
 @dataclass(frozen=True)
-class HttpSource:
+class HttpSource(RemoteSource):
     """A dataset's JSON endpoint on an open-data portal.
 
     ``where`` is a filter that the portal applies. Its record ids are opaque, so ``row_id`` is the
@@ -52,7 +76,7 @@ class HttpSource:
 
 def read_pages(
     spark: SparkSession,
-    source: PagedSource,
+    source: RemoteSource,
     page_size: int = PAGE_SIZE,
     readers: int | None = None,
     start: int = 0,

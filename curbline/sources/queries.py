@@ -9,7 +9,7 @@ from curbline.plans import relational
 from curbline.sources import bronze
 from curbline.sources.database import INDEX, Database
 from curbline.sources.feeds import CapturedSource, read_captured_exports, read_feed
-from curbline.sources.portal import read_pages
+from curbline.sources.portal import PAGE_SIZE
 from curbline.sources.records import declared_records
 from curbline.storage.lake import Lake
 
@@ -17,7 +17,7 @@ from curbline.storage.lake import Lake
 def paged_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sensor records as fetched page by page, with their ``position`` in the source."""
     source = CapturedSource.of(read_feed(spark, data_dir, OCCUPANCY))
-    return declared_records(read_pages(spark, source), OCCUPANCY, "position")
+    return declared_records(source.pages(spark, PAGE_SIZE), OCCUPANCY, "position")
 
 
 def inventory_records(spark: SparkSession, data_dir: str) -> DataFrame:

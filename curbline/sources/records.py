@@ -2,18 +2,17 @@
 
 import itertools
 from collections.abc import Container, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
-from curbline.datasets import RUN_ID, Dataset
+from curbline.datasets import LOAD_KIND, RUN_ID, Dataset
 from curbline.functions.columns import quoted
 from curbline.functions.json_text import record_fields, record_struct
 from curbline.operators.frames import select_once
 
-MAX_KEYS = 1000
-
 
 def parse_records(feed: DataFrame) -> DataFrame:
     """Replace ``payload`` by the map ``fields``, which is null unless it is one JSON object."""
@@ -28,38 +27,37 @@ def declared_records(feed: DataFrame, dataset: Dataset, *kept: str) -> DataFrame
 
 
 def found_fields(
-    records: DataFrame, dataset: Dataset, fold_case: bool = False, reserved: Sequence[str] = ()
+    records: DataFrame,
+    dataset: Dataset,
+    fold_case: bool = False,
+    reserved: Sequence[str] = (),
+    expected: Sequence[str] = (),
 ) -> list[Column]:
-    """A column for every key that any record has, declared or not.
+    """A column for every key that any record has, declared or not, and for the ``expected`` ones.
 
     Column names are lower case. With ``fold_case``, keys that differ only in case share a column.
     Otherwise a declared column takes only its exact key, and another key that would have the same
     name, or a ``reserved`` one, gets a number appended.
     """
     distinct = records.select(F.explode(F.map_keys("fields"))).distinct()
-    keys = sorted(key for (key,) in distinct.limit(MAX_KEYS + 1).collect())
-    if len(keys) > MAX_KEYS:
-        raise ValueError(f"{dataset.name} has over {MAX_KEYS} keys, too many for a table")
-
     # A Parquet file needs a column even if no record has a key.
-    columns = _keys_by_column(keys or [dataset.key], dataset.columns, fold_case, reserved)
+    keys = sorted({*expected, *(key for (key,) in distinct.collect())}) or [dataset.key]
+
+    columns = {name: [name] for name in dataset.columns if name in keys}
+    taken = {RUN_ID, LOAD_KIND, *reserved, *(() if fold_case else dataset.columns)}
+    for key in keys:
+        if key not in dataset.columns:
+            name = _free_name(key.lower() or "unnamed", taken)
+            columns.setdefault(name, []).append(key)
+            if not fold_case:
+                taken.add(name)
+    fields = F.col("fields")
     return [
-        F.coalesce(*(F.col("fields")[key] for key in spellings)).alias(name)
+        reduce(F.coalesce, (fields[key] for key in spellings)).alias(name)
         for name, spellings in columns.items()
     ]
 
 
-def _keys_by_column(
-    keys: Sequence[str], declared: Sequence[str], fold_case: bool, reserved: Sequence[str]
-) -> dict[str, list[str]]:
-    columns = {name: [name] for name in declared if name in keys}
-    for key in keys:
-        if key not in declared:
-            taken = {RUN_ID, *reserved} if fold_case else {RUN_ID, *reserved, *declared, *columns}
-            columns.setdefault(_free_name(key.lower() or "unnamed", taken), []).append(key)
-    return columns
-
-
 def _free_name(wanted: str, taken: Container[str]) -> str:
     numbered = (f"{wanted}_{number}" for number in itertools.count(2))
     return next(name for name in itertools.chain([wanted], numbered) if name not in taken)

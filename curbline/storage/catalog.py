@@ -1,6 +1,7 @@
 """Tables and views that can be queried by name."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
@@ -8,6 +9,7 @@ from pyspark.sql.types import StructField, StructType
 from curbline.functions.columns import quoted
 from curbline.storage import files
 from curbline.storage.lake import Lake
+from curbline.storage.versions import VersionedTable
 
 
 def _literal(text: str) -> str:
@@ -18,12 +20,13 @@ def _column_list(fields: Iterable[StructField]) -> str:
     return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in fields)
 
 
-def _partition(column: str, value: str) -> str:
-    return f"PARTITION ({quoted(column)} = {_literal(value)})"
+def _partition(values: Mapping[str, str]) -> str:
+    pairs = (f"{quoted(column)} = {_literal(value)}" for column, value in values.items())
+    return f"PARTITION ({', '.join(pairs)})"
 
 
 class Catalog:
-    """A lake's namespace, which is created if absent.
+    """A lake's namespace, which is created if absent and refused if another lake has it.
 
     All tables are external, so dropping a table or a partition never deletes a file.
     """
@@ -34,6 +37,9 @@ class Catalog:
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {quoted(lake.namespace)} LOCATION {_literal(lake.root)}"
         )
+        owner = self.spark.catalog.getDatabase(quoted(lake.namespace)).locationUri
+        if files.qualified(self.spark, unquote(owner)) != lake.root:
+            raise ValueError(f"the namespace {lake.namespace} belongs to {owner}; choose another")
 
     def qualified(self, name: str) -> str:
         """The name by which SQL finds the table or view."""
@@ -47,24 +53,39 @@ class Catalog:
         """The rows of a table or view."""
         return self.spark.table(self.qualified(name))
 
-    def create(
-        self, name: str, schema: StructType, path: str, partition_by: str | None = None
-    ) -> None:
+    def create(self, name: str, schema: StructType, path: str, *partition_by: str) -> None:
         """Register the Parquet table at ``path``, unless the name is registered already."""
         files.make_folder(self.spark, path)
-        partitioning = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
+        columns = ", ".join(map(quoted, partition_by))
+        partitioning = f"PARTITIONED BY ({columns})" if partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({_column_list(schema)}) "
             f"USING parquet {partitioning} LOCATION {_literal(path)}"
         )
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` as a warehouse table and read it back.
+        """Store ``rows`` as a table's new version and read it back.
 
-        The name is registered only once the write has succeeded.
+        The name leads to the previous version until the write has succeeded.
         """
-        writer = files.table_writer(rows).option("path", self.lake.warehouse(name))
-        writer.saveAsTable(self.qualified(name))
+        return self.attach(name, VersionedTable(self.lake, name).write(rows).schema)
+
+    def restore(self, name: str, version: int | None = None) -> DataFrame:
+        """Go back to a kept version of a silver, staging or gold table, by default the last."""
+        rows = VersionedTable(self.lake, name).restore(version)
+        return self.attach(name, rows.schema) if self.has(name) else rows
+
+    def attach(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """Let the name lead to the stored table's current version, and read that."""
+        table, target = VersionedTable(self.lake, name), self.qualified(name)
+        schema = schema or table.read().schema
+        if not self.has(name):
+            self.create(name, schema, table.folder())
+        elif _column_list(self.read(name).schema) == _column_list(schema):
+            self.spark.sql(f"ALTER TABLE {target} SET LOCATION {_literal(table.folder())}")
+        else:
+            self.spark.sql(f"DROP TABLE {target}")
+            self.create(name, schema, table.folder())
         return self.read(name)
 
     def publish_view(self, name: str, table: str, columns: Sequence[str]) -> DataFrame:
@@ -81,14 +102,12 @@ class Catalog:
             columns = _column_list(fields)
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD COLUMNS ({columns})")
 
-    def add_partitions(self, name: str, column: str, values: Sequence[str]) -> None:
-        """Make newly written partitions part of a table."""
-        if values:
-            partitions = " ".join(_partition(column, value) for value in values)
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS {partitions}")
+    def add_partitions(self, name: str, partitions: Iterable[Mapping[str, str]]) -> None:
+        """Make newly written partitions, each given by its columns' values, part of a table."""
+        if listed := " ".join(map(_partition, partitions)):
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS {listed}")
 
-    def drop_partitions(self, name: str, column: str, values: Sequence[str]) -> None:
+    def drop_partitions(self, name: str, partitions: Iterable[Mapping[str, str]]) -> None:
         """Take partitions out of a table."""
-        if values:
-            partitions = ", ".join(_partition(column, value) for value in values)
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS {partitions}")
+        if listed := ", ".join(map(_partition, partitions)):
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS {listed}")

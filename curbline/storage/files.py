@@ -1,5 +1,8 @@
 """Folders and marker files, on any file system that Spark can reach."""
 
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +16,7 @@ _WRITE_BYTES = 4 * 1024 * 1024
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -37,6 +40,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def matching(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that fit a pattern with wildcards."""
+    file_system, location = locate(spark, pattern)
+    return (entry.getPath().toString() for entry in file_system.globStatus(location) or ())
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, location = locate(spark, path)
@@ -75,12 +84,25 @@ def table_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("parquet").mode("overwrite").options(**options)
 
 
-def partition_writer(rows: DataFrame, column: str) -> DataFrameWriter:
+def partition_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
     """A Parquet writer that replaces only the partitions that ``rows`` has values for.
 
     Files are moved into place after every task has succeeded, so a failed job changes nothing.
     """
-    return table_writer(rows).option("partitionOverwriteMode", "DYNAMIC").partitionBy(column)
+    return table_writer(rows).option("partitionOverwriteMode", "DYNAMIC").partitionBy(*columns)
+
+
+@contextmanager
+def replacing(spark: SparkSession, folders: Iterable[str], schema: StructType) -> Iterator[None]:
+    """See to it that the :func:`partition_writer` in the block replaces all these partitions.
+
+    It passes over one that has no rows any more, so that one is replaced by an empty file.
+    """
+    before = {folder: list_names(spark, folder) for folder in folders}
+    yield
+    for folder, names in before.items():
+        if names and names == list_names(spark, folder):
+            table_writer(no_rows(spark, schema)).save(folder)
 
 
 def replace_partitions(rows: DataFrame, column: str, path: str) -> None:
@@ -109,4 +131,9 @@ def read_existing(spark: SparkSession, schema: StructType | str, *paths: str) ->
     """The rows of those of the Parquet folders that have been written yet, which may be none."""
     if present := [path for path in paths if exists(spark, path)]:
         return spark.read.schema(schema).parquet(*present)
+    return no_rows(spark, schema)
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

@@ -1,11 +1,12 @@
 """The layout of a lake."""
 
 import logging
+from collections.abc import Collection
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from curbline.datasets import Dataset
+from curbline.datasets import RUN_ID, Dataset
 from curbline.storage import files
 from curbline.storage.workspace import Workspace
 
@@ -81,6 +82,12 @@ class Lake:
             and not files.exists(self.spark, f"{table}/{name}/{RELEASED_MARKER}")
         }
 
+    def replace_runs(self, table: str, rows: DataFrame, runs: Collection[str]) -> None:
+        """Replace the partitions of these runs by ``rows``, also where that leaves none."""
+        folders = [folder for run, folder in self.partitions(table, RUN_ID).items() if run in runs]
+        with files.replacing(self.spark, folders, rows.drop(RUN_ID).schema):
+            files.partition_writer(rows, RUN_ID).save(table)
+
     def release(self, folder: str) -> None:
         """Give up a partition folder that is no longer part of its table.
 

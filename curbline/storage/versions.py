@@ -1,14 +1,24 @@
-"""Tables that are updated in numbered steps, so that repeating a step changes nothing."""
+"""Tables that change in numbered steps, so that a failed or repeated step harms nothing."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from curbline.storage import files
+from curbline.storage.lake import Lake
+
+SILVER_PREFIX = "silver_"
+KEPT_VERSIONS = 3
+MERGED_AT_ONCE = 4
 
 _SLOTS = 3
 _VERSION_MARKER = "_VERSION_"
+_VERSION = "version"
+_PUBLISHED = "_published"
 _BATCH_FOLDER = "batch="
 
 
@@ -16,6 +26,76 @@ def _numbers(names: list[str], prefix: str) -> list[int]:
     return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
 
 
+@dataclass(frozen=True)
+class VersionedTable:
+    """A table that is replaced as a whole, while its last good copy stays readable.
+
+    Every write goes to a new folder, and becomes current only when a marker file then names it.
+    All but the ``KEPT_VERSIONS`` that were current last are released.
+    """
+
+    lake: Lake
+    name: str
+
+    @property
+    def path(self) -> str:
+        """The folder of all versions."""
+        layer = self.lake.silver if self.name.startswith(SILVER_PREFIX) else self.lake.warehouse
+        return layer(self.name)
+
+    def write(self, rows: DataFrame, *partition_by: str, **options: object) -> DataFrame:
+        """Store ``rows`` as the new current version, and read it back."""
+        used = _numbers(files.list_names(self.lake.spark, self.path), f"{_VERSION}=")
+        version = max(used, default=0) + 1
+        folder = f"{self.path}/{_VERSION}={version}"
+        writer = files.table_writer(rows).mode("errorifexists").options(**options)
+        writer.partitionBy(*partition_by).save(folder)
+        kept = [*dict.fromkeys(reversed(self._publish(version)))][:KEPT_VERSIONS]
+        if set(used) - set(kept):
+            for number, old in self.lake.partitions(self.path, _VERSION).items():
+                if int(number) in used and int(number) not in kept:
+                    self.lake.release(old)
+        return self.lake.spark.read.schema(rows.schema).parquet(folder)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows of the current version, or of a kept one."""
+        return files.read_complete(self.lake.spark, self.folder(version))
+
+    def folder(self, version: int | None = None) -> str:
+        """The folder of the current version, or of a kept one."""
+        published = self._published()
+        if not published:
+            raise FileNotFoundError(f"{self.path} is not a complete table")
+        if version is not None and version not in self.versions():
+            raise ValueError(f"{self.name} has only the versions {self.versions()}")
+        return f"{self.path}/{_VERSION}={published[-1] if version is None else version}"
+
+    def versions(self) -> list[int]:
+        """The complete versions that are kept, oldest first. A failed write is none of them."""
+        present = map(int, self.lake.partitions(self.path, _VERSION))
+        return sorted(set(self._published()).intersection(present))
+
+    def restore(self, version: int | None = None) -> DataFrame:
+        """Make a kept version current, by default the one before. No data file is touched."""
+        if version is None:
+            earlier = [each for each in self.versions() if each < self._published()[-1]]
+            if not earlier:
+                raise ValueError(f"{self.name} has no earlier version")
+            version = earlier[-1]
+        rows = self.read(version)
+        self._publish(version)
+        return rows
+
+    def _published(self) -> list[int]:
+        markers = files.list_names(self.lake.spark, f"{self.path}/{_PUBLISHED}")
+        return [int(marker.partition(".")[2]) for marker in markers]
+
+    def _publish(self, version: int) -> list[int]:
+        published = self._published()
+        files.touch(self.lake.spark, f"{self.path}/{_PUBLISHED}/{len(published):09}.{version}")
+        return [*published, version]
+
+
 @dataclass(frozen=True)
 class SnapshotTable:
     """A table whose next version is computed from its last.
@@ -58,33 +138,72 @@ class SnapshotTable:
 
 @dataclass(frozen=True)
 class BatchLog:
-    """An append-only table with a folder for each batch of a stream."""
+    """An append-only table to which each batch of a stream adds a folder.
 
-    spark: SparkSession
+    Every ``MERGED_AT_ONCE`` folders of one size are merged into one, so the folders to open and
+    the times that a row is rewritten grow only with the logarithm of the batches. Merged folders
+    are partitioned by ``partition_by``, and ``combine`` may reduce their rows, as a sum does.
+    """
+
+    lake: Lake
     path: str
     schema: StructType | str
+    partition_by: tuple[str, ...] = ()
+    combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def has(self, batch: int) -> bool:
         """Whether this batch has been stored completely."""
-        return files.is_complete(self.spark, self._folder(batch))
+        return self._is_complete(range(batch, batch + 1))
 
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as this batch, unless it is there already, and read it back."""
+        own = range(batch, batch + 1)
         if not self.has(batch):
-            files.table_writer(rows).save(self._folder(batch))
-        return self._read([batch])
+            files.table_writer(rows).save(self._folder(own))
+        self._merge_before(batch)
+        return self._read([own])
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all stored batches, or of those ``before`` one."""
-        found = _numbers(files.list_names(self.spark, self.path), _BATCH_FOLDER)
-        batches = [batch for batch in found if before is None or batch < before]
-        # Batches are written in order, so only the last can have been interrupted.
-        if batches and not self.has(batches[-1]):
-            batches.pop()
-        return self._read(batches)
-
-    def _folder(self, batch: int) -> str:
-        return f"{self.path}/{_BATCH_FOLDER}{batch}"
-
-    def _read(self, batches: list[int]) -> DataFrame:
-        return files.read_existing(self.spark, self.schema, *map(self._folder, batches))
+        """The combined rows of all stored batches, or of those ``before`` one of the last."""
+        if before is None:
+            batches = _numbers(files.list_names(self.lake.spark, self.path), _BATCH_FOLDER)
+            before = max(batches, default=-1) + 1
+        return self.combine(self._read(self._cover(range(before))))
+
+    def _merge_before(self, batch: int) -> None:
+        """The batch itself stays apart, because it is the only one that may still run again."""
+        merged = next(iter(_spans_ending_at(batch)), range(0))
+        if len(merged) > 1 and len(parts := self._cover(merged)) > 1:
+            rows = self.combine(self._read(parts))
+            even = rows.repartitionByRange(*self.partition_by, F.xxhash64(*rows.columns))
+            files.table_writer(even).partitionBy(*self.partition_by).save(self._folder(merged))
+            for part in parts:
+                self.lake.release(self._folder(part))
+
+    def _cover(self, batches: range) -> list[range]:
+        """The fewest complete folders that hold these batches."""
+        found, end = [], batches.stop
+        while end > batches.start:
+            span = next(filter(self._is_complete, _spans_ending_at(end)), None)
+            found += [span] if span else []
+            end = span.start if span else end - 1
+        return found
+
+    def _is_complete(self, span: range) -> bool:
+        return files.is_complete(self.lake.spark, self._folder(span))
+
+    def _folder(self, span: range) -> str:
+        name = f"{_BATCH_FOLDER}{span[0]}" if len(span) == 1 else f"batches={span[0]}-{span[-1]}"
+        return f"{self.path}/{name}"
+
+    def _read(self, spans: list[range]) -> DataFrame:
+        spark = self.lake.spark
+        empty = files.no_rows(spark, self.schema)
+        parts = (spark.read.schema(self.schema).parquet(self._folder(span)) for span in spans)
+        return reduce(DataFrame.unionByName, parts, empty)
+
+
+def _spans_ending_at(end: int) -> list[range]:
+    """The runs of batches just before ``end`` that can be one folder, the longest first."""
+    sizes = (MERGED_AT_ONCE**level for level in reversed(range(end.bit_length())))
+    return [range(end - size, end) for size in sizes if end % size == 0]

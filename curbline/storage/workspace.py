@@ -2,7 +2,8 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from curbline.session import is_local
 from curbline.storage import files
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
@@ -53,12 +56,31 @@ class Workspace:
         file_system, location = files.locate(self.spark, path)
         file_system.delete(location, True)
 
+    def close(self) -> None:
+        """Delete the workspace now instead of when the application ends."""
+        file_system, location = files.locate(self.spark, self.root)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, which cuts their lineage, and read them back."""
+    """Compute ``rows`` once into a scratch table, which cuts their lineage, and read them back.
+
+    The table lasts as long as the enclosing :func:`scratch_scope`, or else the application.
+    """
+    if scope := _SCOPE.get():
+        return scope.enter_context(materialized(rows))
     return files.store(rows, Workspace(rows.sparkSession).path("rows"))
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the tables that this thread materializes in the block, as soon as it ends."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the space is freed as soon as the block ends."""
@@ -66,4 +88,4 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     try:
         yield files.store(rows, workspace.path("rows"))
     finally:
-        workspace.remove(workspace.path("rows"))
+        workspace.close()

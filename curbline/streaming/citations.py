@@ -1,4 +1,8 @@
-"""Citation tables that grow with each landed file."""
+"""Citation tables that grow with each landed file.
+
+Both keep each landing's share apart, so that a run that is landed again replaces its share
+instead of being counted twice.
+"""
 
 from functools import partial
 
@@ -10,44 +14,65 @@ from curbline.functions import clock
 from curbline.functions.measures import total_fines
 from curbline.storage.lake import Lake
 from curbline.storage.versions import SnapshotTable
-from curbline.streaming.runner import catch_up, catch_up_by_batch, typed_stream
+from curbline.streaming.runner import LANDING, catch_up, catch_up_by_batch, fates, typed_stream
 
 _DAILY_VOLUME = "daily_volume"
+_TOTALS = "citation_date date, daily_ticket_volume bigint, total_fines decimal(20,2)"
 
 
 def append_silver(lake: Lake, dataset: Dataset, files_per_batch: int | None = None) -> DataFrame:
     """Clean the new bronze files of a dataset into its incremental silver table, and read that.
 
-    Spark's file sink lists the files of finished batches, which makes each row appear once.
+    Spark's file sink lists the files of finished batches, which makes each row appear once. The
+    partition of a landing that has been replaced is released.
     """
     name = f"{dataset.name}_incremental"
-    rows = typed_stream(lake, dataset, files_per_batch)
-    catch_up(lake, name, rows.writeStream.format("parquet").option("path", lake.silver(name)))
-    return lake.spark.read.schema(rows.schema).parquet(lake.silver(name))
+    path, rows = lake.silver(name), typed_stream(lake, dataset, files_per_batch)
+    catch_up(lake, name, rows.writeStream.format("parquet").partitionBy(LANDING).option("path", path))
+
+    folders = lake.partitions(path, LANDING)
+    for replaced in fates(lake, dataset, folders).replaced:
+        lake.release(folders.pop(replaced))
+    silver = lake.spark.read.schema(rows.schema).parquet(path)
+    return silver.where(F.col(LANDING).isin(list(folders))).drop(LANDING)
 
 
 def daily_volume_table(lake: Lake) -> SnapshotTable:
     """Citations and fines of each day, a version for each batch."""
-    schema = "citation_date date, daily_ticket_volume bigint, total_fines decimal(20,2)"
-    return SnapshotTable(lake.spark, lake.warehouse(_DAILY_VOLUME), schema)
+    return SnapshotTable(lake.spark, lake.warehouse(_DAILY_VOLUME), _TOTALS)
 
 
-def add_to_daily_volume(table: SnapshotTable, citations: DataFrame, batch: int) -> None:
-    """Store the totals before this batch plus its rows. No date is too old to be updated."""
+def add_to_daily_volume(lake: Lake, citations: DataFrame, batch: int) -> None:
+    """Store the totals before this batch plus its rows. No date is too old to be updated.
+
+    The subtotals of landings that have left bronze can no longer change, and are added up.
+    """
+    table = SnapshotTable(lake.spark, lake.state(_DAILY_VOLUME), f"{LANDING} string, {_TOTALS}")
+    before, landing = table.read(before=batch), F.col(LANDING)
+    known = [name for (name,) in before.select(landing).dropna().distinct().collect()]
+    replaced, gone = fates(lake, CITATIONS, known)
+    kept = before.where(landing.isNull() | ~landing.isin(replaced))
     rows = citations.select(
+        landing,
         clock.date_of("issue_date").alias("citation_date"),
         F.col("ticket_number").isNotNull().cast("long").alias("daily_ticket_volume"),
         F.col("fine_amount").alias("total_fines"),
     )
-    days = table.read(before=batch).unionByName(rows).groupBy("citation_date")
-    volume = F.sum("daily_ticket_volume").alias("daily_ticket_volume")
-    table.commit(batch, days.agg(volume, total_fines("total_fines").alias("total_fines")))
+    shares = kept.withColumn(LANDING, F.when(~landing.isin(gone), landing)).unionByName(rows)
+    subtotals = table.commit(batch, _daily_totals(shares, LANDING))
+    daily_volume_table(lake).commit(batch, _daily_totals(subtotals))
 
 
 def update_daily_volume(lake: Lake, files_per_batch: int | None = None) -> DataFrame:
     """Bring the dashboard's daily totals up to date, and read them."""
-    table = daily_volume_table(lake)
     rows = typed_stream(lake, CITATIONS, files_per_batch)
-    needed = rows.select("ticket_number", "issue_date", "fine_amount")
-    catch_up_by_batch(lake, _DAILY_VOLUME, needed, partial(add_to_daily_volume, table))
-    return table.read()
+    needed = rows.select(LANDING, "ticket_number", "issue_date", "fine_amount")
+    catch_up_by_batch(lake, _DAILY_VOLUME, needed, partial(add_to_daily_volume, lake))
+    return daily_volume_table(lake).read()
+
+
+def _daily_totals(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys, "citation_date").agg(
+        F.sum("daily_ticket_volume").alias("daily_ticket_volume"),
+        total_fines("total_fines").alias("total_fines"),
+    )

@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbline.functions import clock
-from curbline.operators.frames import union_tagged
+from curbline.operators.lookup import narrowed
 from curbline.storage.lake import Lake
 from curbline.storage.versions import BatchLog
+from curbline.storage.workspace import materialized
 
 DAY = "day"
 
@@ -30,8 +31,8 @@ class EventLog:
     """An append-only table of distinct rows, which is also the memory of what has been seen.
 
     Without a limit on lateness, Spark's own deduplication would keep every event in its state for
-    ever. Here a batch is compared with just the logged days that it touches. Files are sorted by
-    day, so that Parquet's statistics skip the others.
+    ever. Here a batch reads just the logged days that it touches, and of those only the events
+    that it repeats get past the scan.
     """
 
     batches: BatchLog
@@ -40,17 +41,18 @@ class EventLog:
     @classmethod
     def named(cls, lake: Lake, name: str, schema: str, time: str) -> "EventLog":
         """The warehouse log ``name``, whose rows have ``schema`` and happened at ``time``."""
-        return cls(BatchLog(lake.spark, lake.warehouse(name), f"{schema}, {DAY} date"), time)
+        return cls(BatchLog(lake, lake.warehouse(name), f"{schema}, {DAY} date", (DAY,)), time)
 
     def append(self, events: DataFrame, batch: int) -> DataFrame:
         """Log the events that no earlier batch had, and return them with their ``day``."""
-        dated = events.withColumn(DAY, clock.date_of(self.time))
-        earlier = self.batches.read(before=batch).where(on_days(days_in(dated) if batch else ()))
-        # Unlike an anti join, grouping merges the copies of an event before they are shuffled.
-        sightings = union_tagged({"batch": dated, "log": earlier}, "side").groupBy(dated.columns)
-        checked = sightings.agg(F.bool_and(F.col("side") == "batch").alias("is_new"))
-        unseen = checked.where("is_new").drop("is_new")
-        return self.batches.append(batch, unseen.sortWithinPartitions(DAY))
+        with materialized(events.distinct().withColumn(DAY, clock.date_of(self.time))) as offered:
+            unseen = offered.subtract(self.repeated_by(offered, batch)) if batch else offered
+            return self.batches.append(batch, unseen.sortWithinPartitions(DAY))
+
+    def repeated_by(self, offered: DataFrame, batch: int) -> DataFrame:
+        """The events logged before ``batch`` that have to be compared with the offered ones."""
+        earlier = self.batches.read(before=batch).where(on_days(days_in(offered)))
+        return narrowed(earlier, offered).select(offered.columns)
 
     def read(self) -> DataFrame:
         """All logged events, with their ``day``."""

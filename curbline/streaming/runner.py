@@ -1,27 +1,60 @@
 """Reading bronze files as a stream, and running a stream to its present end."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from curbline.datasets import Dataset
+from curbline.datasets import LOAD_KIND, RUN_ID, Dataset, text_schema
 from curbline.models.silver import clean
-from curbline.sources.bronze import unexpired
+from curbline.sources.bronze import landings, unexpired
+from curbline.storage import files
 from curbline.storage.lake import Lake
+from curbline.storage.workspace import scratch_scope
+
+LANDING = "landing"
+
+# All files of one Spark write have the same random id in their names.
+_WRITE_ID = r"\Apart-\d+-([0-9a-f-]{36})"
+
+
+class Fates(NamedTuple):
+    """The landings that a later one has ``replaced``, and those that are ``gone`` from bronze."""
+
+    replaced: list[str]
+    gone: list[str]
 
 
 def typed_stream(lake: Lake, dataset: Dataset, files_per_batch: int | None = None) -> DataFrame:
     """The cleaned rows of a bronze folder's files as they land, with their ``run_id``.
 
-    Files are told apart by name, so a run that is landed a second time is read a second time.
+    A run that is landed again comes again, with another value of ``landing``.
     """
-    reader = lake.spark.readStream.schema(dataset.bronze_schema)
-    # By default Spark would pass over files that are a week older than the newest it has seen.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = lake.spark.readStream.schema(text_schema(*dataset.columns, RUN_ID, LOAD_KIND))
+    # By default Spark would pass over files that are a week older than the newest it has seen,
+    # and could never finish an interrupted batch whose run has since been landed again.
+    reader = reader.options(maxFileAge="36500d", ignoreMissingFiles=True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return clean(dataset, unexpired(reader.parquet(lake.bronze(dataset)), lake.bronze_folder))
+    write_id = F.regexp_extract("_metadata.file_name", _WRITE_ID, 1)
+    rows = reader.parquet(lake.bronze(dataset))
+    named = rows.withColumn(LANDING, F.concat_ws(".", RUN_ID, LOAD_KIND, write_id))
+    return clean(dataset, unexpired(named, lake.bronze_folder, dataset).drop(LOAD_KIND))
+
+
+def fates(lake: Lake, dataset: Dataset, seen: Iterable[str]) -> Fates:
+    """What has become of these values of ``landing``, going by the names of the bronze files."""
+    folders = {".".join(each): folder for each, folder in landings(lake, dataset).items()}
+    found = Fates([], [])
+    for name in seen:
+        place, _, write_id = name.rpartition(".")
+        if place not in folders:
+            found.gone.append(name)
+        elif not any(files.matching(lake.spark, f"{folders[place]}/*{write_id}*")):
+            found.replaced.append(name)
+    return found
 
 
 def catch_up(lake: Lake, name: str, writer: DataStreamWriter) -> None:
@@ -33,5 +66,8 @@ def catch_up(lake: Lake, name: str, writer: DataStreamWriter) -> None:
 def catch_up_by_batch(
     lake: Lake, name: str, rows: DataFrame, apply: Callable[[DataFrame, int], None]
 ) -> None:
-    """:func:`catch_up` with a function of a batch and its number. It may get a batch twice."""
-    catch_up(lake, name, rows.writeStream.outputMode("update").foreachBatch(apply))
+    """:func:`catch_up` with a function of a batch and its number, which may get a batch twice.
+
+    Its scratch tables are freed after each batch.
+    """
+    catch_up(lake, name, rows.writeStream.foreachBatch(scratch_scope()(apply)))

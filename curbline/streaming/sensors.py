@@ -12,14 +12,15 @@ from curbline.storage.versions import SnapshotTable
 from curbline.streaming.event_log import DAY, EventLog
 from curbline.streaming.runner import catch_up_by_batch, typed_stream
 
+EVENT_SCHEMA = "spaceid string, eventtime timestamp_ntz, occupancystate string"
+
 _EVENTS = "occupancy_events"
 _STATUS = "space_status"
-_EVENT_SCHEMA = "spaceid string, eventtime timestamp_ntz, occupancystate string"
 
 
 def update_event_log(lake: Lake, files_per_batch: int | None = None) -> DataFrame:
     """Log every sensor event that has not been seen before, and read the whole log."""
-    log = EventLog.named(lake, _EVENTS, _EVENT_SCHEMA, "eventtime")
+    log = EventLog.named(lake, _EVENTS, EVENT_SCHEMA, "eventtime")
     events = sensor_events(typed_stream(lake, OCCUPANCY, files_per_batch), "occupancystate")
     catch_up_by_batch(lake, _EVENTS, events, log.append)
     return log.read().drop(DAY)
@@ -27,7 +28,7 @@ def update_event_log(lake: Lake, files_per_batch: int | None = None) -> DataFram
 
 def status_table(lake: Lake) -> SnapshotTable:
     """Every space's latest state, a version for each batch."""
-    schema = f"{_EVENT_SCHEMA}, is_open boolean, last_run_id string"
+    schema = f"{EVENT_SCHEMA}, is_open boolean, last_run_id string"
     return SnapshotTable(lake.spark, lake.warehouse(_STATUS), schema)
 
 
@@ -45,6 +46,6 @@ def upsert_status(table: SnapshotTable, occupancy: DataFrame, batch: int) -> Non
 def update_space_status(lake: Lake, files_per_batch: int | None = None) -> DataFrame:
     """Bring every space's latest state up to date, and read the table."""
     table = status_table(lake)
-    rows = typed_stream(lake, OCCUPANCY, files_per_batch)
+    rows = typed_stream(lake, OCCUPANCY, files_per_batch).select(*OCCUPANCY.columns, RUN_ID)
     catch_up_by_batch(lake, _STATUS, rows, partial(upsert_status, table))
     return table.read()

@@ -1,7 +1,6 @@
 """Arrivals and departures by block face and hour, with a limit on how late an event may come."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +10,12 @@ from curbline.functions import clock
 from curbline.models.events import OCCUPIED, VACANT, sensor_events
 from curbline.models.policies import current_policies
 from curbline.operators.frames import select_once
-from curbline.storage import files
 from curbline.storage.lake import Lake
 from curbline.storage.versions import BatchLog
 from curbline.storage.workspace import materialized
-from curbline.streaming.event_log import DAY, days_in, on_days
+from curbline.streaming.event_log import DAY, EventLog
 from curbline.streaming.runner import catch_up_by_batch, typed_stream
+from curbline.streaming.sensors import EVENT_SCHEMA
 
 # An event counts if its run saw it within these limits of its own time.
 MAX_LATENESS = timedelta(hours=48)
@@ -24,62 +23,47 @@ MAX_CLOCK_LEAD = timedelta(hours=1)
 
 _TURNOVER = "block_turnover"
 _TURNOVER_SCHEMA = (
-    f"blockface string, hour_start timestamp_ntz, arrivals bigint, departures bigint, {DAY} date"
+    f"blockface string, hour_start timestamp_ntz, {DAY} date, arrivals bigint, departures bigint"
 )
 
 
 def update_block_turnover(lake: Lake, inventory: DataFrame) -> DataFrame:
     """Bring the arrivals and departures of each block face and hour up to date, and read them.
 
-    Runs have to land in order. Each batch stores its own counts under its number, and the days
-    that it touches are summed again from those, so a repeated batch counts nothing twice.
+    Lateness is judged against an event's own run rather than by a watermark, so a run that lands
+    days out of order is still counted in full. Each batch stores the counts of its new events
+    under its number, and they are added into running totals as the table's folders are merged.
     """
-    changes = _timely_changes(typed_stream(lake, OCCUPANCY))
-    with materialized(current_policies(inventory, "blockface")) as blocks:
-        catch_up_by_batch(lake, _TURNOVER, changes, partial(_add_turnover, lake, blocks))
-    return files.read_existing(lake.spark, _TURNOVER_SCHEMA, lake.warehouse(_TURNOVER)).drop(DAY)
+    counted = EventLog.named(lake, f"{_TURNOVER}_events", EVENT_SCHEMA, "eventtime")
+    totals = BatchLog(lake, lake.warehouse(_TURNOVER), _TURNOVER_SCHEMA, (DAY,), _block_totals)
 
+    def count_batch(events: DataFrame, batch: int) -> None:
+        hour, state = clock.hour_start("eventtime").alias("hour_start"), F.col("occupancystate")
+        per_space = (
+            counted.append(events, batch)
+            .groupBy("spaceid", hour, DAY)
+            .agg(
+                F.count_if(state == OCCUPIED).alias("arrivals"),
+                F.count_if(state == VACANT).alias("departures"),
+            )
+        )
+        totals.append(batch, _block_totals(per_space.join(blocks, "spaceid", "left")))
 
-def _add_turnover(lake: Lake, blocks: DataFrame, events: DataFrame, batch: int) -> None:
-    increments = BatchLog(lake.spark, lake.state(_TURNOVER), _TURNOVER_SCHEMA)
-    if increments.has(batch):
-        # The counts are stored, but Spark saves its state only if the batch is run again.
-        events.write.format("noop").mode("append").save()
-    per_space = events.groupBy("spaceid", clock.hour_start("eventtime").alias("hour_start")).agg(
-        F.count_if(F.col("occupancystate") == OCCUPIED).alias("arrivals"),
-        F.count_if(F.col("occupancystate") == VACANT).alias("departures"),
-    )
-    added = increments.append(batch, _block_totals(per_space.join(blocks, "spaceid", "left")))
-    if days := days_in(added):
-        totals = _block_totals(increments.read().where(on_days(days)))
-        files.replace_partitions(totals, DAY, lake.warehouse(_TURNOVER))
+    changes = _timely_changes(typed_stream(lake, OCCUPANCY))
+    with materialized(current_policies(inventory, "blockface")) as blocks:
+        catch_up_by_batch(lake, _TURNOVER, changes, count_batch)
+    return totals.read().drop(DAY)
 
 
 def _timely_changes(occupancy: DataFrame) -> DataFrame:
-    """Each arrival and departure once. Spark forgets an event once no run may repeat it.
-
-    ``dropDuplicates`` would send all copies of an event to one task, while an aggregation merges
-    them first. It emits the events of this batch, and those that no other batch had are new.
-    """
     changes = occupancy.where(F.col("occupancystate").isin(OCCUPIED, VACANT))
     lateness = clock.micros_between("eventtime", clock.run_time(RUN_ID)).alias("lateness")
     events = select_once(sensor_events(changes, "occupancystate", RUN_ID), "*", lateness)
-    # The extra second keeps an event exactly at the limit ahead of the watermark.
-    memory = MAX_LATENESS + MAX_CLOCK_LEAD + timedelta(seconds=1)
     in_time = F.col("lateness").between(-clock.micros(MAX_CLOCK_LEAD), clock.micros(MAX_LATENESS))
-    return (
-        events.where(in_time)
-        .withColumn("instant", F.timestamp_micros(clock.epoch_micros("eventtime")))
-        .withColumn("batch_time", F.current_timestamp())
-        .withWatermark("instant", f"{memory.total_seconds():.0f} seconds")
-        .groupBy("spaceid", "instant", "eventtime", "occupancystate")
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-    )
+    return events.where(in_time).select(*OCCUPANCY.columns)
 
 
 def _block_totals(counts: DataFrame) -> DataFrame:
-    totals = counts.groupBy("blockface", "hour_start").agg(
+    return counts.groupBy("blockface", "hour_start", DAY).agg(
         F.sum("arrivals").alias("arrivals"), F.sum("departures").alias("departures")
     )
-    return totals.withColumn(DAY, clock.date_of("hour_start"))

@@ -2,7 +2,7 @@
 
 Citations can arrive a year late, so a join of the two streams would keep both in Spark's state for
 ever, and would pair every ticket of a busy car park with every departure. Instead both sides are
-logged, and the days that a batch touches are matched again by an as-of join.
+logged, and the meters and days that a batch touches are matched again by an as-of join.
 """
 
 from datetime import timedelta
@@ -14,9 +14,11 @@ from curbline.datasets import CITATIONS, OCCUPANCY
 from curbline.functions import clock
 from curbline.models.events import VACANT, meter_tickets, sensor_events
 from curbline.operators.frames import union_all
+from curbline.operators.lookup import narrowed
 from curbline.operators.timeline import as_of_join
-from curbline.storage import files
 from curbline.storage.lake import Lake
+from curbline.storage.versions import BatchLog
+from curbline.storage.workspace import materialize
 from curbline.streaming.event_log import DAY, EventLog, days_in, on_days
 from curbline.streaming.runner import catch_up_by_batch, typed_stream
 
@@ -28,18 +30,21 @@ _MATCHES = "ticket_vacancies"
 _LOG_SCHEMA = "ticket_number string, meter_id string, moment timestamp_ntz"
 _MATCH_SCHEMA = (
     "ticket_number string, meter_id string, issued_utc timestamp_ntz, "
-    f"vacated_utc timestamp_ntz, seconds_to_vacate double, {DAY} date"
+    f"vacated_utc timestamp_ntz, {DAY} date"
 )
 
 
 def update_ticket_vacancies(lake: Lake, files_per_batch: int | None = None) -> DataFrame:
-    """Match new tickets and departures with all earlier ones, and read the table of matches."""
-    path = lake.warehouse(_MATCHES)
+    """Match new tickets and departures with all earlier ones, and read the table of matches.
+
+    A late departure can only bring a match forward, so of a ticket's stored ones the least holds.
+    """
     log = EventLog.named(lake, "tickets_and_departures", _LOG_SCHEMA, "moment")
+    matches = BatchLog(lake, lake.warehouse(_MATCHES), _MATCH_SCHEMA, (DAY,), _earliest)
 
     def match_batch(events: DataFrame, batch: int) -> None:
-        matches = _first_departures(log, days_in(log.append(events, batch)))
-        files.replace_partitions(matches, DAY, path)
+        new_events = log.append(events, batch)
+        matches.append(batch, _first_departures(log.batches.read(before=batch + 1), new_events))
 
     tickets = meter_tickets(typed_stream(lake, CITATIONS, files_per_batch))
     occupancy = typed_stream(lake, OCCUPANCY, files_per_batch)
@@ -49,24 +54,26 @@ def update_ticket_vacancies(lake: Lake, files_per_batch: int | None = None) -> D
         departures.toDF("meter_id", "moment"),
     ]
     catch_up_by_batch(lake, _MATCHES, union_all(sides), match_batch)
-    return files.read_existing(lake.spark, _MATCH_SCHEMA, path).drop(DAY)
+    waited = clock.seconds_between("issued_utc", "vacated_utc")
+    return matches.read().drop(DAY).withColumn("seconds_to_vacate", waited)
 
 
-def _first_departures(log: EventLog, new_days: set[int]) -> DataFrame:
-    """All matches of each day on which the events of ``new_days`` could have changed one."""
-    events, is_ticket = log.read(), F.col("ticket_number").isNotNull()
-    days = _with_neighbours(new_days, -1)
-    departed = events.where(~is_ticket & on_days(_with_neighbours(days, 1)))
-    days &= _with_neighbours(days_in(departed), -1)
+def _first_departures(events: DataFrame, new_events: DataFrame) -> DataFrame:
+    """The matches among the events within a day of a new one at the same meter."""
+    is_ticket = F.col("ticket_number").isNotNull()
+    other_day = F.date_add(DAY, F.when(is_ticket, 1).otherwise(-1))
+    reached = new_events.select("meter_id", F.explode(F.array(DAY, other_day)).alias(DAY))
+    touched = materialize(reached.distinct())
+    nearby = narrowed(events.where(on_days(days_in(touched))), touched)
 
-    tickets = events.where(is_ticket & on_days(days)).withColumnRenamed("moment", "issued_utc")
-    departures = departed.select("meter_id", F.col("moment").alias("vacated_utc"))
+    tickets = nearby.where(is_ticket).withColumnRenamed("moment", "issued_utc")
+    departures = nearby.where(~is_ticket).select("meter_id", F.col("moment").alias("vacated_utc"))
     matched = as_of_join(
         tickets, departures, "meter_id", "issued_utc", "vacated_utc", MAX_WAIT, "forward"
     )
-    waited = clock.seconds_between("issued_utc", "vacated_utc")
-    return matched.where(F.col("vacated_utc").isNotNull()).withColumn("seconds_to_vacate", waited)
+    return matched.where(F.col("vacated_utc").isNotNull())
 
 
-def _with_neighbours(days: set[int], step: int) -> set[int]:
-    return days | {day + step for day in days}
+def _earliest(matches: DataFrame) -> DataFrame:
+    tickets = matches.groupBy("ticket_number", "meter_id", "issued_utc", DAY)
+    return tickets.agg(F.min("vacated_utc").alias("vacated_utc"))

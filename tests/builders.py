@@ -14,7 +14,7 @@ from curbline.datasets import RUN_ID, Dataset
 from curbline.models.silver import clean
 from curbline.models.staging import stage
 from curbline.operators.frames import small_frame
-from curbline.sources.portal import PAGE_SCHEMA
+from curbline.sources.portal import PAGE_SCHEMA, RemoteSource
 
 cloudpickle.register_pickle_by_value(tests)
 
@@ -66,7 +66,7 @@ def physical_plan(frame: DataFrame) -> str:
 
 
 @dataclass
-class ListSource:
+class ListSource(RemoteSource):
     """A paged source over records in memory, which can fail at one offset or cap its pages."""
 
     records: list

@@ -8,7 +8,7 @@ from curbline import cli
 from curbline.sources.csv_exports import OCCUPANCY_HEADER
 from curbline.sources.database import Database
 from curbline.specs import sql_spec
-from tests.builders import rows
+from tests.builders import rows, values
 from tests.comparison import assert_matches_sql
 
 
@@ -34,9 +34,12 @@ def test_raw_tables_become_a_dashboard(run, tiny_dir):
 def test_every_job_runs_on_a_lake_that_an_extract_filled(run, tiny_dir):
     report = run("ingest", "--captured", tiny_dir, "--run-time", "2023-03-16T08:00+02:00")
     assert report.where("run_id = '20230316_060000'").count() == 3
-    jobs = "crawl validate clean stage refresh widen upsert merge-locations refresh-months"
+    jobs = "crawl validate clean stage build refresh widen upsert merge-locations refresh-months"
     for command in jobs.split():
         run(command)
+    run("compact", "parking_citations")
+    assert rows(run("restore", "silver_citations")) == rows(run("restore", "fact_citation"))
+    assert values(run("ingest-history"), "status") == ["landed"] * 3
     assert rows(run("report", "daily-volume")) == rows(run("query", "report_daily_volume"))
     for name in ("silver-citations", "sensor-events", "block-turnover", "ticket-vacancies"):
         run("stream", name)
@@ -53,6 +56,8 @@ def test_a_daily_load_after_the_backfill_finds_nothing_new(run, tiny_dir):
     backfilled = rows(run(*load, "2023-03-15", "--backfill"))
     assert [kind for kind, _ in backfilled] == ["backfill"]
     assert rows(run(*load, "2023-03-16")) == backfilled
+    run("expire", "--as-of", "2024-01-01")
+    assert sum(values(run("refresh-months"), "rows_after")) > 0.9 * backfilled[0][1]
 
 
 def test_citation_files_are_checked_line_by_line(run, tmp_path):

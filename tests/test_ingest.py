@@ -1,24 +1,25 @@
 """Extracts, retries, incremental loads and retention."""
 
+from contextlib import nullcontext
 from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from curbline.datasets import CITATIONS, DATASETS, OCCUPANCY, RUN_ID
+from curbline.datasets import CITATIONS, DATASETS, INVENTORY, OCCUPANCY, RUN_ID
 from curbline.plans import incremental_ingest, ingest
 from curbline.plans.incremental_ingest import backfill_citations, load_new_citations
 from curbline.plans.retention import expire_runs
-from curbline.sources.bronze import land_runs, read_bronze
+from curbline.sources.bronze import land_runs, read_bronze, read_latest_run
 from curbline.sources.crawler import crawl
-from curbline.sources.csv_exports import OCCUPANCY_HEADER, read_export_lines
+from curbline.sources.csv_exports import OCCUPANCY_HEADER
 from curbline.storage.catalog import Catalog
 from curbline.storage.lake import Lake
 from tests.builders import FIRST_RUN, SECOND_RUN, ListSource, data_files, raw, rows, values
 
 DAY_1, DAY_2, DAY_3 = (datetime(2023, 3, day, 6) for day in (1, 2, 3))
-SMALL_PAGES = ingest.ExtractOptions(page_size=2, readers=2)
+SMALL_PAGES = ingest.ExtractOptions(page_size=2, readers=2, retry_delay=timedelta())
 
 
 def tickets(*numbers):
@@ -46,18 +47,51 @@ def test_a_failed_extract_leaves_the_landed_run_as_it_was(lake):
 
 
 @pytest.mark.parametrize("failures", [1, 2])
-def test_an_extract_is_retried_once(lake, failures):
-    attempts = iter([ListSource(tickets("1"), fail_at=0)] * failures + [ListSource(tickets("1"))])
+def test_only_the_failed_dataset_is_retried_and_only_once(lake, monkeypatch, failures):
+    extract, started = ingest.extract, []
 
-    def job():
-        ingest.extract(lake, CITATIONS, next(attempts), DAY_1, SMALL_PAGES)
+    def flaky(lake, dataset, source, *arguments):
+        started.append(dataset)
+        fails = dataset == INVENTORY and started.count(dataset) <= failures
+        extract(lake, dataset, ListSource(source.records, 0 if fails else None), *arguments)
 
-    if failures == 1:
-        ingest.with_retries(job, wait=timedelta())
-        assert values(read_bronze(lake, CITATIONS), "ticket_number") == ["1"]
-    else:
-        with pytest.raises(PySparkException):
-            ingest.with_retries(job, wait=timedelta())
+    monkeypatch.setattr(ingest, "extract", flaky)
+    sources = dict.fromkeys(DATASETS, ListSource(tickets("1")))
+    with pytest.raises(PySparkException) if failures == 2 else nullcontext():
+        ingest.ingest_all(lake, sources, DAY_1, SMALL_PAGES)
+    last_two = [(1, "landed"), (2, "landed")] if failures == 1 else [(0, "skipped"), (2, "failed")]
+    assert [row[2:] for row in rows(ingest.ingest_outcomes(lake))] == [(1, "landed"), *last_two]
+    assert started == [OCCUPANCY, INVENTORY, INVENTORY, CITATIONS][: 5 - failures]
+    assert read_bronze(lake, OCCUPANCY).count() == 1
+    assert Catalog(lake).has(OCCUPANCY.name) == (failures == 1)
+
+
+def test_a_record_with_very_many_keys_lands_and_is_crawled(spark, lake):
+    record = {f"key{number}": str(number) for number in range(1500)}
+    changes = ingest.ingest_all(lake, {OCCUPANCY: ListSource([record])}, DAY_1, SMALL_PAGES)
+    assert {each.column_name for each in changes if each.change == "added"} == set(record)
+    assert values(Catalog(lake).read(OCCUPANCY.name), "key1499") == ["1499"]
+
+
+def test_an_extract_that_finds_nothing_replaces_the_earlier_one(lake):
+    for numbers in ("12", ""):
+        ingest.extract(lake, CITATIONS, ListSource(tickets(*numbers)), DAY_1, SMALL_PAGES)
+    assert read_bronze(lake, CITATIONS).isEmpty()
+
+
+def test_a_backfill_and_its_daily_loads_are_one_extract_until_the_next_backfill(lake):
+    backfill_citations(lake, ListSource(tickets(*"123")), DAY_1, SMALL_PAGES)
+    load_new_citations(lake, ListSource(tickets(*"1234")), DAY_2, SMALL_PAGES)
+    much_later = DAY_1 + timedelta(days=90)
+    assert expire_runs(lake, much_later)[CITATIONS.name] == []
+    assert values(read_latest_run(lake, CITATIONS), "ticket_number") == list("1234")
+    for file in data_files(lake.bronze(CITATIONS)):
+        assert set(CITATIONS.columns) <= set(pq.read_schema(file).names)
+
+    backfill_citations(lake, ListSource(tickets(*"24")), much_later, SMALL_PAGES)
+    assert expire_runs(lake, much_later)[CITATIONS.name] == [FIRST_RUN, SECOND_RUN]
+    load_new_citations(lake, ListSource(tickets(*"245")), much_later + timedelta(1), SMALL_PAGES)
+    assert values(read_bronze(lake, CITATIONS), "ticket_number") == list("245")
 
 
 def test_daily_loads_fetch_only_new_records(lake):
@@ -96,12 +130,23 @@ def test_exports_land_with_bronze_times_and_report_long_lines(spark, lake, tmp_p
     lines = [OCCUPANCY_HEADER, "A,2023 Mar 09 02:53:49 PM,VACANT", "B,never,VACANT", "C,,,RESENT"]
     (folder / "export.csv").write_bytes("\r\n".join(lines).encode())
     for _ in range(2):
-        ingest.ingest_exports(lake, read_export_lines(spark, str(folder.parent)))
+        ingest.ingest_export_files(lake, str(folder.parent))
     landed = read_bronze(lake, OCCUPANCY)
     assert rows(landed, "spaceid", "eventtime") == [("A", "2023-03-09T14:53:49.000"), ("B", None)]
     assert rows(ingest.rejected_lines(lake)) == [("C,,,RESENT", FIRST_RUN)]
 
 
+def test_a_corrected_or_empty_export_replaces_only_its_own_snapshot(spark, lake, tmp_path):
+    land_runs(lake, OCCUPANCY, raw(spark, OCCUPANCY, {"spaceid": "paged"}))
+    folder = tmp_path / "exports" / f"{RUN_ID}={FIRST_RUN}"
+    folder.mkdir(parents=True)
+    for text, spaces, rejected in [("A,,\nB,,,", "A", 1), ("A,,\nB,,", "AB", 0), ("", "", 0)]:
+        (folder / "export.csv").write_text(text)
+        ingest.ingest_export_files(lake, str(folder.parent))
+        assert values(read_bronze(lake, OCCUPANCY), "spaceid") == [*spaces, "paged"]
+        assert ingest.rejected_lines(lake).count() == rejected
+
+
 @pytest.mark.parametrize("is_scratch", [True, False])
 def test_retention_expires_old_runs_and_deletes_only_from_a_scratch_lake(spark, lake, is_scratch):
     lake = Lake.scratch(spark) if is_scratch else lake

@@ -2,21 +2,34 @@
 
 import io
 import json
+from dataclasses import replace
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlparse
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from curbline.datasets import INVENTORY, OCCUPANCY, RUN_ID, text_schema
+from curbline.datasets import DATASETS, INVENTORY, OCCUPANCY, RUN_ID, text_schema
 from curbline.operators.frames import small_frame
 from curbline.sources import bronze, crawler, csv_exports, portal, records
 from curbline.sources.database import Database
 from curbline.sources.feeds import CapturedSource
 from curbline.storage.catalog import Catalog
 from curbline.storage.lake import Lake
-from tests.builders import FIRST_RUN, SECOND_RUN, ListSource, data_files, raw, rows, values
+from tests.builders import (
+    FIRST_RUN,
+    SECOND_RUN,
+    ListSource,
+    data_files,
+    physical_plan,
+    raw,
+    rows,
+    values,
+)
 
 
 @pytest.mark.parametrize(
@@ -61,12 +74,14 @@ def test_http_errors_are_raised(monkeypatch):
         portal.HttpSource("https://portal.example/data.json").fetch(0, 10)
 
 
-def test_a_captured_feed_is_served_in_id_order_across_blocks(spark):
+def test_a_captured_feed_is_served_in_id_order_without_being_copied(spark):
     feed = spark.range(50, 0, -2).select(F.col("id").alias("row_id"), F.lit("{}").alias("payload"))
-    source = CapturedSource.of(feed, block_size=7)
-    assert source.fetch(5, 11)["row_id"].to_pylist() == list(range(12, 34, 2))
-    assert source.fetch(23, 10)["row_id"].to_pylist() == [48, 50]
-    assert source.fetch(25, 10).num_rows == 0
+    source = CapturedSource.of(feed)
+    pages = replace(source, size=23).pages(spark, 7, start=5)
+    expected = [(at, 5 + (at - 5) // 7 * 7, 2 * at + 2) for at in range(5, 23)]
+    assert rows(pages, "position", "page_offset", "row_id") == expected
+    assert not pages.inputFiles() and "Exchange" not in physical_plan(pages.select("payload"))
+    assert source.pages(spark, 10, start=25).isEmpty()
 
 
 @pytest.mark.parametrize(
@@ -83,13 +98,6 @@ def test_every_key_gets_a_column_of_its_own_name(spark, fold_case, expected):
     assert table.first().asDict() == expected
 
 
-def test_too_many_keys_fail_rather_than_being_dropped(spark):
-    payload = json.dumps({f"key{i}": "1" for i in range(records.MAX_KEYS + 1)})
-    parsed = records.parse_records(small_frame(spark, [[payload]], "payload string"))
-    with pytest.raises(ValueError, match="too many"):
-        records.found_fields(parsed, OCCUPANCY)
-
-
 def test_malformed_json_lines_are_set_aside_whole(spark, tmp_path):
     cut_off = '{"spaceid": "B", "eventti'
     (tmp_path / "in.jsonl").write_text(f'{{"spaceid": "A", "other": [1]}}\n \n{cut_off}\n')
@@ -107,6 +115,16 @@ def test_csv_export_keeps_quoted_text_and_can_infer_types(spark, tmp_path):
     assert values(csv_exports.read_csv_export(spark, str(path)), "code") == [7, 8]
 
 
+def test_an_export_without_line_breaks_in_its_fields_is_read_by_many_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    path = tmp_path / "export.csv"
+    path.write_text("code,note\n" + "".join(f'{i},"a, ""b"""\n' for i in range(1000)))
+    export = csv_exports.read_csv_export(session, str(path))
+    assert rows(export) == [(i, 'a, "b"') for i in range(1000)]
+    assert export.select(F.spark_partition_id()).distinct().count() > 2
+
+
 def test_export_lines_are_split_by_their_number_of_fields(spark):
     lines = [csv_exports.OCCUPANCY_HEADER, "", '"A, ""x"", y",t, s ', "B,t", ",,", "C,t,s,"]
     table = small_frame(spark, [[line] for line in lines], "csv_line string")
@@ -132,6 +150,18 @@ def test_landing_a_run_again_replaces_only_that_run(spark, lake):
     assert before.items() <= data_files(lake.bronze(OCCUPANCY)).items()
 
 
+def test_files_named_after_their_run_are_taken_over(spark, lake, tmp_path):
+    old_lake = tmp_path / f"run_{SECOND_RUN}"
+    for dataset in DATASETS:
+        (old_lake / dataset.name).mkdir(parents=True)
+    for name in (f"run_{FIRST_RUN}_chunk_00000", f"run_{FIRST_RUN}", "run_2023_1"):
+        pq.write_table(pa.table({"spaceid": ["A"]}), old_lake / OCCUPANCY.name / f"{name}.parquet")
+    found = bronze.read_run_named(spark, str(old_lake), OCCUPANCY)
+    assert rows(found) == [("A", None, None, run) for run in (FIRST_RUN, FIRST_RUN, None)]
+    bronze.import_run_named(lake, str(old_lake), SECOND_RUN)
+    assert values(bronze.read_bronze(lake, OCCUPANCY), RUN_ID) == [FIRST_RUN, FIRST_RUN, SECOND_RUN]
+
+
 def test_load_report_counts_bounded_files(spark, lake):
     bronze.land_runs(lake, OCCUPANCY, raw(spark, OCCUPANCY, *[{}] * 7).coalesce(1), rows_per_file=3)
     bronze.land_runs(lake, OCCUPANCY, raw(spark, OCCUPANCY, {}, run=SECOND_RUN))
@@ -171,9 +201,17 @@ def test_database_table_is_replaced_indexed_and_flat(spark):
     assert rows(stored) == [(0, None, None), (1, "é" * 40_000, '{"x":1,"y":null}')]
 
 
-def test_a_load_that_left_repeated_rows_is_done_again(spark, monkeypatch):
-    database, counts = Database.embedded(spark, "repeated"), iter([4, 3, 4, 4, 4])
-    monkeypatch.setattr(Database, "row_count", lambda *_: next(counts))
-    database.replace_table("numbers", spark.range(3), "id", batch_size=2)
-    with pytest.raises(RuntimeError, match="does not hold the 3 rows"):
-        database.replace_table("numbers", spark.range(3), "id", batch_size=2)
+def test_a_task_that_ran_twice_is_repaired_without_a_full_reload(spark, monkeypatch):
+    write, loaded = DataFrameWriter.jdbc, []
+
+    def write_one_task_twice(writer, url, table, mode, properties):
+        write(writer, url, table, mode, properties)
+        loaded.append(writer._df.count())
+        if len(loaded) < 3:
+            write(writer._df.where(F.spark_partition_id() == 3).write, url, table, "append", {})
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_one_task_twice)
+    database = Database.embedded(spark, "repeated")
+    database.replace_table("numbers", spark.range(640).selectExpr("id", "-id AS n"), "id", 100)
+    assert loaded == [640, 80, 10]
+    assert rows(database.read_table(spark, "numbers")) == [(i, -i) for i in range(640)]

@@ -37,8 +37,9 @@ ROWS_WITHOUT_INPUT = {
     "refresh_warehouse": 15,
     "audit_star_keys": 11,
     "refresh_selected_models": 9,
+    "portal_to_dashboard": 9,
     "clean_datasets": 3,
-    "stage_latest_runs": 3,
+    "staging_sizes": 3,
     "report_grouping_sets": 1,
     "report_rollup": 1,
     "approx_monthly_distincts": 1,

@@ -7,9 +7,9 @@ import pytest
 from curbline.storage import files
 from curbline.storage.catalog import Catalog
 from curbline.storage.lake import Lake
-from curbline.storage.versions import BatchLog, SnapshotTable
+from curbline.storage.versions import BatchLog, SnapshotTable, VersionedTable
 from curbline.storage.workspace import Workspace, materialize, materialized, shared_folder
-from tests.builders import local_path, values
+from tests.builders import data_files, local_path, values
 
 
 def test_scratch_tables_go_to_the_checkpoint_folder_of_the_session(spark):
@@ -81,7 +81,7 @@ def test_a_failed_snapshot_leaves_the_last_one_current(spark, snapshots):
 
 
 def test_an_interrupted_batch_is_ignored_and_then_replaced(spark, lake):
-    log = BatchLog(spark, lake.warehouse("numbers"), "id bigint")
+    log = BatchLog(lake, lake.warehouse("numbers"), "id bigint")
     log.append(9, spark.range(1))
     log.append(10, spark.range(2))
     local_path(f"{log.path}/batch=10/{files.COMPLETE_MARKER}").unlink()
@@ -98,3 +98,34 @@ def test_tables_and_views_can_be_queried_by_name_in_any_folder(spark, tmp_path):
     catalog.replace("numbers", spark.range(2))
     catalog.publish_view("shown", "numbers", ["id"])
     assert values(spark.sql("SELECT * FROM quoted_folder.shown"), "id") == [0, 1]
+
+
+def test_two_lakes_cannot_share_a_namespace(spark, lake, tmp_path):
+    Catalog(lake)
+    with pytest.raises(ValueError, match="belongs to"):
+        Catalog(Lake(spark, str(tmp_path / "another"), lake.namespace))
+
+
+def test_a_failed_overwrite_leaves_the_last_version_and_an_unwanted_one_can_be_undone(spark, lake):
+    catalog, table = Catalog(lake), VersionedTable(lake, "numbers")
+    catalog.replace("numbers", spark.range(1))
+    with pytest.raises(Exception, match="disk full"):
+        catalog.replace("numbers", spark.range(1).selectExpr("bigint(raise_error('disk full')) id"))
+    assert values(catalog.read("numbers"), "id") == values(table.read(), "id") == [0]
+    with pytest.raises(ValueError, match="no earlier version"):
+        catalog.restore("numbers")
+
+    assert catalog.replace("numbers", spark.range(2).toDF("renamed")).columns == ["renamed"]
+    written = data_files(table.path)
+    Catalog(lake).restore("numbers")
+    assert values(catalog.read("numbers"), "id") == [0] and data_files(table.path) == written
+    assert table.versions() == [1, 3] and table.read(3).count() == 2
+    with pytest.raises(ValueError, match="only the versions"):
+        table.restore(2)
+
+
+def test_only_the_last_few_versions_are_kept(spark):
+    table = VersionedTable(Lake.scratch(spark), "numbers")
+    for count in range(5):
+        table.write(spark.range(count, numPartitions=1))
+    assert table.versions() == [3, 4, 5] and len(data_files(table.path)) == 3

@@ -5,18 +5,23 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from curbline.datasets import CITATIONS, INVENTORY, OCCUPANCY, RUN_ID
-from curbline.sources.bronze import land_runs
+from curbline.sources.bronze import FULL, Landing, land_runs
 from curbline.storage import files
+from curbline.storage.lake import Lake
+from curbline.storage.workspace import shared_folder
 from curbline.streaming import citations, sensors, turnover, vacating
+from curbline.streaming.event_log import DAY, EventLog
 from tests.builders import FIRST_RUN, SECOND_RUN, THIRD_RUN, local_path, raw, reading, rows, values
 
 
 @pytest.fixture
 def land(spark, lake):
-    def land(dataset, run, *records):
-        land_runs(lake, dataset, raw(spark, dataset, *records, run=run).coalesce(1))
+    def land(dataset, run, *records, lake=lake):
+        extract = raw(spark, dataset, *records, run=run).coalesce(1)
+        land_runs(lake, dataset, extract, offered=[Landing(run, FULL)])
 
     return land
 
@@ -54,6 +59,32 @@ def test_daily_volume_takes_late_tickets_and_survives_a_replay(lake, land):
     ]
 
 
+@pytest.mark.parametrize("is_scratch", [True, False])
+def test_a_run_that_is_landed_again_replaces_its_share(spark, lake, land, is_scratch):
+    lake = Lake.scratch(spark) if is_scratch else lake
+    land(CITATIONS, FIRST_RUN, {"ticket_number": "1", "fine_amount": "1"}, lake=lake)
+    for fines in ([10, 10, 20], [10, 10], []):
+        records = ({"ticket_number": "2", "fine_amount": str(fine)} for fine in fines)
+        land(CITATIONS, SECOND_RUN, *records, lake=lake)
+        assert values(citations.append_silver(lake, CITATIONS), "fine_amount") == [1, *fines]
+        assert rows(citations.update_daily_volume(lake)) == [(None, 1 + len(fines), 1 + sum(fines))]
+
+
+def test_a_batch_opens_few_folders_and_compares_only_what_it_repeats(spark, lake):
+    def events(*numbers):
+        ids = spark.range(1, numPartitions=1).selectExpr(f"explode(array{numbers}) AS id")
+        return ids.selectExpr("id", "make_timestamp_ntz(2023, 3, 1 + id % 2, 0, 0, 0) AS time")
+
+    log = EventLog.named(lake, "events", "id int, time timestamp_ntz", "time")
+    for batch in range(17):
+        log.append(events(0, batch), batch)
+    assert values(log.read(), "id") == list(range(17))
+    compared = log.repeated_by(events(0, 98).withColumn(DAY, F.to_date("time")), 17)
+    assert values(compared, "id") == [0]
+    opened = {file.partition("/events/")[2].partition("/")[0] for file in compared.inputFiles()}
+    assert opened == {"batches=0-15", "batch=16"}
+
+
 def test_an_event_is_logged_once_however_late_it_recurs(lake, land):
     old, new = "2022-01-01T05:00:00.000", "2023-03-01T05:00:00"
     land(OCCUPANCY, FIRST_RUN, reading("A", old, None), reading("A", new, "VACANT"))
@@ -110,18 +141,26 @@ def test_turnover_survives_a_batch_that_dies_before_its_table_is_written(
     inventory, event = raw(spark, INVENTORY), reading("A", "2023-03-02T05:10:00", "OCCUPIED")
     land(OCCUPANCY, SECOND_RUN, event, event)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="disk full"):
-        patch.setattr(files, "replace_partitions", fail)
+        patch.setattr(turnover, "_block_totals", fail)
         turnover.update_block_turnover(lake, inventory)
     land(OCCUPANCY, THIRD_RUN, event)
     counted = turnover.update_block_turnover(lake, inventory)
     assert rows(counted) == [(None, datetime(2023, 3, 2, 5), 1, 0)]
 
 
-def test_tickets_and_departures_may_arrive_in_either_order(lake, land):
+def test_turnover_counts_a_run_that_lands_days_out_of_order(spark, lake, land):
+    for run, time in (("20230320_060000", "2023-03-20"), (FIRST_RUN, "2023-03-01")):
+        land(OCCUPANCY, run, reading("A", time, "VACANT"))
+        counted = turnover.update_block_turnover(lake, raw(spark, INVENTORY))
+    assert rows(counted) == [(None, datetime(2023, 3, day), 0, 1) for day in (1, 20)]
+
+
+def test_tickets_and_departures_may_arrive_in_either_order(spark, lake, land):
     def ticket(number, space):
         written = {"issue_date": "2023-02-01", "issue_time": "1630"}
         return {"ticket_number": number, "meter_id": space} | written
 
+    scratch_tables = files.list_names(spark, shared_folder(spark))
     land(CITATIONS, FIRST_RUN, ticket("1", "A"), ticket("3", "C"))
     land(OCCUPANCY, FIRST_RUN, reading("B", "2023-02-02T03:30:00", "VACANT"))
     assert vacating.update_ticket_vacancies(lake).isEmpty()
@@ -135,3 +174,4 @@ def test_tickets_and_departures_may_arrive_in_either_order(lake, land):
     forget_last_commit(lake)
     matches = vacating.update_ticket_vacancies(lake)
     assert rows(matches, "ticket_number", "seconds_to_vacate") == [("1", 3600.0), ("2", 7200.5)]
+    assert files.list_names(spark, shared_folder(spark)) == scratch_tables

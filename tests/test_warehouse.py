@@ -1,8 +1,10 @@
 """Rebuilding and merging the warehouse's tables."""
 
 import shutil
+from datetime import date
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
@@ -12,8 +14,14 @@ from curbline.models import dimensions
 from curbline.models.facts import fact_citation
 from curbline.models.star import GOLD_TABLES, MODELS, Model, read_star, wide_citations
 from curbline.operators import lookup
-from curbline.plans import layers, location_merge, monthly_fact, upsert
-from curbline.plans.refresh import completed_tables, read_gold, refresh, refresh_selected
+from curbline.plans import compaction, layers, location_merge, monthly_fact, upsert
+from curbline.plans.refresh import (
+    build_models,
+    completed_tables,
+    read_gold,
+    refresh,
+    refresh_selected,
+)
 from curbline.quality.validation import validate_bronze
 from curbline.sources.bronze import land_runs, read_bronze
 from curbline.specs import sql_spec
@@ -49,7 +57,7 @@ def landed(spark, lake):
 
 def test_staging_is_replaced_from_data_files_only(landed):
     layers.write_silver(landed, INVENTORY)
-    file = next(iter(data_files(landed.silver(INVENTORY.name))))
+    file = next(iter(data_files(layers.silver_table(landed, INVENTORY).folder())))
     shutil.copy(file, file.with_name("backup.parquet"))
     for _ in range(2):
         view = layers.load_staging(Catalog(landed), INVENTORY)
@@ -67,11 +75,41 @@ def test_a_selective_refresh_leaves_other_tables_alone(spark, landed):
     before = data_files(landed.root)
     refresh_selected(landed, ["fact_citation"], latest_only=True)
     changed = data_files(landed.root).items() ^ before.items()
-    assert {file.parent.name for file, _ in changed} == {"fact_citation"}
+    assert {file.parents[1].name for file, _ in changed} == {"fact_citation"}
     assert spark.table(f"{landed.namespace}.fact_citation").count() == 1
     assert spark.table(f"{landed.namespace}.fact_occupancy").count() == 2
 
 
+def test_models_are_built_from_staging_alone_even_in_a_new_catalog(spark, landed):
+    layers.write_silver(landed, CITATIONS)
+    layers.stage_all(landed, [CITATIONS])
+    land_runs(landed, CITATIONS, raw(spark, CITATIONS, {}, run=THIRD_RUN))
+    spark.sql(f"DROP TABLE {landed.namespace}.{layers.staging_table(CITATIONS)}")
+    before = data_files(landed.root)
+    build_models(landed, ["fact_citation"])
+    changed = data_files(landed.root).items() ^ before.items()
+    assert {file.parents[1].name for file, _ in changed} == {"fact_citation"}
+    assert spark.table(f"{landed.namespace}.fact_citation").count() == 2
+
+
+def test_compaction_orders_the_same_rows_in_few_bounded_files(spark, lake):
+    times = [None] * 7 + ["2023-03-02"] * 30 + ["2023-03-03T00:00:00", "2023-03-01T23:59:59"] * 8
+    readings = typed(spark, OCCUPANCY, *(reading("A", time, None) for time in times))
+    table = layers.silver_table(lake, OCCUPANCY)
+    table.write(readings.drop(RUN_ID))
+    compaction.compact_silver(lake, OCCUPANCY, rows_per_file=10)
+    assert rows(table.read()) == rows(readings.drop(RUN_ID))
+
+    written = sorted(data_files(table.folder()))
+    held = [pq.read_table(file)["eventtime"].to_pylist() for file in written]
+    in_order = [time for file in held for time in file]
+    assert len(held) <= 12 and max(map(len, held)) <= 10
+    assert in_order == values(readings, "eventtime")
+    days = rows(compaction.day_layout(lake, OCCUPANCY))
+    assert [day[1:3] for day in days] == [(8, 1), (30, 1), (8, 1), (7, 1)]
+    assert (days[0][0], days[0][3], days[-1][4]) == (date(2023, 3, 1), 0, len(held) - 1)
+
+
 def test_unknown_tables_are_refused_before_anything_is_written(landed):
     with pytest.raises(ValueError, match="dim_weather"):
         refresh_selected(landed, ["dim_date", "dim_weather"])
@@ -135,6 +173,24 @@ def test_upserting_run_by_run_equals_upserting_at_once(spark, lake):
     assert spark.read.parquet(lake.quarantine(upsert.UNNUMBERED)).count() == 1
 
 
+def test_a_completed_run_and_a_late_one_are_merged_and_other_files_are_left_alone(spark, lake):
+    def merge(run, **makes):
+        records = ({"ticket_number": number, "make": make} for number, make in makes.items())
+        return upsert.upsert_runs(lake, raw(spark, CITATIONS, *records, run=run))
+
+    merge(SECOND_RUN, a="FORD")
+    stored_rows = f"{upsert.CurrentCitations(lake).path}/rows"
+    before = data_files(stored_rows)
+    merge(SECOND_RUN, a="FORD", b="KIA")
+    merged = merge(FIRST_RUN, a="FROD", c="BMW")
+    assert rows(merged, "ticket_number", "make", "first_run_id", "last_run_id", "revisions") == [
+        ("a", "FORD", FIRST_RUN, SECOND_RUN, 1),
+        ("b", "KIA", SECOND_RUN, SECOND_RUN, 0),
+        ("c", "BMW", FIRST_RUN, FIRST_RUN, 0),
+    ]
+    assert before and before.items() < data_files(stored_rows).items()
+
+
 def test_a_later_inventory_address_displaces_a_cited_one_even_if_null(spark, lake):
     def merge(cited, metered):
         position = '{"latitude": 1, "longitude": 2}'
