@@ -1,7 +1,7 @@
 """Scoring texts for toxicity with a convolutional network, and thresholds for each language."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +34,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: Sample = Sample())
     """Train on a seeded sample of whole texts with ``labels(doc_id, toxic)``.
 
     Null labels and ids are ignored, and of several labels for one id the greatest counts. Near
-    copies of a text count once, since their words are not independent evidence. Without any
-    labelled text the network gives every text the same low score.
+    copies of a text count once, since their words are not independent evidence. The sample
+    favours the rarer label, and the scores are corrected for that. Without any labelled text the
+    network gives every text the same low score.
     """
     labelled = _one_label_each(labels).withColumn("draw", F.xxhash64("doc_id"))
     first, second = (
@@ -55,7 +56,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: Sample = Sample())
     for row, label in enumerate(table["toxic"].to_pylist()):
         firsts.setdefault((label, *shingles[offsets[row] : offsets[row + 1]][:1]), row)
     distinct = table.take(pa.array(firsts.values(), pa.int64()))
-    return TextCnn.fit(distinct["text"], distinct["toxic"].to_numpy())
+    model = TextCnn.fit(distinct["text"], distinct["toxic"].to_numpy())
+
+    overall = np.array(labelled.agg(*(F.count_if(F.col("toxic") == x) for x in (0, 1))).first())
+    clean, toxic = np.log((overall + 1) / (np.bincount(distinct["toxic"], minlength=2) + 1))
+    return replace(model, intercept=model.intercept + toxic - clean)
 
 
 def score_toxicity(docs: DataFrame, model: TextCnn) -> DataFrame:

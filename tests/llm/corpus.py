@@ -14,7 +14,8 @@ def prose(seed: int, count: int) -> str:
     """``count`` invented words, which share no passage with those of another seed."""
     chance = random.Random(seed)
     syllables = "ka lo mi nu pe ra si tu vé wo xa yu zö ba de fi".split()
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(2, 4))) for _ in range(count))
+    words = (chance.choices(syllables, k=chance.randint(2, 4)) for _ in range(count))
+    return " ".join(map("".join, words))
 
 
 def documents(spark: SparkSession, texts: list, *clashing: str) -> DataFrame:

@@ -30,7 +30,8 @@ def signature_without_early_stop(elements, size):
 def test_stopping_early_changes_no_signature():
     offsets = offsets_of([1, 0, 2, 9, 300])
     elements = np.random.default_rng(0).integers(-(2**63), 2**63, offsets[-1])
-    expected = [signature_without_early_stop(each, 16) for each in np.split(elements, offsets[1:-1])]
+    sets = np.split(elements, offsets[1:-1])
+    expected = [signature_without_early_stop(each, 16) for each in sets]
     assert superminhash.signatures(elements, offsets, 16).tolist() == expected
 
 

@@ -47,7 +47,8 @@ def brute_force(docs, length):
 
 
 def assert_like_brute_force(result, docs, length):
-    found = [(r.doc_id, r.n_bytes, [*map(tuple, r.removed)], r.kept_bytes) for r in result.collect()]
+    cut = result.collect()
+    found = [(row.doc_id, row.n_bytes, [*map(tuple, row.removed)], row.kept_bytes) for row in cut]
     assert sorted(found, key=repr) == sorted(brute_force(docs, length), key=repr)
 
 

@@ -16,7 +16,8 @@ from tests.builders import rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 FRAGMENTS = ["<|endoftext|>", "<|ENDOFTEXT|>", "'S", "'ll", "İ", "ΟΣ", "e\u0301", "\xa0", " ", "aa"]
-TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(st.characters(max_codepoint=0x370)) | st.text())
+LATIN = st.text(st.characters(max_codepoint=0x370))
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | LATIN | st.text())
 
 
 @pytest.fixture(scope="module")

@@ -25,7 +25,8 @@ def test_odd_rows_and_an_insult_at_the_end_of_a_long_text(spark):
     model = toxicity.fit_toxicity(documents(spark, texts, "toxic", "draw"), labels)
     long = prose(999, 30_000)
     table = documents(spark, [f"{long} GRUMBLEWORT!", long, *ODD_TEXTS, (None, long)], "score")
-    insulting, *clean = (s for _, s in rows(toxicity.score_toxicity(table, model), "doc_id", "score"))
+    scored = toxicity.score_toxicity(table, model)
+    insulting, *clean = (score for _, score in rows(scored, "doc_id", "score"))
     assert insulting >= toxicity.THRESHOLD > max(clean) and min(clean) >= 0
     assert clean[1] == clean[2] and clean[0] == pytest.approx(clean[-1], rel=1e-4)
     assert not toxicity.score_toxicity(documents(spark, []), model).collect()

@@ -41,7 +41,7 @@ def test_the_longest_rule_that_fits_decides(spark):
 
 
 def test_equal_digests_are_told_apart_by_their_text():
-    rules = pa.table({"digest": [7, 7, 9], "rule": ["a/", "b/", "c/"], "blocks": [True, False, True]})
+    rules = pa.table({"digest": [7, 7, 9], "rule": ["a/", "b/", "c/"], "blocks": [True] * 3})
     found = urls.probe(rules, pa.array([["b/"], ["z/"], []]), pa.array([[7], [7], []]))
     assert found.field("rule").to_pylist() == ["b/", None, None]
 
