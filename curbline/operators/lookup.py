@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField
 
-from curbline.functions.columns import quoted
-from curbline.operators.frames import small_frame
+from curbline.functions.columns import constant_array, quoted
 from curbline.storage.workspace import materialize
 
 BROADCAST_BYTES = 64 * 1024 * 1024
@@ -100,21 +99,21 @@ def _with_row_ids(rows: DataFrame) -> DataFrame:
     return in_order.withColumn("_row_id", F.monotonically_increasing_id())
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> dict[str, list[tuple[int, int]]]:
+def _hot_keys(rows: DataFrame, keys: list[str]) -> dict[str, list[dict]]:
     """For each key column, the hashes with too many rows for one task and the parts they need."""
     hashes = rows.select(F.posexplode(F.array(*map(F.xxhash64, keys))).alias("column", "hash"))
     counts = hashes.groupBy("column", "hash").count().where(F.col("count") > ROWS_PER_SALT)
     heaviest = counts.orderBy(F.desc("count")).limit(MAX_HOT_KEYS * len(keys))
     hot = {key: [] for key in keys}
     for column, key_hash, count in heaviest.collect():
-        hot[keys[column]].append((key_hash, min(math.ceil(count / ROWS_PER_SALT), MAX_SALTS)))
+        salts = min(math.ceil(count / ROWS_PER_SALT), MAX_SALTS)
+        hot[keys[column]].append({"_hot_key": key_hash, "_salts": salts})
     return hot
 
 
-def _salted_join(
-    rows: DataFrame, table: LookupTable, hot: list[tuple[int, int]], how: str
-) -> DataFrame:
-    parts = F.broadcast(small_frame(rows.sparkSession, hot, "_hot_key long, _salts long"))
+def _salted_join(rows: DataFrame, table: LookupTable, hot: list[dict], how: str) -> DataFrame:
+    listed = F.inline(constant_array(hot, "struct<_hot_key: long, _salts: long>"))
+    parts = F.broadcast(rows.sparkSession.range(1, numPartitions=1).select(listed))
     key_hash = F.xxhash64(F.col(table.key).try_cast(rows.schema[table.key].dataType))
 
     def salted(frame: DataFrame, salt: Column) -> DataFrame:

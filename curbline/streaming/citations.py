@@ -28,7 +28,8 @@ def append_silver(lake: Lake, dataset: Dataset, files_per_batch: int | None = No
     """
     name = f"{dataset.name}_incremental"
     path, rows = lake.silver(name), typed_stream(lake, dataset, files_per_batch)
-    catch_up(lake, name, rows.writeStream.format("parquet").partitionBy(LANDING).option("path", path))
+    sink = rows.writeStream.format("parquet").partitionBy(LANDING).option("path", path)
+    catch_up(lake, name, sink)
 
     folders = lake.partitions(path, LANDING)
     for replaced in fates(lake, dataset, folders).replaced:

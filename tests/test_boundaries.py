@@ -45,7 +45,7 @@ def test_a_reading_holds_for_exactly_a_day_and_the_last_for_no_time(spark):
 
 
 def test_a_stay_counts_up_to_a_day_under_the_limit_in_force_when_it_began(spark):
-    starts = ["01T05:59:59", "01T06:00:00", "01T07:00:00", "02T07:00:00", "03T07:00:01", "03T09:00:02"]
+    starts = "01T05:59:59 01T06:00:00 01T07:00:00 02T07:00:00 03T07:00:01 03T09:00:02".split()
     sensors = typed(spark, OCCUPANCY, *(reading("A", f"2023-03-{t}", "OCCUPIED") for t in starts))
     inventory = typed(spark, INVENTORY, ELM, ELM | {"timelimit": "2 hr", RUN_ID: SECOND_RUN})
     assert rows(occupancy.overstays(sensors, inventory)) == [("A", 3, 2, 23 * 3600 + 1.0)]
@@ -72,7 +72,8 @@ def test_a_ticket_sees_a_reading_that_is_up_to_a_day_old(spark):
     written = (ticket(n, f"2023-03-{d}", issue_time=t, meter_id="A") for n, (d, t) in times.items())
     sensors = typed(spark, OCCUPANCY, reading("A", seen.isoformat(), "OCCUPIED"))
     states = occupancy.state_when_ticketed(typed(spark, CITATIONS, *written), sensors)
-    assert [age for _, age in rows(states, "ticket_number", "age_seconds")] == [None, 0, 86400, None]
+    ages = dict(rows(states, "ticket_number", "age_seconds"))
+    assert ages == {"1": None, "2": 0, "3": 86400, "4": None}
 
 
 def test_a_missed_run_ends_no_policy_and_a_return_starts_a_new_one(spark):
@@ -113,8 +114,8 @@ def test_every_new_ticket_is_counted_but_only_real_dates_have_a_lag(spark):
 def test_a_ticket_dated_after_the_last_extract_moves_no_patrol_share(spark):
     wednesdays = {"2023-02-22": None, "2023-03-01": "A", "2023-03-08": "A", "2075-01-02": None}
     written = (ticket(1, day, meter_id=at, issue_time="930") for day, at in wednesdays.items())
-    hours = enforcement.patrol_hours(typed(spark, CITATIONS, *written), typed(spark, INVENTORY, ELM))
-    assert rows(hours) == [("ELM", "Wed", 9, 1, 2, 0.5)]
+    tables = typed(spark, CITATIONS, *written), typed(spark, INVENTORY, ELM)
+    assert rows(enforcement.patrol_hours(*tables)) == [("ELM", "Wed", 9, 1, 2, 0.5)]
 
 
 def test_a_plate_is_good_until_the_end_of_its_month(spark):
@@ -132,11 +133,13 @@ def test_a_corrected_ticket_counts_for_both_codes_but_once_in_the_total(spark):
 
 
 def test_tickets_and_polls_do_not_multiply_each_other(spark):
-    written = typed(spark, CITATIONS, *(ticket(n, meter_id=at) for n, at in ["1A", "1B", "2A", "3Z"]))
+    cited = [(1, "A"), (1, "B"), (2, "A"), (3, "Z")]
+    written = typed(spark, CITATIONS, *(ticket(number, meter_id=at) for number, at in cited))
     states = [("A", "OCCUPIED"), ("A", "OCCUPIED"), ("B", "VACANT"), ("B", "UNKNOWN")]
     sensors = typed(spark, OCCUPANCY, *(reading(space, None, state) for space, state in states))
     inventory = typed(spark, INVENTORY, ELM, ELM | {"spaceid": "B"})
-    assert rows(enforcement.block_yield(written, sensors, inventory)) == [("ELM", 2, 2, 1.0, 2, 0.5)]
+    blocks = enforcement.block_yield(written, sensors, inventory)
+    assert rows(blocks) == [("ELM", 2, 2, 1.0, 2, 0.5)]
 
 
 def test_null_orphaned_and_ambiguous_keys_are_told_apart(spark):
