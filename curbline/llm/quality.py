@@ -21,6 +21,7 @@ WINDOW_WORDS = 8
 SAMPLE_ROWS = 1000
 
 _LEAST_SECONDS = 1e-3
+_SHARED_MEASURES = ("n_words", "word_chars")
 
 
 @dataclass(frozen=True)
@@ -116,18 +117,18 @@ def judge_quality(
 ) -> DataFrame:
     """Add ``rejected_by`` and ``kept`` to every row, judging its whole ``text``.
 
-    ``with_measures`` also adds :func:`base_measures` for all rows, which the rules then reuse.
-    About ``sample_rows`` rows decide the order of the rules and nothing else.
+    ``n_words`` and ``word_chars``, which most rules need, are added too, and ``with_measures``
+    adds all of :func:`base_measures`. About ``sample_rows`` rows decide the order of the rules
+    and nothing else.
 
     A null or empty text is too short, and a value exactly at a limit passes. Repeated rows stay
     and are judged alike. Other columns pass through, unless an added one has their name.
     """
     sample = docs.select("text").sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0)
     measures = base_measures()
-    if with_measures:
-        docs, sample = (select_once(rows.withColumns(measures), "*") for rows in (docs, sample))
-        measures = {name: F.col(name) for name in measures}
-    rules = standard_rules(measures, limits)
+    stored = measures if with_measures else {name: measures[name] for name in _SHARED_MEASURES}
+    docs, sample = (select_once(rows.withColumns(stored), "*") for rows in (docs, sample))
+    rules = standard_rules(measures | {name: F.col(name) for name in stored}, limits)
     reason = cascade(rules, profile_rules(sample, rules))
     judged = select_once(docs.withColumn("rejected_by", reason), "*")
     return judged.withColumn("kept", F.col("rejected_by").isNull())
