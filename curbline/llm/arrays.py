@@ -5,6 +5,7 @@ Such lists are held as one flat array and ``offsets``: list ``n`` is
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,7 @@ def bounded_batches(
     """Cut batches so that ``column`` has at most ``size`` bytes in each, plus one whole row."""
     for batch in batches:
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        cuts = run_offsets(offsets_of(lengths)[:-1] // size)
-        for start, end in zip(cuts[:-1], cuts[1:], strict=True):
+        for start, end in pairwise(run_offsets(offsets_of(lengths)[:-1] // size)):
             yield batch.slice(start, end - start)
 
 
@@ -52,6 +52,19 @@ def packed(flat: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, ends, data])
 
 
+def compressed(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Lists of bytes as a binary column, entropy-coded, which Spark's shuffle codec is not."""
+    codec = pa.Codec("zstd")
+    parts = (data[start:end] for start, end in pairwise(offsets.tolist()))
+    return pa.array([codec.compress(part, asbytes=True) for part in parts], pa.binary())
+
+
+def decompressed(values: pa.Array | pa.ChunkedArray, lengths: np.ndarray) -> np.ndarray:
+    """The bytes of all lists that :func:`compressed` stored, given their lengths."""
+    parts = map(pa.Codec("zstd").decompress, values.to_pylist(), lengths.tolist())
+    return np.frombuffer(b"".join(parts), np.uint8)
+
+
 def listed(flat: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     """An array column of the lists."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), flat)

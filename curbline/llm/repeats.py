@@ -28,6 +28,8 @@ from pyspark.sql.types import StructField, StructType
 from curbline.functions.columns import quoted
 from curbline.llm.anchors import ANCHOR, Windows, least_of_groups
 from curbline.llm.arrays import (
+    compressed,
+    decompressed,
     flat_bytes,
     listed,
     offsets_of,
@@ -35,6 +37,7 @@ from curbline.llm.arrays import (
     packed,
     run_offsets,
     spans,
+    sums,
     unpacked,
 )
 from curbline.llm.string_merge import Runs, as_rows
@@ -44,7 +47,7 @@ WINDOW_BYTES = 50
 BLOCK_BYTES = 8 * 1024 * 1024
 MAX_SPLITTERS = 4095
 
-_LEAST_BLOCK_BYTES = 256 * 1024
+_LEAST_TASK_BYTES = 256 * 1024
 _BYTES_PER_ROW = 32
 _SAMPLES_PER_SPLITTER = 64
 _BLOCKS_PER_BUCKET = 4
@@ -53,12 +56,12 @@ _LAST_ID = 2**63 - 1
 _OCCURRENCE = np.dtype([*ANCHOR.descr, ("context", "<u4")])
 _VERDICT = np.dtype([("context", "<u4"), ("before", "u1"), ("after", "u1")])
 
-_HASHES = "bucket long, block long, hashes binary"
+_HASHES = "bucket int, block int, hashes binary"
 _RUNS = (
-    "part long, block long, first_context long, shared binary, tails binary, first_docs binary, "
+    "part int, block int, first_context long, shared binary, tails binary, first_docs binary, "
     "occurrences binary"
 )
-_VERDICTS = "block long, verdicts binary, occurrences binary"
+_VERDICTS = "block int, verdicts binary, occurrences binary"
 _RESULTS = "n_bytes long, removed array<struct<start: long, end: long>>, kept_bytes binary"
 
 
@@ -87,20 +90,22 @@ def remove_repeats(
         *(F.col(quoted(old.name)).alias(new.name) for old, new in zip(others, carried)),
     )
     sort = _SuffixSort.planned(texts, Windows(window_bytes), block_bytes, whole_characters)
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("rank", "text"), F.lit(sort.blocks)))
+    block = F.pmod(F.xxhash64("rank", "text"), F.lit(sort.blocks)).cast("int")
+    blocks = texts.withColumn("block", block)
 
-    def by_block(rows: DataFrame) -> GroupedData:
-        return rows.toDF(*rows.columns).groupBy("block")
+    def by(number: str, rows: DataFrame) -> GroupedData:
+        """Groups are few and of even size, so they are dealt to the tasks in turn, not by hash."""
+        return rows.toDF(*rows.columns).repartitionById(sort.tasks, number).groupBy(number)
 
     # Spark counts a function's parameters to see if it wants the key, and would count ``self``.
     def with_texts(replies: DataFrame, step: Callable, schema: StructType | str) -> DataFrame:
-        pairs = by_block(blocks).cogroup(by_block(replies))
+        pairs = by("block", blocks).cogroup(by("block", replies))
         return pairs.applyInArrow(lambda rows, received: step(rows, received), schema)
 
-    hashes = by_block(blocks).applyInArrow(lambda rows: sort.hash_anchors(rows), _HASHES)
-    shared = hashes.groupBy("bucket").applyInArrow(_keep_shared_hashes, _HASHES)
+    hashes = by("block", blocks).applyInArrow(lambda rows: sort.hash_anchors(rows), _HASHES)
+    shared = by("bucket", hashes).applyInArrow(_keep_shared_hashes, _HASHES)
     runs = with_texts(shared, sort.sort_suffixes, _RUNS)
-    verdicts = runs.groupBy("part").applyInArrow(lambda rows: sort.merge_runs(rows), _VERDICTS)
+    verdicts = by("part", runs).applyInArrow(lambda rows: sort.merge_runs(rows), _VERDICTS)
     cut = with_texts(verdicts, sort.cut_texts, StructType([*carried, *results]))
     return cut.toDF(*(field.name for field in others), *results.names)
 
@@ -128,6 +133,7 @@ class _SuffixSort:
     """The steps that run in tasks, and what they have to agree on."""
 
     windows: Windows
+    tasks: int
     blocks: int
     splitters: np.ndarray
     whole_characters: bool
@@ -140,7 +146,8 @@ class _SuffixSort:
         size = F.length("text")
         (total,) = texts.agg(F.coalesce(F.sum(size + _BYTES_PER_ROW), F.lit(1))).first()
         partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        blocks = max(math.ceil(total / block_bytes), min(partitions, total // _LEAST_BLOCK_BYTES))
+        tasks = min(partitions, math.ceil(total / _LEAST_TASK_BYTES))
+        blocks = tasks * math.ceil(total / block_bytes / tasks)
 
         ranges = min(blocks, MAX_SPLITTERS + 1)
         stride = math.ceil(total / (ranges * _SAMPLES_PER_SPLITTER))
@@ -151,7 +158,7 @@ class _SuffixSort:
         prefixes = drawn.distinct().toArrow()["prefix"].to_pylist()
         sample = np.sort(np.array(prefixes, f"S{windows.anchor_bytes}"))
         splitters = sample[np.arange(1, ranges) * len(sample) // ranges] if prefixes else sample
-        return cls(windows, blocks, splitters, whole_characters)
+        return cls(windows, tasks, blocks, splitters, whole_characters)
 
     def hash_anchors(self, rows: pa.Table) -> pa.Table:
         """A block's distinct anchor keys, as 32-bit hashes under their bucket."""
@@ -159,7 +166,7 @@ class _SuffixSort:
         keys = np.sort(self._keyed_anchors(block)[1])
         keys = keys[run_offsets(keys)[:-1]]
         offsets = run_offsets(keys >> 32)
-        buckets = keys[offsets[:-1]] >> 32
+        buckets = (keys[offsets[:-1]] >> 32).astype(np.int32)
         hashes = packed(keys.astype(np.uint32), offsets)
         return pa.table(
             {"bucket": buckets, "block": np.full_like(buckets, block.number), "hashes": hashes}
@@ -170,7 +177,7 @@ class _SuffixSort:
         block = _Block.of(rows)
         anchors, keys = self._keyed_anchors(block)
         hashes, offsets = unpacked(shared["hashes"], np.uint32)
-        elsewhere = shared["bucket"].to_numpy()[owners(offsets)] << 32 | hashes
+        elsewhere = shared["bucket"].to_numpy().astype(np.int64)[owners(offsets)] << 32 | hashes
         may_repeat = _occurs_twice(np.concatenate([keys, elsewhere]))[: len(keys)]
         anchors, keys = anchors[may_repeat], keys[may_repeat]
 
@@ -191,11 +198,11 @@ class _SuffixSort:
         is_carrier = np.arange(len(firsts)) == block.number % max(len(firsts), 1)
         return pa.table(
             {
-                "part": parts[firsts],
-                "block": np.full_like(firsts, block.number),
+                "part": parts[firsts].astype(np.int32),
+                "block": np.full_like(firsts, block.number, np.int32),
                 "first_context": firsts,
                 "shared": packed(runs.shared, runs.offsets),
-                "tails": packed(runs.tails, runs.tail_offsets()[runs.offsets]),
+                "tails": compressed(runs.tails, runs.tail_offsets()[runs.offsets]),
                 "first_docs": packed(first_docs, runs.offsets),
                 "occurrences": packed(occurrences, offsets_of(is_carrier * len(occurrences))),
             }
@@ -205,7 +212,8 @@ class _SuffixSort:
         """For each run, the extents around its contexts that an earlier document has too."""
         windows = self.windows
         shared, offsets = unpacked(received["shared"], np.uint16)
-        runs = Runs(windows.context_bytes, offsets, shared, flat_bytes(received["tails"])[0])
+        tails = decompressed(received["tails"], sums(windows.context_bytes - shared, offsets))
+        runs = Runs(windows.context_bytes, offsets, shared, tails)
         order, prefixes = runs.merge()
         docs = unpacked(received["first_docs"], np.int64)[0][order]
 
