@@ -151,8 +151,11 @@ def read_latest_run(lake: Lake, dataset: Dataset) -> DataFrame:
 
 
 def run_sizes(lake: Lake) -> DataFrame:
-    """``row_count`` of each ``dataset`` and ``run_id``."""
-    runs = union_tagged({each.name: read_bronze(lake, each) for each in DATASETS}, "dataset")
+    """``row_count`` of each ``run_id`` of each ``dataset`` that the lake has."""
+    present = [each for each in DATASETS if files.exists(lake.spark, lake.bronze(each))]
+    if not present:
+        raise FileNotFoundError(f"nothing has landed in {lake.bronze_folder}")
+    runs = union_tagged({each.name: read_bronze(lake, each) for each in present}, "dataset")
     return runs.groupBy("dataset", RUN_ID).agg(F.count("*").alias("row_count"))
 
 
