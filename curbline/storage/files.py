@@ -1,7 +1,7 @@
 """Folders and marker files, on any file system that Spark can reach."""
 
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -61,12 +61,16 @@ def touch(spark: SparkSession, path: str) -> None:
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file with this content."""
     file_system, location = locate(spark, path)
-    stream = file_system.create(location)
-    try:
+    with closing(file_system.create(location)) as stream:
         for start in range(0, len(content), _WRITE_BYTES):
             stream.write(content[start : start + _WRITE_BYTES])
-    finally:
-        stream.close()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes()
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
@@ -120,13 +124,6 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def read_complete(spark: SparkSession, path: str) -> DataFrame:
-    """The data files of a completely written table. Anything else in its folder is ignored."""
-    if not is_complete(spark, path):
-        raise FileNotFoundError(f"{path} is not a complete table")
-    return spark.read.parquet(path, pathGlobFilter=DATA_FILES)
-
-
 def read_existing(spark: SparkSession, schema: StructType | str, *paths: str) -> DataFrame:
     """The rows of those of the Parquet folders that have been written yet, which may be none."""
     if present := [path for path in paths if exists(spark, path)]:

@@ -1,5 +1,6 @@
 """Tables that change in numbered steps, so that a failed or repeated step harms nothing."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
@@ -19,6 +20,7 @@ _SLOTS = 3
 _VERSION_MARKER = "_VERSION_"
 _VERSION = "version"
 _PUBLISHED = "_published"
+_SCHEMA = "_schema.json"
 _BATCH_FOLDER = "batch="
 
 
@@ -50,6 +52,7 @@ class VersionedTable:
         folder = f"{self.path}/{_VERSION}={version}"
         writer = files.table_writer(rows).mode("errorifexists").options(**options)
         writer.partitionBy(*partition_by).save(folder)
+        files.write_bytes(self.lake.spark, f"{folder}/{_SCHEMA}", rows.schema.json().encode())
         kept = [*dict.fromkeys(reversed(self._publish(version)))][:KEPT_VERSIONS]
         if set(used) - set(kept):
             for number, old in self.lake.partitions(self.path, _VERSION).items():
@@ -58,8 +61,10 @@ class VersionedTable:
         return self.lake.spark.read.schema(rows.schema).parquet(folder)
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The rows of the current version, or of a kept one."""
-        return files.read_complete(self.lake.spark, self.folder(version))
+        """The rows of the current version, or of a kept one. Only data files are read."""
+        spark, folder = self.lake.spark, self.folder(version)
+        schema = StructType.fromJson(json.loads(files.read_bytes(spark, f"{folder}/{_SCHEMA}")))
+        return spark.read.schema(schema).parquet(folder, pathGlobFilter=files.DATA_FILES)
 
     def folder(self, version: int | None = None) -> str:
         """The folder of the current version, or of a kept one."""
