@@ -25,7 +25,7 @@ FILTERS_PER_WIDTH = 8
 STRETCH_WORDS = 32
 
 _WIDEST = max(WIDTHS)
-_PRIOR_TEXTS = 8.0
+_PRIOR_COUNT, _MOST_PER_TEXT = 8.0, 4
 _STRETCHES_AT_ONCE = 256
 _BATCH_TEXTS = 16
 _LEARNING_RATE, _EMBEDDING_RATE, _WORD_DROPOUT = 0.01, 0.01, 0.1
@@ -109,10 +109,14 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Counts:
-    """In how many texts of each label each distinct hash is, and the number of every hash."""
+    """How often each distinct hash occurs under each label, a few times for each text at most.
+
+    For every hash in the texts, ``numbers`` says which it is and ``own`` what its text added.
+    """
 
     keys: np.ndarray
     numbers: np.ndarray
+    own: np.ndarray
     positive: np.ndarray
     negative: np.ndarray
     base_rate: float
@@ -121,20 +125,25 @@ class _Counts:
     def of(cls, hashes: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> "_Counts":
         encoded = pa.array(hashes.ravel()).dictionary_encode()
         keys, numbers = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().reshape(-1, 2)
-        negative, positive = texts = np.zeros((2, len(keys)), np.float32)
+        negative, positive = totals = np.zeros((2, len(keys)), np.float32)
+        own = np.zeros(numbers.shape, np.uint8)
         for label, start, end in zip(labels, offsets[:-1], offsets[1:], strict=True):
-            # An index that occurs several times is still increased only once.
-            texts[label, numbers[start:end]] += 1
-        return cls(keys, numbers, positive, negative, (positive.sum() + 1) / (texts.sum() + 2))
+            found, _, places, counts = np.unique_all(numbers[start:end])
+            counts = np.minimum(counts, _MOST_PER_TEXT)
+            totals[label, found] += counts
+            own[start:end] = counts[places]
+        base_rate = (positive.sum() + 1) / (totals.sum() + 2)
+        return cls(keys, numbers, own, positive, negative, base_rate)
 
     def evidence(self, positive: np.ndarray, negative: np.ndarray) -> np.ndarray:
-        in_favour = np.log1p(positive / (_PRIOR_TEXTS * self.base_rate))
-        return in_favour - np.log1p(negative / (_PRIOR_TEXTS * (1 - self.base_rate)))
+        in_favour = np.log1p(positive / (_PRIOR_COUNT * self.base_rate))
+        return in_favour - np.log1p(negative / (_PRIOR_COUNT * (1 - self.base_rate)))
 
     def left_out_evidence(self, words: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """As counted without the word's own text, so training sees what scoring will see."""
-        numbers = self.numbers[words]
-        return self.evidence(self.positive[numbers] - labels, self.negative[numbers] + labels - 1)
+        numbers, own = self.numbers[words], self.own[words]
+        positive, negative = self.positive[numbers], self.negative[numbers]
+        return self.evidence(positive - own * labels, negative - own * (1 - labels))
 
 
 class _Trainer:
