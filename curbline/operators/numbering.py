@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from curbline.functions.columns import constant_array
 
 ROWS_PER_RANGE = 250_000
-MIN_RANGES = 64
+MANY_RANGES = 64
 
 
 def with_range(rows: DataFrame, id_column: str, starts: list[int], name: str) -> DataFrame:
@@ -40,11 +40,15 @@ class IdRanges:
 
     @classmethod
     def of(cls, rows: DataFrame, id_column: str, rows_per_range: int) -> "IdRanges":
-        """Ranges of about ``rows_per_range`` rows at most, each beginning at an id that occurs."""
+        """Ranges of about ``rows_per_range`` rows at most, each beginning at an id that occurs.
+
+        To keep many tasks busy, a small table gets ranges of down to a tenth of that.
+        """
         count, least = rows.agg(F.count(id_column), F.min(id_column)).first()
-        if not count:
-            return cls(id_column, [0], [0])
-        ranges = max(math.ceil(count / rows_per_range), MIN_RANGES)
+        full_ranges = count / rows_per_range
+        ranges = max(math.ceil(full_ranges), min(MANY_RANGES, int(10 * full_ranges)))
+        if ranges < 2:
+            return cls(id_column, [least or 0], [count])
         shares = constant_array([step / ranges for step in range(1, ranges)], "double")
         (cuts,) = rows.agg(F.percentile_approx(id_column, shares, 4 * ranges)).first()
         # Quantiles pass through doubles, so a cut may lie beside the large id that it stands for.

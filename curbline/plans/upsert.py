@@ -79,6 +79,17 @@ class CurrentCitations:
 
     def _compare(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The digest of each ticket and run, and the whole version where it may be a new one."""
+        if files.exists(self._spark, f"{self.path}/rows"):
+            known, doubtful = self._split_known(rows)
+        else:
+            known = files.no_rows(self._spark, _SIGHTINGS)
+            doubtful = rows.withColumn("stored", F.lit(None).cast("long"))
+        versions = materialize(least_per_key(doubtful, *_SIGHTING).withColumn("digest", _digest()))
+        sightings = union_all(side.select(_TICKET, "digest", RUN_ID) for side in (known, versions))
+        return sightings, versions
+
+    def _split_known(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The sightings of a ticket just as it is stored, and the rows of all others."""
         seen = rows.groupBy(_SIGHTING).agg(
             F.min(_digest()).alias("digest"), F.max(_digest()).alias("greatest")
         )
@@ -87,12 +98,10 @@ class CurrentCitations:
         is_known = F.equal_null("digest", "stored") & F.equal_null("greatest", "stored")
 
         sighting = F.struct(*_SIGHTING).alias("sighting")
-        doubtful = compared.where(~is_known).select(sighting, "stored")
-        wanted = LookupTable.measured(doubtful, "sighting")
-        fetched = lookup(rows.select("*", sighting), wanted, how="inner").drop("sighting")
-        versions = materialize(least_per_key(fetched, *_SIGHTING).withColumn("digest", _digest()))
-        sides = compared.where(is_known), versions
-        return union_all(side.select(_TICKET, "digest", RUN_ID) for side in sides), versions
+        others = compared.where(~is_known).select(sighting, "stored")
+        wanted = LookupTable.measured(others, "sighting")
+        fetched = lookup(rows.select("*", sighting), wanted, how="inner")
+        return compared.where(is_known), fetched.drop("sighting")
 
     def _update_history(self, sightings: DataFrame, runs: list[str]) -> DataFrame:
         path, stored = f"{self.path}/sightings", self._history.read()

@@ -16,10 +16,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # Bronze files are small, so a task should take many of them.
     "spark.sql.files.openCostInBytes": "512k",
-    # The state of streams belongs on disk rather than on the executors' heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    # Noting the Python line of every column expression costs more than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -43,7 +43,8 @@ def test_top_k_breaks_ties_with_null_last(spark):
 def test_numbering_and_pages_follow_the_ids(spark, chance, count):
     extremes = [-(2**63), 2**63 - 1, *range(2**60, 2**60 + 40)]
     ids = chance.sample([*extremes, *range(0, 630, 3)], count)
-    numbering = Numbering(small_frame(spark, [[i] for i in ids], "id bigint").repartition(4), "id")
+    table = small_frame(spark, [[i] for i in ids], "id bigint").repartition(4)
+    numbering = Numbering(table, "id", rows_per_range=4)
     expected = list(enumerate(sorted(ids)))
     assert rows(numbering.numbered()) == expected
     pages = [numbering.page(number, 70).collect() for number in range(5)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from curbline.datasets import CITATIONS, INVENTORY, OCCUPANCY, RUN_ID
 from curbline.sources.bronze import FULL, Landing, land_runs
-from curbline.storage import files
+from curbline.storage import files, versions
 from curbline.storage.lake import Lake
 from curbline.storage.workspace import shared_folder
 from curbline.streaming import citations, sensors, turnover, vacating
@@ -70,19 +70,20 @@ def test_a_run_that_is_landed_again_replaces_its_share(spark, lake, land, is_scr
         assert rows(citations.update_daily_volume(lake)) == [(None, 1 + len(fines), 1 + sum(fines))]
 
 
-def test_a_batch_opens_few_folders_and_compares_only_what_it_repeats(spark, lake):
+def test_a_batch_opens_few_folders_and_compares_only_what_it_repeats(spark, lake, monkeypatch):
     def events(*numbers):
         ids = spark.range(1, numPartitions=1).selectExpr(f"explode(array{numbers}) AS id")
         return ids.selectExpr("id", "make_timestamp_ntz(2023, 3, 1 + id % 2, 0, 0, 0) AS time")
 
+    monkeypatch.setattr(versions, "MERGED_AT_ONCE", 3)
     log = EventLog.named(lake, "events", "id int, time timestamp_ntz", "time")
-    for batch in range(17):
+    for batch in range(10):
         log.append(events(0, batch), batch)
-    assert values(log.read(), "id") == list(range(17))
-    compared = log.repeated_by(events(0, 98).withColumn(DAY, F.to_date("time")), 17)
+    assert values(log.read(), "id") == list(range(10))
+    compared = log.repeated_by(events(0, 98).withColumn(DAY, F.to_date("time")), 10)
     assert values(compared, "id") == [0]
     opened = {file.partition("/events/")[2].partition("/")[0] for file in compared.inputFiles()}
-    assert opened == {"batches=0-15", "batch=16"}
+    assert opened == {"batches=0-8", "batch=9"}
 
 
 def test_an_event_is_logged_once_however_late_it_recurs(lake, land):
