@@ -39,8 +39,9 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
 
     Character references are decoded, white space in a block becomes one space, and blocks are
     joined by one. Html that is null or has no main text gives an empty one, and broken markup is
-    read as far as it goes. A node at even odds is dropped. Repeated rows stay. Other columns
-    pass through, unless they are called ``text``.
+    read as far as it goes, however long or deep. A node at even odds is dropped. Repeated rows
+    stay, and an empty table gives no rows. Other columns pass through, nulls too, unless they are
+    called ``text``.
     """
 
     @F.arrow_udf("string")

@@ -31,8 +31,9 @@ def fingerprint(
 
     Texts with the same words get the same fingerprint, and those that are null or have no words
     get all zeros. Rows with equal keys, null included, are one document in which each word has
-    its greatest count, so a repeated row changes nothing. Other columns are ignored. Input that
-    is partitioned by some of the keys is not shuffled at all.
+    its greatest count, so a repeated row changes nothing. No text is too long, an empty table
+    gives no rows, and other columns are ignored. Input that is partitioned by some of the keys is
+    not shuffled at all.
     """
     names = [f"key_{number}" for number in range(len(keys))]
     texts = docs.select(*(F.col(key).alias(name) for key, name in zip(keys, names)), "text")

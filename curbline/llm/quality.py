@@ -121,8 +121,9 @@ def judge_quality(
     adds all of :func:`base_measures`. About ``sample_rows`` rows decide the order of the rules
     and nothing else.
 
-    A null or empty text is too short, and a value exactly at a limit passes. Repeated rows stay
-    and are judged alike. Other columns pass through, unless an added one has their name.
+    A null or empty text is too short, a text of any length is read whole, and a value exactly at
+    a limit passes. Repeated rows stay and are judged alike, and an empty table gives no rows.
+    Other columns pass through, nulls too, unless an added one has their name.
     """
     sample = docs.select("text").sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0)
     measures = base_measures()

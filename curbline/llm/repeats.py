@@ -76,10 +76,10 @@ def remove_repeats(
     ``text`` is replaced by its length ``n_bytes``, the maximal ``removed`` byte spans and the
     ``kept_bytes``. With ``whole_characters`` a span grows to the characters that it touches.
 
-    A null text is empty, and one shorter than a window is never cut. Windows are judged on the
-    input and never cross documents. Rows with equal ids all stay and do not cut each other, and
-    a null id counts as the greatest. Other columns pass through, unless an added one has their
-    name.
+    A null text is empty, one shorter than a window is never cut, and one longer than a block
+    enlarges its block. Windows are judged on the input and never cross documents. Rows with equal
+    ids all stay and do not cut each other, and a null id counts as the greatest. An empty table
+    gives no rows. Other columns pass through, nulls too, unless an added one has their name.
     """
     results = StructType.fromDDL(_RESULTS)
     others = [field for field in docs.schema if field.name.lower() not in ["text", *results.names]]

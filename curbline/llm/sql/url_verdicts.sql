@@ -16,7 +16,12 @@ WITH rules (rule_host, rule_path, rule_verdict) AS (
         regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages
 )
-SELECT page_id, host, path, rule_host || rule_path AS rule, coalesce(rule_verdict, 'allow') AS verdict
+SELECT
+    page_id,
+    host,
+    path,
+    rule_host || rule_path AS rule,
+    coalesce(rule_verdict, 'allow') AS verdict
 FROM parsed
 LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule_host || rule_path) DESC) = 1

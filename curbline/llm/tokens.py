@@ -108,7 +108,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
     """Add ``n_bytes`` and ``n_tokens`` of each row's whole ``text``, without a shuffle.
 
     A null text is empty and has no tokens. The strings of special tokens count as those tokens.
-    Repeated rows stay. Other columns pass through, unless an added one has their name.
+    No text is too long. Repeated rows stay, and an empty table gives no rows. Other columns pass
+    through, nulls too, unless an added one has their name.
     """
     encoder = WordEncoder.shared(docs.sparkSession, tokenizer_path)
 

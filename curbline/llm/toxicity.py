@@ -66,8 +66,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: Sample = Sample())
 def score_toxicity(docs: DataFrame, model: TextCnn) -> DataFrame:
     """Add a ``score`` from 0 to 1 that depends on the row's whole ``text`` and nothing else.
 
-    A null text scores like an empty one. Repeated rows stay. Other columns pass through, unless
-    they are called ``score``.
+    A null text scores like an empty one, and none is too long. Repeated rows stay, and an empty
+    table gives no rows. Other columns pass through, nulls too, unless they are called ``score``.
     """
     shared = Shared(docs.sparkSession, model)
 

@@ -92,8 +92,8 @@ def judge_urls(pages: DataFrame, index: RuleIndex, default: str = ALLOW) -> Data
 
     The longest rule that fits wins, and of equally long ones that with the longer host. Without
     one, ``rule`` is null and the verdict is ``default``. A URL that is null or lacks ``://`` has
-    an empty host and path. Repeated rows stay. Other columns pass through, unless an added one
-    has their name.
+    an empty host and path, and none is too long. Repeated rows stay, and an empty table gives no
+    rows. Other columns pass through, nulls too, unless an added one has their name.
     """
 
     @F.arrow_udf("struct<rule: string, blocks: boolean>")
