@@ -4,8 +4,8 @@ Documents with equal shingle sets are first reduced to one. The others meet in t
 their signatures' bands, and every link is confirmed on the full sets. Buckets are never capped
 and never expanded into pairs:
 
-1. Each member is compared with its bucket's least id. That settles most buckets, however large,
-   because their members end up in one group.
+1. A bucket's least id is its leader, and each document is compared with the leader that it meets
+   most often. That settles most buckets, however large, because their members end up in one group.
 2. In the rest, members whose group shares too few shingles with any other are set aside, which
    disposes of documents that have only boilerplate in common.
 3. What remains is compared in tiles of bounded size, leaving out the pairs inside a bucket's
@@ -103,20 +103,23 @@ def _with_leaders(rows: DataFrame, key: str, how: str) -> DataFrame:
 def _near_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Edges that connect every two similar documents that share a bucket."""
     sets = materialize(_matching(texts, members).mapInArrow(partial(_shingle, similarity), _SETS))
-    followers = members.where(F.col("leader") != F.col("doc_id"))
-    pairs = materialize(followers.select("leader", "doc_id").distinct())
-    leaders = LookupTable(sets.toDF("leader", "leader_set"), "leader", is_small=False)
-    compared = lookup(pairs, LookupTable(sets, "doc_id", is_small=False), leaders)
+    meetings = members.where(F.col("leader") != F.col("doc_id")).groupBy("doc_id", "leader").count()
+    closest = F.max_by("leader", F.struct("count", F.bitwise_not("leader"))).alias("leader")
+    pairs = LookupTable.measured(meetings.groupBy("doc_id").agg(closest), "doc_id")
+    leading = _matching(sets, pairs.rows.select(F.col("leader").alias("doc_id")))
+    leaders = LookupTable(leading.toDF("leader", "leader_set"), "leader", is_small=False)
+    compared = lookup(lookup(sets, pairs, how="inner"), leaders)
     links = materialize(compared.mapInArrow(partial(_verify_pairs, similarity), _LINKS))
 
     labels = LookupTable.measured(connected_components(links).toDF("doc_id", "group"), "doc_id")
     group = F.coalesce("group", "doc_id").alias("group")
-    unsettled = _in_mixed_buckets(lookup(followers, labels).select("bucket", "doc_id", group))
+    unsettled = _in_mixed_buckets(lookup(members, labels).select("bucket", "doc_id", group))
     if not unsettled.isEmpty():
         unsettled = _in_mixed_buckets(_able_to_link(unsettled, sets, similarity))
     if unsettled.isEmpty():
         return links
-    tiles = _tiles(unsettled).join(sets, "doc_id").groupBy("tile")
+    places = LookupTable.measured(_tiles(unsettled), "doc_id")
+    tiles = lookup(sets, places, how="inner").groupBy("tile")
     joining = tiles.applyInArrow(lambda tile: _verify_tile(similarity, tile), _LINKS)
     return links.union(materialize(joining))
 
@@ -139,7 +142,8 @@ def _able_to_link(members: DataFrame, sets: DataFrame, similarity: Similarity) -
     At similarity ``t`` a set shares ``t`` of itself at least, and the smaller of the two shares
     ``2t / (1 + t)``; ``may_be_smaller`` marks those that can.
     """
-    docs = sets.join(members.select("doc_id", "group").distinct(), "doc_id")
+    groups = LookupTable.measured(members.select("doc_id", "group").distinct(), "doc_id")
+    docs = lookup(sets, groups, how="inner")
     held = docs.select("group", F.explode("set").alias("shingle")).distinct()
     holders = held.groupBy("shingle").agg(F.min("group").alias("group"), F.count("*").alias("n"))
     private = holders.where(F.col("n") == 1).select("group", F.lit(-1).alias("change"))
@@ -160,37 +164,37 @@ def _able_to_link(members: DataFrame, sets: DataFrame, similarity: Similarity) -
 def _tiles(members: DataFrame) -> DataFrame:
     """Place each member on the left or right side of the tiles in which it has to be compared.
 
-    A bucket has two grids, with the smaller set of a pair on the left: those outside the main
-    group against all, and those inside against the outsiders. A grid is named after its members,
-    so one that several bands produce is compared once.
+    Buckets with the same main group mostly have the same members, so they are compared as one.
+    That takes two grids, with the smaller set of a pair on the left: those outside the main group
+    against all, and those inside against the outsiders.
     """
     is_main, may_be_smaller = F.col("group") == F.col("main_group"), F.col("may_be_smaller")
     roles = F.array(may_be_smaller & ~is_main, F.lit(True), may_be_smaller & is_main, ~is_main)
     is_left = F.col("is_left")
     placed = (
-        members.select("*", F.posexplode(roles).alias("role", "has_role"))
+        members.drop("bucket")
+        .distinct()
+        .select("*", F.posexplode(roles).alias("role", "has_role"))
         .where("has_role")
-        .withColumn("grid", F.xxhash64("bucket", F.col("role") < 2))
+        .withColumn("grid", F.xxhash64("main_group", F.col("role") < 2))
         .withColumn("is_left", F.col("role") % 2 == 0)
     )
     load = F.col("size") + math.ceil(TILE_SHINGLES / TILE_DOCS)
     grids = placed.groupBy("grid").agg(
         F.ceil(F.sum(F.when(is_left, load)) / TILE_SHINGLES).alias("height"),
         F.ceil(F.sum(F.when(~is_left, load)) / TILE_SHINGLES).alias("width"),
-        F.bit_xor(F.xxhash64("doc_id", is_left)).alias("name"),
     )
 
     def lines(count: str, is_own_side: Column) -> Column:
         own = F.array(F.pmod(F.xxhash64("doc_id"), F.col(count)))
         return F.explode(F.when(is_own_side, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
 
-    tile = F.xxhash64("name", "height", "width", "row", "column").alias("tile")
+    tile = F.xxhash64("grid", "row", "column").alias("tile")
     return (
         lookup(placed, LookupTable.measured(grids.dropna(), "grid"), how="inner")
         .withColumn("row", lines("height", is_left))
         .withColumn("column", lines("width", ~is_left))
         .select(tile, "is_left", "doc_id", "group")
-        .distinct()
     )
 
 
