@@ -62,7 +62,8 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     ``component_id`` is the least id that chains of links reach, and that document is kept. A
     text that is null or has no words is linked with nothing. So is a row without an id, which is
     kept and has no component. Rows with the same id stay, as one document with the links of all
-    its texts. Columns other than ``doc_id`` and ``text`` are ignored.
+    its texts. A pair exactly at the threshold is linked, no text is too long, and an empty table
+    gives no rows. Columns other than ``doc_id`` and ``text`` are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = materialize(texts.mapInArrow(partial(_sketch, similarity), _SKETCHES))
