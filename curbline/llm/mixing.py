@@ -79,8 +79,12 @@ def plan_mix(
     counts, and equal draws are ordered by id and size, so reruns agree. A null id is an id like
     any other. Other columns pass through, unless an added one has their name.
     """
+    added = ["size", "source_size", "target", "copies"]
+    kept = {f"kept_{at}": name for at, name in enumerate(docs.columns) if name.lower() not in added}
     rows = docs.select(
-        F.struct("*").alias("row"),
+        *(F.col(quoted(name)).alias(alias) for alias, name in kept.items()),
+        "doc_id",
+        "source",
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source_key"),
         F.xxhash64(F.lit(seed), "doc_id").alias("draw"),
         word_count("text").alias("size"),
@@ -89,13 +93,12 @@ def plan_mix(
     number = F.pmod("draw", F.ceil(F.col("count") / docs_per_stratum))
     rows = lookup(rows, counts).withColumn("stratum", F.concat(number.cast("string"), "source_key"))
 
-    strata = rows.groupBy("source_key", "row.source", "stratum").agg(F.sum("size").alias("words"))
+    strata = rows.groupBy("source_key", "source", "stratum").agg(F.sum("size").alias("words"))
     quotas = _quotas(materialize(strata), weights, share, max_epochs)
     rows = lookup(rows, LookupTable.measured(quotas, "stratum"))
     copies = F.col("epochs") + F.col("is_extra").cast("int")
-    added = ["size", "source_size", "target", "copies"]
-    kept = [f"row.{quoted(name)}" for name in docs.columns if name.lower() not in added]
-    return _mark_extras(rows).withColumn("copies", copies).select(*kept, *added)
+    plan = _mark_extras(rows).withColumn("copies", copies)
+    return plan.select(*kept, *added).toDF(*kept.values(), *added)
 
 
 def repeat_copies(plan: DataFrame) -> DataFrame:
@@ -127,13 +130,13 @@ def _quotas(strata: DataFrame, weights: Weights, share: float, max_epochs: int)
 def _mark_extras(rows: DataFrame) -> DataFrame:
     """Take documents in drawn order while they fit, then the shortest while they get closer."""
     size = F.col("size")
-    in_turn = F.sum(size).over(_running("draw", "row.doc_id", size, within="stratum"))
+    in_turn = F.sum(size).over(_running("draw", "doc_id", size, within="stratum"))
     rows = rows.withColumn("fits", in_turn <= F.col("owed"))
 
     fits = F.col("fits")
     taken = F.sum(F.when(fits, size).otherwise(0)).over(Window.partitionBy("stratum"))
     topped_up = F.sum(F.when(~fits, size).otherwise(0)).over(
-        _running(size, "draw", "row.doc_id", fits, within="stratum")
+        _running(size, "draw", "doc_id", fits, within="stratum")
     )
     gets_closer = taken + topped_up - size / 2 < F.col("owed")
     return rows.withColumn("is_extra", (size > 0) & (fits | gets_closer))
