@@ -77,7 +77,8 @@ def plan_mix(
     A null source is a source of its own, and a null or negative weight is 0. A text that is null
     or has no words has size 0 and gets only the whole repetitions. Each of several equal rows
     counts, and equal draws are ordered by id and size, so reruns agree. A null id is an id like
-    any other. Other columns pass through, unless an added one has their name.
+    any other. A very long text is taken whole or not at all, and an empty table gives no rows.
+    Other columns pass through, nulls too, unless an added one has their name.
     """
     added = ["size", "source_size", "target", "copies"]
     kept = {f"kept_{at}": name for at, name in enumerate(docs.columns) if name.lower() not in added}
