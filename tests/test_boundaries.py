@@ -1,13 +1,15 @@
 """Analyses and audits on a few rows at their limits, with results worked out by hand."""
 
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 
-from curbline.analytics import enforcement, occupancy
+from curbline.analytics import enforcement, geography, occupancy, places, reports
 from curbline.datasets import CITATIONS, INVENTORY, OCCUPANCY, RUN_ID
 from curbline.models.policies import policy_history
 from curbline.models.star import gold_tables
 from curbline.quality import audits
 from curbline.quality.changes import changed_records
+from curbline.quality.validation import split_citations
 from tests.builders import FIRST_RUN, SECOND_RUN, THIRD_RUN, raw, reading, rows, staged, typed
 
 ELM = {"spaceid": "A", "blockface": "ELM", "timelimit": "1HR"}
@@ -161,3 +163,84 @@ def test_cast_failures_and_profiles_tell_null_from_blank(spark):
     failures = rows(audits.cast_failures(CITATIONS, table), "raw_value", "row_count")
     assert failures == [("", 1), (" ", 1), ("21.0", 2)]
     assert rows(audits.column_profile(table[["agency"]])) == [("agency", 7, 1, 2, 4, 4, " 21 ", 2)]
+
+
+def test_reports_tell_a_null_group_from_the_total_and_a_ticket_from_a_fine(spark):
+    sunday = ticket(1, "2023-01-01", issue_time="2359", agency="7", violation_code=" A ")
+    car = {"rp_state_plate": "QD", "plate_expiry_date": "0", "fine_amount": "0.005"}
+    unnumbered = car | {"fine_amount": "9", "make": "K"}
+    written = [sunday | car, sunday | {"issue_time": "2400"}, unnumbered]
+    names = ["fact_citation", "dim_violation", "dim_vehicle"]
+    tables = gold_tables({CITATIONS: staged(spark, CITATIONS, *written)}, names)
+    (fact, violations, vehicles), cent = tables.values(), Decimal("0.01")
+
+    assert reports.top_makes(fact, vehicles).collect() == [(None, 1), ("K", 0)]
+    assert reports.daily_volume(fact).collect() == [(date(2023, 1, 1), 2), (None, 0)]
+    by_code = [("UNKNOWN CODE", 0, 1, 9, 9.0), ("A", 2, 1, cent, 0.01)]
+    assert reports.fine_totals(fact, violations).collect() == by_code
+    assert rows(reports.hour_by_weekday(fact)) == [(23, 0, 0, 0, 0, 0, 0, 1)]
+    assert rows(reports.agency_and_violation_totals(fact, violations).where("code IS NULL")) == [
+        ("agency", 7, None, 2, cent),
+        ("agency", None, None, 0, 9),
+        ("total", None, None, 2, 9 + cent),
+    ]
+    undated = rows(reports.calendar_totals(fact).where("year IS NULL"), "level", "total_fines")
+    assert dict(undated) == {"day": 9, "month": 9, "year": 9, "total": 9 + cent}
+
+
+def test_spaces_with_as_many_cited_days_are_ranked_by_id(spark):
+    cited = [("B", "01"), ("A", "02"), ("A", "02"), ("a", "03"), (None, "04"), ("B", "32")]
+    written = (ticket(1, f"2023-01-{day}", meter_id=meter) for meter, day in cited)
+    tables = {
+        CITATIONS: staged(spark, CITATIONS, *written),
+        INVENTORY: staged(spark, INVENTORY, *({"spaceid": space} for space in "ABC")),
+    }
+    fact, meters = gold_tables(tables, ["fact_citation", "dim_meter"]).values()
+    ranked = rows(enforcement.most_enforced_spaces(fact, meters))
+    assert ranked == [(1, "A", 1, 4, 0.25), (2, "B", 1, 4, 0.25)]
+
+
+def test_a_spell_crosses_midnight_and_the_latest_event_says_whether_a_space_is_open(spark):
+    sensors = typed(
+        spark,
+        OCCUPANCY,
+        reading("A", "2023-03-02T00:00:01", "VACANT"),
+        reading("A", "2023-03-01T23:59:59.5", "OCCUPIED") | {RUN_ID: SECOND_RUN},
+        *(reading(at, "2023-03-02", state) for at in "AB" for state in ("VACANT", "OCCUPIED")),
+    )
+    spells = rows(occupancy.spells(sensors), "spaceid", "occupancystate", "seconds", "readings")
+    assert spells == [
+        ("A", "OCCUPIED", 1.5, 2),
+        ("A", "VACANT", None, 1),
+        ("B", "OCCUPIED", None, 1),
+    ]
+    vacant = occupancy.open_spaces(sensors, typed(spark, INVENTORY, ELM, {"spaceid": "B"}))
+    assert rows(vacant, "spaceid", "vacant_since") == [("A", datetime(2023, 3, 2, 0, 0, 1))]
+
+
+def test_a_meter_is_near_up_to_fifty_metres(spark):
+    spaces = ({"spaceid": name, "latlng": '{"latitude": 1, "longitude": 1}'} for name in "BA")
+    # Fifty metres are 0.000449661 degrees of latitude.
+    written = (ticket(1, loc_lat=north, loc_long="1") for north in ("1.0004496", "1.0004498"))
+    found = geography.nearest_meters(
+        typed(spark, CITATIONS, *written), typed(spark, INVENTORY, *spaces)
+    )
+    assert [space for _, space in rows(found, "latitude", "spaceid")] == ["A", None]
+
+
+def test_addresses_share_a_place_through_points_and_lend_the_most_ticketed_one(spark):
+    seen = [*[(1, "b", "2")] * 2, (2, " B ", "1"), (3, "a", "2"), (4, "b", "0"), (5, "c", "0")]
+    written = (ticket(n, location=at, loc_lat=north, loc_long="5") for n, at, north in seen)
+    citations = typed(spark, CITATIONS, *written)
+    assert rows(places.resolved_places(citations)) == [("A", "A", 2, 2), ("B", "A", 2, 2)]
+    repaired = rows(places.repaired_points(citations))
+    assert repaired == [("4", "B", 1, 5, 1), ("5", "C", None, None, 0)]
+
+
+def test_a_citation_at_every_limit_is_accepted_and_one_just_beyond_is_not(spark):
+    at = {"issue_time": "2359", "fine_amount": "0", "loc_lat": "90", "loc_long": "-180"}
+    beyond = {"issue_time": "2360", "fine_amount": "-0.01", "loc_lat": "90.1", "loc_long": "1"}
+    written = ticket(1, "2023-03-01T23:59:59", **at), ticket(" ", "2023-03-02", **beyond)
+    accepted, rejected = split_citations(raw(spark, CITATIONS, *written))
+    assert rows(accepted, "ticket_number") == [("1",)]
+    assert rows(rejected, "reasons") == [("no_ticket,future_date,bad_time,bad_fine,bad_point",)]
