@@ -65,10 +65,13 @@ def pack_documents(
             topics = Terms.of(batch["text"]).topics()
             start, end = topic_offsets[topics], topic_offsets[topics + 1]
             shards = (start + batch["draw"].to_numpy() % (end - start)) // shard_bytes
-            yield batch.drop_columns("draw").append_column("shard", pa.array(shards))
+            yield batch.drop_columns("draw").append_column("shard", pa.array(shards, pa.int32()))
 
     drawn = texts.withColumn("draw", F.xxhash64("doc_id", "text"))
-    shards = drawn.mapInArrow(route, "doc_id long, text string, shard long").groupBy("shard")
+    routed = drawn.mapInArrow(route, "doc_id long, text string, shard int")
+    # Shards are of even size, so they are dealt to the tasks in turn rather than by hash.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = routed.repartitionById(tasks, "shard").groupBy("shard")
     return shards.applyInArrow(lambda shard: packer.pack(shard), _PIECES)
 
 
