@@ -27,6 +27,8 @@ def bounded_batches(
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for start, end in pairwise(run_offsets(offsets_of(lengths)[:-1] // size)):
             yield batch.slice(start, end - start)
+        # Workers outlive their tasks, and Arrow would otherwise keep all that it ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
