@@ -46,7 +46,8 @@ def pack_documents(
 
     A null or empty text is the end id alone. Rows with the same ``doc_id``, null included, are
     all packed and numbered by ``copy``, and meet in a sequence only when nothing else is left.
-    Equal scores go to the least id, so reruns agree. Other columns are ignored.
+    Equal scores go to the least id, so reruns agree. A very long text fills many sequences, an
+    empty table gives no pieces, and other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
     corpus = CorpusStatistics.of(texts)
