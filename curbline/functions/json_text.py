@@ -58,7 +58,12 @@ def to_variant(value: ColumnOrName) -> Column:
         return F.when(values.isNull(), rebuilt).when(text_at(values, "$[1]") == seal, first)
 
     document = F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))
-    return F.when(text.isNotNull(), let(F.try_parse_json(document), unsealed))
+    # Nothing can follow an object whose only closing brace ends the text, so it needs no seal.
+    is_flat = text.startswith("{") & (F.instr(text, "}") == F.length(text))
+    return F.coalesce(
+        F.when(is_flat, F.try_parse_json(text)),
+        F.when(text.isNotNull(), let(F.try_parse_json(document), unsealed)),
+    )
 
 
 def _without_repeated_keys(fields: Column) -> Column:
