@@ -4,7 +4,8 @@ A rule is a host and a path, written together as in ``example.org/es/``. It fits
 all subdomains if the URL's path starts with its own. Spark spells out the few rules that could
 fit each URL, and their 64-bit xxhash digests are looked up by binary search. The stored text of
 every hit is compared, so a collision of digests never decides a verdict. All workers of a
-machine share one copy of the list through the page cache.
+machine share one copy of the list through the page cache. A list that is too large to hand to
+every machine stays a table, and the same candidates are joined to it.
 """
 
 import string
@@ -21,8 +22,9 @@ from pyspark.sql import functions as F
 from curbline.llm.arrays import run_offsets, spans
 from curbline.llm.words import or_empty
 from curbline.operators.frames import select_once
+from curbline.operators.lookup import LookupTable, lookup
 from curbline.storage import files
-from curbline.storage.workspace import Workspace, materialized
+from curbline.storage.workspace import Workspace, materialize
 
 ALLOW, BLOCK = "allow", "block"
 MAX_INDEX_BYTES = 256 * 1024 * 1024
@@ -33,15 +35,16 @@ _BYTES_PER_RULE = 24
 
 @dataclass(frozen=True)
 class RuleIndex:
-    """A file of rules that every executor gets, and the shapes of the rules in it."""
+    """The stored rules, their shapes, and the file of them that executors get if it is small."""
 
-    file_name: str
+    rules: DataFrame
+    file_name: str | None
     label_counts: list[int]
     path_lengths: list[int]
 
     @classmethod
     def build(cls, rules: DataFrame, max_bytes: int = MAX_INDEX_BYTES) -> "RuleIndex":
-        """Index ``rules(host, path, verdict)``, refusing a list of over ``max_bytes``.
+        """Index ``rules(host, path, verdict)``, in a file unless they take over ``max_bytes``.
 
         A rule without a host or a verdict is ignored, and one without a path fits every path.
         Any verdict but ``allow`` blocks, as does a rule that is listed with both.
@@ -56,25 +59,15 @@ class RuleIndex:
             .agg(F.bool_or(F.col("verdict") != ALLOW).alias("blocks"))
             .withColumn("rule", F.concat("host", "path"))
         )
-        with materialized(entries) as stored:
-            size, label_counts, path_lengths = stored.agg(
-                F.sum(F.octet_length("rule") + _BYTES_PER_RULE),
-                F.collect_set(F.size(F.split("host", r"\."))),
-                F.collect_set(F.length("path")),
-            ).first()
-            if (size or 0) > max_bytes:
-                raise ValueError(f"the rules take {size} bytes, and only {max_bytes} are allowed")
-            digests = stored.select(F.xxhash64("rule").alias("digest"), "rule", "blocks")
-            table = digests.toArrow().sort_by("digest").combine_chunks()
-
-        content = pa.BufferOutputStream()
-        with pa.ipc.new_file(content, table.schema) as writer:
-            writer.write_table(table)
-        workspace = Workspace(rules.sparkSession)
-        name = f"{workspace.name}.arrow"
-        files.write_bytes(workspace.spark, workspace.path(name), content.getvalue().to_pybytes())
-        workspace.spark.sparkContext.addFile(workspace.path(name))
-        return cls(name, sorted(label_counts, reverse=True), sorted(path_lengths))
+        stored = materialize(entries)
+        size, label_counts, path_lengths = stored.agg(
+            F.sum(F.octet_length("rule") + _BYTES_PER_RULE),
+            F.collect_set(F.size(F.split("host", r"\."))),
+            F.collect_set(F.length("path")),
+        ).first()
+        table = stored.select("rule", "blocks")
+        file_name = _distribute(table) if (size or 0) <= max_bytes else None
+        return cls(table, file_name, sorted(label_counts, reverse=True), sorted(path_lengths))
 
     def candidates(self, host: Column, path: Column) -> Column:
         """Every rule of a listed shape that would fit the URL, those with longer hosts first."""
@@ -95,19 +88,13 @@ def judge_urls(pages: DataFrame, index: RuleIndex, default: str = ALLOW) -> Data
     an empty host and path, and none is too long. Repeated rows stay, and an empty table gives no
     rows. Other columns pass through, nulls too, unless an added one has their name.
     """
-
-    @F.arrow_udf("struct<rule: string, blocks: boolean>")
-    def best_rule(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        rules = pa.ipc.open_file(pa.memory_map(SparkFiles.get(index.file_name))).read_all()
-        for candidates, digests in batches:
-            yield probe(rules, candidates, digests)
-
     host, path = (F.regexp_extract(or_empty("url"), _HOST_AND_PATH, part) for part in (1, 2))
     parsed = pages.withColumns({"host": _lower(host), "path": path})
     keys = index.candidates(F.col("host"), F.col("path"))
-    digests = F.transform(keys, lambda key: F.xxhash64(key))
-    asked = parsed.withColumn("rule", F.struct(keys.alias("keys"), digests.alias("digests")))
-    answered = select_once(asked, "*").withColumn("rule", best_rule("rule.keys", "rule.digests"))
+    if index.file_name:
+        answered = _probe_file(parsed, keys, index.file_name)
+    else:
+        answered = _join_table(parsed, keys, index.rules)
     blocks = F.col("rule.blocks")
     verdict = F.when(blocks, BLOCK).when(~blocks, ALLOW).otherwise(default)
     return answered.withColumns({"rule": F.col("rule.rule"), "verdict": verdict})
@@ -132,5 +119,45 @@ def probe(rules: pa.Table, candidates: pa.ListArray, digests: pa.ListArray) -> p
     return pa.StructArray.from_arrays([each.combine_chunks() for each in found], found.column_names)
 
 
+def _distribute(rules: DataFrame) -> str:
+    """Send every executor a file of the rules in the order of their digests, and give its name."""
+    digests = rules.select(F.xxhash64("rule").alias("digest"), "rule", "blocks")
+    table = digests.toArrow().sort_by("digest").combine_chunks()
+    content = pa.BufferOutputStream()
+    with pa.ipc.new_file(content, table.schema) as writer:
+        writer.write_table(table)
+    workspace = Workspace(rules.sparkSession)
+    name = f"{workspace.name}.arrow"
+    files.write_bytes(workspace.spark, workspace.path(name), content.getvalue().to_pybytes())
+    workspace.spark.sparkContext.addFile(workspace.path(name))
+    return name
+
+
+def _probe_file(pages: DataFrame, keys: Column, file_name: str) -> DataFrame:
+    """Add the best of each row's ``keys`` as the struct ``rule``, without a shuffle."""
+
+    @F.arrow_udf("struct<rule: string, blocks: boolean>")
+    def best_rule(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        rules = pa.ipc.open_file(pa.memory_map(SparkFiles.get(file_name))).read_all()
+        for candidates, digests in batches:
+            yield probe(rules, candidates, digests)
+
+    digests = F.transform(keys, lambda key: F.xxhash64(key))
+    asked = pages.withColumn("rule", F.struct(keys.alias("keys"), digests.alias("digests")))
+    return select_once(asked, "*").withColumn("rule", best_rule("rule.keys", "rule.digests"))
+
+
+def _join_table(pages: DataFrame, keys: Column, rules: DataFrame) -> DataFrame:
+    """Like :func:`_probe_file`, by joins that ask once for each address and salt frequent keys."""
+    address = F.concat("host", "path").alias("address")
+    asked = materialize(pages.select("host", "path").distinct())
+    candidates = asked.select(address, F.posexplode(keys).alias("turn", "rule"))
+    fitting = lookup(candidates, LookupTable(rules, "rule", is_small=False), how="inner")
+    longest = F.max_by(F.struct("rule", "blocks"), F.struct(F.length("rule"), -F.col("turn")))
+    best = LookupTable.measured(fitting.groupBy("address").agg(longest.alias("rule")), "address")
+    wrapped = pages.drop("rule").select(F.struct("*").alias("page"), address)
+    return lookup(wrapped, best).select("page.*", "rule")
+
+
 def _lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

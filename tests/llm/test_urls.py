@@ -10,13 +10,16 @@ from curbline.operators.frames import small_frame
 from tests.builders import rows
 from tests.comparison import assert_same_rows
 
+either_way = pytest.mark.parametrize("max_bytes", [urls.MAX_INDEX_BYTES, -1], ids=["file", "table"])
+
 
 def index_of(spark, rules, **options):
     table = small_frame(spark, rules, "host string, path string, verdict string")
     return urls.RuleIndex.build(table, **options)
 
 
-def test_the_longest_rule_that_fits_decides(spark):
+@either_way
+def test_the_longest_rule_that_fits_decides(spark, max_bytes):
     deep, nowhere = "a." * 50_000 + "org", ("", "", None, "allow")
     expected = {
         "http://Example.ORG/es/x?q": ("example.org", "/es/x", "example.org/es/", "block"),
@@ -34,10 +37,11 @@ def test_the_longest_rule_that_fits_decides(spark):
     more = [("SPAM.net", None, "block"), ("spam.net", "", "allow"), (None, "/", "block")]
     tied = [("net", "/é/", "block"), ("a.net", "/", "allow")]
     pages = small_frame(spark, [[url] for url in expected] * 2, "url string")
-    clashing = pages.withColumns({"rule": F.lit(1), "host": F.lit(2)})
-    judged = urls.judge_urls(clashing, index_of(spark, [*URL_RULES, *more, *tied]))
-    found = rows(judged, "url", "host", "path", "rule", "verdict")
-    assert_same_rows(found, [(url, *result) for url, result in expected.items()] * 2)
+    clashing = pages.withColumns({"rule": F.lit(1), "host": F.lit(2), "address": F.lit(3)})
+    index = index_of(spark, [*URL_RULES, *more, *tied], max_bytes=max_bytes)
+    judged = urls.judge_urls(clashing, index)
+    found = rows(judged, "url", "host", "path", "rule", "verdict", "address")
+    assert_same_rows(found, [(url, *result, 3) for url, result in expected.items()] * 2)
 
 
 def test_equal_digests_are_told_apart_by_their_text():
@@ -46,12 +50,14 @@ def test_equal_digests_are_told_apart_by_their_text():
     assert found.field("rule").to_pylist() == ["b/", None, None]
 
 
-def test_no_rules_leave_the_default_and_no_pages_give_no_rows(spark):
-    pages, index = small_frame(spark, [["http://a.org/"]], "url string"), index_of(spark, [])
+@either_way
+def test_no_rules_leave_the_default_and_no_pages_give_no_rows(spark, max_bytes):
+    pages = small_frame(spark, [["http://a.org/"]], "url string")
+    index = index_of(spark, [], max_bytes=max_bytes)
     assert rows(urls.judge_urls(pages, index, urls.BLOCK), "rule", "verdict") == [(None, "block")]
     assert not urls.judge_urls(pages.limit(0), index).collect()
 
 
-def test_a_list_over_the_size_bound_is_refused(spark):
-    with pytest.raises(ValueError, match="only 10 are allowed"):
-        index_of(spark, URL_RULES, max_bytes=10)
+def test_a_list_over_the_size_bound_is_not_sent_to_the_executors(spark):
+    assert index_of(spark, URL_RULES, max_bytes=10).file_name is None
+    assert index_of(spark, URL_RULES).file_name is not None
