@@ -69,6 +69,7 @@ def match_blocks(rows: DataFrame, inventory: DataFrame) -> DataFrame:
     A face is a street, a hundred of house numbers and a side, odd or even. An address on a face
     without meters gets the face opposite or else the next one along its side; otherwise the match
     is ``none``. Faces offer themselves to their neighbours, so the match is a plain lookup.
+    ``respelt`` says that the street was found only by undoing a slip of the pen.
     """
     spelled = current_policies(inventory, "blockface").groupBy("blockface").count()
     parsed = _with_words(spelled, "blockface").withColumns(addresses.first_address("words"))
@@ -90,7 +91,7 @@ def match_blocks(rows: DataFrame, inventory: DataFrame) -> DataFrame:
     known = _known_addresses(stored.select("location").distinct(), faces.select("street").dropna())
     placed = lookup(known.withColumn("face", _face_key()), table).drop("face")
     matched = lookup(stored, LookupTable.measured(placed, "location")).fillna("none", "match")
-    return matched.select(*rows.columns, "house_number", "street", "blockface", "match")
+    return matched.select(*rows.columns, "house_number", "street", "respelt", "blockface", "match")
 
 
 def unplaced_ticket_blocks(citations: DataFrame, inventory: DataFrame) -> DataFrame:
@@ -125,14 +126,39 @@ def _known_addresses(locations: DataFrame, streets: DataFrame) -> DataFrame:
         .agg(F.bool_or(is_full).alias("is_full"), only_street.alias("street"))
         .withColumn("street", F.when(F.col("is_full"), F.col("name")).otherwise(F.col("street")))
     )
-    table = LookupTable.measured(names.dropna(), "name")
-    (lengths,) = table.rows.agg(F.collect_set(F.size(F.split("name", " ")))).first()
-
-    runs = F.inline(addresses.mentions("words", lengths))
-    found = lookup(_with_words(locations, "location").select("location", runs), table, how="inner")
-    whole = found.where(F.col("is_full") | ~F.col("goes_on"))
+    table = LookupTable.measured(names.dropna(subset="name"), "name")
+    lengths, longest = table.rows.agg(
+        F.collect_set(F.size(F.split("name", " "))), F.max(F.length("name"))
+    ).first()
+
+    mentions = F.inline(addresses.mentions("words", lengths))
+    could_be_known = F.length("name") <= (longest or 0) + 1
+    runs = _with_words(locations, "location").select("location", mentions).where(could_be_known)
+    found = lookup(_respelt(materialize(runs), table), table, how="inner")
+    whole = found.where(F.col("street").isNotNull() & (F.col("is_full") | ~F.col("goes_on")))
     best = first_per_key(whole, ["location"], [F.asc("place"), F.desc("length")])
-    return best.select("location", "house_number", "street")
+    return best.select("location", "house_number", "street", "respelt")
+
+
+def _respelt(runs: DataFrame, names: LookupTable) -> DataFrame:
+    """Replace an unknown ``name`` by the known one that is one slip away, unless several are.
+
+    Both sides spell out patterns and meet in an equi-join. A pattern keeps only its least and
+    greatest name, which shows whether it is ambiguous, so no two lists of names are ever paired.
+    """
+    offered = names.rows.withColumn("pattern", F.explode(addresses.name_patterns("name")))
+    ends = offered.groupBy("pattern").agg(F.min("name").alias("meant"), F.max("name").alias("last"))
+    unknown = materialize(lookup(runs.select("name").distinct(), names, how="anti"))
+    asked = unknown.withColumn("pattern", F.explode(addresses.slip_patterns("name")))
+    corrections = (
+        lookup(asked, LookupTable.measured(ends, "pattern"), how="inner")
+        .groupBy("name")
+        .agg(F.min("meant").alias("meant"), F.max("last").alias("last"))
+        .where(F.col("meant") == F.col("last"))
+        .drop("last")
+    )
+    mended = {"name": F.coalesce("meant", "name"), "respelt": F.col("meant").isNotNull()}
+    return lookup(runs, LookupTable.measured(corrections, "name")).withColumns(mended).drop("meant")
 
 
 def _face_key(step: int = 0, across: bool = False) -> Column:

@@ -1,11 +1,11 @@
 """Reading house numbers and streets from hand-written addresses."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from curbline.functions.columns import ColumnOrName, as_column, constant_array
+from curbline.functions.columns import ColumnOrName, as_column, constant_array, let
 
 # The short form of each street type, and its other common spellings.
 _STREET_TYPES = {
@@ -29,6 +29,10 @@ _DIRECTIONS = {"N": ("NORTH",), "E": ("EAST",), "S": ("SOUTH",), "W": ("WEST",)}
 _ACCENTED = "ÀÁÂÃÄÅÇÈÉÊËÌÍÎÏÑÒÓÔÕÖÙÚÛÜÝ"
 _PLAIN = "AAAAAACEEEEIIIINOOOOOUUUUY"
 
+# One slip turns a shorter word into another direction, type or street too easily.
+MIN_RESPELT_LETTERS = 4
+
+_ANY_LETTER = "?"
 _HOUSE_NUMBER = r"(\d{1,9})[A-Z]?"
 _TYPE = f"(?:{'|'.join(_STREET_TYPES)})"
 
@@ -37,7 +41,8 @@ def standard_words(value: ColumnOrName) -> Column:
     """All words of the text in plain capitals and short forms, with ``,`` between its clauses."""
     text = F.regexp_replace(value, r"[;()\r\n]", ",")
     text = F.translate(F.upper(text), _ACCENTED, _PLAIN)
-    words = F.regexp_extract_all(text, F.lit(r"[\p{L}\d]+|,"), 0)
+    # Three letters after a number are a word of their own; fewer end an ordinal or a house number.
+    words = F.regexp_extract_all(text, F.lit(r"\d++(?=\p{L}{3})|[\p{L}\d]+|,"), 0)
     short_forms = {
         spelling: short
         for short, spellings in (_STREET_TYPES | _DIRECTIONS).items()
@@ -84,3 +89,46 @@ def mentions(words: ColumnOrName, name_lengths: Sequence[int]) -> Column:
         return F.when(number.isNotNull(), found)
 
     return F.flatten(F.array_compact(F.transform(words, from_word)))
+
+
+def name_patterns(name: ColumnOrName) -> Column:
+    """A rightly spelt name, and that name with a wildcard in place of each letter in turn."""
+    blanked = _edited(name, lambda word, at: [F.overlay(word, F.lit(_ANY_LETTER), at, 1)])
+    return F.array_append(blanked, as_column(name))
+
+
+def slip_patterns(written: ColumnOrName) -> Column:
+    """Patterns that meet the :func:`name_patterns` of exactly the names that are one slip away.
+
+    A slip adds, drops or replaces a letter, or swaps two neighbours. Words of the name that have
+    a digit or under ``MIN_RESPELT_LETTERS`` letters have to be right.
+    """
+
+    def undone(word: Column, at: Column) -> list[Column]:
+        wildcard = F.lit(_ANY_LETTER)
+        return [
+            F.overlay(word, F.lit(""), at, 1),
+            F.overlay(word, wildcard, at, 0),
+            F.concat(word, wildcard),
+            F.overlay(word, wildcard, at, 1),
+            F.overlay(word, F.reverse(F.substring(word, at, 2)), at, 2),
+        ]
+
+    return _edited(written, undone)
+
+
+def _edited(name: ColumnOrName, edits: Callable[[Column, Column], list[Column]]) -> Column:
+    """The distinct names that come of making one of the ``edits`` at one letter of one word."""
+
+    def of_word(words: Column, word: Column, place: Column) -> Column:
+        letters = F.sequence(F.lit(1), F.length(word))
+        edited = F.flatten(F.transform(letters, lambda at: F.array(*edits(word, at))))
+        long_enough = F.filter(edited, lambda each: F.length(each) >= MIN_RESPELT_LETTERS)
+        before, after = F.slice(words, 1, place), F.slice(words, place + 2, F.size(words))
+        names = F.transform(long_enough, lambda each: F.concat_ws(" ", before, each, after))
+        return F.when(word.rlike(r"\A\p{L}+\z"), names)
+
+    def of_words(words: Column) -> Column:
+        return F.array_compact(F.transform(words, lambda word, place: of_word(words, word, place)))
+
+    return F.array_distinct(F.flatten(let(F.split(name, " "), of_words)))

@@ -10,6 +10,7 @@ from curbline.datasets import CITATIONS, INVENTORY
 from curbline.models.policies import current_policies
 from curbline.models.silver import read_typed
 from curbline.specs import sql_spec
+from curbline.storage.lake import table_path
 from tests.builders import rows, typed
 from tests.comparison import exact
 
@@ -92,6 +93,37 @@ def test_the_longest_known_street_anywhere_in_the_text_decides(spark):
     assert dict(rows(places.match_blocks(written, spaces), "location", "blockface")) == expected
 
 
+def test_one_slip_in_a_long_word_is_undone_if_only_one_street_fits(spark):
+    streets = ["100 N MAPLE ST", "200 AVENUE 50", "300 ELM ST", "400 BAKER RD", "400 BAYER RD"]
+    rivals = ["500 CEDAR ST", "500 CEDAR AV", "500 CEDARS LN"]
+    slips = ["MAPPLE", "APLE", "MAPL", "MABLE", "MALPE", "MAPEL", "AMPLE"]
+    other_streets = ["110 S MAPLE ST", "110 N MAPLE CT", "210 AVENUE 51", "310 ELK ST"]
+    expected = {
+        **{f"110 N {slip} ST": ("100 N MAPLE ST", True) for slip in slips},
+        "110 N MAPEL, then 310 ELM ST": ("100 N MAPLE ST", True),
+        "410 BAKRE RD": ("400 BAKER RD", True),
+        "410BAKER RD": ("400 BAKER RD", False),
+        **dict.fromkeys(other_streets, (None, None)),
+        **dict.fromkeys(["110 N MABEL ST", "410 BAER RD", "510 CEDAR"], (None, None)),
+        f"110 {'M' * 50_000}": (None, None),
+    }
+    spaces = typed(spark, INVENTORY, *({"spaceid": x, "blockface": x} for x in streets + rivals))
+    written = typed(spark, CITATIONS, *({"location": text} for text in expected))
+    found = rows(places.match_blocks(written, spaces), "location", "blockface", "respelt")
+    assert {row[0]: row[1:] for row in found} == expected
+
+
+def test_paper_tickets_lead_to_the_block_of_the_meter_on_them(spark, data_dir):
+    inventory = read_typed(spark, data_dir, INVENTORY)
+    truth = current_policies(inventory, "blockface").toDF("meter_id", "true_face")
+    slips = spark.read.parquet(table_path(data_dir, "handwritten_citations"))
+    matched = places.match_blocks(slips.join(truth, "meter_id").where("true_face <> ''"), inventory)
+    found, true = (F.upper(F.substring_index(name, ",", 1)) for name in ("blockface", "true_face"))
+    shares = (F.avg(is_right.cast("int")) for is_right in (found == true, found.eqNullSafe(true)))
+    precision, recall = matched.agg(*shares).first()
+    assert precision > 0.93 and recall > 0.75
+
+
 def test_only_unplaced_tickets_are_matched_and_to_the_closest_face(spark):
     faces = ["200 ELM ST", "200 ELM ST", "200 Elm St", "500 ELM ST", "501 ELM ST", "", None]
     spaces = ({"spaceid": f"S{i}", "blockface": face} for i, face in enumerate(faces))
