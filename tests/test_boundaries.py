@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from curbline.analytics import enforcement, geography, occupancy, places, reports
 from curbline.datasets import CITATIONS, INVENTORY, OCCUPANCY, RUN_ID
+from curbline.models.facts import fact_citation
 from curbline.models.policies import policy_history
 from curbline.models.star import gold_tables
 from curbline.quality import audits
@@ -228,6 +229,39 @@ def test_a_meter_is_near_up_to_fifty_metres(spark):
     assert [space for _, space in rows(found, "latitude", "spaceid")] == ["A", None]
 
 
+def test_three_open_spaces_are_offered_up_to_five_hundred_metres_and_ties_go_by_id(spark):
+    # Five hundred metres are 0.004496608 degrees of latitude.
+    taken = {"A": 1, "B": 2, "C": 3}
+    vacant = {"Z": 1, "Y": 1.001, "X": 0.999, "W": 1.002, "NEAR": 2.0044965, "FAR": 2.0044968}
+    spaces = (
+        {"spaceid": name, "latlng": f'{{"latitude": {north}, "longitude": 1}}'}
+        for name, north in (taken | vacant).items()
+    )
+    states = dict.fromkeys(taken, "OCCUPIED") | dict.fromkeys(vacant, "VACANT")
+    offers = geography.open_alternatives(
+        typed(spark, OCCUPANCY, *(reading(at, "2023-03-01", now) for at, now in states.items())),
+        typed(spark, INVENTORY, *spaces),
+        typed(spark, CITATIONS, *(ticket(number, meter_id="X") for number in (1, 1, 2))),
+    )
+    assert rows(offers, "spaceid", "position", "open_spaceid", "open_tickets") == [
+        ("A", 1, "Z", 0),
+        ("A", 2, "X", 2),
+        ("A", 3, "Y", 0),
+        ("B", 1, "NEAR", 0),
+    ]
+
+
+def test_the_risk_of_an_open_space_counts_days_and_not_tickets(spark):
+    states = {"A": "VACANT", "B": "VACANT", "C": "OCCUPIED"}
+    sensors = typed(spark, OCCUPANCY, *(reading(at, "2023-03-01", x) for at, x in states.items()))
+    inventory = typed(spark, INVENTORY, *({"spaceid": at} for at in states))
+    cited = [*[("A", "2023-01-01")] * 3, ("A", None), ("B", "N/A"), ("C", "2023-01-02")]
+    written = (ticket(number, day, meter_id=at) for number, (at, day) in enumerate(cited))
+    fact = fact_citation(typed(spark, CITATIONS, *written))
+    rated = enforcement.with_enforcement_share(occupancy.open_spaces(sensors, inventory), fact)
+    assert rows(rated, "spaceid", "enforcement_share") == [("A", 0.5), ("B", 0.0)]
+
+
 def test_addresses_share_a_place_through_points_and_lend_the_most_ticketed_one(spark):
     seen = [*[(1, "b", "2")] * 2, (2, " B ", "1"), (3, "a", "2"), (4, "b", "0"), (5, "c", "0")]
     written = (ticket(n, location=at, loc_lat=north, loc_long="5") for n, at, north in seen)
