@@ -52,6 +52,8 @@ _CLOSES = {
 }
 _NAMING = ("class", "id", "role", "itemprop")
 _TOKEN = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Class names such as "tag-legal" or "has-sidebar" give an element's topic or state, not its role.
+_NO_ROLE = re.compile(r"(?<!\S)(?:category|tag|topic|has|with|without|no)[-_]\S*")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _SPACING = re.compile("[\t-\r][ \t-\r]*| [ \t-\r]+")
 
@@ -164,7 +166,7 @@ def _attribute_hints(attrs: list[tuple[str, str | None]]) -> int:
     hints = 0
     for name, value in attrs:
         if name in _NAMING:
-            for token in _TOKEN.findall(value or ""):
+            for token in _TOKEN.findall(_NO_ROLE.sub("", value or "")):
                 hints |= HINT_BITS.get(token.lower(), 0)
         elif name == "hidden" or (name == "style" and _NOT_SHOWN.search(value or "")):
             hints |= HINT_BITS["hidden"]

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from curbline.llm.dom import CONTENT, HINTS, KINDS, Forest
+from curbline.llm.dom import CONTENT, HINT_BITS, HINTS, KINDS, Forest
 
 _KIND = {name: number for number, name in enumerate(KINDS)}
 
@@ -56,13 +56,18 @@ def node_features(forest: Forest) -> np.ndarray:
 
     is_title, is_content, is_other = kinds == _KIND["title"], hints == CONTENT, hints > CONTENT
     titles, marked_content = trees.below(is_title), trees.below(is_content)
-    # A hint on a wrapper of the article, as in "has-sidebar", says little about what is inside.
-    is_clutter = is_other & (titles == 0) & (2 * plain * (marked_content > 0) < page_chars)
+    # A hint on a wrapper of the article, as in "sidebar-left", says little about what is inside.
+    # Teasers and replies are marked as content too, but open with a link instead of a text.
+    first_text = np.searchsorted(np.cumsum(own_chars), np.cumsum(own_chars) - own_chars, "right")
+    opens_with_link = np.append(links >= chars, False)[first_text]
+    stories = trees.below(is_content & ~opens_with_link)
+    is_clutter = is_other & (titles == 0) & (2 * plain * (stories > 0) < page_chars)
+    is_clutter |= (hints & HINT_BITS["comments"] > 0) & (stories < trees.page_most(stories))
     clutter = trees.above(is_clutter)
     is_passage = np.isin(kinds, [_KIND["text"], _KIND["paragraph"]]) & (clutter == 0)
     prose = trees.children(plain * is_passage) * (kinds != _KIND["paragraph"])
     is_densest = (prose == trees.page_most(prose)) & (prose > 0)
-    in_content = trees.above(is_content)
+    in_content, articles = trees.above(is_content), trees.above(kinds == _KIND["article"])
 
     identity = [
         *(kinds == kind for kind in _KIND.values()),
@@ -75,10 +80,16 @@ def node_features(forest: Forest) -> np.ndarray:
         is_other,
         clutter,
         trees.above(is_other),
+        # A mark that the whole page is under, or that lies outside an article, says less.
+        trees.above(is_other & (chars < page_chars)),
+        trees.above(is_other & (in_content > 0)),
         in_content,
         trees.page_most(in_content * (clutter == 0)) - in_content,
-        trees.above(kinds == _KIND["article"]),
+        articles,
         marked_content,
+        trees.above(is_content & opens_with_link),
+        trees.above(is_other & (titles == 0)) * (trees.page_most(titles) > 0),
+        trees.page_most(articles * (clutter == 0)) - articles,
     ]
     density = [
         chars,

@@ -17,6 +17,7 @@ from curbline.llm.dom import Forest
 from curbline.llm.dom_features import Trees, decode, node_features
 
 MAX_TRAINING_NODES = 100_000
+TREES, TREE_DEPTH = 80, 6
 BATCH_BYTES = 512 * 1024
 
 
@@ -31,7 +32,7 @@ def fit_extractor(labelled: DataFrame, max_nodes: int = MAX_TRAINING_NODES) -> B
     if not sample.num_rows:
         raise ValueError("an extractor needs labelled pages to learn from")
     features = unpacked(sample["features"], np.float32)[0].reshape(sample.num_rows, -1)
-    return BoostedTrees.fit(features, sample["label"].to_numpy())
+    return BoostedTrees.fit(features, sample["label"].to_numpy(), TREES, TREE_DEPTH)
 
 
 def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:

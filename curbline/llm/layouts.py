@@ -21,7 +21,7 @@ _SEMANTIC_TAGS = {
     "sidebar": "aside",
     "form": "form",
 }
-_WRAPPER_CLASSES = ("wrap", "container", "row", "page", "grid", "layout has-sidebar", "with-ads")
+_WRAPPER_CLASSES = ("wrap", "container", "row", "page", "grid", "sidebar-left", "menu-closed")
 
 
 def composed_pages(spark: SparkSession, count: int) -> DataFrame:
@@ -46,6 +46,7 @@ class _Layout:
         self._random = random
         self._style = random.choice(["semantic", "semantic", "named", "named", "bare"])
         self._stops = random.random() < 0.85
+        self._in_article = False
         self.main_blocks: list[str] = []
 
     def page(self) -> str:
@@ -60,19 +61,26 @@ class _Layout:
 
     def _article(self) -> str:
         is_bare, parts = self._style == "bare", []
+        self._in_article = True
         if self._chance(0.85):
-            title = f"<h1>{self._main(1, 14)}</h1>"
+            title = self._heading(self._main(1, 14), top_level=0.75)
             parts.append(self._box("header", title) if self._chance(0.2) else title)
         count = self._random.choice([2, 3, 5, 8] if is_bare else [1, 1, 2, 3, 5, 8, 20])
         body = [f"<p>{self._main(30 if is_bare else 1, 250)}</p>" for _ in range(count)]
+        if not is_bare and self._chance(0.15):
+            body = [self._wrapped(f"<div>{paragraph}</div>") for paragraph in body]
         for extra in (self._subheading, self._list, self._quote, self._loose_text, self._inset):
             if self._chance(0.2):
                 body.insert(self._random.randint(1, len(body)), extra())
         parts += [self._box("content", "".join(body), "div")] if self._chance(0.25) else body
         if not is_bare and self._chance(0.25):
             parts.append(self._some("sharing", "footer", "comments"))
+        self._in_article = False
         return self._box("content", "".join(parts))
 
+    def _heading(self, text: str, top_level: float) -> str:
+        return f"<h1>{text}</h1>" if self._chance(top_level) else f"<h2>{text}</h2>"
+
     def _subheading(self) -> str:
         section = f"<h2>{self._main(1, 8)}</h2><p>{self._main(5, 150)}</p>"
         return f"<section>{section}</section>" if self._chance(0.3) else section
@@ -92,13 +100,15 @@ class _Layout:
     def _inset(self) -> str:
         if self._style == "bare":
             return f"<div>{self._links(1, 4, 6)}</div>"
-        return self._part(self._random.choice(["advert", "sidebar", "form", "notice", "hidden"]))
+        role = self._random.choice(["advert", "sidebar", "form", "notice", "hidden"])
+        return self._wrapped(self._part(role))
 
     def _some(self, *roles: str) -> str:
         return "".join(self._part(role) for role in roles if self._chance(0.5))
 
     def _part(self, role: str) -> str:
-        text = self._text(2, 40)
+        is_bare = self._style == "bare"
+        text = self._text(2, 40 if is_bare else 150)
         passage = f"<p>{text}</p>" if self._chance(0.5) else text
         match role:
             case "navigation" | "sharing":
@@ -106,6 +116,12 @@ class _Layout:
             case "header":
                 tag = "h1" if self._chance(0.2) else "div"
                 inner = f"<{tag}><a href=/>{self._text(1, 3)}</a></{tag}>{self._some('navigation')}"
+                inner += passage if self._chance(0.3) else ""
+            case "notice" if not is_bare and self._chance(0.3):
+                title = self._heading(self._text(1, 5), top_level=0.5)
+                inner = title + self._box("content", passage, "div")
+            case "sidebar" if not is_bare and self._chance(0.3):
+                inner = "".join(self._teaser() for _ in range(self._random.randint(1, 3)))
             case "sidebar":
                 inner = f"<h3>{self._text(1, 3)}</h3>{self._links(0, 5, 9)}{passage}"
             case "form":
@@ -114,7 +130,13 @@ class _Layout:
                 inner = "".join(self._comment() for _ in range(self._random.randint(1, 4)))
             case _:
                 inner = passage + (self._links(1, 3, 3) if self._chance(0.4) else "")
-        return self._box(role, inner)
+        # Beside an article element, a box needs no name to be told from the main text.
+        needs_name = self._style != "semantic" or self._in_article or "<article" in inner
+        return self._box(role, inner) if needs_name or self._chance(0.85) else f"<div>{inner}</div>"
+
+    def _teaser(self) -> str:
+        told = f"<h3><a href=/>{self._text(1, 8)}</a></h3><p>{self._text(5, 90)}</p>"
+        return self._box("content", told)
 
     def _comment(self) -> str:
         said = f"<div><a href=/>{self._text(1, 2)}</a></div><p>{self._text(3, 90)}</p>"

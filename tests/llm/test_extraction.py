@@ -15,6 +15,7 @@ from curbline.llm.dom_features import decode
 from curbline.operators.frames import small_frame
 from tests.builders import rows
 from tests.llm.corpus import prose
+from tests.llm.site_templates import TEMPLATES
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +45,15 @@ def test_held_out_layouts(model):
     assert np.mean(right) > 0.95
 
 
+@pytest.mark.parametrize("template", TEMPLATES)
+def test_the_markup_of_common_sites(model, template):
+    for main_words, other_words in itertools.product([60, 200], [6, 30, 90]):
+        sizes = {"title": 6, "a": main_words, "b": main_words, "x": other_words, "y": other_words}
+        texts = {name: prose(seed, size) + "." for seed, (name, size) in enumerate(sizes.items())}
+        found = extraction.main_texts(model, pa.array([TEMPLATES[template].format(**texts)]))
+        assert found.to_pylist() == ["{title} {a} {b}".format(**texts)]
+
+
 def test_made_up_and_odd_pages(spark, model):
     first, second, noise = (prose(seed, 60) + "." for seed in range(3))
     news = f"""<title>Site</title><style>p {{}}</style><body class="has-sidebar">
