@@ -121,7 +121,7 @@ def test_paper_tickets_lead_to_the_block_of_the_meter_on_them(spark, data_dir):
     found, true = (F.upper(F.substring_index(name, ",", 1)) for name in ("blockface", "true_face"))
     shares = (F.avg(is_right.cast("int")) for is_right in (found == true, found.eqNullSafe(true)))
     precision, recall = matched.agg(*shares).first()
-    assert precision > 0.93 and recall > 0.75
+    assert precision > 0.96 and recall > 0.85
 
 
 def test_only_unplaced_tickets_are_matched_and_to_the_closest_face(spark):
