@@ -63,7 +63,9 @@ class _Layout:
         is_bare, parts = self._style == "bare", []
         self._in_article = True
         if self._chance(0.85):
-            title = self._heading(self._main(1, 14), top_level=0.75)
+            words = self._main(1, 14)
+            linked = f"<a href=/>{words}</a>" if not is_bare and self._chance(0.15) else words
+            title = self._heading(linked, top_level=0.75)
             parts.append(self._box("header", title) if self._chance(0.2) else title)
         count = self._random.choice([2, 3, 5, 8] if is_bare else [1, 1, 2, 3, 5, 8, 20])
         body = [f"<p>{self._main(30 if is_bare else 1, 250)}</p>" for _ in range(count)]

@@ -12,6 +12,8 @@ TEMPLATES = {
     "title_in_a_header": """<header><h1><a href="/">Site</a></h1><p>{x}</p></header><article>
         <header class="entry-header"><h2 class="entry-title">{title}</h2></header>
         <p>{a}</p><p>{b}</p></article><footer>{y}</footer>""",
+    "linked_title": """<main><article><h2><a href="/post">{title}</a></h2><p>{a}</p><p>{b}</p>
+        </article><section class="related"><p>{x}</p></section></main><footer>{y}</footer>""",
     "long_discussion": """<article><h1>{title}</h1><p>{a}</p><p>{b}</p></article>
         <div id="comments"><h2>Replies</h2><ol><li><article class="comment-body">
         <div class="comment-content"><p>{x} {y} {x}</p><p>{y} {x} {y}</p></div></article>
