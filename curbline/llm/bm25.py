@@ -1,4 +1,4 @@
-"""BM25 over hashed words: statistics of the whole corpus, and an inverted index of one shard."""
+"""BM25 over hashed words: statistics of the whole corpus, and an inverted index of some texts."""
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -20,7 +20,7 @@ STOP_SHARE, STOP_COUNT = 0.05, 50
 
 _TERM_BITS = 40
 _BYTES_PER_ROW = 256
-_COUNTS = ("frequency", "topic_bytes", "topic_docs", "topic_words")
+_COUNTS = ("frequency", "bytes", "docs", "words")
 
 
 @dataclass(frozen=True)
@@ -36,13 +36,6 @@ class Terms:
         hashes, offsets = word_hashes(texts, AT_PUNCTUATION)
         return cls((hashes >> np.uint64(64 - _TERM_BITS)).view(np.int64), offsets)
 
-    def topics(self) -> np.ndarray:
-        """Each text's bucket of least hash, which two texts share by their words' similarity."""
-        has_words = np.diff(self.offsets) > 0
-        least = np.zeros(len(has_words), np.int64)
-        least[has_words] = np.minimum.reduceat(self.words, self.offsets[:-1][has_words])
-        return least % BUCKETS
-
     def postings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every distinct pair of a text and a term, in that order, and its count."""
         keys = np.sort(owners(self.offsets) << _TERM_BITS | self.words)
@@ -58,20 +51,19 @@ class CorpusStatistics:
     documents: int
     mean_words: float
     frequency: np.ndarray
-    topic_bytes: np.ndarray
+    total_bytes: int
 
     @classmethod
     def of(cls, docs: DataFrame) -> "CorpusStatistics":
-        """Count in one scan the documents with each term and the bytes of each topic."""
+        """Count in one scan the documents with each term and the size of the corpus."""
         schema = ", ".join(f"{name} long" for name in ("bucket", *_COUNTS))
         partial = docs.select("text").mapInArrow(_count_terms, schema)
         sums = partial.groupBy("bucket").agg(*(F.sum(name).alias(name) for name in _COUNTS))
         table = sums.toArrow()
         counts = np.zeros((len(_COUNTS), BUCKETS), np.int64)
         counts[:, table["bucket"].to_numpy()] = [table[name].to_numpy() for name in _COUNTS]
-        frequency, topic_bytes, topic_docs, topic_words = counts
-        documents = int(topic_docs.sum())
-        return cls(documents, max(topic_words.sum(), 1) / max(documents, 1), frequency, topic_bytes)
+        total_bytes, documents, words = counts[1:].sum(axis=1).tolist()
+        return cls(documents, max(words, 1) / max(documents, 1), counts[0], total_bytes)
 
     def term_weights(self) -> np.ndarray:
         """The inverse document frequency of each bucket, or 0 for stop words."""
@@ -80,6 +72,11 @@ class CorpusStatistics:
         return weights.clip(min=0).astype(np.float32)
 
 
+def impacts_of(weights: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """What each posting adds to a score. ``lengths`` are its text's words over the mean."""
+    return weights * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths))
+
+
 class InvertedIndex:
     """The posting lists of some texts, to be searched with those same texts."""
 
@@ -91,8 +88,8 @@ class InvertedIndex:
 
         by_term = np.argsort(words)
         lists = run_offsets(words[by_term])
-        damping = K1 * (1 - B + B * lengths / mean_words)
-        impacts = term_weights[words & (BUCKETS - 1)] * counts * (K1 + 1) / (counts + damping[docs])
+        weights = term_weights[words & (BUCKETS - 1)]
+        impacts = impacts_of(weights, counts, lengths[docs] / mean_words)
         self._docs, self._impacts = docs[by_term], impacts[by_term]
 
         list_of = np.empty(len(words), np.int64)
@@ -112,13 +109,11 @@ class InvertedIndex:
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((len(_COUNTS), BUCKETS), np.int64)
-    frequency, topic_bytes, topic_docs, topic_words = counts
     for batch in bounded_batches(batches, "text", BATCH_BYTES):
         terms = Terms.of(batch["text"])
-        topics, sizes = terms.topics(), pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        np.add.at(frequency, terms.postings()[1] & (BUCKETS - 1), 1)
-        np.add.at(topic_bytes, topics, sizes + _BYTES_PER_ROW)
-        np.add.at(topic_docs, topics, 1)
-        np.add.at(topic_words, topics, np.diff(terms.offsets))
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        np.add.at(counts[0], terms.postings()[1] & (BUCKETS - 1), 1)
+        # The totals travel with the first bucket.
+        counts[1:, 0] += (sizes + _BYTES_PER_ROW).sum(), len(sizes), len(terms.words)
     used = np.flatnonzero(counts.any(axis=0))
     yield pa.record_batch([used, *counts[:, used]], names=["bucket", *_COUNTS])

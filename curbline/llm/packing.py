@@ -1,31 +1,45 @@
 """Packing related documents into the same training sequence, by lexical retrieval.
 
-Documents are routed to shards of bounded size by a min-hash of their words, so similar ones tend
-to meet; a topic too large for one shard is spread over several. Each shard has a BM25 index,
-weighted by the statistics of the whole corpus. A seed document opens a sequence, and its best
-unused neighbours in the shard fill it. The neighbour that overflows is cut and its rest seeds the
-next sequence, so only a shard's last sequence needs padding.
+A seed document opens a sequence, and its best unused BM25 neighbours in the whole corpus fill it.
+The neighbour that overflows is cut and its rest seeds the next sequence of the same chain. Many
+chains grow side by side, so that one pass over the shards of the index serves a block of seeds.
+When the documents run out, the unfinished sequences are taken apart and packed again in the same
+way, so only the very last sequence needs padding.
+
+Every seed is scored against every unused document, so the work grows with the square of the
+corpus. The order is settled in one process, from a few numbers for each document and the words of
+one block at a time.
 """
 
+from collections import deque
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbline.llm.arrays import bounded_batches, offsets_of, packed, spans
-from curbline.llm.bm25 import BATCH_BYTES, CorpusStatistics, InvertedIndex, Terms
+from curbline.llm.arrays import offsets_of, packed, spans
+from curbline.llm.bm25 import CorpusStatistics, InvertedIndex, Terms
+from curbline.llm.retrieval import INDEX_COLUMNS, CorpusIndex, ShardIndex
 from curbline.llm.sharing import Shared
 from curbline.llm.tokens import WordEncoder
 from curbline.llm.words import or_empty
+from curbline.storage.workspace import materialize
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 SHARD_BYTES = 4 * 1024 * 1024
 
-_SEQUENCES_PER_SHARD = 2**32
+_SEQUENCES_PER_CHAIN = 2**32
+# Fewer chains need more passes over the index, and more of them leave more to be packed again.
+_MOST_CHAINS, _LEAST_SEQUENCES = 4096, 16
+_TOKENS_PER_ROW = 64
+_SHARDS = "shard int, doc_ids array<long>, lengths array<long>, token_ids binary, " + ", ".join(
+    f"{name} binary" for name in INDEX_COLUMNS
+)
 _PIECES = (
     "doc_id long, copy long, doc_tokens long, start long, length long, sequence_id long, "
     "offset long, token_ids binary"
@@ -48,32 +62,34 @@ def pack_documents(
     all packed and numbered by ``copy``, and meet in a sequence only when nothing else is left.
     Equal scores go to the least id, so reruns agree. A very long text fills many sequences, an
     empty table gives no pieces, and other columns are ignored.
+
+    ``shard_bytes`` sizes the shards and the blocks of seeds, and does not narrow the search.
     """
+    spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
     corpus = CorpusStatistics.of(texts)
-    topic_offsets = offsets_of(corpus.topic_bytes)
-    packer = _ShardPacker(
-        WordEncoder.shared(docs.sparkSession, tokenizer_path),
-        corpus.term_weights(),
-        corpus.mean_words,
-        sequence_tokens,
-        end_of_document,
-    )
+    if not corpus.documents:
+        return spark.createDataFrame([], _PIECES)
+    encoder = WordEncoder.shared(spark, tokenizer_path)
 
-    def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """All topics lie end to end, and a document falls at a drawn byte of its own."""
-        for batch in bounded_batches(batches, "text", BATCH_BYTES):
-            topics = Terms.of(batch["text"]).topics()
-            start, end = topic_offsets[topics], topic_offsets[topics + 1]
-            shards = (start + batch["draw"].to_numpy() % (end - start)) // shard_bytes
-            yield batch.drop_columns("draw").append_column("shard", pa.array(shards, pa.int32()))
-
-    drawn = texts.withColumn("draw", F.xxhash64("doc_id", "text"))
-    routed = drawn.mapInArrow(route, "doc_id long, text string, shard int")
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(corpus.total_bytes // shard_bytes + 1))
     # Shards are of even size, so they are dealt to the tasks in turn rather than by hash.
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = routed.repartitionById(tasks, "shard").groupBy("shard")
-    return shards.applyInArrow(lambda shard: packer.pack(shard), _PIECES)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    routed = texts.withColumn("shard", draw.cast("int")).repartitionById(tasks, "shard")
+    shards = materialize(
+        routed.groupBy("shard").applyInArrow(
+            lambda shard: _index_shard(shard, encoder.value, end_of_document), _SHARDS
+        )
+    )
+
+    by_shard, lengths, originals = _number_documents(shards)
+    numbers = Shared(spark, by_shard)
+    index = CorpusIndex(shards, numbers, corpus)
+    planner = _Planner(index, lengths, originals, sequence_tokens, block_tokens=shard_bytes)
+    layout = Shared(spark, planner.lay_out())
+    return shards.drop(*INDEX_COLUMNS).mapInArrow(
+        lambda batches: layout.value.cut(batches, numbers.value), _PIECES
+    )
 
 
 def fill_sequences(
@@ -99,40 +115,176 @@ def fill_sequences(
     return order
 
 
+def _index_shard(shard: pa.Table, encoder: WordEncoder, end_of_document: int) -> pa.Table:
+    shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    texts = shard["text"].combine_chunks()
+    ids, offsets = encoder.encode(texts)
+    return pa.table(
+        {
+            "shard": shard["shard"][:1],
+            "doc_ids": pa.array([shard["doc_id"].to_pylist()], pa.list_(pa.int64())),
+            "lengths": [np.diff(offsets) + 1],
+            "token_ids": [np.insert(ids, offsets[1:], end_of_document).astype("<u4").tobytes()],
+        }
+        | {name: [value] for name, value in ShardIndex.of(Terms.of(texts)).row().items()}
+    )
+
+
+def _number_documents(shards: DataFrame) -> tuple[dict[int, np.ndarray], np.ndarray, np.ndarray]:
+    """Number the documents by id: each shard's numbers, and each number's length and original."""
+    table = shards.select("shard", "doc_ids", "lengths").toArrow().sort_by("shard")
+    doc_ids = pc.list_flatten(table["doc_ids"]).combine_chunks()
+    by_id = pc.sort_indices(doc_ids).to_numpy()
+    ends = np.cumsum(pc.list_value_length(table["doc_ids"]).to_numpy())
+    return (
+        dict(zip(table["shard"].to_pylist(), np.split(np.argsort(by_id), ends[:-1]))),
+        pc.list_flatten(table["lengths"]).to_numpy()[by_id],
+        doc_ids.take(by_id).dictionary_encode(null_encoding="encode").indices.to_numpy(),
+    )
+
+
 @dataclass(frozen=True)
-class _ShardPacker:
-    encoder: Shared[WordEncoder]
-    term_weights: np.ndarray
-    mean_words: float
-    capacity: int
-    end_of_document: int
+class _Layout:
+    """Where the ids go. ``stretches`` are document, start, length, chain and place, by document."""
 
-    def pack(self, shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        doc_ids, texts = shard["doc_id"].combine_chunks(), shard["text"].combine_chunks()
-        ids, offsets = self.encoder.value.encode(texts)
-        ids, lengths = np.insert(ids, offsets[1:], self.end_of_document), np.diff(offsets) + 1
-        originals = doc_ids.dictionary_encode(null_encoding="encode").indices.to_numpy()
+    stretches: np.ndarray
+    copies: np.ndarray
+    capacity: int
 
-        index = InvertedIndex(Terms.of(texts), self.term_weights, self.mean_words)
-        order = fill_sequences(index, lengths.tolist(), originals, self.capacity)
-        begins = np.empty_like(lengths)
-        begins[order] = offsets_of(lengths[order])[:-1]
+    def cut(
+        self, batches: Iterable[pa.RecordBatch], numbers: dict[int, np.ndarray]
+    ) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, shard in enumerate(batch["shard"].to_pylist()):
+                yield self._pieces(batch.slice(row, 1), numbers[shard])
 
+    def _pieces(self, shard: pa.RecordBatch, numbers: np.ndarray) -> pa.RecordBatch:
+        low, high = np.searchsorted(self.stretches[0], [numbers, numbers + 1])
+        docs, starts, lengths, chains, begins = self.stretches[:, spans(low, high - low)]
         first, last = begins // self.capacity, (begins + lengths - 1) // self.capacity
-        docs = np.repeat(np.arange(len(lengths)), last - first + 1)
+        parts = np.repeat(np.arange(len(lengths)), last - first + 1)
         sequences = spans(first, last - first + 1)
-        places = np.maximum(begins[docs], sequences * self.capacity)
-        sizes = np.minimum((begins + lengths)[docs], (sequences + 1) * self.capacity) - places
-        return pa.table(
+        places = np.maximum(begins[parts], sequences * self.capacity)
+        sizes = np.minimum((begins + lengths)[parts], (sequences + 1) * self.capacity) - places
+        rows = np.searchsorted(numbers, docs[parts])
+        ids = np.frombuffer(shard["token_ids"][0].as_py(), "<u4")
+        return pa.record_batch(
             {
-                "doc_id": doc_ids.take(docs),
-                "copy": docs - np.searchsorted(originals, originals)[docs],
-                "doc_tokens": lengths[docs],
-                "start": places - begins[docs],
+                "doc_id": shard["doc_ids"][0].values.take(rows),
+                "copy": self.copies[docs[parts]],
+                "doc_tokens": shard["lengths"][0].values.take(rows),
+                "start": starts[parts] + places - begins[parts],
                 "length": sizes,
-                "sequence_id": shard["shard"][0].as_py() * _SEQUENCES_PER_SHARD + sequences,
+                "sequence_id": chains[parts] * _SEQUENCES_PER_CHAIN + sequences,
                 "offset": places % self.capacity,
-                "token_ids": packed(ids.astype("<u4", copy=False), offsets_of(sizes)),
+                "token_ids": packed(ids, offsets_of(sizes)),
             }
         )
+
+
+@dataclass
+class _Chain:
+    """Documents that lie end to end. The first of the last sequence's ``members`` is its seed."""
+
+    docs: list[int] = field(default_factory=list)
+    members: list[int] = field(default_factory=list)
+    filled: int = 0
+
+
+class _Planner:
+    """Orders documents that are numbered so that copies, which have equal ``originals``, adjoin."""
+
+    def __init__(
+        self,
+        index: CorpusIndex,
+        lengths: np.ndarray,
+        originals: np.ndarray,
+        capacity: int,
+        block_tokens: int,
+    ):
+        self._index, self._capacity, self._block_tokens = index, capacity, block_tokens
+        self._lengths, self._left = lengths, lengths.copy()
+        self._originals, self._copies = originals, offsets_of(np.bincount(originals))
+        self._unused = np.ones(len(lengths), bool)
+        self._stretches: list[np.ndarray] = []
+
+    def lay_out(self) -> _Layout:
+        while len(docs := np.flatnonzero(self._left)):
+            left = self._left[docs]
+            if (self._lengths[docs] + _TOKENS_PER_ROW).sum() <= self._block_tokens:
+                index, originals = self._index.gathered(docs), self._originals[docs]
+                chains = [docs[fill_sequences(index, left.tolist(), originals, self._capacity)]]
+            else:
+                count = int(left.sum()) // (self._capacity * _LEAST_SEQUENCES) + 1
+                chains = self._grow(docs, min(count, _MOST_CHAINS))
+            for chain in chains:
+                self._settle(chain, is_last=len(chains) == 1)
+        stretches = np.hstack(self._stretches)
+        stretches = stretches.take(np.argsort(stretches[0], kind="stable"), axis=1)
+        copies = np.arange(len(self._lengths)) - self._copies[self._originals]
+        return _Layout(stretches, copies, self._capacity)
+
+    def _settle(self, docs: np.ndarray, is_last: bool) -> None:
+        """Place the full sequences of a chain, or all of them if no other chain can follow."""
+        places = offsets_of(self._left[docs])
+        if not is_last:
+            places = np.minimum(places, places[-1] - places[-1] % self._capacity)
+        starts, lengths = self._lengths[docs] - self._left[docs], np.diff(places)
+        chain = np.full(len(docs), len(self._stretches))
+        stretches = np.stack([docs, starts, lengths, chain, places[:-1]])
+        self._stretches.append(stretches[:, lengths > 0])
+        self._left[docs] -= lengths
+
+    def _grow(self, docs: np.ndarray, count: int) -> list[np.ndarray]:
+        """Put all ``docs`` into at most ``count`` chains, which take turns to search."""
+        self._unused[docs] = True
+        fresh = (doc for doc in docs if self._unused[doc])
+        chains = [_Chain() for _ in range(count)]
+        turns = deque(chains)
+        while self._unused.any():
+            block, tokens = {}, 0
+            while turns and tokens < self._block_tokens:
+                chain = turns.popleft()
+                if (seed := chain.members[0] if chain.members else next(fresh, None)) is not None:
+                    block[seed] = chain
+                    tokens += self._lengths[seed] + _TOKENS_PER_ROW
+            self._extend(block)
+            turns.extend(block.values())
+        return [np.array(chain.docs) for chain in chains if chain.docs]
+
+    def _extend(self, block: dict[int, _Chain]) -> None:
+        """Fill each seed's sequence. One whose page runs out goes on in its chain's next turn.
+
+        A new seed stays unused until its chain is served, so earlier seeds can still take it.
+        """
+        present = [set(self._originals[[seed, *chain.members]]) for seed, chain in block.items()]
+        shunned = [
+            (position, self._copies[original], self._copies[original + 1])
+            for position, originals in enumerate(present)
+            for original in originals
+            if self._copies[original + 1] - self._copies[original] > 1
+        ]
+        shunned = np.array(shunned, np.int64).reshape(-1, 3)
+        pages = self._index.search(np.array([*block]), self._unused, shunned)
+        for (seed, chain), originals, page in zip(block.items(), present, pages, strict=True):
+            if self._unused[seed]:
+                self._append(chain, seed)
+            if not chain.members:
+                continue
+            docs, is_shunned = page
+            free = self._unused[docs]
+            for doc, nothing_else in zip(docs[free], is_shunned[free]):
+                if nothing_else or self._originals[doc] not in originals:
+                    originals.add(self._originals[doc])
+                    if self._append(chain, doc):
+                        break
+
+    def _append(self, chain: _Chain, doc: int) -> bool:
+        """Use up ``doc``, and tell whether it completes a sequence."""
+        self._unused[doc] = False
+        chain.docs.append(doc)
+        chain.members.append(doc)
+        completed, chain.filled = divmod(chain.filled + int(self._left[doc]), self._capacity)
+        if completed:
+            chain.members = [doc] if chain.filled else []
+        return completed > 0

@@ -24,3 +24,7 @@ class Shared(Generic[Value]):
         if "value" not in holder:
             holder["value"] = cloudpickle.loads(holder.pop("packed"))
         return holder["value"]
+
+    def destroy(self) -> None:
+        """Free all copies of the value now, after which no task may ask for it."""
+        self._broadcast.destroy()

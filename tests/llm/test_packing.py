@@ -23,6 +23,17 @@ def sequence_lengths(pieces):
     return lengths
 
 
+def formula_scores(texts):
+    """The BM25 score of each text (column) for the words of each text (row)."""
+    bags = [Counter(text.split()) for text in texts]
+    words = sorted(set().union(*bags))
+    counts = np.array([[bag[word] for word in words] for bag in bags])
+    frequency, lengths = (counts > 0).sum(axis=0), counts.sum(axis=1, keepdims=True)
+    weights = np.log(1 + (len(bags) - frequency + 0.5) / (frequency + 0.5))
+    impacts = weights * counts * 2.2 / (counts + 1.2 * (0.25 + 0.75 * lengths / lengths.mean()))
+    return (counts > 0) @ impacts.T
+
+
 def test_scores_are_those_of_the_formula(spark):
     texts = [" ".join(word[:3] for word in prose(seed, 5 + 3 * seed).split()) for seed in range(30)]
     corpus = bm25.CorpusStatistics.of(documents(spark, texts))
@@ -76,6 +87,42 @@ def test_related_documents_share_a_sequence_but_copies_do_not(spark):
     assert sorted(map(sorted, members.values())) == sorted([[0, 3, 6], [1, 4, 7], [2, 5, 8]] * 2)
 
 
+def test_every_neighbour_is_the_best_unused_one_of_all_shards(spark):
+    texts = [" ".join(word[:3] for word in prose(seed, 5 + seed).split()) for seed in range(40)]
+    docs = documents(spark, texts)
+    pieces = pack_documents(docs, sequence_tokens=400, shard_bytes=2000).collect()
+    scores, unused = formula_scores(texts), set(range(len(texts)))
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        if not piece.offset:
+            seed = piece.doc_id
+        else:
+            best = scores[seed, list(unused)].max()
+            assert scores[seed, piece.doc_id] == pytest.approx(best, rel=1e-5)
+        unused.discard(piece.doc_id)
+    assert not unused
+
+
+def test_chains_that_grow_side_by_side_find_partners_in_other_shards(spark):
+    words = Tokenizer.from_file(default_tokenizer())
+    single = (word for word in sorted(words.get_vocab()) if word.isascii() and word.isalpha())
+    names = [word for word in single if word.islower() and len(words.encode(word).ids) == 1][:160]
+    texts = [f"the {name}" for name in names * 2]
+    capacity = 2 * (len(words.encode(texts[0]).ids) + 1)
+    docs, members = documents(spark, texts), defaultdict(list)
+    for piece in pack_documents(docs, sequence_tokens=capacity, shard_bytes=8000).collect():
+        members[piece.sequence_id].append(piece.doc_id)
+    assert sorted(map(sorted, members.values())) == [[i, i + 160] for i in range(160)]
+
+
+def test_a_seed_gets_as_many_neighbours_as_fit_and_its_copy_last(spark):
+    count = 1100
+    docs = [(i, "") for i in (0, *range(count))]
+    pieces = pack_documents(documents(spark, docs), shard_bytes=30_000).collect()
+    assert list(sequence_lengths(pieces).values()) == [count + 1]
+    in_order = sorted(pieces, key=lambda piece: piece.offset)
+    assert [piece.doc_id for piece in in_order] == [*range(count), 0]
+
+
 def test_the_sample_documents_need_hardly_any_padding(spark, tiny_dir):
     lengths = sequence_lengths(queries.packed_pieces(spark, tiny_dir).collect())
     assert lengths.total() > 2048 * (len(lengths) - 1)
