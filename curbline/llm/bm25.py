@@ -15,8 +15,6 @@ from curbline.llm.word_hashes import AT_PUNCTUATION, word_hashes
 K1, B = 1.2, 0.75
 BUCKETS = 2**17
 BATCH_BYTES = 512 * 1024
-# A word is a stop word if it is in over this share of the documents, and in over this many.
-STOP_SHARE, STOP_COUNT = 0.05, 50
 
 _TERM_BITS = 40
 _BYTES_PER_ROW = 256
@@ -66,10 +64,10 @@ class CorpusStatistics:
         return cls(documents, max(words, 1) / max(documents, 1), counts[0], total_bytes)
 
     def term_weights(self) -> np.ndarray:
-        """The inverse document frequency of each bucket, or 0 for stop words."""
-        weights = np.log1p((self.documents - self.frequency + 0.5) / (self.frequency + 0.5))
-        weights[self.frequency > max(STOP_SHARE * self.documents, STOP_COUNT)] = 0
-        return weights.clip(min=0).astype(np.float32)
+        """The inverse document frequency of each bucket, which is never 0."""
+        # Words that share a bucket can together count more documents than there are.
+        frequency = np.minimum(self.frequency, self.documents)
+        return np.log1p((self.documents - frequency + 0.5) / (frequency + 0.5)).astype(np.float32)
 
 
 def impacts_of(weights: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -83,9 +81,6 @@ class InvertedIndex:
     def __init__(self, terms: Terms, term_weights: np.ndarray, mean_words: float):
         lengths = np.diff(terms.offsets)
         docs, words, counts = terms.postings()
-        telling = np.flatnonzero(term_weights[words & (BUCKETS - 1)])
-        docs, words, counts = docs[telling], words[telling], counts[telling]
-
         by_term = np.argsort(words)
         lists = run_offsets(words[by_term])
         weights = term_weights[words & (BUCKETS - 1)]

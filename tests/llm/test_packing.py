@@ -51,6 +51,31 @@ def test_scores_are_those_of_the_formula(spark):
     assert index.scores(len(bags) - 1)[:-1] == pytest.approx(expected, rel=1e-5)
 
 
+def large_topic_texts():
+    """240 made-up texts, of which every third is on one topic."""
+    return [f"the own{i} " + (f"a{i} b{i}" if i % 3 else "curb meter") for i in range(240)]
+
+
+def test_frequent_words_score_by_the_formula(spark):
+    texts = large_topic_texts()
+    corpus = bm25.CorpusStatistics.of(documents(spark, texts))
+    terms = bm25.Terms.of(pa.array(texts))
+    index = bm25.InvertedIndex(terms, corpus.term_weights(), corpus.mean_words)
+    assert index.scores(0)[1:] == pytest.approx(formula_scores(texts)[0, 1:], rel=1e-5)
+
+
+def test_a_bucket_that_counts_more_than_all_documents_keeps_a_weight():
+    assert bm25.CorpusStatistics(10, 1.0, np.array([10, 25]), 0).term_weights().min() > 0
+
+
+@pytest.mark.parametrize("shard_bytes", [10_000, 1_000_000])
+def test_a_topic_of_a_third_of_the_documents_is_packed_together(spark, shard_bytes):
+    docs = documents(spark, large_topic_texts())
+    pieces = pack_documents(docs, shard_bytes=shard_bytes).collect()
+    in_order = sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset))
+    assert {piece.doc_id for piece in in_order[:80]} == set(range(0, 240, 3))
+
+
 def test_pieces_give_back_every_document_however_it_was_partitioned(spark):
     docs = [
         *enumerate([*ODD_TEXTS, prose(0, 20_000), *(prose(i, 3 * i) for i in range(40))]),
