@@ -7,8 +7,9 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from curbline.llm import bm25, queries
+from curbline.llm import bm25, queries, retrieval
 from curbline.llm.packing import pack_documents
+from curbline.llm.sharing import Shared
 from curbline.llm.tokens import default_tokenizer
 from tests.builders import rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -139,6 +140,43 @@ def test_chains_that_grow_side_by_side_find_partners_in_other_shards(spark):
     assert sorted(map(sorted, members.values())) == [[i, i + 160] for i in range(160)]
 
 
+@pytest.mark.parametrize("step", [1, 3])
+def test_pages_are_the_heads_of_the_rankings_also_in_a_narrowed_index(spark, step):
+    texts = [" ".join(word[:4] for word in prose(i, i % 40).split()) for i in range(900)]
+    corpus = bm25.CorpusStatistics.of(documents(spark, texts))
+    numbers = dict(enumerate(np.split(np.arange(900), [1, 3, 600])))
+    shards = [
+        {"shard": name} | retrieval.ShardIndex.of(bm25.Terms.of(pa.array(texts).take(own))).row()
+        for name, own in numbers.items()
+    ]
+    schema = "shard int, " + ", ".join(f"{name} binary" for name in retrieval.INDEX_COLUMNS)
+    table = spark.createDataFrame(shards, schema).coalesce(2)
+    index = retrieval.CorpusIndex(table, Shared(spark, numbers), corpus)
+    kept = np.arange(0, 900, step)
+    seeds, others = kept[:90], kept[90:]
+    unused = ~np.isin(np.arange(900), seeds)
+    pages = index.narrowed(kept).search(seeds, unused, np.zeros((0, 3), np.int64))
+    whole = index.gathered(np.arange(900))
+    for seed, (docs, _) in zip(seeds, pages, strict=True):
+        scores = whole.scores(seed)
+        assert len(set(docs) & set(others)) == len(docs) > 100
+        assert scores[docs] == pytest.approx(-np.sort(-scores[others])[: len(docs)], rel=1e-5)
+
+
+def test_one_pass_over_the_index_serves_more_seeds_than_a_shard_holds(spark, monkeypatch):
+    search, blocks = retrieval.CorpusIndex.search, []
+
+    def counted(index, seeds, *rest):
+        blocks.append(len(seeds))
+        return search(index, seeds, *rest)
+
+    monkeypatch.setattr(retrieval.CorpusIndex, "search", counted)
+    docs = documents(spark, ["the " * 1023] * 8)
+    pieces = pack_documents(docs, sequence_tokens=32, shard_bytes=2200).collect()
+    assert list(sequence_lengths(pieces).values()) == [32] * 256
+    assert blocks == [8]
+
+
 def test_a_seed_gets_as_many_neighbours_as_fit_and_its_copy_last(spark):
     count = 1100
     docs = [(i, "") for i in (0, *range(count))]
