@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from curbline.llm import bm25, queries, retrieval
+from curbline.llm import bm25, packing, queries, retrieval
 from curbline.llm.packing import pack_documents
 from curbline.llm.sharing import Shared
 from curbline.llm.tokens import default_tokenizer
@@ -177,6 +177,15 @@ def test_one_pass_over_the_index_serves_more_seeds_than_a_shard_holds(spark, mon
     assert blocks == [8]
 
 
+def test_stored_shards_take_less_than_twice_the_room_of_their_texts(spark, monkeypatch):
+    store, stored = packing.materialize, []
+    monkeypatch.setattr(packing, "materialize", lambda rows: stored.append(rows) or store(rows))
+    texts = [prose(seed, 500) for seed in range(100)]
+    pack_documents(documents(spark, texts))
+    (shard,) = stored[0].select("token_ids", *retrieval.INDEX_COLUMNS).collect()
+    assert sum(map(len, shard)) < 2 * len("".join(texts).encode())
+
+
 def test_a_seed_gets_as_many_neighbours_as_fit_and_its_copy_last(spark):
     count = 1100
     docs = [(i, "") for i in (0, *range(count))]

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from curbline.session import preferring
 from curbline.storage import files
 from curbline.storage.catalog import Catalog
 from curbline.storage.lake import Lake
@@ -129,3 +130,16 @@ def test_only_the_last_few_versions_are_kept(spark):
     for count in range(5):
         table.write(spark.range(count, numPartitions=1))
     assert table.versions() == [3, 4, 5] and len(data_files(table.path)) == 3
+
+
+def test_a_preferred_setting_lasts_until_its_last_block_ends_and_yields_to_the_user(spark):
+    session, name = spark.newSession(), "spark.sql.files.maxRecordsPerFile"
+    with preferring(session, name, "5"):
+        with preferring(session, name, "5"):
+            assert session.conf.get(name) == "5"
+        assert session.conf.get(name) == "5"
+    assert session.conf.get(name, None) is None
+    session.conf.set(name, "7")
+    with preferring(session, name, "5"):
+        assert session.conf.get(name) == "7"
+    assert session.conf.get(name) == "7"
