@@ -17,8 +17,8 @@ from pyspark.sql.types import IntegerType, LongType
 from curbline.datasets import CITATIONS, RUN_ID
 from curbline.functions.keys import FINGERPRINT, fingerprint
 from curbline.operators.frames import union_all
-from curbline.operators.lookup import LookupTable, lookup
-from curbline.operators.ranking import least_per_key
+from curbline.operators.lookup import LookupTable, lookup, narrowed
+from curbline.operators.ranking import first_per_key, least_per_key
 from curbline.storage import files
 from curbline.storage.lake import Lake
 from curbline.storage.versions import SnapshotTable
@@ -29,6 +29,7 @@ logger = logging.getLogger(__name__)
 UNNUMBERED = "unnumbered_citations"
 MIN_BUCKETS = 16
 ROWS_PER_BUCKET = 1_000_000
+ROWS_PER_TASK = 250_000
 
 _TICKET = CITATIONS.key
 _SIGHTING = [_TICKET, RUN_ID]
@@ -71,38 +72,13 @@ class CurrentCitations:
         rows, has_number = raw.where(F.col(RUN_ID).isin(pending)), F.col(_TICKET).isNotNull()
         self._lake.replace_runs(self._lake.quarantine(UNNUMBERED), rows.where(~has_number), pending)
         with scratch_scope():
-            sightings, versions = self._compare(rows.where(has_number))
+            versions = _versions(rows.where(has_number))
+            sightings = materialize(versions.select(_TICKET, "digest", RUN_ID))
             history = self._update_history(sightings, pending)
             self._update_rows(versions, history, max(count for count, _ in summaries.values()))
         for number, run in enumerate(pending, start=len(markers)):
             files.touch(self._spark, f"{self.path}/merged/{number:09}.{run}.{summaries[run][1]}")
 
-    def _compare(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The digest of each ticket and run, and the whole version where it may be a new one."""
-        if files.exists(self._spark, f"{self.path}/rows"):
-            known, doubtful = self._split_known(rows)
-        else:
-            known = files.no_rows(self._spark, _SIGHTINGS)
-            doubtful = rows.withColumn("stored", F.lit(None).cast("long"))
-        versions = materialize(least_per_key(doubtful, *_SIGHTING).withColumn("digest", _digest()))
-        sightings = union_all(side.select(_TICKET, "digest", RUN_ID) for side in (known, versions))
-        return sightings, versions
-
-    def _split_known(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The sightings of a ticket just as it is stored, and the rows of all others."""
-        seen = rows.groupBy(_SIGHTING).agg(
-            F.min(_digest()).alias("digest"), F.max(_digest()).alias("greatest")
-        )
-        stored = self._rows().select(_TICKET, F.col("digest").alias("stored"))
-        compared = materialize(seen.join(stored, _TICKET, "left"))
-        is_known = F.equal_null("digest", "stored") & F.equal_null("greatest", "stored")
-
-        sighting = F.struct(*_SIGHTING).alias("sighting")
-        others = compared.where(~is_known).select(sighting, "stored")
-        wanted = LookupTable.measured(others, "sighting")
-        fetched = lookup(rows.select("*", sighting), wanted, how="inner")
-        return compared.where(is_known), fetched.drop("sighting")
-
     def _update_history(self, sightings: DataFrame, runs: list[str]) -> DataFrame:
         path, stored = f"{self.path}/sightings", self._history.read()
         if all(run < runs[0] for run in self._lake.partitions(path, RUN_ID)):
@@ -117,27 +93,37 @@ class CurrentCitations:
         return self._history.commit_next(_continued(untouched, replayed))
 
     def _update_rows(self, versions: DataFrame, history: DataFrame, run_size: int) -> None:
-        latest = history.select(_TICKET, F.col("last_run_id").alias(RUN_ID))
-        changed = versions.where(~F.equal_null("digest", "stored")).join(latest, _SIGHTING, "semi")
-        changed = materialize(changed.withColumn("bucket", self._bucket(run_size)).to(_ROWS))
-        if buckets := [bucket for (bucket,) in changed.select("bucket").distinct().collect()]:
-            before = self._rows().where(F.col("bucket").isin(buckets))
-            after = union_all([changed, before.join(changed, _TICKET, "anti")])
-            writer = files.partition_writer(after.hint("rebalance", "bucket"), "bucket")
-            writer.save(f"{self.path}/rows")
-
-    def _bucket(self, run_size: int) -> Column:
-        """Tickets are numbered in series, so ignoring the last digits keeps new ones together.
-
-        The first merge fixes the number of buckets, by the size of a run.
-        """
+        """One shuffle both finds each ticket's latest row and brings it to its bucket."""
+        path, count = f"{self.path}/rows", self._bucket_count(run_size)
+        rivals = versions.withColumn("bucket", _bucket(count)).select(*_ROWS.names, RUN_ID)
+        if files.exists(self._spark, path):
+            changed = self._changed(rivals, history)
+            buckets = [bucket for (bucket,) in changed.select("bucket").distinct().collect()]
+            rivals = union_all([changed, self._rows().where(F.col("bucket").isin(buckets))])
+        (fullest,) = rivals.groupBy("bucket").count().agg(F.max("count")).first()
+        if not fullest:
+            return
+
+        parts = math.ceil(fullest / ROWS_PER_TASK)
+        task = F.col("bucket") * parts + F.pmod(F.hash(_TICKET), F.lit(parts))
+        dealt = rivals.withColumn("task", task).repartitionById(count * parts, "task")
+        latest = first_per_key(dealt, ["bucket", "task", _TICKET], [F.desc_nulls_last(RUN_ID)])
+        files.partition_writer(latest.to(_ROWS), "bucket").save(path)
+
+    def _changed(self, versions: DataFrame, history: DataFrame) -> DataFrame:
+        """The versions that are their ticket's latest and differ from its stored row."""
+        outdated = history.join(self._rows(), [_TICKET, "digest"], "anti")
+        wanted = materialize(outdated.select(_TICKET, F.col("last_run_id").alias(RUN_ID)))
+        return materialize(narrowed(versions, wanted).join(wanted, _SIGHTING, "semi"))
+
+    def _bucket_count(self, run_size: int) -> int:
+        """The first merge fixes the number of buckets, by the size of a run."""
         folder = f"{self.path}/buckets"
         if not files.list_names(self._spark, folder):
             count = max(MIN_BUCKETS, math.ceil(run_size / ROWS_PER_BUCKET))
             files.touch(self._spark, f"{folder}/{count}")
         (count,) = map(int, files.list_names(self._spark, folder))
-        series = F.left(_TICKET, F.greatest(F.length(_TICKET) - 4, F.lit(1)))
-        return F.pmod(F.xxhash64(series), F.lit(count)).cast("int")
+        return count
 
     def _sightings(self) -> DataFrame:
         return files.read_existing(self._spark, _SIGHTINGS, f"{self.path}/sightings")
@@ -157,6 +143,28 @@ def _digest() -> Column:
     return fingerprint(*CITATIONS.columns)[FINGERPRINT[0]]
 
 
+def _bucket(count: int) -> Column:
+    """Tickets are numbered in series, so ignoring the last digits keeps new ones together."""
+    series = F.left(_TICKET, F.greatest(F.length(_TICKET) - 4, F.lit(1)))
+    return F.pmod(F.xxhash64(series), F.lit(count)).cast("int")
+
+
+def _versions(rows: DataFrame) -> DataFrame:
+    """Each ticket's least row in each run, with its digest.
+
+    Few tickets come twice in a run. While those can be broadcast, no other row is shuffled.
+    """
+    keyed = rows.withColumn("_sighting", F.xxhash64(*_SIGHTING))
+    counts = keyed.groupBy("_sighting").count()
+    repeated = LookupTable.measured(counts.where("count > 1").drop("count"), "_sighting")
+    if not repeated.is_small:
+        return materialize(least_per_key(rows, *_SIGHTING).withColumn("digest", _digest()))
+    single = lookup(keyed, repeated, how="anti").drop("_sighting")
+    rivals = lookup(keyed, repeated, how="semi").drop("_sighting")
+    least = materialize(least_per_key(rivals, *_SIGHTING))
+    return union_all([single, least]).withColumn("digest", _digest())
+
+
 def _continued(history: DataFrame, sightings: DataFrame) -> DataFrame:
     """Each ticket's history after its later sightings. The window holds a row for each run."""
     run = F.col(RUN_ID)

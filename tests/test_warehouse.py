@@ -25,6 +25,7 @@ from curbline.plans.refresh import (
 from curbline.quality.validation import validate_bronze
 from curbline.sources.bronze import land_runs, read_bronze
 from curbline.specs import sql_spec
+from curbline.storage import files
 from curbline.storage.catalog import Catalog
 from curbline.storage.lake import Lake
 from tests.builders import (
@@ -191,6 +192,38 @@ def test_a_completed_run_and_a_late_one_are_merged_and_other_files_are_left_alon
     assert before and before.items() < data_files(stored_rows).items()
 
 
+def test_a_first_merge_stores_no_copies_of_whole_rows(spark, lake, monkeypatch):
+    writer, written = files.table_writer, []
+
+    def counted(table):
+        written.append(table.count() if "make" in table.columns else 0)
+        return writer(table)
+
+    monkeypatch.setattr(files, "table_writer", counted)
+    runs = (FIRST_RUN, SECOND_RUN)
+    records = ({"ticket_number": str(i), RUN_ID: run} for i in range(50) for run in runs)
+    assert upsert.upsert_runs(lake, raw(spark, CITATIONS, *records)).count() == 50
+    assert sum(written) == 50
+
+
+def test_upserting_needs_no_broadcast_and_shares_a_bucket_among_tasks(spark, lake, monkeypatch):
+    def merge(run, *tickets):
+        records = ({"ticket_number": number, "make": make} for number, make in tickets)
+        return upsert.upsert_runs(lake, raw(spark, CITATIONS, *records, run=run))
+
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(upsert, "ROWS_PER_TASK", 2)
+    merge(SECOND_RUN, ("11", "B"), ("11", "A"), ("12", "A"), ("13", "A"))
+    merge(THIRD_RUN, ("12", None), ("12", None), ("13", "A"))
+    merged = merge(FIRST_RUN, ("11", "C"), ("14", "D"))
+    assert rows(merged, "ticket_number", "make", "revisions") == [
+        ("11", "A", 1),
+        ("12", None, 1),
+        ("13", "A", 0),
+        ("14", "D", 0),
+    ]
+
+
 def test_a_later_inventory_address_displaces_a_cited_one_even_if_null(spark, lake):
     def merge(cited, metered):
         position = '{"latitude": 1, "longitude": 2}'
