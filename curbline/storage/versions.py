@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import reduce
 
@@ -51,7 +52,8 @@ class VersionedTable:
         version = max(used, default=0) + 1
         folder = f"{self.path}/{_VERSION}={version}"
         writer = files.table_writer(rows).mode("errorifexists").options(**options)
-        writer.partitionBy(*partition_by).save(folder)
+        with files.unsorted_writes(self.lake.spark) if partition_by else nullcontext():
+            writer.partitionBy(*partition_by).save(folder)
         files.write_bytes(self.lake.spark, f"{folder}/{_SCHEMA}", rows.schema.json().encode())
         kept = [*dict.fromkeys(reversed(self._publish(version)))][:KEPT_VERSIONS]
         if set(used) - set(kept):

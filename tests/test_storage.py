@@ -4,13 +4,15 @@ from types import SimpleNamespace
 
 import pytest
 
+from curbline.datasets import CITATIONS, RUN_ID
 from curbline.session import preferring
+from curbline.sources.bronze import land_runs, read_bronze
 from curbline.storage import files
 from curbline.storage.catalog import Catalog
 from curbline.storage.lake import Lake
 from curbline.storage.versions import BatchLog, SnapshotTable, VersionedTable
 from curbline.storage.workspace import Workspace, materialize, materialized, shared_folder
-from tests.builders import data_files, local_path, values
+from tests.builders import FIRST_RUN, SECOND_RUN, data_files, local_path, raw, values
 
 
 def test_scratch_tables_go_to_the_checkpoint_folder_of_the_session(spark):
@@ -143,3 +145,13 @@ def test_a_preferred_setting_lasts_until_its_last_block_ends_and_yields_to_the_u
     with preferring(session, name, "5"):
         assert session.conf.get(name) == "7"
     assert session.conf.get(name) == "7"
+
+
+def test_rows_land_as_they_come_instead_of_being_sorted_by_run(spark, lake):
+    runs = [SECOND_RUN] * 4 + [FIRST_RUN, SECOND_RUN] * 2
+    table = raw(spark, CITATIONS, *({RUN_ID: run} for run in runs)).coalesce(1)
+    land_runs(lake, CITATIONS, table, rows_per_file=1)
+    written = data_files(lake.bronze(CITATIONS))
+    assert len(written) == len(runs)
+    assert f"{RUN_ID}={SECOND_RUN}" in min(written, key=written.get).parts
+    assert values(read_bronze(lake, CITATIONS), RUN_ID) == sorted(runs)
