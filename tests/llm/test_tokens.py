@@ -2,6 +2,7 @@
 
 import json
 import os
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -57,6 +58,33 @@ def test_a_tokenizer_that_keeps_spaces_is_refused():
         WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
+def test_a_shared_tokenizer_that_keeps_spaces_is_refused_too(spark):
+    with pytest.raises(ValueError, match="drops white space"):
+        WordEncoder.shared(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def test_the_process_that_shares_an_encoder_does_not_unpack_its_vocabulary(spark, monkeypatch):
+    loads, parsed = json.loads, []
+    monkeypatch.setattr(json, "loads", lambda text: parsed.append(text) or loads(text))
+    shared = WordEncoder.shared(spark, None)
+    assert not any('"merges"' in text for text in parsed)
+    assert shared.value.count(pa.array(["parking parking"])).tolist() == [2]
+
+
+def test_encoding_many_texts_takes_little_more_room_than_their_ids(library):
+    encoder, texts = WordEncoder(default_tokenizer()), pa.array([prose(1, 300)] * 6000)
+    tracemalloc.start()
+    try:
+        ids, offsets = encoder.encode(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    expected = library(texts[0].as_py())
+    assert (ids.reshape(len(texts), -1) == expected).all()
+    assert offsets.tolist() == [*range(0, len(ids) + 1, len(expected))]
+    assert peak < 3.5 * ids.nbytes
+
+
 def test_odd_rows_are_counted_whole(spark, library):
     docs = [*enumerate([*ODD_TEXTS, prose(1, 50_000), "ab" * 20_000]), *[(None, "a b")] * 2]
     counted = count_tokens(documents(spark, docs, "n_tokens", "note"))
