@@ -177,6 +177,23 @@ def test_one_pass_over_the_index_serves_more_seeds_than_a_shard_holds(spark, mon
     assert blocks == [8]
 
 
+def test_used_documents_leave_the_index_and_the_pieces_stay_the_same(spark, monkeypatch):
+    search, sizes = retrieval.CorpusIndex.search, []
+
+    def measured(index, *rest):
+        sizes.append(sum(map(len, index._numbers.value.values())))
+        return search(index, *rest)
+
+    monkeypatch.setattr(retrieval.CorpusIndex, "search", measured)
+    texts = [" ".join(word[:3] for word in prose(seed, 5 + seed).split()) for seed in range(40)]
+    sharded, whole = (
+        pack_documents(documents(spark, texts), sequence_tokens=400, shard_bytes=size).collect()
+        for size in (500, 1_000_000)
+    )
+    assert sorted(sharded) == sorted(whole)
+    assert sizes[0] == len(texts) and sizes[-1] < len(texts) * 3 / 4
+
+
 def test_stored_shards_take_less_than_twice_the_room_of_their_texts(spark, monkeypatch):
     store, stored = packing.materialize, []
     monkeypatch.setattr(packing, "materialize", lambda rows: stored.append(rows) or store(rows))
