@@ -1,5 +1,6 @@
 """Packing as an exact round trip, and its index against brute force."""
 
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -163,6 +164,56 @@ def test_pages_are_the_heads_of_the_rankings_also_in_a_narrowed_index(spark, ste
         assert scores[docs] == pytest.approx(-np.sort(-scores[others])[: len(docs)], rel=1e-5)
 
 
+def texts_of_eight_vocabularies(count):
+    """Made-up texts that borrow a few words from the other vocabularies. Some are short."""
+    chance, texts = np.random.default_rng(0), []
+    for i in range(count):
+        words = [f"v{i % 8}w{word}" for word in chance.integers(400, size=300 if i % 7 else i % 5)]
+        borrowed = [f"v{word % 8}w{word // 8}" for word in chance.integers(3200, size=i % 11)]
+        texts.append(" ".join(words + borrowed + ["the"] * (i % 3)))
+    return texts
+
+
+def query_of_first_texts(spark, texts, count, shunned):
+    """A search with the first ``count`` texts as seeds, and the terms and statistics of all."""
+    corpus = bm25.CorpusStatistics.of(documents(spark, texts))
+    terms = bm25.Terms.of(pa.array(texts))
+    docs, words, _ = terms.postings()
+    seed_words = (words << retrieval._SEED_BITS | docs)[docs < count]
+    unused, shunned = np.arange(len(texts)) >= count, np.array(shunned, np.int64).reshape(-1, 3)
+    return retrieval._Query(seed_words, count, corpus, unused, shunned, 10), terms, corpus
+
+
+def test_seeds_of_different_vocabularies_need_no_matrix_of_all_words_and_all_seeds(spark):
+    query, terms, _ = query_of_first_texts(spark, texts_of_eight_vocabularies(2400), 2000, [])
+    others = np.arange(2000, 2400)
+    shard = retrieval.ShardIndex.of(terms).narrowed(others)
+    tracemalloc.start()
+    try:
+        (answer,) = query.answer([(0, shard)], {0: others})
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(answer["ranks"].flatten()) == 2000 * 10
+    assert peak < 3200 * 2000 * np.float32().nbytes / 2
+
+
+def test_a_seed_finds_its_best_neighbours_in_other_vocabularies_too(spark):
+    texts = texts_of_eight_vocabularies(1200)
+    # The documents are in order of vocabulary. The first has none, and the second's are shunned.
+    texts = texts[:400] + [text for i in range(1, 8) for text in texts[400 + i :: 8]]
+    shunned = [(seed, 400, 500) for seed in range(1, 400, 8)]
+    query, terms, corpus = query_of_first_texts(spark, texts, 400, shunned)
+    (answer,) = query.answer([(0, retrieval.ShardIndex.of(terms))], {0: np.arange(len(texts))})
+    whole = bm25.InvertedIndex(terms, corpus.term_weights(), corpus.mean_words)
+    assert sorted(answer["seed"].to_pylist()) == list(range(400))
+    for row in answer.to_pylist():
+        scores, first = whole.scores(row["seed"]), 500 if row["seed"] % 8 == 1 else 400
+        docs = ~np.array(row["ranks"]) & retrieval._LAST_NUMBER
+        assert len(set(docs)) == 10 and docs.min() >= first
+        assert scores[docs] == pytest.approx(np.sort(scores[first:])[-10:], rel=1e-5)
+
+
 def test_one_pass_over_the_index_serves_more_seeds_than_a_shard_holds(spark, monkeypatch):
     search, blocks = retrieval.CorpusIndex.search, []
 
