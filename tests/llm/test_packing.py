@@ -2,6 +2,7 @@
 
 import tracemalloc
 from collections import Counter, defaultdict
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -214,6 +215,30 @@ def test_a_seed_finds_its_best_neighbours_in_other_vocabularies_too(spark):
         assert scores[docs] == pytest.approx(np.sort(scores[first:])[-10:], rel=1e-5)
 
 
+def test_a_task_with_many_shards_sends_little_more_than_its_share_of_a_page(spark):
+    query, terms, _ = query_of_first_texts(spark, [prose(i, 60) for i in range(9020)], 20, [])
+    whole = retrieval.ShardIndex.of(terms)
+    sixth = dict(enumerate(np.split(np.arange(20, 1520), 100)))
+    (answer,) = query.answer([(name, whole.narrowed(own)) for name, own in sixth.items()], sixth)
+    assert retrieval.PAGE / 6 < max(map(len, answer["ranks"].to_pylist())) < retrieval.PAGE / 3
+
+
+@pytest.mark.parametrize("unrelated", [220, 3000])
+def test_a_page_is_whole_when_one_task_has_far_more_than_its_share_of_it(spark, unrelated):
+    texts = ["the curb meter"] * 600 + ["the other words"] * unrelated
+    corpus = bm25.CorpusStatistics.of(documents(spark, texts))
+    whole = retrieval.ShardIndex.of(bm25.Terms.of(pa.array(texts)))
+    numbers = {name: np.arange(name, 600, 8) for name in range(8)}
+    numbers[7] = np.append(numbers[7], np.arange(600, len(texts)))
+    shards = [{"shard": name} | whole.narrowed(own).row() for name, own in numbers.items()]
+    schema = "shard int, " + ", ".join(f"{name} binary" for name in retrieval.INDEX_COLUMNS)
+    table = spark.createDataFrame(spark.sparkContext.parallelize(shards, 2), schema)
+    index = retrieval.CorpusIndex(table, Shared(spark, numbers), corpus)
+    unused = np.arange(len(texts)) > 0
+    ((docs, _),) = index.search(np.array([0]), unused, np.zeros((0, 3), np.int64))
+    assert docs.tolist() == [*range(1, retrieval.PAGE + 1)]
+
+
 def test_one_pass_over_the_index_serves_more_seeds_than_a_shard_holds(spark, monkeypatch):
     search, blocks = retrieval.CorpusIndex.search, []
 
@@ -254,6 +279,24 @@ def test_stored_shards_take_less_than_twice_the_room_of_their_texts(spark, monke
     assert sum(map(len, shard)) < 2 * len("".join(texts).encode())
 
 
+def test_a_stored_index_takes_under_three_bytes_for_each_posting():
+    shard = retrieval.ShardIndex.of(bm25.Terms.of(pa.array([prose(i, 500) for i in range(200)])))
+    assert sum(map(len, shard.row().values())) < 3 * len(shard.codes)
+
+
+def test_many_shards_are_indexed_in_instalments_and_the_pieces_stay_the_same(spark, monkeypatch):
+    count = 30 * spark.sparkContext.defaultParallelism
+    docs = documents(spark, [f"word{i % 7}" for i in range(count)])
+    whole = pack_documents(docs, sequence_tokens=10 * count).collect()
+    store, kept = packing.materialize, []
+    monkeypatch.setattr(packing, "materialize", lambda rows: kept.append(store(rows)) or kept[-1])
+    pieces = pack_documents(docs, sequence_tokens=10 * count, shard_bytes=1000).collect()
+    parts = [[*chain.from_iterable(row.doc_ids for row in each.collect())] for each in kept]
+    assert sorted(chain(*parts)) == [*range(count)]
+    assert max(map(len, parts)) < count / 2
+    assert sorted(pieces) == sorted(whole)
+
+
 def test_a_seed_gets_as_many_neighbours_as_fit_and_its_copy_last(spark):
     count = 1100
     docs = [(i, "") for i in (0, *range(count))]
